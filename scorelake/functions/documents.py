@@ -32,9 +32,7 @@ def parse_object(body: Column) -> Column:
         intact = (F.size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
         return F.when(intact, F.get(parts, 0))
 
-    # The one-element array names the parsed value, so that it is computed once.
-    parsed = F.array(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT))
-    return F.get(F.transform(parsed, head_if_intact), 0)
+    return _using(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT), head_if_intact)
 
 
 def member(members: Column, name: str) -> Column:
@@ -43,6 +41,21 @@ def member(members: Column, name: str) -> Column:
     return F.try_element_at(F.map_values(matches), F.lit(-1))
 
 
+def member_values(members: Column) -> Column:
+    """The values of all members; of those with the same name, only the last."""
+
+    def last_of_each_name(parsed: Column) -> Column:
+        names, values = F.map_keys(parsed), F.map_values(parsed)
+
+        def is_last(_: Column, no: Column) -> Column:
+            return ~F.array_contains(F.slice(names, no + 2, F.size(names)), names[no])
+
+        all_differ = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(all_differ, values).otherwise(F.filter(values, is_last))
+
+    return _using(members, last_of_each_name)
+
+
 def object_at(members: Column, *path: str) -> Column:
     """The members of the object reached by following ``path``; null if it is anything else."""
     for name in path:
@@ -60,3 +73,8 @@ def as_lenient_number(value: Column) -> Column:
     """Like `as_number`, but a string that is exactly a decimal number counts as well."""
     in_string = parse_decimal(F.substr(value, F.lit(2)))
     return F.when(value.startswith(_STRING_MARK), in_string).otherwise(as_number(value))
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.draws import draw
-from scorelake.operators.columns import column
+from scorelake.operators.columns import column, columns_except
 from scorelake.operators.joins import equi_join
 from scorelake.operators.quantiles import values_at_ranks
 from scorelake.runtime import materialize, shuffle_width
@@ -127,5 +127,6 @@ def _accumulate(
         name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(earlier_rows)
         for name, amount in amounts.items()
     }
-    joined = equi_join(blocks, offsets, [*by, "_block"], null_safe=True)
-    return joined.withColumns(sums).drop("_block", *(f"_before_{name}" for name in amounts))
+    joined = equi_join(blocks, offsets, [*by, "_block"], null_safe=True).withColumns(sums)
+    kept = [*columns_except(blocks, ["_block"]), *amounts, *(f"{name}_total" for name in amounts)]
+    return joined.select(*map(column, kept))

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.domain import FEATURES
-from scorelake.functions.documents import as_lenient_number, member, object_at, parse_object
+from scorelake.functions.documents import (
+    as_lenient_number,
+    member,
+    member_values,
+    object_at,
+    parse_object,
+)
 from scorelake.functions.numbers import count_present
 from scorelake.operators.columns import computed_once
 from scorelake.sources.tables import read_table
@@ -23,7 +29,7 @@ def parse_requests(deliveries: DataFrame) -> DataFrame:
     number in quotes, and else ``accepted``.
     """
     document, features = F.col("_document"), F.col("_features")
-    has_bad_value = F.exists(F.map_values(features), lambda x: as_lenient_number(x).isNull())
+    has_bad_value = F.exists(member_values(features), lambda x: as_lenient_number(x).isNull())
     outcome = (
         F.when(document.isNull(), "bad_json")
         .when(features.isNull(), "no_features")

@@ -11,11 +11,11 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
     session = build_session(
         "scorelake-tests",
         "local[*]",
         {
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

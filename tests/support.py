@@ -1,12 +1,16 @@
 """Helpers for comparing results."""
 
 import math
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from scorelake.domain import FEATURES, LABEL, SAMPLE_KEY
+
 
 def records(frame):
     """A DataFrame's rows as dictionaries."""
@@ -21,6 +25,42 @@ def stored_records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def is_missing(value):
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
+def complete_samples(data_dir):
+    """Id, label and features of the stored samples that lack none of them, by id."""
+    samples = stored_records(data_dir, "labelled_fields")
+    rows = [tuple(sample[name] for name in (SAMPLE_KEY, LABEL, *FEATURES)) for sample in samples]
+    return sorted(row for row in rows if not any(map(is_missing, row)))
+
+
+def recall(predictions, label):
+    found = [row["predicted_label"] == label for row in predictions if row[LABEL] == label]
+    return sum(found) / len(found)
+
+
+def weighted_f1(predictions):
+    actual = Counter(row[LABEL] for row in predictions)
+    predicted = Counter(row["predicted_label"] for row in predictions)
+    hits = Counter(row[LABEL] for row in predictions if row[LABEL] == row["predicted_label"])
+    weighted = (n * 2 * hits[label] / (n + predicted[label]) for label, n in actual.items())
+    return sum(weighted) / len(predictions)
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_table(folder, name, rows, like):
     """Store tuples or dictionaries under the schema that the table has in the folder ``like``."""
     schema = pq.ParquetDataset(f"{like}/{name}.parquet").schema.remove_metadata()
