@@ -2,19 +2,17 @@
 
 MLlib boosts two classes only, and takes a job per class, iteration and tree level. This module
 fits softmax Newton boosting (Friedman, 2001; Chen and Guestrin, 2016) from gradient histograms
-that executors sum over their partitions, and saves passes in two ways:
+that executors sum over their partitions of the binned cells.
 
-* Features are binned, and rows with equal bins and class are counted into one *cell*. Trees
-  cannot tell such rows apart, so this loses nothing, and the cells stop growing with the table.
-* Iterations overlap. Each pass starts new trees and deepens all unfinished ones by a level.
-  Upper splits are thus chosen on slightly older gradients, but a tree's last split and its leaf
-  values are fitted only when all earlier trees are finished.
+To save passes, iterations overlap: each pass starts new trees and deepens all unfinished ones
+by a level. Upper splits are thus chosen on slightly older gradients, but a tree's last split and
+its leaf values are fitted only when all earlier trees are finished.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,18 +20,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.ml.binning import N_BINS, ROW_COUNT
 from scorelake.ml.training_set import CLASS_CODE, TrainingSet
-from scorelake.runtime import materialize, task_count
 from scorelake.sources import storage
 
-N_BINS = 64
 LEAF_PENALTY = 1.0
 LEAST_CHILD_HESSIAN = 1.0
 LEAST_GAIN = 1e-6
+LEAST_CELLS_PER_TASK = 10_000
 # Finished trees are folded into the stored margins, and the lineage cut, this often.
 CHECKPOINT_INTERVAL = 12
 # Beyond this many partitions, histograms are added up on executors before they are fetched.
@@ -64,21 +61,19 @@ class Boosted:
     name = "boosted"
 
     def fit(self, training: TrainingSet, seed: int) -> BoostedModel:
-        bins = [f"{name}_bin" for name in training.inputs]
-        binning = QuantileDiscretizer(numBuckets=N_BINS, inputCols=training.inputs, outputCols=bins)
-        binner = binning.fit(training.rows)
-        cells = materialize(binner.transform(training.rows).groupBy(*bins, CLASS_CODE).count())
-        n_tasks = task_count(cells.sparkSession, cells.count(), least=2_500, most=250_000)
-        spread = cells.repartition(n_tasks, *bins).sortWithinPartitions(*cells.columns)
-        blocks = spread.rdd.mapPartitionsWithIndex(partial(_pack, training.n_classes))
-        trees = self._grow(blocks, training.n_classes, len(bins), seed)
-        return BoostedModel([list(splits[1:-1]) for splits in binner.getSplitsArray()], trees)
+        cells = training.cells()
+        spread = cells.spread(cells.task_count(LEAST_CELLS_PER_TASK))
+        table = spread.select(*cells.binning.columns, CLASS_CODE, ROW_COUNT)
+        # Blocks of arrays stay cached between passes, which a DataFrame could not hold.
+        blocks = table.rdd.mapPartitionsWithIndex(partial(_pack, training.n_classes))
+        trees = self._grow(blocks, training.n_classes, len(training.inputs), seed)
+        return BoostedModel(cells.binning.edges, trees)
 
     def _grow(self, blocks: RDD, n_classes: int, n_features: int, seed: int) -> Trees:
         shape = (self.iterations, n_classes)
         trees = Trees(
             feature=np.zeros((*shape, 2**self.depth - 1), dtype=np.uint16),
-            cut=np.full((*shape, 2**self.depth - 1), N_BINS, dtype=np.uint8),
+            cut=np.zeros((*shape, 2**self.depth - 1), dtype=np.uint8),
             leaf_value=np.zeros((*shape, 2**self.depth)),
         )
         feature_order = np.random.default_rng(seed).random((*shape, n_features)).argsort()
@@ -113,12 +108,12 @@ class Boosted:
     ) -> None:
         """Give every node of one level its best split, and the last level its leaf values."""
         nodes = _level_nodes(level)
-        left = histograms[:, :, nodes].cumsum(axis=-1)
+        left = histograms[:, nodes].cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
         gain = _quality(left) + _quality(right) - _quality(whole)
-        allowed = (np.minimum(left[1], right[1]) >= LEAST_CHILD_HESSIAN) & usable[:, None, :, None]
-        gain = np.where(allowed, gain, 0)
+        is_solid = np.minimum(left.imag, right.imag) >= LEAST_CHILD_HESSIAN
+        gain = np.where(is_solid & usable[:, None, :, None], gain, 0)
         # Cutting after the last bin splits nothing, and wins where nothing else is worth it.
         gain[..., 0, -1] = LEAST_GAIN
         feature, cut = np.divmod(gain.reshape(*gain.shape[:2], -1).argmax(axis=-1), N_BINS)
@@ -126,8 +121,8 @@ class Boosted:
         if level == self.depth - 1:
             classes, parents = np.indices(feature.shape)
             for child, side in enumerate((left, right)):
-                gradient, hessian = side[:, classes, parents, feature, cut]
-                newton_step = -gradient / (hessian + LEAF_PENALTY)
+                sums = side[classes, parents, feature, cut]
+                newton_step = -sums.real / (sums.imag + LEAF_PENALTY)
                 trees.leaf_value[iteration, :, child::2] = self.rate * newton_step
 
 
@@ -146,7 +141,7 @@ class BoostedModel:
         @F.arrow_udf("array<double>")
         def probabilities(*values: pa.Array) -> pa.Array:
             bins = [np.searchsorted(cuts, x, side="right") for cuts, x in zip(edges, values)]
-            by_row = _softmax(_margins(trees, np.array(bins, dtype=np.uint8))).T
+            by_row = _softmax(_margins(trees, _router(np.array(bins, dtype=np.uint8)))).T
             offsets = np.arange(len(by_row) + 1, dtype=np.int32) * by_row.shape[1]
             return pa.ListArray.from_arrays(offsets, by_row.ravel())
 
@@ -166,6 +161,7 @@ class BoostedModel:
 # partition's number, bins (feature, cell), classes, row counts and margins (class, cell).
 _Arrays = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_Router = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
 def _between(trees: Trees, start: int, stop: int) -> _Arrays:
@@ -179,15 +175,15 @@ def _keep(blocks: RDD) -> RDD:
 
 
 def _pack(n_classes: int, number: int, cells: Iterator[Row]) -> Iterator[_Block]:
-    table = np.array(list(cells), dtype=np.float64).T
+    table = np.array(list(cells), dtype=np.int64).T.copy()
     if table.size:
-        bins = np.ascontiguousarray(table[:-2], dtype=np.uint8)
+        bins = table[:-2].astype(np.uint8)
         yield number, bins, table[-2], table[-1], np.zeros((n_classes, table.shape[1]))
 
 
 def _fold(finished: _Arrays, block: _Block) -> _Block:
     number, bins, classes, counts, margins = block
-    return number, bins, classes, counts, margins + _margins(finished, bins)
+    return number, bins, classes, counts, margins + _margins(finished, _router(bins))
 
 
 def _histograms(
@@ -198,51 +194,61 @@ def _histograms(
     seed: int,
     block: _Block,
 ) -> np.ndarray:
-    """Sums of gradients and hessians by class, node, feature and bin.
+    """Sums by class, node, feature and bin: of gradients as real, of hessians as imaginary part.
 
     The growing iterations are each at a different level, so their nodes share one array.
     """
-    number, bins, classes, counts, margins = _fold(finished, block)
-    n_classes = len(margins)
-    class_no = np.arange(n_classes)[:, None]
-    p = _softmax(margins)
-    derivatives = np.stack([p - (classes == class_no), 2 * p * (1 - p)])
+    number, bins, classes, counts, margins = block
+    route, class_no = _router(bins), np.arange(len(margins))[:, None]
+    p = _softmax(margins + _margins(finished, route))
+    derivatives = (p - (classes == class_no)) + 2j * p * (1 - p)
+    amounts = (derivatives * counts).ravel()
 
-    sums = np.zeros((2, n_classes, growing[0].shape[-1], len(bins), N_BINS))
+    n_nodes = growing[0].shape[-1]
+    sums = np.zeros((len(bins), len(margins) * n_nodes * N_BINS), dtype=complex)
     for (iteration, level), feature, cut, _ in zip(levels.items(), *growing):
-        weights = counts
         if row_share < 1:
             generator = np.random.default_rng([seed, iteration, number])
-            weights = generator.binomial(counts.astype(np.int64), row_share)
-        weighted = (derivatives * weights).reshape(2, -1)
-        first_slot = (_descend(feature, cut, bins, level) + class_no * 2**level) * N_BINS
-        for no, feature_bins in enumerate(bins):
-            slots = (first_slot + feature_bins).ravel()
-            for kind, amounts in enumerate(weighted):
-                flat = np.bincount(slots, amounts, n_classes * 2**level * N_BINS)
-                sums[kind, :, _level_nodes(level), no] = flat.reshape(n_classes, -1, N_BINS)
-    return sums
-
-
-def _descend(feature: np.ndarray, cut: np.ndarray, bins: np.ndarray, level: int) -> np.ndarray:
-    """By class and cell, the position within ``level`` reached in one iteration's trees."""
-    n_classes, n_cells = len(feature), bins.shape[1]
-    cell = np.arange(n_cells)
-    node = np.repeat(np.arange(n_classes)[:, None], n_cells, axis=1)
-    for above in map(_level_nodes, range(level)):
-        row_start = feature[:, above].astype(np.int64) * n_cells
-        node = 2 * node + (bins.take(row_start.take(node) + cell) > cut[:, above].take(node))
-    return node & (2**level - 1)
-
-
-def _margins(trees: _Arrays, bins: np.ndarray) -> np.ndarray:
+            amounts = (derivatives * generator.binomial(counts, row_share)).ravel()
+        node = class_no * n_nodes + _level_nodes(level).start + route(feature, cut, level)
+        first_slot = node * N_BINS
+        for feature_sums, feature_bins in zip(sums, bins):
+            np.add.at(feature_sums, (first_slot + feature_bins).ravel(), amounts)
+    return sums.reshape(len(bins), len(margins), n_nodes, N_BINS).transpose(1, 2, 0, 3)
+
+
+def _router(bins: np.ndarray) -> _Router:
+    """A function that sends the cells down one iteration's trees, as far as a level.
+
+    It returns their positions within that level, by class and cell. Sets of cells are bitmaps
+    here, so that a split costs one operation per eight cells.
+    """
+    n_cells = bins.shape[1]
+    exceeds = np.packbits(bins[:, None] > np.arange(N_BINS, dtype=np.uint8)[:, None], axis=-1)
+
+    def route(feature: np.ndarray, cut: np.ndarray, level: int) -> np.ndarray:
+        position = np.zeros((len(feature), n_cells), dtype=np.uint16)
+        members = np.full((len(feature), 1, exceeds.shape[-1]), 0xFF, dtype=np.uint8)
+        for nodes in map(_level_nodes, range(level)):
+            right = members & exceeds[feature[:, nodes], cut[:, nodes]]
+            went_right = np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=n_cells)
+            position = 2 * position + went_right
+            members = members.repeat(2, axis=1)
+            members[:, 0::2] ^= right
+            members[:, 1::2] = right
+        return position
+
+    return route
+
+
+def _margins(trees: _Arrays, route: _Router) -> np.ndarray | float:
+    """By class and cell, the sum of the values of the leaves reached."""
     _, n_classes, n_leaves = trees[2].shape
-    first_leaf = np.arange(n_classes)[:, None] * n_leaves
-    margins = np.zeros((n_classes, bins.shape[1]))
-    for feature, cut, leaf_value in zip(*trees):
-        leaf = _descend(feature, cut, bins, n_leaves.bit_length() - 1)
-        margins += leaf_value.take(first_leaf + leaf)
-    return margins
+    first_leaf, depth = np.arange(n_classes)[:, None] * n_leaves, n_leaves.bit_length() - 1
+    return sum(
+        leaf_value.take(first_leaf + route(feature, cut, depth))
+        for feature, cut, leaf_value in zip(*trees)
+    )
 
 
 def _level_nodes(level: int) -> slice:
@@ -250,7 +256,7 @@ def _level_nodes(level: int) -> slice:
 
 
 def _quality(sums: np.ndarray) -> np.ndarray:
-    return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)
+    return sums.real**2 / (sums.imag + LEAF_PENALTY)
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:

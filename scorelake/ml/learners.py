@@ -16,22 +16,32 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.probabilities import weighted_vote
+from scorelake.ml.binning import ROW_COUNT, Binning, Cells
 from scorelake.ml.boosting import Boosted, BoostedModel
 from scorelake.ml.training_set import BALANCING_WEIGHT, CLASS_CODE, TrainingSet
-from scorelake.runtime import concurrently
+from scorelake.runtime import concurrently, materialize
 from scorelake.sources import storage
 
 # The deepest tree that MLlib grows.
 FULL_DEPTH = 30
-# A model has to fit in memory, so on large tables a leaf holds at least this share of the rows.
+# A model has to fit in memory, so on large tables a leaf holds at least this share of the cells.
 LEAST_LEAF_SHARE = 2**-15
 MAX_GROVES = 4
-
-_VECTOR, _PROBABILITY = "_vector", "_probability"
+LEAST_CELLS_PER_TASK = 40_000
+
+_VECTOR, _PROBABILITY, _WEIGHT = "_vector", "_probability", "_weight"
+_COLUMNS = {
+    "featuresCol": _VECTOR,
+    "labelCol": CLASS_CODE,
+    "weightCol": _WEIGHT,
+    "probabilityCol": _PROBABILITY,
+    "rawPredictionCol": "_raw_prediction",
+    "predictionCol": "_prediction",
+}
 _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
@@ -41,14 +51,19 @@ _MODEL_TYPES = {
 
 @dataclass(frozen=True)
 class MllibModel:
-    """One or more MLlib models of the same kind whose probabilities are averaged."""
+    """One or more MLlib models of one kind whose probabilities are averaged. Trees see bins."""
 
     name: str
     parts: Sequence[Model]
+    binning: Binning | None = None
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
         votes = [f"{output}_{no}" for no in range(len(self.parts))]
-        scored = _with_vector(rows, inputs)
+        if self.binning:
+            bins = self.binning.columns
+            scored = _with_vector(self.binning.transform(rows, inputs), bins).drop(*bins)
+        else:
+            scored = _with_vector(rows, inputs)
         for part, vote in zip(self.parts, votes):
             scored = part.transform(scored).withColumn(vote, vector_to_array(F.col(_PROBABILITY)))
             scored = scored.drop(_PROBABILITY, part.getRawPredictionCol(), part.getPredictionCol())
@@ -65,13 +80,15 @@ class MllibModel:
             self.parts[no].write().overwrite().save(f"{folder}/part-{no}")
 
         concurrently(spark, save_part, range(len(self.parts)))
-        storage.write_json(spark, f"{folder}/parts.json", len(self.parts))
+        description = {"n_parts": len(self.parts), "edges": self.binning and self.binning.edges}
+        storage.write_json(spark, f"{folder}/parts.json", description, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> MllibModel:
-        n_parts = storage.read_json(spark, f"{folder}/parts.json", f"saved {name} model")
-        paths = [f"{folder}/part-{no}" for no in range(n_parts)]
-        return cls(name, concurrently(spark, _MODEL_TYPES[name].load, paths))
+        saved = storage.read_json(spark, f"{folder}/parts.json", f"saved {name} model")
+        paths = [f"{folder}/part-{no}" for no in range(saved["n_parts"])]
+        parts = concurrently(spark, _MODEL_TYPES[name].load, paths)
+        return cls(name, parts, saved["edges"] and Binning(saved["edges"]))
 
 
 @dataclass(frozen=True)
@@ -92,9 +109,10 @@ class Logistic:
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-            **_columns(self.balanced),
+            **_COLUMNS,
         )
-        return MllibModel(self.name, [estimator.fit(_with_vector(training.rows, training.inputs))])
+        rows = training.rows.withColumn(_WEIGHT, _row_weight(self.balanced))
+        return MllibModel(self.name, [estimator.fit(_with_vector(rows, training.inputs))])
 
 
 @dataclass(frozen=True)
@@ -107,18 +125,18 @@ class Tree:
     name = "tree"
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        estimator = DecisionTreeClassifier(
-            seed=seed, **_tree_settings(self.depth, training), **_columns(self.balanced)
-        )
-        return MllibModel(self.name, [estimator.fit(_with_vector(training.rows, training.inputs))])
+        cells = training.cells()
+        rows = _weighted_cells(cells, cells.task_count(LEAST_CELLS_PER_TASK), self.balanced)
+        estimator = DecisionTreeClassifier(seed=seed, **_tree_settings(self.depth, cells))
+        return MllibModel(self.name, [estimator.fit(rows)], cells.binning)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest.
+    """A random forest, each tree of which is grown on a bootstrap sample of the cells.
 
-    If the training set has too few partitions to occupy the cluster, the forest is grown as
-    several equal groves side by side. Its trees are independent, so the model is the same.
+    If the cells fill too few tasks to occupy the cluster, the forest is grown as several equal
+    groves side by side. Its trees are independent, so that makes no difference to the model.
     """
 
     trees: int = 200
@@ -128,9 +146,10 @@ class Forest:
     name = "forest"
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        spark = training.rows.sparkSession
-        rows = _with_vector(training.rows, training.inputs)
-        room = spark.sparkContext.defaultParallelism // training.rows.rdd.getNumPartitions()
+        spark, cells = training.rows.sparkSession, training.cells()
+        n_tasks = cells.task_count(LEAST_CELLS_PER_TASK)
+        rows = _weighted_cells(cells, n_tasks, self.balanced)
+        room = spark.sparkContext.defaultParallelism // n_tasks
         possible = range(1, max(1, min(room, MAX_GROVES)) + 1)
         n_groves = max(count for count in possible if self.trees % count == 0)
 
@@ -140,11 +159,10 @@ class Forest:
                 featureSubsetStrategy="sqrt",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=seed + 1_000_003 * grove,
-                **_tree_settings(self.depth, training),
-                **_columns(self.balanced),
+                **_tree_settings(self.depth, cells),
             ).fit(rows)
 
-        return MllibModel(self.name, concurrently(spark, grow, range(n_groves)))
+        return MllibModel(self.name, concurrently(spark, grow, range(n_groves)), cells.binning)
 
 
 Learner = Logistic | Tree | Forest | Boosted
@@ -162,21 +180,20 @@ def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*inputs)))
 
 
-def _columns(balanced: bool) -> dict[str, str]:
-    columns = {
-        "featuresCol": _VECTOR,
-        "labelCol": CLASS_CODE,
-        "probabilityCol": _PROBABILITY,
-        "rawPredictionCol": "_raw_prediction",
-        "predictionCol": "_prediction",
-    }
-    return {**columns, "weightCol": BALANCING_WEIGHT} if balanced else columns
+def _row_weight(balanced: bool) -> Column:
+    return F.col(BALANCING_WEIGHT) if balanced else F.lit(1.0)
+
+
+def _weighted_cells(cells: Cells, n_tasks: int, balanced: bool) -> DataFrame:
+    weighted = cells.spread(n_tasks).withColumn(_WEIGHT, F.col(ROW_COUNT) * _row_weight(balanced))
+    return materialize(_with_vector(weighted, cells.binning.columns).select(_VECTOR, CLASS_CODE, _WEIGHT))
 
 
-def _tree_settings(depth: int, training: TrainingSet) -> dict[str, Any]:
+def _tree_settings(depth: int, cells: Cells) -> dict[str, Any]:
     return {
         "maxDepth": depth,
-        "minInstancesPerNode": max(1, int(LEAST_LEAF_SHARE * training.n_rows)),
-        # Rows remember their node, so that the growing trees are not shipped with every level.
+        "minInstancesPerNode": max(1, int(LEAST_LEAF_SHARE * cells.n_cells)),
+        # Cells remember their node, so that the growing trees are not shipped with every level.
         "cacheNodeIds": True,
+        **_COLUMNS,
     }

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.errors import EmptyResultError
+from scorelake.ml.binning import Cells
 from scorelake.ml.labels import LabelCodes
 from scorelake.operators.classes import ClassSizes, balanced_weights, class_sizes, per_class
 from scorelake.operators.columns import column
@@ -23,13 +25,15 @@ def input_names(n_features: int) -> list[str]:
     return [f"_input_{no}" for no in range(n_features)]
 
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingSet:
     """``rows`` holds the ``inputs``, the class code and the weight that balances the classes."""
 
     rows: DataFrame
     inputs: list[str]
     sizes: ClassSizes
+    _cells: Cells | None = None
+    _lock: Lock = field(default_factory=Lock)
 
     @classmethod
     def build(
@@ -37,8 +41,8 @@ class TrainingSet:
     ) -> TrainingSet:
         """Encode standardised rows and store them, placed and ordered by their ``identity``.
 
-        Learners draw their random numbers by partition and position. With this fixed layout
-        the same rows and seed give the same model, and a retried task repeats its draws.
+        Quantile sketches follow the order of their input; in this layout the same rows always
+        give the same bins.
         """
         sizes = class_sizes(rows, label)
         if not sizes:
@@ -63,3 +67,10 @@ class TrainingSet:
     @property
     def n_classes(self) -> int:
         return len(self.sizes)
+
+    def cells(self) -> Cells:
+        """The rows counted by bins and class, once for all the tree models that ask."""
+        with self._lock:
+            if self._cells is None:
+                self._cells = Cells.count(self.rows, self.inputs, [CLASS_CODE, BALANCING_WEIGHT])
+            return self._cells
