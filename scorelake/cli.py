@@ -9,12 +9,14 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import plans
 from scorelake.errors import ScorelakeError
 from scorelake.plans import (
+    audit,
     bronze,
     deliveries,
     features,
@@ -27,6 +29,7 @@ from scorelake.plans import (
 )
 from scorelake.session import build_session
 from scorelake.sources import schemas, storage
+from scorelake.sources.history_files import read_history_lines
 from scorelake.sources.tables import read_parquet, replace_parquet
 from scorelake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from scorelake.streaming import dashboards, intake, lake
@@ -58,6 +61,7 @@ LOCATIONS = {
     "data": "folder of the CSV exports",
     "requests": "Parquet table of scoring requests",
     "log": "folder of the CSV prediction log",
+    "history": "folder of history files",
     "quarantine": "where invalid records go",
     "tables": "folder of NAME.parquet tables",
     "feed": "folder in which Parquet files appear",
@@ -136,7 +140,8 @@ def try_weighted_vote(spark: SparkSession, args: Namespace) -> None:
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Predict the loan status of a whole table with a saved model."""
-    replace_parquet(serving.predict_table(_samples(spark, args), args.model), args.output)
+    predictions = serving.predict_table(_samples(spark, args), args.model, args.risk_threshold)
+    replace_parquet(predictions, args.output)
 
 
 def answer(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +155,11 @@ def assess(spark: SparkSession, args: Namespace) -> None:
     replace_parquet(serving.assess(requests, args.model, args.log), args.output)
 
 
+def export_audit(spark: SparkSession, args: Namespace) -> None:
+    """Parse the loan desks' history files and export the audit as CSV."""
+    audit.export_audit(read_history_lines(spark, args.history), args.output)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of tables, and show or store its result."""
     result = available_reports()[args.name](spark, args.tables)
@@ -170,13 +180,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start(*inputs, args.output, args.every).awaitTermination()
 
 
-def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the plans that turns a folder of tables into a result."""
+def available_reports(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the package that turns a folder of tables into a result."""
     found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), callable):
-            hints = getattr(function, "__annotations__", {})
-            if "data_dir" in hints and hints["return"] == "DataFrame" and not name.startswith("_"):
+    for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        module = importlib.import_module(info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            hints = function.__annotations__
+            is_public = function.__module__ == info.name and not name.startswith("_")
+            if is_public and "data_dir" in hints and hints["return"] == "DataFrame":
                 found[name] = function
     return dict(sorted(found.items()))
 
@@ -213,9 +225,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(train_from_export, "data", "model")
     command(try_weighted_vote, "samples")
-    command(predict, "samples", "model", "output")
+    command(predict, "samples", "model", "output").add_argument(
+        "--risk-threshold", type=float, help="decide for high risk from this probability on"
+    )
     command(answer, "requests", "model", "output")
     command(assess, "requests", "model", "log", "output")
+    command(export_audit, "history", "output")
 
     reports = command(report, "tables")
     reports.add_argument("name", choices=available_reports(), metavar="NAME", help="%(choices)s")

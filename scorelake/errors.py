@@ -13,5 +13,9 @@ class EmptyResultError(ScorelakeError):
     """A step has no rows to work on, and going on would publish something meaningless."""
 
 
+class OccupiedOutputError(ScorelakeError):
+    """The place for a table holds something other than an earlier version of that table."""
+
+
 class TooManyValuesError(ScorelakeError):
     """Something that must be small, such as the list of class labels, is not."""

@@ -1,38 +1,48 @@
 """Strict reading of JSON documents whose shape cannot be trusted.
 
-Parsed into a map of strings, a document keeps all its members, repeated names included, but
-``7`` and ``"7"`` would look alike. So every JSON string is marked before parsing, and the
-functions here tell a member's type by its first character.
+`numbers_at` is for documents that are either as expected or useless. `parse_object` is for
+telling what is wrong with one: it keeps every member as text, repeated names included. There
+``7`` and ``"7"`` would look alike, so JSON strings are marked before parsing, and the functions
+that take its members tell a value's type by the first character.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import parse_decimal
+from scorelake.functions.text import quoted
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "~"
 _MEMBERS = "map<string,string>"
 
 
-def parse_object(body: Column) -> Column:
-    """The members of ``body`` if it is exactly one valid JSON object, else null.
+def numbers_at(body: Column, *path: str) -> Column:
+    """The values of the object at ``path``, as doubles with null for JSON null.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the body as the head of an
-    array that must end in the body's own hash exposes such trailing text.
+    The result is null unless ``body`` is valid JSON that has an object of such values there.
     """
-    marked = F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":'), seal, F.lit("}]"))
+    field = f"{quoted(path[-1])}: map<string,double>"
+    for name in reversed(path[:-1]):
+        field = f"{quoted(name)}: struct<{field}>"
+    found = _parse_whole(body, f"struct<{field}, seal: string>")
+    for name in path:
+        found = found[name]
+    return member_values(found)
 
-    def head_if_intact(parts: Column) -> Column:
-        intact = (F.size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
-        return F.when(intact, F.get(parts, 0))
 
-    return _using(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT), head_if_intact)
+def parse_object(body: Column) -> Column:
+    """The members of ``body`` if it is exactly one valid JSON object, else null."""
+    return _parse_whole(F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1"'), _MEMBERS)
 
 
 def member(members: Column, name: str) -> Column:
@@ -56,23 +66,37 @@ def member_values(members: Column) -> Column:
     return _using(members, last_of_each_name)
 
 
-def object_at(members: Column, *path: str) -> Column:
-    """The members of the object reached by following ``path``; null if it is anything else."""
-    for name in path:
-        text = F.regexp_extract(member(members, name), r"(?s)\A\{.*", 0)
-        members = F.from_json(text, _MEMBERS, _STRICT)
-    return members
+def as_object(value: Column) -> Column:
+    """The members of a member's value if it is a JSON object, else null."""
+    return F.from_json(F.regexp_extract(value, r"(?s)\A\{.*", 0), _MEMBERS, _STRICT)
 
 
 def as_number(value: Column) -> Column:
-    """A member's value as a double if it is a JSON number, else null."""
-    return value.try_cast("double")
+    """A member's value as a double if it is a number, or a string that is exactly one."""
+    in_string = parse_decimal(F.substr(value, F.lit(2)))
+    return F.when(value.startswith(_STRING_MARK), in_string).otherwise(value.try_cast("double"))
 
 
-def as_lenient_number(value: Column) -> Column:
-    """Like `as_number`, but a string that is exactly a decimal number counts as well."""
-    in_string = parse_decimal(F.substr(value, F.lit(2)))
-    return F.when(value.startswith(_STRING_MARK), in_string).otherwise(as_number(value))
+def _parse_whole(body: Column, object_type: str) -> Column:
+    """The body as ``object_type``, which must admit a ``seal``; null if anything is amiss.
+
+    ``from_json`` ignores whatever follows the first value. Parsing the body as the head of an
+    array that must end in the body's own hash exposes such trailing text.
+    """
+
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text).cast("string")
+        sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+        def head_if_intact(parsed: Column) -> Column:
+            parts = parsed["parts"]
+            is_sealed = (F.size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
+            return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(parts, 0))
+
+        schema = f"parts array<{object_type}>, corrupt string"
+        return _using(F.from_json(sealed, schema, _STRICT), head_if_intact)
+
+    return _using(body, parse)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,16 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import total
+from scorelake.functions.text import first_match
 
 
 def most_probable_class(probabilities: Column, tolerance: float = 0.0) -> Column:
     """The position, from 0, of the first probability within ``tolerance`` of the highest."""
     best = F.array_max(probabilities)
     if tolerance:
-        position = F.array_position(F.transform(probabilities, lambda p: best - p <= tolerance), True)
-    else:
-        position = F.array_position(probabilities, best)
-    return (position - 1).cast("int")
+        best = first_match(probabilities, lambda p: F.array_max(probabilities) - p <= tolerance)
+    return (F.array_position(probabilities, best) - 1).cast("int")
+
+
+def class_by_threshold(probabilities: Column, code: int, threshold: float) -> Column:
+    """Class ``code`` if its probability reaches ``threshold``, else the most probable other one."""
+    others = F.transform(probabilities, lambda p, no: F.when(no != code, p))
+    return F.when(probabilities[code] >= threshold, code).otherwise(most_probable_class(others))
 
 
 def class_name(code: Column, names: Sequence[str]) -> Column:

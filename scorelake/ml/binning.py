@@ -25,7 +25,7 @@ ROW_COUNT = "n_rows"
 
 @dataclass(frozen=True)
 class Binning:
-    """The ascending bin ``edges`` of each input. A value's bin is the number of edges it reaches."""
+    """The ascending ``edges`` of each input. A value's bin is the number of edges it reaches."""
 
     edges: Sequence[Sequence[float]]
 

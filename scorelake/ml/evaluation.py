@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelake.errors import EmptyResultError
 from scorelake.operators.metrics import average_scores, class_scores, confusion_counts
 from scorelake.operators.reports import report_text
 from scorelake.runtime import materialize
@@ -30,6 +31,8 @@ class Evaluation:
         counts = materialize(confusion_counts(predictions, label, "predicted_label"))
         summary = average_scores(class_scores(counts), also=[report_text().alias("report")])
         scores = summary.first().asDict()
+        if not scores["n_samples"]:
+            raise EmptyResultError("there are no held-out rows to evaluate on")
         report = scores.pop("report")
         return cls(counts, scores, report)
 

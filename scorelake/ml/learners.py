@@ -97,7 +97,7 @@ class Logistic:
 
     max_iterations: int = 2000
     balanced: bool = False
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
 
     name = "logistic"
 
@@ -186,7 +186,8 @@ def _row_weight(balanced: bool) -> Column:
 
 def _weighted_cells(cells: Cells, n_tasks: int, balanced: bool) -> DataFrame:
     weighted = cells.spread(n_tasks).withColumn(_WEIGHT, F.col(ROW_COUNT) * _row_weight(balanced))
-    return materialize(_with_vector(weighted, cells.binning.columns).select(_VECTOR, CLASS_CODE, _WEIGHT))
+    vectors = _with_vector(weighted, cells.binning.columns)
+    return materialize(vectors.select(_VECTOR, CLASS_CODE, _WEIGHT))
 
 
 def _tree_settings(depth: int, cells: Cells) -> dict[str, Any]:

@@ -23,7 +23,7 @@ class Scaler:
     """
 
     means: Mapping[str, float | None]
-    deviations: Mapping[str, float | None]
+    deviations: Mapping[str, float]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
@@ -37,7 +37,7 @@ class Scaler:
         fitted = column_statistics(rows, features, moments)
         return cls(
             means={name: mean for name, (mean, _) in fitted.items()},
-            deviations={name: deviation for name, (_, deviation) in fitted.items()},
+            deviations={name: deviation or 1.0 for name, (_, deviation) in fitted.items()},
         )
 
     @property
@@ -46,7 +46,7 @@ class Scaler:
 
     def standardized(self, feature: str) -> Column:
         """The feature's z-score; null if it is missing or had no training values."""
-        return (column(feature) - double(self.means[feature])) / double(self.deviations[feature])
+        return (column(feature) - double(self.means[feature])) / self.deviations[feature]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace every feature by its z-score."""

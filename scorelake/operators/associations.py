@@ -19,7 +19,8 @@ def average_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     counts = values.groupBy("column_name", "value").count()
     ranks = running_totals(counts, ["column_name"], [F.col("value")], {"last": F.col("count")})
     rank = (F.col("last") - (F.col("count") - 1) / 2).alias("rank")
-    ranked = lookup_join(values, ranks.select("column_name", "value", rank), ["column_name", "value"])
+    keys = ["column_name", "value"]
+    ranked = lookup_join(values, ranks.select(*keys, rank), keys)
     by_column = (F.max(F.when(F.col("column_name") == n, F.col("rank"))).alias(n) for n in columns)
     return ranked.groupBy(key).agg(*by_column)
 

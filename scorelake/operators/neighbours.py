@@ -28,8 +28,10 @@ from scorelake.runtime import materialize, task_count
 
 TIE_TOLERANCE = 1e-9
 
-LEAST_CELL_POINTS = 2_000
-MOST_CELL_POINTS = 200_000
+LEAST_TASK_POINTS = 2_000
+MOST_TASK_POINTS = 1_600_000
+# Cells are dealt to tasks by hash, which evens out only if there are several for each.
+CELLS_PER_TASK = 8
 # Together these bound the sample and the broadcast trees; beyond 13 billion points cells grow.
 MAX_CELLS = 65_536
 SAMPLE_PER_CELL = 32
@@ -80,7 +82,8 @@ def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> Da
     """Add the least ``distance`` and the lowest other point at it, if there is one."""
     spark = points.sparkSession
     n_points = points.count()
-    n_cells = min(task_count(spark, n_points, LEAST_CELL_POINTS, MOST_CELL_POINTS), MAX_CELLS)
+    n_tasks = min(task_count(spark, n_points, LEAST_TASK_POINTS, MOST_TASK_POINTS), MAX_CELLS)
+    n_cells = min(CELLS_PER_TASK * n_tasks, MAX_CELLS) if n_tasks > 1 else 1
     trees = spark.sparkContext.broadcast(_grow_trees(points, axes, n_points, n_cells))
 
     @F.arrow_udf("bigint")
@@ -97,10 +100,10 @@ def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> Da
     other_schema = ", ".join(["other_id bigint", *(f"other_{axis} double" for axis in axes)])
     candidates = (
         points.withColumn("cell", home_cell("label", *axes))
-        .repartition(n_cells, "label", "cell")
+        .repartition(n_tasks, "label", "cell")
         .groupBy("label", "cell")
         .applyInArrow(dispatch, f"{point_schema}, bound double, cell bigint, is_home boolean")
-        .repartition(n_cells, "label", "cell")
+        .repartition(n_tasks, "label", "cell")
         .groupBy("label", "cell")
         .applyInArrow(search, f"{point_schema}, distance double, {other_schema}")
     )

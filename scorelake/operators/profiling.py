@@ -157,7 +157,8 @@ def _stack_mixed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = columns_of_type(rows, T.NumericType)
 
     def cell(name: str) -> Column:
-        text, number = (F.lit(None), column(name)) if name in numeric else (column(name), F.lit(None))
+        value, nothing = column(name), F.lit(None)
+        text, number = (nothing, value) if name in numeric else (value, nothing)
         return F.struct(
             F.lit(name).alias("column_name"),
             text.cast("string").alias("text"),

@@ -22,7 +22,7 @@ from scorelake.runtime import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 CELLS_PER_SPAN = 4_096
-# A span of at most this many values is settled by sorting its distinct values.
+# A span of at most this many values is settled by sorting them.
 SORTABLE_VALUES = 50_000
 # Once the open spans hold less than this share of the values, later passes read only a copy.
 SURVIVOR_SHARE = 0.1
@@ -96,17 +96,22 @@ def _settle(values: DataFrame, spans: DataFrame, keys: list[str], is_wanted: Col
         )
         if not state["n_open"]:
             return spans
-        is_last_pass = state["widest"] <= SORTABLE_VALUES
-        n_scanned = n_scanned or state["n_values"]
         inside = lookup_join(
             values, spans.where(is_open), keys, null_safe=True, lookup_bytes=state["bytes"]
         ).where(F.col("value").between(F.col("low"), F.col("high")))
-        if not is_last_pass and state["n_open"] < SURVIVOR_SHARE * n_scanned:
+        if state["widest"] <= SORTABLE_VALUES:
+            return _sorted_out(inside, spans.where(~is_open), keys)
+        n_scanned = n_scanned or state["n_values"]
+        if state["n_open"] < SURVIVOR_SHARE * n_scanned:
             inside = materialize(inside)
             values, n_scanned = inside.select(*keys, "value"), state["n_open"]
         spans = _cells(inside, keys).where(is_wanted).unionByName(spans.where(~is_open))
-        if is_last_pass:
-            return spans
+
+
+def _sorted_out(inside: DataFrame, settled: DataFrame, keys: list[str]) -> DataFrame:
+    """Make every value of a few short spans a span of its own, beside the settled ones."""
+    singles = inside.withColumns({"size": F.lit(1), "low": F.col("value")}).select(settled.columns)
+    return _lined_up(singles.union(settled).repartition(*keys), keys)
 
 
 def _cells(inside: DataFrame, keys: list[str]) -> DataFrame:
@@ -120,6 +125,11 @@ def _cells(inside: DataFrame, keys: list[str]) -> DataFrame:
         .otherwise(F.width_bucket(value / 2, low / 2, high / 2, F.lit(CELLS_PER_SPAN)))
     )
     cells = inside.groupBy(*keys, "n_values", "below", cell.alias("cell")).agg(*_extent())
-    within_span = Window.partitionBy(*keys, "below").orderBy("low")
-    below = F.col("below") + F.sum("size").over(within_span) - F.col("size")
-    return cells.withColumn("below", below).drop("cell")
+    return _lined_up(cells.drop("cell"), keys)
+
+
+def _lined_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn the parts of spans into spans, by adding the earlier parts to ``below``."""
+    span = Window.partitionBy(*keys, "below").orderBy("low")
+    up_to_here = F.sum("size").over(span.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return parts.withColumn("below", F.col("below") + up_to_here - F.col("size"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.draws import draw
 from scorelake.operators.columns import column, columns_except
-from scorelake.operators.joins import equi_join
 from scorelake.operators.quantiles import values_at_ranks
 from scorelake.runtime import materialize, shuffle_width
 
@@ -73,7 +72,8 @@ def rows_at_positions(rows: DataFrame, key: str, positions: Sequence[Column]) ->
         F.struct(rank.alias("row_position"), F.col(name).alias(key)) for name, rank in ranks.items()
     )
     found = values_at_ranks(rows, [key], ranks)
-    return rows.join(F.broadcast(found.select(F.inline(F.array_distinct(F.array(*pointers))))), key)
+    one_per_position = found.select(F.inline(F.array_distinct(F.array(*pointers))))
+    return rows.join(F.broadcast(one_per_position), key)
 
 
 def random_row(rows: DataFrame, key: str, seed: int) -> DataFrame:
@@ -106,20 +106,24 @@ def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
 def _accumulate(
     blocks: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Sum within each block and add what the group's earlier blocks hold."""
-    group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    """Sum within each block and add what the group's earlier blocks hold.
+
+    Only the blocks' subtotals pass through a window over the whole group. The rows are shuffled
+    once, by a key that serves both the join with those subtotals and the window within a block.
+    """
+    group = Window.partitionBy(*(F.col("_part")[name] for name in by))
+    earlier_blocks = group.orderBy("_part._block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (
-        Window.partitionBy(*by, "_block")
+        Window.partitionBy("_part")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    subtotals = blocks.groupBy(*by, "_block").agg(
+    parts = blocks.withColumn("_part", F.struct(*by, "_block"))
+    subtotals = parts.groupBy("_part").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     offsets = subtotals.select(
-        *by,
-        "_block",
+        "_part",
         *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
@@ -127,6 +131,5 @@ def _accumulate(
         name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(earlier_rows)
         for name, amount in amounts.items()
     }
-    joined = equi_join(blocks, offsets, [*by, "_block"], null_safe=True).withColumns(sums)
     kept = [*columns_except(blocks, ["_block"]), *amounts, *(f"{name}_total" for name in amounts)]
-    return joined.select(*map(column, kept))
+    return parts.join(offsets, "_part").withColumns(sums).select(*map(column, kept))

@@ -105,7 +105,8 @@ def assign_folds(
     The shuffled classes are laid end to end and dealt out like cards.
     """
     sizes = class_sizes(rows, label)
-    class_start = per_class(label, dict(zip(sizes, accumulate(sizes.values(), initial=0))), "bigint")
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    class_start = per_class(label, starts, "bigint")
     shuffled = shuffled_positions(rows.where(F.col(label).isNotNull()), key, [label], "fold", seed)
     fold_no = (class_start + F.col("position")) % n_folds + 1
     return shuffled.withColumn("fold_no", fold_no.cast("int")).drop("position")

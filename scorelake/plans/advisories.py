@@ -9,7 +9,7 @@ from scorelake.domain import NITROGEN, PH, RAIN
 from scorelake.functions import advice
 from scorelake.functions.text import has_content
 from scorelake.functions.verdicts import is_risk
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_prediction_log
 
 VERDICT = "target_label"
 
@@ -30,7 +30,7 @@ def advisory_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary text that is read out for each logged verdict."""
     verdict, advisories = F.col(VERDICT), F.col("advisories")
     return (
-        read_table(spark, data_dir, "prediction_log")
+        read_prediction_log(spark, data_dir)
         .where(has_content(verdict))
         .withColumn("advisories", advice.advisories(verdict, advice.breaches()))
         .select(
@@ -53,4 +53,4 @@ def risk_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _risk_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log").where(is_risk(F.col(VERDICT)))
+    return read_prediction_log(spark, data_dir).where(is_risk(F.col(VERDICT)))

@@ -90,7 +90,8 @@ def _table_columns(files: Files) -> Mapping[str, list[str]]:
 
 def _store_table(files: Files, columns: Sequence[str], path: str) -> DataFrame:
     cells = (f"cells[{no}]" for no in range(len(columns)))
-    names = (name or "_unnamed" for name in columns)
+    # A further underscore keeps nameless and underscored columns clear of bronze's own.
+    names = (f"_{name}" if name[:1] in ("", "_") else name for name in columns)
     table = read_records(files, columns).selectExpr(*cells, "file_path").toDF(*names, SOURCE_FILE)
     return replace_parquet(table, path).select(SOURCE_FILE)
 

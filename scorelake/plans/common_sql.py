@@ -47,7 +47,7 @@ BOX_FIGURES = """min(q1) AS q1, min(median) AS median, min(q3) AS q3,
     count(*) FILTER (NOT inside) AS n_outliers"""
 
 SOIL = tuple(f"soil_{name}_5_15cm_mean" for name in ("phh2o", "nitrogen", "ocd", "clay", "sand"))
-MONTHLY_RAIN = tuple(f"climate_{year}_{month}_pr" for year in (2023, 2024) for month in range(1, 13))
+MONTHLY_RAIN = tuple(f"climate_{year}_{no}_pr" for year in (2023, 2024) for no in range(1, 13))
 MEASUREMENTS = (*SOIL, *MONTHLY_RAIN, *(f"climate_2024_{month}_tmax" for month in range(1, 13)))
 
 FIELDS = without_nan("field_info", *MEASUREMENTS)

@@ -19,13 +19,13 @@ from scorelake.operators.splitting import assign_folds
 from scorelake.plans.features import ENGINEERED, with_engineered_features
 from scorelake.plans.preparation import clean_samples, is_complete
 from scorelake.plans.training import hold_out, sample_verdicts, with_sample_keys
-from scorelake.runtime import concurrently, materialize, scratch_folder
-from scorelake.sources.tables import read_table
+from scorelake.runtime import concurrently, materialize, on_all_cores, scratch_folder
+from scorelake.sources.tables import read_samples
 
 log = logging.getLogger(__name__)
 
 FEATURE_SETS = {"raw": FEATURES, "engineered": FEATURES + ENGINEERED}
-CONVERGED_LOGISTIC = replace(recipes.TUNED_LOGISTIC, tolerance=1e-10)
+CONVERGED_LOGISTIC = replace(recipes.TUNED_LOGISTIC, tolerance=1e-8)
 
 
 def crown_champion(
@@ -119,54 +119,50 @@ def rank_features(samples: DataFrame, forest: Learner = recipes.TUNED_FOREST) ->
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete sample's probabilities under a class-balanced regression on all of them."""
-    samples = _samples(spark, data_dir).where(is_complete())
+    samples = read_samples(spark, data_dir).where(is_complete())
     predictions = Recipe("logistic", [CONVERGED_LOGISTIC]).fit(samples).classifier.predict(samples)
     return predictions.select(SAMPLE_KEY, LABEL, "confidence", "predicted_label", "probabilities")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's verdict by a class-weighted forest trained on four fifths of them."""
-    return _fit_alone(_samples(spark, data_dir), recipes.TUNED_FOREST)
+    return _fit_alone(read_samples(spark, data_dir), recipes.TUNED_FOREST)
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's verdict by one tree of depth 10 trained on four fifths of them."""
-    return _fit_alone(_samples(spark, data_dir), Tree(depth=10))
+    return _fit_alone(read_samples(spark, data_dir), Tree(depth=10))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's verdict by boosted trees trained on four fifths of them."""
-    return _fit_alone(_samples(spark, data_dir), recipes.TUNED_BOOSTED)
+    return _fit_alone(read_samples(spark, data_dir), recipes.TUNED_BOOSTED)
 
 
 def benchmark_champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression, forest and boosted trees compared on one split, with the winner marked."""
-    return crown_champion(_samples(spark, data_dir), scratch_folder(spark, "model"))
+    return crown_champion(read_samples(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of three models with and without the engineered features."""
-    return compare_feature_sets(_samples(spark, data_dir), scratch_folder(spark, "feature-sets"))
+    return compare_feature_sets(read_samples(spark, data_dir), scratch_folder(spark, "features"))
 
 
 def cross_validate_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability of the forest and boosted-tree vote over five folds."""
-    return cross_validate(_samples(spark, data_dir))
+    return cross_validate(read_samples(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features ranked by their importance in a random forest."""
-    return rank_features(_samples(spark, data_dir))
-
-
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_fields")
+    return rank_features(read_samples(spark, data_dir))
 
 
 def _fit_alone(samples: DataFrame, learner: Learner) -> DataFrame:
     split = hold_out(clean_samples(samples))
     classifier = Recipe(learner.name, [learner]).fit(split.train).classifier
-    return sample_verdicts(classifier.predict(split.rows))
+    return sample_verdicts(classifier.predict(on_all_cores(split.rows)))
 
 
 def _judge_members(fitted: Fitted, recipe: Recipe, test: DataFrame) -> dict[str, Evaluation]:

@@ -11,7 +11,7 @@ from scorelake.operators import profiling
 from scorelake.operators.columns import columns_except, measurement_columns, stack_tables
 from scorelake.operators.imputation import column_means
 from scorelake.operators.ranking import random_row, rows_at_positions
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_prediction_log, read_samples, read_table
 
 PREVIEW_ROWS = 5
 NOT_FEATURES = (SAMPLE_KEY, "field_id", YIELD, LABEL)
@@ -19,7 +19,7 @@ NOT_FEATURES = (SAMPLE_KEY, "field_id", YIELD, LABEL)
 
 def loan_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, share and frequency rank of each loan status."""
-    counts = profiling.value_counts(read_table(spark, data_dir, "labelled_fields"), LABEL)
+    counts = profiling.value_counts(read_samples(spark, data_dir), LABEL)
     return counts.withColumnsRenamed({"n_rows": "n_samples", "share": "status_share"})
 
 
@@ -41,21 +41,21 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, most frequent value, range and tail quantiles of the labelled columns."""
-    samples = read_table(spark, data_dir, "labelled_fields")
+    samples = read_samples(spark, data_dir)
     return profiling.profile(samples, columns_except(samples, [SAMPLE_KEY]))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the prediction log, with estimated distinct counts and quartiles."""
     columns = ["field_id", "target_label", "confidence", *FEATURES]
-    return profiling.profile_approximately(read_table(spark, data_dir, "prediction_log"), columns)
+    return profiling.profile_approximately(read_prediction_log(spark, data_dir), columns)
 
 
 def portfolio_kpi_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures: samples, features, lead mean, chart range, log size."""
-    samples = read_table(spark, data_dir, "labelled_fields")
+    samples = read_samples(spark, data_dir)
     features = columns_except(samples, NOT_FEATURES)
-    n_logged = read_table(spark, data_dir, "prediction_log").agg(F.count("*")).scalar()
+    n_logged = read_prediction_log(spark, data_dir).agg(F.count("*")).scalar()
     return samples.agg(
         F.count("*").alias("n_samples"),
         F.lit(features).alias("feature_names"),
@@ -69,13 +69,13 @@ def samples_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five samples by id, the middle one and the last."""
     n_samples = F.col("n_values")
     positions = [*map(F.lit, range(PREVIEW_ROWS)), F.floor(n_samples / 2), n_samples - 1]
-    picked = rows_at_positions(read_table(spark, data_dir, "labelled_fields"), SAMPLE_KEY, positions)
+    picked = rows_at_positions(read_samples(spark, data_dir), SAMPLE_KEY, positions)
     return picked.select("row_position", SAMPLE_KEY, "field_id", LABEL)
 
 
 def random_scenario(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """One sample drawn at random, as the starting point of a what-if scenario."""
-    samples = read_table(spark, data_dir, "labelled_fields")
+    samples = read_samples(spark, data_dir)
     return random_row(samples.select(SAMPLE_KEY, *FEATURES), SAMPLE_KEY, seed)
 
 
@@ -95,5 +95,5 @@ def compare_with_portfolio(scenarios: DataFrame, key: str, portfolio: DataFrame)
 
 def scenario_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of every logged prediction beside the labelled portfolio's means."""
-    entries = read_table(spark, data_dir, "prediction_log")
-    return compare_with_portfolio(entries, "entry_id", read_table(spark, data_dir, "labelled_fields"))
+    entries = read_prediction_log(spark, data_dir)
+    return compare_with_portfolio(entries, "entry_id", read_samples(spark, data_dir))

@@ -60,7 +60,9 @@ SELECT {_COUNTS}, NULL::VARCHAR AS top_text, (SELECT @ {_MOST_FREQUENT}) AS top_
        quantile_cont(@, 0.05) AS p05, median(@) AS median, quantile_cont(@, 0.95) AS p95
 FROM samples
 """
-_TEXT_PROFILE = f"SELECT {_COUNTS}, (SELECT @ {_MOST_FREQUENT}) AS top_text, {_TOP_COUNT} FROM samples"
+_TEXT_PROFILE = f"""
+SELECT {_COUNTS}, (SELECT @ {_MOST_FREQUENT}) AS top_text, {_TOP_COUNT} FROM samples
+"""
 
 COLUMN_PROFILE = f"""
 WITH samples AS {SAMPLES}

@@ -14,7 +14,7 @@ from scorelake.operators.imputation import exact_medians, fill_gaps
 from scorelake.runtime import scratch_folder
 from scorelake.sources import storage
 from scorelake.sources.csv_tables import read_csv, replace_csv
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_samples
 
 IDEAL_PH = 5.5
 ENGINEERED = ("rain_efficiency", "soil_fertility_idx", "ph_deviation")
@@ -70,11 +70,11 @@ def export_feature_schema(samples: DataFrame, export_dir: str, model_dir: str) -
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Water efficiency, soil fertility and distance from the ideal pH of every sample."""
-    samples = with_engineered_features(read_table(spark, data_dir, "labelled_fields"))
+    samples = with_engineered_features(read_samples(spark, data_dir))
     return samples.select(SAMPLE_KEY, RAIN, *ENGINEERED)
 
 
 def feature_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the labelled samples and describe their columns for the scoring service."""
-    samples, output = read_table(spark, data_dir, "labelled_fields"), scratch_folder(spark, "export")
+    samples, output = read_samples(spark, data_dir), scratch_folder(spark, "export")
     return export_feature_schema(samples, f"{output}/data", f"{output}/model")

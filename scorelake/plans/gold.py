@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from scorelake import domain
 from scorelake.domain import FEATURES, LABEL, NITROGEN, ORGANIC_MATTER, PH, RAIN, SCORE, YIELD
-from scorelake.functions.numbers import label_by_threshold, row_mean
+from scorelake.functions.numbers import double, label_by_threshold, row_mean
 from scorelake.operators.columns import column_statistics, columns_containing
 from scorelake.operators.imputation import fill_gaps
 from scorelake.operators.scoring import weighted_score, with_weighted_score
 from scorelake.plans.silver import FIELD_KEY, BronzeTables, build_silver
 from scorelake.plans.weather import MONTHLY_RAIN_MARK, blend_rain, latest_mean_rain
 from scorelake.runtime import scratch_folder
-from scorelake.sources.tables import read_parquet, read_table, replace_parquet, table_path
+from scorelake.sources.tables import read_parquet, read_samples, replace_parquet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,12 @@ def score_fields(silver: DataFrame, recent_rain: float) -> DataFrame:
     Soil gaps take their column's mean; missing rain or yield leaves a field without a score.
     A mean never exceeds its column's maximum, so one pass finds both, and no row is shuffled.
     """
+    needed = [*(source for source, _ in SOIL_SOURCES.values()), "yield"]
+    undelivered = [name for name in needed if name not in silver.columns]
+    if undelivered:
+        log.warning("silver has no %s; taken as missing in every row", ", ".join(undelivered))
     history = row_mean(columns_containing(silver, MONTHLY_RAIN_MARK))
-    inputs = silver.select(
+    inputs = silver.withColumns(dict.fromkeys(undelivered, double(None))).select(
         FIELD_KEY,
         blend_rain(history, F.lit(recent_rain)).alias(RAIN),
         *((F.col(source) / factor).alias(name) for name, (source, factor) in SOIL_SOURCES.items()),
@@ -82,7 +86,7 @@ def gold_credit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled portfolio scored against its own maxima, marking changes of status."""
-    samples = read_table(spark, data_dir, "labelled_fields")
+    samples = read_samples(spark, data_dir)
     new_status = loan_status(F.col(SCORE))
     return with_weighted_score(samples, domain.SCORE_WEIGHTS, SCORE).select(
         domain.SAMPLE_KEY,

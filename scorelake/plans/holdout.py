@@ -19,7 +19,8 @@ from scorelake.operators import curves, metrics
 from scorelake.operators.classes import per_class
 from scorelake.operators.reports import report_text
 from scorelake.runtime import materialize, scratch_folder
-from scorelake.sources.tables import read_table
+from scorelake.sources import storage
+from scorelake.sources.tables import read_samples, read_table
 
 MODEL = "model_name"
 # The stored probability and the display name of each status, in the order of the class codes.
@@ -58,7 +59,8 @@ def judged_predictions(scores: DataFrame, samples: DataFrame) -> DataFrame:
     """The complete score rows with their ``predicted_label`` and the sample's known status."""
     predicted = class_name(most_probable_class(F.array(*PROBABILITIES)), STATUSES)
     complete = scores.dropna(subset=PROBABILITIES)
-    return _with_status(complete.select(SAMPLE_KEY, MODEL, predicted.alias("predicted_label")), samples)
+    verdicts = complete.select(SAMPLE_KEY, MODEL, predicted.alias("predicted_label"))
+    return _with_status(verdicts, samples)
 
 
 def risk_scores(scores: DataFrame, samples: DataFrame) -> DataFrame:
@@ -73,6 +75,7 @@ def publish_metrics(scores: DataFrame, samples: DataFrame, metrics_dir: str) ->
     per_class_scores = metrics.class_scores(_confusion(scores, samples), [MODEL])
     averages = materialize(metrics.average_scores(per_class_scores, [MODEL]))
     headlines = (F.bround(name, 4).alias(name) for name in ("accuracy", "weighted_f1"))
+    storage.require_replaceable(scores.sparkSession, metrics_dir)
     averages.select(MODEL, *headlines).write.mode("overwrite").json(metrics_dir)
     return metrics.mark_champion(averages, "weighted_f1", MODEL)
 
@@ -80,8 +83,9 @@ def publish_metrics(scores: DataFrame, samples: DataFrame, metrics_dir: str) ->
 def publish_class_report(scores: DataFrame, samples: DataFrame, report_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per model and class, also written as text."""
     report = materialize(metrics.class_scores(_confusion(scores, samples), [MODEL]))
-    pages = report.groupBy(MODEL).agg(report_text().alias("text")).sortWithinPartitions(MODEL)
-    pages.select(F.format_string("%s\n%s\n", MODEL, "text")).write.mode("overwrite").text(report_dir)
+    pages = report.groupBy(MODEL).agg(F.format_string("%s\n%s\n", MODEL, report_text()))
+    storage.require_replaceable(scores.sparkSession, report_dir)
+    pages.sortWithinPartitions(MODEL).drop(MODEL).write.mode("overwrite").text(report_dir)
     return report.drop("n_hits")
 
 
@@ -116,7 +120,7 @@ def compare_vote(
             (F.col(LABEL) == HIGH_RISK).alias("is_positive"),
         )
     )
-    risk_recall = F.max(F.when(F.col("class_label") == HIGH_RISK, F.col("recall_score")).otherwise(0))
+    risk_recall = F.max(F.col("recall_score") * (F.col("class_label") == HIGH_RISK).cast("int"))
     counts = metrics.confusion_counts(judged, LABEL, "predicted_label", [MODEL])
     return (
         metrics.average_scores(
@@ -145,7 +149,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for each stored model."""
-    return publish_class_report(*_tables(spark, data_dir), f"{scratch_folder(spark, 'report')}/text")
+    report_dir = f"{scratch_folder(spark, 'report')}/text"
+    return publish_class_report(*_tables(spark, data_dir), report_dir)
 
 
 def prediction_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +195,7 @@ def vote_vs_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     scores = read_table(spark, data_dir, "holdout_scores")
-    return scores, read_table(spark, data_dir, "labelled_fields")
+    return scores, read_samples(spark, data_dir)
 
 
 def _with_status(rows: DataFrame, samples: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from scorelake.runtime import scratch_folder
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import append_csv, count_csv_records, read_csv
 from scorelake.sources.runs import append_runs
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_prediction_log
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +61,8 @@ def record_inferences(entries: DataFrame, runs_dir: str) -> DataFrame:
     """Append a run per entry with a readable confidence to the run table; return those records."""
     logged_at, score = F.col("logged_at"), verdicts.confidence_figure(F.col("confidence"))
     # date_format would pass through the session's time zone and shift times in a daylight gap.
-    clock = (F.hour(logged_at), F.minute(logged_at), F.second(logged_at))
-    run_name = F.when(logged_at.isNotNull(), F.format_string("Inference_%02d%02d%02d", *clock))
+    clock = F.hour(logged_at) * 10_000 + F.minute(logged_at) * 100 + F.second(logged_at)
+    run_name = F.concat(F.lit("Inference_"), F.lpad(clock.cast("string"), 6, "0"))
     records = entries.where(score.isNotNull()).select(
         ENTRY,
         run_name.alias("run_name"),
@@ -72,15 +72,7 @@ def record_inferences(entries: DataFrame, runs_dir: str) -> DataFrame:
         F.lit(ENVIRONMENT).alias("env"),
         logged_at,
     )
-    append_runs(
-        records,
-        runs_dir,
-        name=F.col("run_name"),
-        recorded_at=logged_at,
-        parameters={name: F.col(name) for name in FEATURES},
-        metrics={"confidence_score": F.col("confidence_score")},
-        tags={name: F.col(name) for name in (ENTRY, "verdict", "env")},
-    )
+    append_runs(records, runs_dir)
     if n_skipped := entries.where(score.isNull()).count():
         log.warning("skipped %d entries without a readable confidence", n_skipped)
     return records.drop("logged_at")
@@ -88,18 +80,19 @@ def record_inferences(entries: DataFrame, runs_dir: str) -> DataFrame:
 
 def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions as they come back from a CSV log that was written in several runs."""
-    return append_in_instalments(_entries(spark, data_dir), f"{scratch_folder(spark, 'log')}/csv")
+    log_dir = f"{scratch_folder(spark, 'log')}/csv"
+    return append_in_instalments(read_prediction_log(spark, data_dir), log_dir)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged predictions that are too uncertain to stand without a human look."""
-    queue = needing_review(_entries(spark, data_dir))
+    queue = needing_review(read_prediction_log(spark, data_dir))
     return queue.select(ENTRY, "field_id", "target_label", "confidence_pct", "reason")
 
 
 def decision_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of each decision, and the number of ways in which it was spelled."""
-    entries = _entries(spark, data_dir)
+    entries = read_prediction_log(spark, data_dir)
     return (
         entries.groupBy("target_label")
         .count()
@@ -112,14 +105,14 @@ def decision_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict text as typed, by frequency, with the decision that it is counted under."""
-    counts = value_counts(_entries(spark, data_dir), "target_label")
+    counts = value_counts(read_prediction_log(spark, data_dir), "target_label")
     named = counts.withColumnsRenamed({"n_rows": "n_entries", "share": "entry_share"})
     return named.withColumn("decision", verdicts.decision(F.col("target_label")))
 
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence of the last 20 predictions in percent, with the risk zone marked."""
-    entries = with_chart_confidence(_entries(spark, data_dir))
+    entries = with_chart_confidence(read_prediction_log(spark, data_dir))
     latest = entries.orderBy(F.desc(ENTRY)).limit(TREND_LENGTH)
     oldest_first = F.sort_array(F.collect_list(F.struct(ENTRY, "logged_at", "confidence_pct")))
     return (
@@ -132,7 +125,7 @@ def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the logged confidence, and the number of entries left unread."""
-    entries = _entries(spark, data_dir)
+    entries = read_prediction_log(spark, data_dir)
     box = box_statistics(with_chart_confidence(entries), "confidence_pct")
     n_unread = entries.agg(F.count("*")).scalar() - F.col("n_values")
     return box.select("n_values", n_unread.alias("n_unread"), *box.columns[1:])
@@ -140,7 +133,7 @@ def confidence_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions whose confidence lies beyond the box plot's fences, and on which side."""
-    entries = with_chart_confidence(_entries(spark, data_dir))
+    entries = with_chart_confidence(read_prediction_log(spark, data_dir))
     shown = [ENTRY, "field_id", "target_label"]
     outliers = with_fences(entries, "confidence_pct", keep=shown).where("is_outlier")
     side = F.when(F.col("value") < F.col("median"), "low").otherwise("high")
@@ -149,8 +142,4 @@ def confidence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction as the tracking record that is appended to the run table."""
-    return record_inferences(_entries(spark, data_dir), scratch_folder(spark, "runs"))
-
-
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log")
+    return record_inferences(read_prediction_log(spark, data_dir), scratch_folder(spark, "runs"))

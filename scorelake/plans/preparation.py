@@ -18,7 +18,7 @@ from scorelake.operators.columns import measurement_columns
 from scorelake.operators.neighbours import find_nearest
 from scorelake.operators.splitting import split_random, split_stratified
 from scorelake.runtime import scratch_folder
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_prediction_log, read_samples, read_table
 
 log = logging.getLogger(__name__)
 
@@ -61,19 +61,20 @@ def fill_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples as the production model is trained on them."""
-    return clean_samples(_samples(spark, data_dir)).select(SAMPLE_KEY, *FEATURES, LABEL, "rain_filled")
+    cleaned = clean_samples(read_samples(spark, data_dir))
+    return cleaned.select(SAMPLE_KEY, *FEATURES, LABEL, "rain_filled")
 
 
 def median_fill_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples with their feature gaps filled by medians estimated in a single pass."""
-    samples = _samples(spark, data_dir).select(SAMPLE_KEY, *FEATURES)
+    samples = read_samples(spark, data_dir).select(SAMPLE_KEY, *FEATURES)
     medians = imputation.approximate_medians(samples, FEATURES)
     return imputation.fill_gaps(samples, medians, count_as="n_filled")
 
 
 def label_codes_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled sample's class code by the saved codes, its label again and its weight."""
-    labelled = _samples(spark, data_dir).where(F.col(LABEL).isNotNull())
+    labelled = read_samples(spark, data_dir).where(F.col(LABEL).isNotNull())
     sizes, model_dir = class_sizes(labelled, LABEL), scratch_folder(spark, "model")
     LabelCodes.of(sizes).save(spark, model_dir)
     codes = LabelCodes.load(spark, model_dir)
@@ -88,8 +89,8 @@ def label_codes_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged inputs as z-scores, by a scaler fitted on the labelled samples and saved."""
     model_dir = scratch_folder(spark, "model")
-    Scaler.fit(_samples(spark, data_dir), FEATURES).save(spark, model_dir)
-    entries = Scaler.load(spark, model_dir).transform(read_table(spark, data_dir, "prediction_log"))
+    Scaler.fit(read_samples(spark, data_dir), FEATURES).save(spark, model_dir)
+    entries = Scaler.load(spark, model_dir).transform(read_prediction_log(spark, data_dir))
     vector = F.when(count_present(Z_SCORES) == len(Z_SCORES), F.array(*Z_SCORES))
     z_scores = entries.select("entry_id", *FEATURES).toDF("entry_id", *Z_SCORES)
     return z_scores.withColumn("feature_vector", vector)
@@ -97,14 +98,14 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples with exactly a fifth of them, rounded up, marked as test samples."""
-    split = split_random(_samples(spark, data_dir).where(F.col(LABEL).isNotNull()), SAMPLE_KEY)
+    split = split_random(read_samples(spark, data_dir).where(F.col(LABEL).isNotNull()), SAMPLE_KEY)
     n_test = F.lit(split.n_test).cast("bigint")
     return split.rows.select(SAMPLE_KEY, LABEL, "is_test", n_test.alias("n_test"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples with a fifth of each loan status marked as test samples."""
-    split = split_stratified(_samples(spark, data_dir), SAMPLE_KEY, LABEL)
+    split = split_stratified(read_samples(spark, data_dir), SAMPLE_KEY, LABEL)
     quota = per_class(LABEL, split.quotas, "bigint")
     return split.rows.select(SAMPLE_KEY, LABEL, "is_test", quota.alias("label_quota"))
 
@@ -137,9 +138,5 @@ def nearest_in_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.select(SAMPLE_KEY, LABEL, "neighbour_id", "distance")
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_fields")
-
-
 def _complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _samples(spark, data_dir).where(is_complete())
+    return read_samples(spark, data_dir).where(is_complete())

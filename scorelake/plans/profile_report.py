@@ -19,7 +19,7 @@ from scorelake.operators.associations import correlation_ratios, rank_correlatio
 from scorelake.operators.columns import column, columns_except, measurement_columns, stack_columns
 from scorelake.operators.distributions import pair_grid
 from scorelake.runtime import concurrently, materialize
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_samples
 
 QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 INTERACTION_BINS = 10
@@ -59,7 +59,7 @@ def profile_report(samples: DataFrame, key: str, label: str) -> DataFrame:
 
 def full_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete exploratory report of the labelled samples."""
-    return profile_report(read_table(spark, data_dir, "labelled_fields"), SAMPLE_KEY, LABEL)
+    return profile_report(read_samples(spark, data_dir), SAMPLE_KEY, LABEL)
 
 
 def _finding(
@@ -111,7 +111,8 @@ def _overview_and_duplicates(samples: DataFrame, columns: Sequence[str]) -> Data
         distinct.where(copies > 1).orderBy(copies.desc(), *map(column, columns)).limit(TOP_FINDINGS)
     )
     content = F.to_json(F.struct(*map(column, columns)))
-    return overview.union(_report(most_repeated, _finding("duplicates", "n_rows", copies, (), content)))
+    duplicate = _finding("duplicates", "n_rows", copies, detail=content)
+    return overview.union(_report(most_repeated, duplicate))
 
 
 def _variables(samples: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.domain import FEATURES
-from scorelake.functions.documents import (
-    as_lenient_number,
-    member,
-    member_values,
-    object_at,
-    parse_object,
-)
+from scorelake.functions.documents import as_number, as_object, member, member_values, parse_object
 from scorelake.functions.numbers import count_present
 from scorelake.operators.columns import computed_once
 from scorelake.sources.tables import read_table
@@ -29,17 +23,17 @@ def parse_requests(deliveries: DataFrame) -> DataFrame:
     number in quotes, and else ``accepted``.
     """
     document, features = F.col("_document"), F.col("_features")
-    has_bad_value = F.exists(member_values(features), lambda x: as_lenient_number(x).isNull())
+    has_bad_value = F.exists(member_values(features), lambda x: as_number(x).isNull())
     outcome = (
         F.when(document.isNull(), "bad_json")
         .when(features.isNull(), "no_features")
         .when(has_bad_value, "bad_value")
         .otherwise("accepted")
     )
-    values = {n: F.when(is_accepted(), as_lenient_number(member(features, n))) for n in FEATURES}
+    values = {n: F.when(is_accepted(), as_number(member(features, n))) for n in FEATURES}
     parsed = computed_once(deliveries, _document=parse_object(F.col("body")))
     return (
-        computed_once(parsed, _features=object_at(document, "features"))
+        computed_once(parsed, _features=as_object(member(document, "features")))
         .withColumn("outcome", outcome)
         .withColumns(values)
         .drop("body", "_document", "_features")

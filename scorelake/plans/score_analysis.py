@@ -10,59 +10,59 @@ from scorelake.operators import distributions, profiling
 from scorelake.operators.imputation import column_means, fill_gaps
 from scorelake.operators.scoring import with_weighted_score
 from scorelake.plans.features import ENGINEERED, with_engineered_features
-from scorelake.sources.tables import read_table
+from scorelake.sources.tables import read_samples
 
 PH_BAND_EDGES = (0, 5, 6, 7, 8, 14)
 
 
-def scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples with their credit score, null where an input is missing."""
-    return with_weighted_score(read_table(spark, data_dir, "labelled_fields"), SCORE_WEIGHTS, SCORE)
+    return with_weighted_score(read_samples(spark, data_dir), SCORE_WEIGHTS, SCORE)
 
 
-def fully_scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fully_scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples with their credit score, the mean one where an input is missing."""
-    samples = scored_samples(spark, data_dir)
+    samples = _scored_samples(spark, data_dir)
     return fill_gaps(samples, column_means(samples, [SCORE]))
 
 
 def credit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of the scores that can be computed."""
-    return profiling.describe(scored_samples(spark, data_dir), [SCORE]).drop("column_name")
+    return profiling.describe(_scored_samples(spark, data_dir), [SCORE]).drop("column_name")
 
 
 def credit_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit scores counted in 30 bins of equal width."""
-    return distributions.histogram(fully_scored_samples(spark, data_dir), SCORE)
+    return distributions.histogram(_fully_scored_samples(spark, data_dir), SCORE)
 
 
 def credit_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of the credit scores at 200 points."""
-    density = distributions.kernel_density(fully_scored_samples(spark, data_dir), SCORE)
+    density = distributions.kernel_density(_fully_scored_samples(spark, data_dir), SCORE)
     return density.withColumnRenamed("at", "score_at")
 
 
 def score_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the credit score for each stored loan status."""
-    labelled = fully_scored_samples(spark, data_dir).where(F.col(LABEL).isNotNull())
+    labelled = _fully_scored_samples(spark, data_dir).where(F.col(LABEL).isNotNull())
     boxes = distributions.box_statistics(labelled, SCORE, [LABEL])
     return boxes.withColumnRenamed("n_values", "n_samples")
 
 
 def score_by_ph_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean credit score in each of five bands of soil pH."""
-    samples = fully_scored_samples(spark, data_dir)
+    samples = _fully_scored_samples(spark, data_dir)
     bands = distributions.mean_by_band(samples, PH, PH_BAND_EDGES, SCORE)
     return bands.withColumnsRenamed({"band": "ph_band", "mean": "mean_score"})
 
 
 def score_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the credit score and the raw and engineered features."""
-    samples = with_engineered_features(fully_scored_samples(spark, data_dir))
+    samples = with_engineered_features(_fully_scored_samples(spark, data_dir))
     return profiling.correlations(samples, [SCORE, YIELD, RAIN, PH, NITROGEN, *ENGINEERED])
 
 
 def feature_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise scatter of yield, rain, pH and score by loan status, as grid counts."""
-    samples = scored_samples(spark, data_dir)
+    samples = _scored_samples(spark, data_dir)
     return distributions.pair_grid(samples, [YIELD, RAIN, PH, SCORE], [LABEL])

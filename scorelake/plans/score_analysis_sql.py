@@ -19,7 +19,8 @@ WITH scores AS {_FILLED}, extent AS (
            if(min(x) = max(x), 1, max(x) - min(x)) / 30 AS w
     FROM scores HAVING count(x) > 0
 ), counts AS (
-    SELECT least(floor((x - (SELECT lo FROM extent)) / (SELECT w FROM extent) + 1e-9), 29) AS bin_no,
+    SELECT least(floor((x - (SELECT lo FROM extent)) / (SELECT w FROM extent) + 1e-9), 29)
+               AS bin_no,
            count(*) AS n
     FROM scores GROUP BY 1
 )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.domain import FEATURES, LABEL, SAMPLE_KEY
+from scorelake.domain import FEATURES, HIGH_RISK, LABEL, SAMPLE_KEY
 from scorelake.functions import advice
+from scorelake.functions.probabilities import class_by_threshold
 from scorelake.functions.verdicts import is_risk
 from scorelake.ml import recipes
 from scorelake.ml.classifier import Classifier
@@ -14,16 +15,27 @@ from scorelake.plans.preparation import clean_samples
 from scorelake.plans.requests import ABSENT_FEATURE, REQUEST_KEY, is_accepted, validate_requests
 from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources.csv_tables import append_csv
-from scorelake.sources.tables import read_table, replace_parquet
+from scorelake.sources.tables import read_samples, read_table, replace_parquet
 
 ANSWERS = "answers"
 REJECTED = "rejected"
 
 
-def predict_table(rows: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``scorable`` and the saved model's predictions, null where a feature is missing."""
+def predict_table(
+    rows: DataFrame, model_dir: str, risk_threshold: float | None = None
+) -> DataFrame:
+    """Add ``scorable`` and the saved model's predictions, null where a feature is missing.
+
+    With a ``risk_threshold`` there is also a ``decision``: high risk from that probability on,
+    whichever status is the most probable, and never below it.
+    """
     classifier = Classifier.load(rows.sparkSession, model_dir)
-    return classifier.predict(rows.withColumn("scorable", classifier.is_scorable()))
+    predictions = classifier.predict(rows.withColumn("scorable", classifier.is_scorable()))
+    if risk_threshold is None:
+        return predictions
+    risk_code = classifier.codes.labels.index(HIGH_RISK)
+    decided = class_by_threshold(F.col("probabilities"), risk_code, risk_threshold)
+    return predictions.withColumn("decision", classifier.codes.decode(decided))
 
 
 def answer(requests: DataFrame, classifier: Classifier) -> DataFrame:
@@ -90,7 +102,7 @@ def assess(deliveries: DataFrame, model_dir: str, log_dir: str) -> DataFrame:
 
 def deploy_starter_model(spark: SparkSession, data_dir: str) -> str:
     """Train the quick starter model on all clean samples, save it and return its folder."""
-    samples = clean_samples(read_table(spark, data_dir, "labelled_fields"))
+    samples = clean_samples(read_samples(spark, data_dir))
     model_dir = scratch_folder(spark, "model")
     recipes.STARTER.fit(samples).classifier.save(spark, model_dir)
     return model_dir
@@ -98,7 +110,7 @@ def deploy_starter_model(spark: SparkSession, data_dir: str) -> str:
 
 def predict_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's status as predicted by a model that was saved and loaded again."""
-    samples = read_table(spark, data_dir, "labelled_fields")
+    samples = read_samples(spark, data_dir)
     predictions = predict_table(samples, deploy_starter_model(spark, data_dir))
     return predictions.select(SAMPLE_KEY, LABEL, "scorable", "predicted_class", "predicted_label")
 

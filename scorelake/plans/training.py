@@ -19,11 +19,11 @@ from scorelake.operators.ranking import with_row_keys
 from scorelake.operators.splitting import Split, split_random, split_stratified
 from scorelake.plans.gold import rebuild_gold
 from scorelake.plans.preparation import clean_samples, fill_samples
-from scorelake.runtime import materialize, scratch_folder
+from scorelake.runtime import materialize, on_all_cores, scratch_folder
 from scorelake.sources.csv_tables import read_csv, replace_csv
 from scorelake.sources.fallback import Sources, first_available
 from scorelake.sources.runs import append_training_run
-from scorelake.sources.tables import read_parquet, read_table
+from scorelake.sources.tables import read_parquet, read_samples
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +45,15 @@ class Trained:
 
 
 def sample_verdicts(predictions: DataFrame) -> DataFrame:
+    """Of the predictions for a split, the columns that a training reports."""
     return predictions.select(SAMPLE_KEY, LABEL, "is_test", "predicted_label", "probabilities")
 
 
 def with_sample_keys(samples: DataFrame) -> DataFrame:
     """The samples with a key; gold and CSV exports have none of their own."""
-    return samples if SAMPLE_KEY in samples.columns else materialize(with_row_keys(samples, SAMPLE_KEY))
+    if SAMPLE_KEY in samples.columns:
+        return samples
+    return materialize(with_row_keys(samples, SAMPLE_KEY))
 
 
 def hold_out(samples: DataFrame) -> Split:
@@ -61,7 +64,7 @@ def hold_out(samples: DataFrame) -> Split:
 def train_and_test(split: Split, recipe: Recipe) -> Trained:
     """Fit a recipe on the training side alone, predict every row and judge the test side."""
     fitted = recipe.fit(split.train)
-    predictions = materialize(fitted.classifier.predict(split.rows))
+    predictions = materialize(fitted.classifier.predict(on_all_cores(split.rows)))
     evaluation = Evaluation.of(predictions.where("is_test"), LABEL)
     log.info("%s on held-out rows: %s\n%s", recipe.name, evaluation.headline(4), evaluation.report)
     return Trained(fitted, predictions, evaluation)
@@ -75,7 +78,7 @@ def train_production(
     trained = train_and_test(hold_out(clean_samples(samples)), recipe)
     trained.fitted.classifier.save(spark, model_dir)
     trained.evaluation.publish(spark, model_dir, trained.evaluation.headline(digits=4))
-    append_training_run(spark, runs_dir, recipe.name, recipe.parameters(), trained.evaluation.scores)
+    _record_run(spark, runs_dir, recipe, trained)
     return trained
 
 
@@ -111,7 +114,7 @@ def retrain(
     spark = samples.sparkSession
     trained = train_and_test(hold_out(fill_samples(samples)), recipe)
     log.info("held-out samples by actual and predicted status: %s", trained.evaluation.confusion())
-    append_training_run(spark, runs_dir, recipe.name, recipe.parameters(), trained.evaluation.scores)
+    _record_run(spark, runs_dir, recipe, trained)
     for model_dir in model_dirs:
         trained.fitted.classifier.save(spark, model_dir)
         trained.evaluation.publish(spark, model_dir, trained.evaluation.headline(digits=4))
@@ -157,31 +160,37 @@ def try_weighted_vote(samples: DataFrame, recipe: Recipe = recipes.WEIGHTED_VOTE
 
 def train_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the production vote on the labelled samples and return its verdict on each."""
-    samples, output = read_table(spark, data_dir, "labelled_fields"), scratch_folder(spark, "train")
+    samples, output = read_samples(spark, data_dir), scratch_folder(spark, "train")
     return train_production(samples, f"{output}/model", f"{output}/runs").verdicts()
 
 
 def train_on_fresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold, train the production vote on it and set its verdicts beside the rule's."""
-    gold, output = read_parquet(spark, rebuild_gold(spark, data_dir)), scratch_folder(spark, "train")
+    gold = read_parquet(spark, rebuild_gold(spark, data_dir))
+    output = scratch_folder(spark, "train")
     predictions = train_production(gold, f"{output}/model", f"{output}/runs").predictions
     return predictions.select("field_id", SCORE, LABEL, "is_test", "predicted_label", "confidence")
 
 
 def retrain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the champion on the labelled samples and return its verdict on each."""
-    samples, output = read_table(spark, data_dir, "labelled_fields"), scratch_folder(spark, "train")
+    samples, output = read_samples(spark, data_dir), scratch_folder(spark, "train")
     model_dirs = [f"{output}/serving", f"{output}/production"]
     return retrain(samples, model_dirs, f"{output}/data", f"{output}/runs").verdicts()
 
 
 def train_weighted_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the 1:3:1 vote of regression, forest and tree and return its verdict on each sample."""
-    return try_weighted_vote(read_table(spark, data_dir, "labelled_fields")).verdicts()
+    return try_weighted_vote(read_samples(spark, data_dir)).verdicts()
 
 
 def train_from_exported_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the champion's training set, then train the serving model from that export."""
-    samples, output = read_table(spark, data_dir, "labelled_fields"), scratch_folder(spark, "train")
+    samples, output = read_samples(spark, data_dir), scratch_folder(spark, "train")
     export_training_set(recipes.CHAMPION.balance(hold_out(fill_samples(samples)).train), output)
     return train_from_export(spark, output, f"{output}/model")
+
+
+def _record_run(spark: SparkSession, runs_dir: str, recipe: Recipe, trained: Trained) -> None:
+    scores = trained.evaluation.scores
+    append_training_run(spark, runs_dir, recipe.name, recipe.parameters(), scores)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.documents import as_number, member_values, object_at, parse_object
+from scorelake.functions.documents import numbers_at
 from scorelake.functions.numbers import array_mean, count_present, row_mean
 from scorelake.operators.columns import columns_containing, computed_once
 from scorelake.operators.joins import lookup_join
@@ -32,11 +32,10 @@ def rain_means(responses: DataFrame) -> DataFrame:
     A response is ``usable`` if its series is a non-empty object of numbers; any other gets the
     fallback. ``mean_rain`` averages the series as sent, ``mean_rain_measured`` skips the gaps.
     """
-    series = object_at(parse_object(F.col("body")), *RAIN_SERIES)
     days = F.col("days")
     usable = array_mean(days).isNotNull()
     measured = F.array_remove(days, NO_READING)
-    return computed_once(responses, days=F.transform(member_values(series), as_number)).select(
+    return computed_once(responses, days=numbers_at(F.col("body"), *RAIN_SERIES)).select(
         "response_id",
         "site_id",
         usable.alias("usable"),

@@ -9,7 +9,8 @@ WITH series AS (
     FROM climate_responses
 ), checked AS (
     SELECT *, coalesce(list_bool_and(list_transform(
-                  days, lambda d: json_type(d) IN ('DOUBLE', 'BIGINT', 'UBIGINT'))), false) AS usable,
+                  days, lambda d: json_type(d) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              )), false) AS usable,
            list_transform(if(usable, days, []), lambda d: d::DOUBLE) AS rain
     FROM series
 )

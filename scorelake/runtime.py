@@ -65,7 +65,8 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a large shuffle."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -75,6 +76,12 @@ def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     return max(1, worthwhile, math.ceil(amount / most))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table of few partitions before costly work per row; leave a large one alone."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,7 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Both shorten the fixed cost of a step, which dominates iterative training.
+    # These shorten the fixed cost of a step, which dominates iterative training.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,7 +31,8 @@ def read_intact_batches(
     """
     files = Files.in_folder(spark, folder).where(F.col("file_path").endswith(suffix))
     damaged = materialize(files.read(_find_damage, "problem string"))
-    reader = spark.read.schema(schema).options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    wanted = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
+    reader = spark.read.schema(schema).options(**wanted)
     problems = describe_problems(damaged)
     if not problems:
         return reader.parquet(folder)

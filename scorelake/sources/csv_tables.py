@@ -23,6 +23,7 @@ ROWS_PER_FILE = 1_000_000
 
 def replace_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files, each with a header."""
+    storage.require_replaceable(rows.sparkSession, folder)
     _write(rows, folder, "overwrite")
 
 

@@ -118,7 +118,8 @@ def _read_piece(
     wanted = range(len(header)) if columns is None else list(map(_positions(header).get, columns))
 
     def aligned(record: list[str]) -> list[str | None]:
-        return [record[no] or None if no is not None and no < len(record) else None for no in wanted]
+        n_cells = len(record)
+        return [(record[no] or None) if no is not None and no < n_cells else None for no in wanted]
 
     while chunk := list(islice(records, RECORDS_PER_CHUNK)):
         yield {

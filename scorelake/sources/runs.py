@@ -1,32 +1,17 @@
-"""The run table: an append-only record of trainings and predictions."""
+"""The run tables: append-only records of trainings and of predictions."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_runs(
-    rows: DataFrame,
-    runs_dir: str,
-    name: Column,
-    recorded_at: Column,
-    parameters: Mapping[str, Any],
-    metrics: Mapping[str, Any],
-    tags: Mapping[str, Any],
-) -> None:
-    """Append one run per row. The values of the three mappings are columns or constants."""
-    rows.select(
-        name.alias("run_name"),
-        recorded_at.alias("recorded_at"),
-        _map_of(parameters, "string").alias("parameters"),
-        _map_of(metrics, "double").alias("metrics"),
-        _map_of(tags, "string").alias("tags"),
-    ).write.mode("append").parquet(runs_dir)
+def append_runs(records: DataFrame, runs_dir: str) -> None:
+    """Add records to a run table, creating it if needed and keeping all earlier runs."""
+    records.write.mode("append").parquet(runs_dir)
 
 
 def append_training_run(
@@ -36,13 +21,16 @@ def append_training_run(
     parameters: Mapping[str, Any],
     metrics: Mapping[str, float],
 ) -> None:
-    """Append the record of one training, stamped with the current UTC time."""
-    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    one_row = spark.range(1, numPartitions=1)
-    append_runs(one_row, runs_dir, F.lit(name), now, parameters, metrics, {"stage": "training"})
+    """Append the record of one training, stamped with the current time."""
+    record = spark.range(1, numPartitions=1).select(
+        F.lit(name).alias("run_name"),
+        F.current_timestamp().alias("recorded_at"),
+        _map_of(parameters, "string").alias("parameters"),
+        _map_of(metrics, "double").alias("metrics"),
+    )
+    append_runs(record, runs_dir)
 
 
 def _map_of(entries: Mapping[str, Any], value_type: str) -> Column:
-    keys = F.array(*map(F.lit, entries))
     values = F.array(*(F.lit(value).cast(value_type) for value in entries.values()))
-    return F.map_from_arrays(keys, values).cast(f"map<string,{value_type}>")
+    return F.map_from_arrays(F.lit(list(entries)), values)

@@ -9,7 +9,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from scorelake.errors import MissingInputError
+from scorelake.errors import MissingInputError, OccupiedOutputError
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,6 +43,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Stop unless the path is free or holds only what a Spark write, finished or not, leaves.
+
+    Overwriting empties a folder first, so a mistyped output path must never get that far.
+    """
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in child_names(spark, path):
+        if not name.startswith(("part-", ".part-", "_temporary", ".spark-staging")):
+            raise OccupiedOutputError(f"{path} holds {name}, so it is not a table to replace")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace one small UTF-8 file, creating its folder."""
     filesystem, location = hadoop_path(spark, path)

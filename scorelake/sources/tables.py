@@ -29,8 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), f"table {name}")
 
 
+def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that were assessed in earlier seasons, with their features and loan status."""
+    return read_table(spark, data_dir, "labelled_fields")
+
+
+def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged verdicts, with the inputs and the confidence as they were typed."""
+    return read_table(spark, data_dir, "prediction_log")
+
+
 def replace_parquet(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     """Replace a snappy Parquet table and return a reader of what it now holds."""
+    storage.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -53,7 +53,7 @@ def start_hourly_kpis(
 def start_latest_assessments(
     entries: DataFrame, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each field's graded assessment with the highest entry id, in whatever order they come."""
+    """Keep each field's graded assessment with the highest entry id, whenever that arrives."""
     assessment = F.struct(ENTRY, "target_label", "logged_at", "percent")
     latest = (
         _with_percent(entries)

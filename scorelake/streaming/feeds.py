@@ -40,9 +40,10 @@ def replay_table(
     table = spark.read.schema(schema).parquet(folder)
     if len(table.inputFiles()) < n_batches:
         folder = f"{scratch_folder(spark, 'feed')}/{name}"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
+        rows_per_file = math.ceil(table.count() / n_batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(schema).parquet(folder)
-    return read_feed(spark, folder, schema, math.ceil(len(table.inputFiles()) / n_batches))
+    return read_feed(spark, folder, schema, max(1, len(table.inputFiles()) // n_batches))
 
 
 def first_deliveries(deliveries: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import cycle, product
 
 import numpy as np
 
-from scorelake.plans.common_sql import MEASUREMENTS, MONTHLY_RAIN, SOIL
+from scorelake.plans.common_sql import FEATURES, MEASUREMENTS, MONTHLY_RAIN, SOIL
 from tests.support import write_table
 
 NAN = float("nan")
@@ -43,7 +43,9 @@ LANDING_FILES = {
     "d2/fields_w_additional_info.csv": (
         f"CLIMATE_2024_2_PR,{SOIL[0]},FIELD_ID\n70,65,C\n75,66,007\n75,66,7\n60,,A\n"
     ).encode(),
-    "d1/visits.csv": 'n,Remark,N,big\n1,"said ""sèche""",9,9223372036854775808\n-2,5" pipe,9,1\n'.encode(),
+    "d1/visits.csv": (
+        'n,Remark,N,big,_source_file,\n1,"said ""sèche""",9,9223372036854775808,,\n-2,5" pipe,9,1\n'
+    ).encode(),
     "d1/...csv": b"a.b,c d\n1,2\n",
     "d1/_hidden [1].csv": b"a\n1\n",
     "d1/notes.txt": b"\xff\x00 not UTF-8\r\n",
@@ -62,7 +64,9 @@ LANDING_FILES = {
     "d1/image_arrays_train/flat.npy": npy(CUBE[0]),
     "d1/image_arrays_train/flags.npy": npy(CUBE > 3),
     "d1/image_arrays_train/objects.npy": npy(CUBE.astype(object)),
-    "d1/image_arrays_train/huge.npy": npy(CUBE).replace(b"(2, 3, 4), }" + b" " * 12, b"(99999, 99999, 99999), }"),
+    "d1/image_arrays_train/huge.npy": npy(CUBE).replace(
+        b"(2, 3, 4), }" + b" " * 12, b"(99999, 99999, 99999), }"
+    ),
     "d1/image_arrays_train/garbled.npy": npy(CUBE).replace(b"(2, 3, 4)", b"(2, 3, 4'"),
     "d1/image_arrays_train/A.npy.tmp": npy(CUBE),
     "d1/image_arrays_train/old/A.npy": npy(CUBE),
@@ -98,7 +102,13 @@ FIELDS = [
     {"field_id": "B", "site_id": 2, **dict.fromkeys(SOIL, 45.0), MONTHLY_RAIN[3]: 10.0},
     {"field_id": "C", "site_id": None, **dict.fromkeys(MEASUREMENTS, NAN)},
     {"field_id": "D", "site_id": 3, **dict.fromkeys(MONTHLY_RAIN, 90.0), MONTHLY_RAIN[0]: NAN},
-    {"field_id": "E", "site_id": 9, SOIL[0]: 70.0, MONTHLY_RAIN[1]: -0.0, "recorded_at": SKIPPED_HOUR},
+    {
+        "field_id": "E",
+        "site_id": 9,
+        SOIL[0]: 70.0,
+        MONTHLY_RAIN[1]: -0.0,
+        "recorded_at": SKIPPED_HOUR,
+    },
     {"field_id": None, "site_id": 1, SOIL[1]: 1e6},
 ]
 
@@ -150,8 +160,8 @@ PROBABILITIES = [
 ]
 
 BODIES = [
-    '{"features": {"final_precipitation": 750, "ph_level": 5.8, "nitrogen_content": 30, "organic_matter": 20}}',
-    '{"note": "a \\"quoted\\" {brace", "features": {"ph_level": "5.7", "nitrogen_content": -1.5E1}}',
+    json.dumps({"features": dict(zip(FEATURES, (750, 5.8, 30, 20)))}),
+    '{"note": "\\"quoted\\" {brace", "features": {"ph_level": "5.7", "nitrogen_content": -1.5E1}}',
     '{"features": {"ph_level": 9, "ph_level": 4, "PH_LEVEL": 1, "final_precipitation": "+.5"}}',
     '{"feat\\u0075res": {"organic_matter": "\\u0031"}}',
     ' {"features": {}}\n',
@@ -181,9 +191,24 @@ BODIES = [
     None,
 ]
 
-VERDICTS = [RISK, " high risk\t", "2025-01-07 rejected", "APPROVED", "à vérifier", 'a, "b"\r\nc\\', " ", "", None]
+VERDICTS = [
+    RISK,
+    " high risk\t",
+    "2025-01-07 rejected",
+    "APPROVED",
+    "à vérifier",
+    'a, "b"\r\nc\\',
+    " ",
+    "",
+    None,
+]
 CONFIDENCES = ["0.6", "0.75", " 0.8 ", "59.9%", "85 %", "5%%", "0,87", "1e-2", "NaN", "", None]
-INPUTS = [(749.9, 5.7, 29.0, 1.0), (750.0, 5.8, 30.0, 2.0), (NAN, None, 1.0, NAN), (1.0, NAN, None, 3.0)]
+INPUTS = [
+    (749.9, 5.7, 29.0, 1.0),
+    (750.0, 5.8, 30.0, 2.0),
+    (NAN, None, 1.0, NAN),
+    (1.0, NAN, None, 3.0),
+]
 
 HISTORY_FILES = {
     "headed": [
@@ -212,7 +237,8 @@ def write_awkward_tables(folder, like):
     sample_ids = [2**62 + 7 * no for no in range(len(SAMPLES))]
     field_ids = cycle(["A", 'with, "quotes"\nand a break', None, "A", ""])
     requests = [(no, "A", next(hours), body) for no, body in enumerate(BODIES)]
-    logged = zip(product(VERDICTS, CONFIDENCES), cycle(INPUTS), cycle([SKIPPED_HOUR, None, next(hours)]))
+    log_times = cycle([SKIPPED_HOUR, None, next(hours)])
+    logged = zip(product(VERDICTS, CONFIDENCES), cycle(INPUTS), log_times)
     scored = zip(product([*sample_ids, 1], ["forest", "boosted", "Forest"]), cycle(PROBABILITIES))
     lines = [(name, text) for name, texts in HISTORY_FILES.items() for text in texts]
     tables = {
@@ -220,7 +246,9 @@ def write_awkward_tables(folder, like):
         "field_images": IMAGES,
         "field_yields": HARVESTS,
         "field_info": FIELDS,
-        "climate_responses": [(no, site, next(hours), body) for no, (site, body) in enumerate(WEATHER)],
+        "climate_responses": [
+            (no, site, next(hours), body) for no, (site, body) in enumerate(WEATHER)
+        ],
         "labelled_fields": [(no, next(field_ids), *rest) for no, rest in zip(sample_ids, SAMPLES)],
         "holdout_scores": [(*pair, *probabilities) for pair, probabilities in scored],
         "scoring_requests": requests + requests[:8],

@@ -21,6 +21,10 @@ def tuples(frame):
     return [tuple(row.values()) for row in records(frame)]
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -1,4 +1,6 @@
-"""Every query that SQL can state gives the same rows as DuckDB."""
+"""Every query that SQL can state gives the same rows as DuckDB, by a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,7 +35,9 @@ from scorelake.plans import (
     weather_sql,
 )
 from scorelake.streaming import dashboards, dashboards_sql, intake, intake_sql, lake, lake_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", " percentile(")
 
 SQL_OF = {
     imagery.image_band_composite: imagery_sql.IMAGE_BAND_COMPOSITE,
@@ -99,8 +103,26 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, started side by side because each alone leaves most cores idle."""
+
+    def check(query, data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, SQL_OF[query])
+        assert not [operator for operator in UNSCALABLE if operator in physical_plan(result)]
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(check, case["query"], folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL_OF[query])
+def test_query_matches_its_sql(checks, query, tables):
+    checks[query, tables].result()

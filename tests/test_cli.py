@@ -19,14 +19,16 @@ def run(spark, tmp_path):
 def test_layers_can_be_built_one_by_one(spark, small_dir, run):
     assert run(f"ingest --landing {restore_landing_folder(spark, small_dir)} --bronze @bronze") == 0
     assert run("refine --bronze @bronze --silver @silver --skip-damaged") == 0
-    assert run(f"score --silver @silver --gold @gold --weather {small_dir}/climate_responses.parquet") == 0
+    weather = f"{small_dir}/climate_responses.parquet"
+    assert run(f"score --silver @silver --gold @gold --weather {weather}") == 0
     assert run("publish --gold @gold --database from_cli --table scores") == 0
     assert spark.table("from_cli.scores").where("credit_score > 0").count() > 0
 
 
 @pytest.mark.slow
 def test_a_trained_model_serves_tables_and_requests(spark, small_dir, tmp_path, run):
-    samples, requests = f"{small_dir}/labelled_fields.parquet", f"{small_dir}/scoring_requests.parquet"
+    samples = f"{small_dir}/labelled_fields.parquet"
+    requests = f"{small_dir}/scoring_requests.parquet"
     assert run(f"train --samples {samples} --model @model --runs @runs") == 0
     assert run(f"predict --samples {samples} --model @model --output @predicted") == 0
     assert run(f"answer --requests {requests} --model @model --output @answered") == 0

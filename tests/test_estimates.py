@@ -37,10 +37,11 @@ def test_log_profile_counts_exactly_and_estimates_closely(spark, data_dir):
 
 def test_gaps_take_one_estimate_of_the_median(spark, data_dir):
     before = {sample["sample_id"]: sample for sample in stored_records(data_dir, "labelled_fields")}
-    after = {row["sample_id"]: row for row in records(preparation.median_fill_approx(spark, data_dir))}
+    filled = records(preparation.median_fill_approx(spark, data_dir))
+    after = {row["sample_id"]: row for row in filled}
     assert after.keys() == before.keys()
     for name in FEATURES:
-        present = {key: sample[name] for key, sample in before.items() if not is_missing(sample[name])}
+        present = {key: row[name] for key, row in before.items() if not is_missing(row[name])}
         assert all(after[key][name] == value for key, value in present.items())
         (estimate,) = {row[name] for key, row in after.items() if key not in present}
         assert is_near_rank(estimate, present.values(), 0.5)

@@ -6,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scorelake.errors import OccupiedOutputError
 from scorelake.plans import audit, features, holdout, monitoring
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import append_csv, count_csv_records, read_csv, replace_csv
-from scorelake.sources.tables import read_table
-from tests.support import assert_same_rows, records, tuples
+from scorelake.sources.history_files import read_history_lines
+from scorelake.sources.tables import read_table, replace_parquet
+from tests.support import assert_same_rows, records, session_settings, tuples
 
 TEXTS = st.none() | st.text(' \t\r\n,"\\#\'é\u2028\ufeff😀aN', min_size=1)
 NUMBERS = st.none() | st.floats(allow_nan=False)
@@ -19,7 +21,8 @@ NUMBERS = st.none() | st.floats(allow_nan=False)
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(rows=st.lists(st.tuples(TEXTS, NUMBERS, st.none() | st.datetimes(), TEXTS), min_size=60))
 def test_csv_gives_back_what_was_written(spark, tmp_path_factory, rows):
-    folder, schema = f"{tmp_path_factory.mktemp('csv')}/out", "a string, b double, c timestamp_ntz, d string"
+    folder = f"{tmp_path_factory.mktemp('csv')}/out"
+    schema = "a string, b double, c timestamp_ntz, d string"
     replace_csv(spark.createDataFrame(rows, schema), folder)
     assert_same_rows(tuples(read_csv(spark, folder, schema)), rows)
 
@@ -46,6 +49,23 @@ def test_audit_export_holds_the_parsed_entries(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(read_csv(spark, f"{tmp_path}/audit", entries.schema)), tuples(entries))
 
 
+def test_history_lines_keep_their_order_when_a_file_is_read_in_blocks(spark, tmp_path):
+    lines = [f"10:00:00,APPROVED,{no}%" if no % 500 < 200 else "" for no in range(2_000)]
+    (tmp_path / "history.csv").write_text("\n".join(lines) + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        found = sorted(tuples(read_history_lines(spark, str(tmp_path))))
+    assert [text for _, _, text in found] == lines
+    assert len({line_id for line_id, _, _ in found}) == len(lines)
+
+
+@pytest.mark.parametrize("replace", [replace_csv, replace_parquet])
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path, replace):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(OccupiedOutputError, match="notes.txt"):
+        replace(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_schema_document_describes_the_replaced_export(spark, awkward_dir, tmp_path):
     samples = read_table(spark, awkward_dir, "labelled_fields")
     for _ in range(2):
@@ -61,20 +81,21 @@ def test_inference_records_are_added_to_earlier_runs(spark, awkward_dir, tmp_pat
         n_records = monitoring.record_inferences(entries, str(tmp_path)).count()
     runs = spark.read.parquet(str(tmp_path)).collect()
     assert len(runs) == 2 * n_records
-    assert {run["tags"]["env"] for run in runs} == {"production"}
+    assert {run["env"] for run in runs} == {"production"}
     assert f"skipped {entries.count() - n_records} entries" in caplog.text
 
 
 def test_metrics_and_class_report_are_published(spark, medium_dir, tmp_path):
     tables = [read_table(spark, medium_dir, name) for name in ("holdout_scores", "labelled_fields")]
     averages = records(holdout.publish_metrics(*tables, f"{tmp_path}/metrics"))
-    published = spark.read.json(f"{tmp_path}/metrics").select("model_name", "accuracy", "weighted_f1")
+    headlines = ["accuracy", "weighted_f1"]
+    published = spark.read.json(f"{tmp_path}/metrics").select("model_name", *headlines)
     assert sorted(tuples(published)) == sorted(
-        (row["model_name"], round(row["accuracy"], 4), round(row["weighted_f1"], 4)) for row in averages
+        (row["model_name"], *(round(row[name], 4) for name in headlines)) for row in averages
     )
 
     report = records(holdout.publish_class_report(*tables, f"{tmp_path}/report"))
     lines = [line.split() for (line,) in tuples(spark.read.text(f"{tmp_path}/report"))]
     for row in report:
         assert [row["model_name"]] in lines
-        assert any(line[:1] + line[-1:] == [row["class_label"], str(row["support"])] for line in lines)
+        assert [row["class_label"], str(row["support"])] in (line[:1] + line[-1:] for line in lines)

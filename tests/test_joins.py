@@ -20,7 +20,8 @@ def test_sliced_keys_meet_exactly_once(spark, monkeypatch, how, null_safe):
     first = keyed(spark, "a", {"all": 12, "first": 40, "cold": 1, "alone": 30, None: 25})
     second = keyed(spark, "b", {"all": 9, "first": 1, "cold": 2, "other": 3, None: 2})
     third = keyed(spark, "c", {"all": 7, "first": 2, "cold": 1, None: 1})
-    plain = equi_join(equi_join(first, second, ["key"], how, null_safe), third, ["key"], how, null_safe)
+    first_two = equi_join(first, second, ["key"], how, null_safe)
+    plain = equi_join(first_two, third, ["key"], how, null_safe)
     balanced = BalancedJoin.measure([first, second, third], ["key"], how, null_safe).rows()
     assert balanced.columns == plain.columns
     assert_same_rows(tuples(balanced), tuples(plain))

@@ -89,7 +89,7 @@ def test_manifest_accounts_for_every_file(spark, data_dir):
 
 
 def test_second_run_leaves_bronze_holding_what_the_manifest_says(spark, awkward_dir, tmp_path):
-    landing_dir, bronze_dir = restore_landing_folder(spark, awkward_dir), tmp_path / "new" / "bronze"
+    landing_dir, bronze_dir = restore_landing_folder(spark, awkward_dir), tmp_path / "new/bronze"
     bronze.ingest_bronze(spark, landing_dir, str(bronze_dir))
     manifest = records(bronze.ingest_bronze(spark, landing_dir, str(bronze_dir)))
 

@@ -36,7 +36,8 @@ def test_conform_lowers_names_merges_spellings_and_parses_numbers(spark):
 
 def test_empty_silver_fails_and_keeps_the_old_table(spark, awkward_dir, tmp_path):
     silver_dir, unmatched = str(tmp_path / "silver"), shutil.copytree(awkward_dir, tmp_path / "in")
-    before = tuples(silver.build_silver(spark, silver.BronzeTables.in_folder(awkward_dir), silver_dir))
+    matching = silver.BronzeTables.in_folder(awkward_dir)
+    before = tuples(silver.build_silver(spark, matching, silver_dir))
     write_table(unmatched, "field_images", [("nobody", 1, None)], like=awkward_dir)
     with pytest.raises(EmptyResultError):
         silver.build_silver(spark, silver.BronzeTables.in_folder(str(unmatched)), silver_dir)
@@ -66,6 +67,13 @@ def test_a_maximum_of_zero_leaves_no_score(spark):
     ]
 
 
+def test_a_column_that_nobody_delivered_is_missing_throughout(spark, caplog):
+    rows = spark.createDataFrame([("a", 2.0, 50.0, 60.0, 1.0, 1.0)], SILVER_INPUTS)
+    scored = gold.score_fields(rows.drop("soil_ocd_5_15cm_mean"), 3.5)
+    assert tuples(scored.select("organic_matter", "credit_score")) == [(None, 100.0)]
+    assert "silver has no soil_ocd_5_15cm_mean" in caplog.text
+
+
 @pytest.mark.parametrize("responses", [[], [(1, 1, None, "{")]], ids=["none", "broken"])
 def test_gold_warns_of_the_fallback_rain(spark, awkward_dir, tmp_path, caplog, responses):
     caplog.set_level(logging.INFO, "scorelake")

@@ -8,10 +8,33 @@ import pytest
 
 from scorelake.domain import HIGH_RISK, LABEL, RAIN, STATUSES
 from scorelake.plans import experiments, preparation_sql, training
+from scorelake.runtime import concurrently
 from tests.support import recall, records, run_sql, stored_records, weighted_f1
 
 pytestmark = pytest.mark.slow
 
+TRAININGS = (
+    experiments.cross_validate_vote,
+    experiments.benchmark_champion_model,
+    experiments.feature_leakage_check,
+    experiments.fit_boosted_trees,
+    training.train_production_model,
+    training.train_on_fresh_gold,
+    training.train_from_exported_set,
+    training.retrain_champion,
+    training.train_weighted_vote,
+    experiments.fit_random_forest,
+    experiments.fit_decision_tree,
+    experiments.feature_importance,
+)
+
+
+@pytest.fixture(scope="module")
+def results_of(spark, medium_dir):
+    """The rows of every training, all run side by side."""
+    results = concurrently(spark, lambda query: records(query(spark, medium_dir)), TRAININGS)
+    return dict(zip(TRAININGS, results))
+
 
 @pytest.fixture(scope="module")
 def clean_ids(medium_dir):
@@ -42,8 +65,8 @@ def assert_good_on_held_out(rows, least_f1):
         (experiments.fit_boosted_trees, "clean_ids"),
     ],
 )
-def test_verdicts_are_consistent_and_good(spark, request, medium_dir, query, kept):
-    rows = records(query(spark, medium_dir))
+def test_verdicts_are_consistent_and_good(results_of, request, query, kept):
+    rows = results_of[query]
     assert sorted(row["sample_id"] for row in rows) == request.getfixturevalue(kept)
     for row in rows:
         assert sum(row["probabilities"]) == pytest.approx(1)
@@ -51,30 +74,30 @@ def test_verdicts_are_consistent_and_good(spark, request, medium_dir, query, kep
     assert_good_on_held_out(rows, least_f1=0.8)
 
 
-def test_model_trained_on_gold_recovers_the_rule(spark, medium_dir):
-    assert_good_on_held_out(records(training.train_on_fresh_gold(spark, medium_dir)), least_f1=0.78)
+def test_model_trained_on_gold_recovers_the_rule(results_of):
+    assert_good_on_held_out(results_of[training.train_on_fresh_gold], least_f1=0.78)
 
 
-def test_serving_model_learns_the_exported_set(spark, medium_dir):
-    (figures,) = records(training.train_from_exported_set(spark, medium_dir))
+def test_serving_model_learns_the_exported_set(results_of):
+    (figures,) = results_of[training.train_from_exported_set]
     assert figures["accuracy"] >= 0.8
     assert figures["n_exported"] % 3 == figures["n_samples_train"] % 3 == 0
 
 
-def test_every_contestant_is_good_and_the_champion_better(spark, medium_dir):
-    results = records(experiments.benchmark_champion_model(spark, medium_dir))
+def test_every_contestant_is_good_and_the_champion_better(results_of):
+    results = results_of[experiments.benchmark_champion_model]
     assert [row["model_name"] for row in results] == ["logistic", "forest", "boosted"]
     assert all(row["weighted_f1"] >= (0.82 if row["is_champion"] else 0.77) for row in results)
 
 
-def test_engineered_features_leak_the_label(spark, medium_dir):
-    results = records(experiments.feature_leakage_check(spark, medium_dir))
+def test_engineered_features_leak_the_label(results_of):
+    results = results_of[experiments.feature_leakage_check]
     assert len(results) == 6 and all(row["accuracy"] >= 0.84 for row in results)
     assert max(results, key=lambda row: row["accuracy"])["feature_set"] == "engineered"
 
 
-def test_vote_is_stable_over_folds(spark, medium_dir, clean_ids):
-    folds = records(experiments.cross_validate_vote(spark, medium_dir))
+def test_vote_is_stable_over_folds(results_of, clean_ids):
+    folds = results_of[experiments.cross_validate_vote]
     sizes, scores = [f["n_test"] for f in folds], [f["weighted_f1"] for f in folds]
     assert [fold["fold_no"] for fold in folds] == [1, 2, 3, 4, 5]
     assert sum(sizes) == folds[0]["n_samples"] == len(clean_ids) and max(sizes) - min(sizes) <= 1
@@ -83,7 +106,7 @@ def test_vote_is_stable_over_folds(spark, medium_dir, clean_ids):
     assert folds[0]["mean_f1"] >= 0.8
 
 
-def test_rain_is_the_most_important_feature(spark, medium_dir, clean_ids):
-    ranking = records(experiments.feature_importance(spark, medium_dir))
+def test_rain_is_the_most_important_feature(results_of, clean_ids):
+    ranking = results_of[experiments.feature_importance]
     assert (ranking[0]["feature"], ranking[0]["n_samples"]) == (RAIN, len(clean_ids))
     assert [row["importance_rank"] for row in ranking] == [1, 2, 3, 4]

@@ -30,6 +30,10 @@ def probabilities(classifier, rows):
     return np.array([row[1] for row in sorted(tuples(predicted))])
 
 
+def labelled(codes, points):
+    return [(no, "abc"[code], *points[no].tolist()) for no, code in enumerate(codes)]
+
+
 def softmax(margins):
     odds = np.exp(margins - margins.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -40,7 +44,7 @@ def rings(spark):
     """Three classes that no straight line separates."""
     points = np.random.default_rng(1).uniform(-1, 1, size=(6_000, 2))
     ring = np.digitize(np.linalg.norm(points, axis=1), [0.4, 0.8])
-    rows = [(no, "abc"[code], *point.tolist()) for no, (code, point) in enumerate(zip(ring, points))]
+    rows = labelled(ring, points)
     return spark.createDataFrame(rows, SCHEMA).checkpoint()
 
 
@@ -63,7 +67,8 @@ def test_regression_reaches_the_optimum_that_newtons_method_finds(spark, request
     raw = np.array([sample[2:] for sample in samples])
     z_scores = (raw - raw.mean(axis=0)) / np.where(np.ptp(raw, axis=0), raw.std(axis=0), 1)
     x = np.column_stack([z_scores, np.ones(len(raw))])
-    labels, codes, sizes = np.unique([s[1] for s in samples], return_inverse=True, return_counts=True)
+    statuses = [sample[1] for sample in samples]
+    labels, codes, sizes = np.unique(statuses, return_inverse=True, return_counts=True)
     weights, identity = len(x) / (len(labels) * sizes[codes]), np.eye(len(labels))
     penalty = np.diag(np.tile([1.0, 1.0, 1.0, 1.0, 0.0], len(labels)))
 
@@ -84,7 +89,7 @@ def test_first_boosted_trees_are_those_of_an_exhaustive_search(spark):
     generator = np.random.default_rng(2)
     points = generator.integers(0, 8, size=(3_000, 2)).astype(float)
     codes = (points.sum(axis=1) + generator.normal(size=3_000) * 2).astype(int) // 5 % 3
-    rows = [(no, "abc"[code], *point.tolist()) for no, (code, point) in enumerate(zip(codes, points))]
+    rows = labelled(codes, points)
     hessian = 2 * (1 / 3) * (2 / 3)
 
     def grow(members, gradients, depth):
@@ -119,7 +124,8 @@ def test_every_leaf_is_a_newton_step_on_all_earlier_trees(rings):
         for code in range(3):
             node = np.zeros(len(rows), dtype=int)
             for _ in range(depth):
-                node = 2 * node + 1 + (bins[range(len(rows)), features[code, node]] > cuts[code, node])
+                tested = bins[range(len(rows)), features[code, node]]
+                node = 2 * node + 1 + (tested > cuts[code, node])
             leaf = node - (2**depth - 1)
             gradient = np.bincount(leaf, p[:, code] - truth[:, code], 2**depth)
             hessian = np.bincount(leaf, 2 * p[:, code] * (1 - p[:, code]), 2**depth)
@@ -128,6 +134,26 @@ def test_every_leaf_is_a_newton_step_on_all_earlier_trees(rings):
     assert probabilities(classifier, rings) == pytest.approx(softmax(margins))
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark, rings, monkeypatch):
+    learner, split = Boosted(boosting.CHECKPOINT_INTERVAL + 5, 0.3, 2, 0.8), Boosted._split
+    undisturbed = probabilities(fit(rings, learner), rings)
+
+    def lose_caches_then_split(*arguments):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        split(*arguments)
+
+    monkeypatch.setattr(Boosted, "_split", lose_caches_then_split)
+    assert probabilities(fit(rings, learner), rings) == pytest.approx(undisturbed)
+
+
+def test_boosting_gives_the_same_model_on_more_tasks(rings, monkeypatch):
+    on_one_task = probabilities(fit(rings, Boosted(3, 0.3, 2)), rings)
+    monkeypatch.setattr(boosting, "LEAST_CELLS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "DIRECT_REDUCE_PARTITIONS", 1)
+    assert probabilities(fit(rings, Boosted(3, 0.3, 2)), rings) == pytest.approx(on_one_task)
+
+
 @pytest.mark.parametrize(
     "learner",
     [Boosted(30, 0.3, 4), Boosted(60, 0.3, 4, 0.8, 0.8), Forest(12, 10), Tree(10)],

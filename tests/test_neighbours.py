@@ -47,10 +47,10 @@ def search(spark, samples, **options):
     return neighbours.find_nearest(frame, "key", "kind", ["x", "y", "z"], **options)
 
 
-@pytest.mark.parametrize("cell_points", [60, 100_000])
-def test_search_is_exact_however_space_is_cut(spark, monkeypatch, cell_points):
-    monkeypatch.setattr(neighbours, "LEAST_CELL_POINTS", cell_points)
-    monkeypatch.setattr(neighbours, "MOST_CELL_POINTS", cell_points)
+@pytest.mark.parametrize("task_points", [300, 100_000])
+def test_search_is_exact_however_space_is_cut(spark, monkeypatch, task_points):
+    monkeypatch.setattr(neighbours, "LEAST_TASK_POINTS", task_points)
+    monkeypatch.setattr(neighbours, "MOST_TASK_POINTS", task_points)
     samples = hard_samples()
     found = records(search(spark, samples))
     assert_same_rows(
@@ -62,7 +62,7 @@ def test_search_is_exact_however_space_is_cut(spark, monkeypatch, cell_points):
 
 
 def test_slack_bounds_every_distance(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MOST_CELL_POINTS", 60)
+    monkeypatch.setattr(neighbours, "MOST_TASK_POINTS", 300)
     samples = hard_samples()
     least = {key: distance for key, _, _, distance in all_pairs(samples)}
     found = dict(tuples(search(spark, samples, slack=1.5).select("key", "distance")))

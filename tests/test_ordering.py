@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators import joins, quantiles, ranking
 from scorelake.operators.quantiles import exact_quantiles, values_at_ranks
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.support import assert_same_rows, physical_plan, session_settings, tuples
 
 PROBABILITIES = {"least": 0.0, "p05": 0.05, "third": 1 / 3, "median": 0.5, "greatest": 1.0}
 
@@ -112,4 +112,4 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     frame = spark.range(100).withColumn("g", F.col("id") % 2)
     top = ranking.top_per_group(frame, ["g"], [F.desc("id")], 2)
     assert sorted(tuples(top)) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
-    assert "Partial" in top._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in physical_plan(top)

@@ -37,7 +37,8 @@ def test_associations_match_pandas(case):
     for metric, matrix in matrices.items():
         expected = {pair: r for pair, r in matrix.stack().items() if pair[0] < pair[1]}
         found = findings(report, "associations", metric)
-        assert {(f["column_a"], f["column_b"]): f["value"] for f in found} == pytest.approx(expected)
+        by_pair = {(row["column_a"], row["column_b"]): row["value"] for row in found}
+        assert by_pair == pytest.approx(expected)
 
     ratios = findings(report, "associations", "eta")
     assert len(ratios) == (numbers.nunique() > 1).sum()

@@ -53,7 +53,7 @@ def test_quotas_add_up_and_stay_within_one_of_the_fair_share(sizes):
     quotas, n_rows = splitting.apportion(sizes), sum(sizes.values())
     n_test = -(-n_rows // 5)
     assert sum(quotas.values()) == n_test
-    assert all(abs(quotas[label] * n_rows - n_test * size) < n_rows for label, size in sizes.items())
+    assert all(abs(quotas[name] * n_rows - n_test * size) < n_rows for name, size in sizes.items())
 
 
 def test_equal_remainders_favour_the_first_label():
@@ -81,7 +81,8 @@ def test_split_of_a_large_class_is_exact_and_unrelated_to_the_ids(spark, monkeyp
     ids = np.array([key for (key,) in tuples(held_out)])
     assert len(ids) == 4_001
     assert np.abs(np.histogram(ids, bins=10)[0] - 400).max() < 80
-    assert set(ids) != {k for (k,) in tuples(splitting.split_random(spark.range(20_001), "id", seed=1).test)}
+    other_seed = splitting.split_random(spark.range(20_001), "id", seed=1).test
+    assert set(ids) != {key for (key,) in tuples(other_seed)}
 
 
 def test_split_reports_sizes_and_lone_labels(spark, awkward_dir, caplog):
@@ -146,7 +147,8 @@ def test_synthetic_rows_lie_between_a_sample_and_its_nearest_neighbour(spark, da
 
 
 def test_gaps_are_spread_evenly(spark, medium_dir):
-    gaps = tuples(preparation.smote_oversample(spark, medium_dir).where("is_synthetic").select("gap"))
+    synthetic = preparation.smote_oversample(spark, medium_dir).where("is_synthetic")
+    gaps = tuples(synthetic.select("gap"))
     shares = np.histogram(gaps, bins=10, range=(0, 1))[0] / len(gaps)
     assert np.abs(shares - 0.1).max() < 0.02
 
@@ -154,7 +156,8 @@ def test_gaps_are_spread_evenly(spark, medium_dir):
 @pytest.mark.parametrize("balance", [balancing.oversample_randomly, balancing.smote])
 def test_equal_classes_get_no_new_rows(spark, balance, caplog):
     caplog.set_level(logging.INFO, "scorelake")
-    frame = spark.createDataFrame([(1, "a", 0.5), (2, "b", 1.5)], "key long, label string, x double")
+    rows = [(1, "a", 0.5), (2, "b", 1.5)]
+    frame = spark.createDataFrame(rows, "key long, label string, x double")
     balanced = balance(frame, "key", "label", ["x"]).select(*frame.columns)
     assert_same_rows(tuples(balanced), tuples(frame))
     assert "before balancing {'a': 1, 'b': 1}" in caplog.text

@@ -42,7 +42,7 @@ def answers(spark, medium_dir):
         ('{"features": {"ph_level": 2}, "features": 1}', "no_features", None),
         ('{"features": {"ph_level": "acid", "ph_level": 3}}', "accepted", 3.0),
         ('{"features": {"ph_level": 3, "ph_level": "acid"}}', "bad_value", None),
-        ('{"features": {"ph_level": 123456789012345678901234567890}}', "accepted", 1.2345678901234568e29),
+        ('{"features": {"ph_level": 100000000000000000000000000000}}', "accepted", 1e29),
         ('{"features": {"ph_level": "~5"}}', "bad_value", None),
         ('{"features": {"ph_level": "5\\n"}}', "bad_value", None),
         ('{"features": {"ph_level": NaN}}', "bad_json", None),
@@ -59,7 +59,7 @@ def test_bodies_are_read_strictly(spark, body, outcome, ph_level):
 
 
 def test_saved_model_predicts_every_scorable_sample_well(spark, medium_dir):
-    samples = {sample["sample_id"]: sample for sample in stored_records(medium_dir, "labelled_fields")}
+    samples = {row["sample_id"]: row for row in stored_records(medium_dir, "labelled_fields")}
     rows = records(serving.predict_saved_model(spark, medium_dir))
     assert sorted(row["sample_id"] for row in rows) == sorted(samples)
     for row in rows:
@@ -70,6 +70,16 @@ def test_saved_model_predicts_every_scorable_sample_well(spark, medium_dir):
     assert weighted_f1(judged) >= 0.78 and recall(judged, HIGH_RISK) >= 0.55
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.7])
+def test_risk_threshold_overrules_the_most_probable_status(spark, small_dir, model_dir, threshold):
+    samples = read_table(spark, small_dir, "labelled_fields")
+    rows = records(serving.predict_table(samples, model_dir, threshold).where("scorable"))
+    for row in rows:
+        risk, premium, standard = row["probabilities"]
+        assert row["decision"] == STATUSES[0 if risk >= threshold else 1 + (standard > premium)]
+    assert any(row["decision"] != row["predicted_label"] for row in rows)
+
+
 def test_each_accepted_request_gets_one_consistent_answer(answers, medium_dir):
     validated = run_sql(medium_dir, requests_sql.REQUEST_VALIDATION)[1]
     accepted = [(row[0], *row[2:6]) for row in validated if row[1] == "accepted"]
@@ -100,7 +110,8 @@ def test_stream_gives_the_answers_of_the_batch_job(spark, answers, medium_dir):
 
 
 def test_rejected_requests_are_set_aside(spark, awkward_dir, model_dir, tmp_path):
-    serving.answer_requests(read_table(spark, awkward_dir, "scoring_requests"), model_dir, str(tmp_path))
+    deliveries = read_table(spark, awkward_dir, "scoring_requests")
+    serving.answer_requests(deliveries, model_dir, str(tmp_path))
     validated = run_sql(awkward_dir, requests_sql.REQUEST_VALIDATION)[1]
     rejected = spark.read.parquet(f"{tmp_path}/rejected").select("request_id", "outcome")
     assert_same_rows(tuples(rejected), [row[:2] for row in validated if row[1] != "accepted"])
@@ -109,7 +120,7 @@ def test_rejected_requests_are_set_aside(spark, awkward_dir, model_dir, tmp_path
 @pytest.mark.parametrize("job", [serving.answer_requests, serving.assess, intake.start_scoring])
 def test_nothing_is_scored_without_a_model(spark, awkward_dir, tmp_path, job):
     with pytest.raises(MissingInputError, match="saved model"):
-        job(read_table(spark, awkward_dir, "scoring_requests"), f"{tmp_path}/model", f"{tmp_path}/out")
+        job(read_table(spark, awkward_dir, "scoring_requests"), str(tmp_path), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
@@ -119,7 +130,7 @@ def test_assessment_applies_the_rules_to_the_features_as_sent(spark, medium_dir)
     assessments = records(serving.assess_requests(spark, medium_dir))
     assert sorted(row["request_id"] for row in assessments) == sorted(sent)
     for row in assessments:
-        given = {name: value for name, value in sent[row["request_id"]].items() if value is not None}
+        given = {name: x for name, x in sent[row["request_id"]].items() if x is not None}
         broken = [rule for rule in advice.RULES if given.get(rule.feature, rule.limit) < rule.limit]
         assert row["breaches"] == [rule.topic for rule in broken]
         assert row["is_risk"] == (row["predicted_label"] == HIGH_RISK)

@@ -71,12 +71,14 @@ def test_hourly_kpis_survive(spark, awkward_dir, run_roughly):
 
 
 def test_latest_assessments_survive(spark, awkward_dir, run_roughly):
-    table = dashboards.field_table(run_roughly("prediction_log", dashboards.start_latest_assessments))
+    output = run_roughly("prediction_log", dashboards.start_latest_assessments)
+    table = dashboards.field_table(output)
     assert_matches_sql(table.read(spark), awkward_dir, dashboards_sql.LATEST_ASSESSMENT_UPSERT)
 
 
 def test_field_trends_survive(spark, awkward_dir, run_roughly):
-    trends = dashboards.field_trends(spark, run_roughly("prediction_log", dashboards.start_field_trends))
+    output = run_roughly("prediction_log", dashboards.start_field_trends)
+    trends = dashboards.field_trends(spark, output)
     assert_matches_sql(trends, awkward_dir, dashboards_sql.RELIABILITY_TREND_STREAM)
 
 
@@ -125,13 +127,15 @@ def test_streamed_bronze_yields_the_same_silver_as_loaded_bronze(
 def test_replay_takes_several_batches(spark, small_dir, tmp_path):
     sizes = []
     lines = feeds.replay_table(spark, small_dir, "audit_lines", schemas.AUDIT_LINES)
-    feeds.start_job(lines, lambda batch, _: sizes.append(batch.count()), str(tmp_path)).awaitTermination()
+    job = feeds.start_job(lines, lambda batch, _: sizes.append(batch.count()), str(tmp_path))
+    job.awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == len(pq.read_table(f"{small_dir}/audit_lines.parquet"))
 
 
 def test_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(str(tmp_path), ["key"], snapshot_interval=2)
-    for batch_id, changes in enumerate([[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)]]):
+    batches = [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)]]
+    for batch_id, changes in enumerate(batches):
         table.upsert(spark.createDataFrame(changes, "key string, value int"), batch_id)
     (tmp_path / "_batch=4").mkdir()
 

@@ -28,6 +28,9 @@ def quick(recipe, *learners):
     return replace(recipe, learners=learners or (Tree(3),), weights=None)
 
 
+QUICK_PRODUCTION = quick(recipes.PRODUCTION)
+
+
 @pytest.fixture
 def samples(spark, small_dir):
     return read_table(spark, small_dir, "labelled_fields")
@@ -37,7 +40,7 @@ def test_production_job_saves_a_usable_model_with_its_records(spark, samples, tm
     caplog.set_level(logging.INFO, "scorelake")
     model_dir, runs_dir = tmp_path / "model", str(tmp_path / "runs")
     for _ in range(2):
-        trained = training.train_production(samples, str(model_dir), runs_dir, quick(recipes.PRODUCTION))
+        trained = training.train_production(samples, str(model_dir), runs_dir, QUICK_PRODUCTION)
     held_out = [row for row in records(trained.verdicts()) if row["is_test"]]
     accuracy = np.mean([row["predicted_label"] == row[LABEL] for row in held_out])
 
@@ -55,7 +58,7 @@ def test_production_job_saves_a_usable_model_with_its_records(spark, samples, tm
     assert_same_rows(tuples(reloaded.select(compared)), tuples(trained.verdicts().select(compared)))
 
 
-@pytest.mark.parametrize("recipe", [recipes.PRODUCTION, recipes.WEIGHTED_VOTE], ids=lambda r: r.name)
+@pytest.mark.parametrize("recipe", [recipes.PRODUCTION, recipes.WEIGHTED_VOTE])
 def test_held_out_rows_affect_neither_scaler_nor_model(samples, recipe):
     split = training.hold_out(preparation.clean_samples(samples))
     distorted = {name: F.when(F.col("is_test"), 1e6).otherwise(F.col(name)) for name in FEATURES}
@@ -73,8 +76,9 @@ def test_training_falls_back_to_the_first_source_that_opens(spark, awkward_dir,
         "warehouse": lambda: CatalogWarehouse().read(spark, "no_such_table"),
         "local": lambda: read_table(spark, awkward_dir, "labelled_fields"),
     }
-    report = records(training.train_from_first_source(sources, str(tmp_path), quick(recipes.PRODUCTION)))
-    cleaned = Counter(row[LABEL] for row in records(preparation.clean_training_rows(spark, awkward_dir)))
+    report = records(training.train_from_first_source(sources, str(tmp_path), QUICK_PRODUCTION))
+    clean_rows = records(preparation.clean_training_rows(spark, awkward_dir))
+    cleaned = Counter(row[LABEL] for row in clean_rows)
     assert {row[LABEL]: row["n_samples"] for row in report} == cleaned
     assert {row["source_used"] for row in report} == {"local"}
     assert sum(row["support"] for row in report) == math.ceil(cleaned.total() / 5)
@@ -87,11 +91,12 @@ def test_training_falls_back_to_the_first_source_that_opens(spark, awkward_dir,
 
 def test_retraining_deploys_everywhere_and_feeds_the_serving_job(spark, samples, tmp_path):
     folders = [f"{tmp_path}/serving", f"{tmp_path}/production"]
-    trained = training.retrain(samples, folders, str(tmp_path), f"{tmp_path}/runs", quick(recipes.CHAMPION))
+    recipe = quick(recipes.CHAMPION)
+    trained = training.retrain(samples, folders, str(tmp_path), f"{tmp_path}/runs", recipe)
     for folder in folders:
         assert Classifier.load(spark, folder).scaler == trained.fitted.classifier.scaler
     (run,) = spark.read.parquet(f"{tmp_path}/runs").collect()
-    assert {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"} <= set(run["metrics"])
+    assert {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"} <= {*run["metrics"]}
 
     exported = tuples(read_csv(spark, f"{tmp_path}/processed", training.EXPORT_SCHEMA))
     real = tuples(trained.predictions.where("NOT is_test").select(*FEATURES, LABEL))
@@ -100,7 +105,8 @@ def test_retraining_deploys_everywhere_and_feeds_the_serving_job(spark, samples,
 
     result = training.train_from_export(spark, str(tmp_path), folders[0], quick(recipes.SERVING))
     (figures,) = records(result)
-    assert (figures["n_exported"], figures["n_test"]) == (len(exported), math.ceil(len(exported) / 5))
+    assert figures["n_exported"] == len(exported)
+    assert figures["n_test"] == math.ceil(len(exported) / 5)
     metrics = json.loads((tmp_path / "serving" / "metrics.json").read_text())
     assert datetime.fromisoformat(metrics.pop("training_date")).tzinfo == UTC
     assert metrics == {
@@ -114,7 +120,8 @@ def test_retraining_deploys_everywhere_and_feeds_the_serving_job(spark, samples,
 def test_gold_is_trained_on_with_its_repeated_rows(spark, awkward_dir, tmp_path):
     scored = read_parquet(spark, gold.rebuild_gold(spark, awkward_dir))
     recipe = quick(recipes.PRODUCTION)
-    predictions = training.train_production(scored, f"{tmp_path}/m", f"{tmp_path}/r", recipe).predictions
+    trained = training.train_production(scored, f"{tmp_path}/model", f"{tmp_path}/runs", recipe)
+    predictions = trained.predictions
     kept = ["field_id", "credit_score", LABEL]
     assert_same_rows(tuples(predictions.select(kept)), tuples(scored.select(kept)))
     assert predictions.where("is_test").count() == math.ceil(scored.count() / 5)
@@ -130,7 +137,8 @@ def test_the_best_contestant_is_crowned_and_saved(spark, samples, tmp_path):
 
 
 def test_feature_sets_share_a_split_and_save_their_scalers(spark, samples, tmp_path):
-    results = experiments.compare_feature_sets(samples, str(tmp_path), recipe=quick(recipes.UNTUNED))
+    recipe = quick(recipes.UNTUNED)
+    results = experiments.compare_feature_sets(samples, str(tmp_path), recipe=recipe)
     usable = preparation.clean_samples(samples).where("avg_yield IS NOT NULL").count()
     n_test = math.ceil(usable / 5)
     assert tuples(results.select("n_train", "n_test")) == [(usable - n_test, n_test)] * 2
