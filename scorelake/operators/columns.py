@@ -18,6 +18,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def occurrences(frequency: str | None) -> Column:
+    """How often a row counts: as its ``frequency`` column says, or once if there is none."""
+    return column(frequency) if frequency else F.lit(1).cast("bigint")
+
+
 def columns_containing(rows: DataFrame, fragment: str) -> list[str]:
     """The names that contain ``fragment``, in table order."""
     return [name for name in rows.columns if fragment in name]

@@ -1,4 +1,8 @@
-"""The numbers behind histograms, density curves, box plots and pair plots."""
+"""The numbers behind histograms, density curves, box plots and pair plots.
+
+Where an operator takes a ``frequency`` column, each row counts that often. For a column of few
+distinct values, counting them first spares the table all further passes.
+"""
 
 from __future__ import annotations
 
@@ -13,18 +17,23 @@ from scorelake.functions.numbers import band_names, band_number, double
 from scorelake.operators.columns import (
     column,
     column_statistics,
+    columns_except,
+    occurrences,
     stack_columns,
     stack_pairs,
-    table_statistics,
 )
 from scorelake.operators.joins import lookup_join
 from scorelake.operators.quantiles import QUARTILES, exact_quantiles
 
 # Keeps a value that lies on a bin edge or a fence from falling outside by a rounding error.
 EDGE_TOLERANCE = 1e-9
+# An outlier lies more than this many interquartile ranges outside the quartiles.
+FENCE_REACH = 1.5
 
 
-def histogram(rows: DataFrame, name: str, n_bins: int = 30) -> DataFrame:
+def histogram(
+    rows: DataFrame, name: str, n_bins: int = 30, frequency: str | None = None
+) -> DataFrame:
     """Counts in equal bins between a column's extremes, empty bins too; no rows without values.
 
     A constant column gets a range of one unit around its value.
@@ -33,7 +42,8 @@ def histogram(rows: DataFrame, name: str, n_bins: int = 30) -> DataFrame:
     if low is not None and low == high:
         low, high = low - 0.5, high + 0.5
     width = (double(high) - double(low)) / n_bins
-    counts = rows.groupBy(_bin(column(name), low, high, n_bins).alias("bin_no")).count()
+    by_bin = rows.groupBy(_bin(column(name), low, high, n_bins).alias("bin_no"))
+    counts = by_bin.agg(F.sum(occurrences(frequency)).alias("count"))
     bins = rows.sparkSession.range(0 if low is None else n_bins, numPartitions=1)
     bin_low = double(low) + F.col("bin_no") * width
     return (
@@ -48,63 +58,66 @@ def histogram(rows: DataFrame, name: str, n_bins: int = 30) -> DataFrame:
     )
 
 
-def kernel_density(rows: DataFrame, name: str, n_points: int = 200) -> DataFrame:
+def kernel_density(
+    rows: DataFrame, name: str, n_points: int = 200, frequency: str | None = None
+) -> DataFrame:
     """The Gaussian kernel ``density``, by Scott's bandwidth, ``at`` even steps over the range.
 
-    Equal values are counted first, so the kernels of a rounded column cost the same at any
-    table size. There are no rows for fewer than two different values.
+    Equal values share one kernel. There are no rows for fewer than two different values.
     """
-    value = column(name)
-    n_values, low, high, deviation = table_statistics(
-        rows,
-        {"n": F.count(value), "low": F.min(value), "high": F.max(value), "sd": F.stddev(value)},
-    ).values()
+    value, count = F.col("value"), F.col("count")
+    present = rows.where(column(name).isNotNull()).groupBy(column(name).alias("value"))
+    counts = present.agg(F.sum(occurrences(frequency)).alias("count"))
+    mean = counts.agg(F.sum(value * count) / F.sum(count)).scalar()
+    n_values, low, high, scatter = (
+        counts.withColumn("offset", value - mean)
+        .agg(F.sum(count), F.min(value), F.max(value), F.sum(count * F.col("offset") ** 2))
+        .first()
+    )
     if not n_values or low == high:
         return rows.sparkSession.createDataFrame([], "point_no int, at double, density double")
 
-    bandwidth = deviation * n_values**-0.2
+    bandwidth = math.sqrt(scatter / (n_values - 1)) * n_values**-0.2
     at = low + F.col("point_no") * ((high - low) / (n_points - 1))
-    z = (at - F.col("value")) / bandwidth
+    z = (at - value) / bandwidth
     norm = n_values * bandwidth * math.sqrt(2 * math.pi)
     return (
-        rows.where(value.isNotNull())
-        .groupBy(value.alias("value"))
-        .count()
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
+        counts.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
         .groupBy("point_no")
-        .agg(at.alias("at"), (F.sum(F.col("count") * F.exp(-z * z / 2)) / norm).alias("density"))
+        .agg(at.alias("at"), (F.sum(count * F.exp(-z * z / 2)) / norm).alias("density"))
     )
 
 
 def with_fences(
-    rows: DataFrame, name: str, by: Sequence[str] = (), keep: Sequence[str] = (), reach: float = 1.5
+    rows: DataFrame, name: str, by: Sequence[str] = (), frequency: str | None = None
 ) -> DataFrame:
-    """Each non-null ``value`` with its group's quartiles and ``is_outlier``.
-
-    An outlier lies more than ``reach`` interquartile ranges outside the quartiles.
-    """
-    quartiles = exact_quantiles(rows, [name], QUARTILES, by)
-    values = stack_columns(rows, [name], [*by, *keep]).where(F.col("value").isNotNull())
-    margin = reach * (F.col("q3") - F.col("q1")) + EDGE_TOLERANCE
+    """Each row that has a value, now ``value``, with its group's quartiles and ``is_outlier``."""
+    quartiles = exact_quantiles(rows, [name], QUARTILES, by, frequency)
+    values = stack_columns(rows, [name], columns_except(rows, [name])).dropna(subset=["value"])
+    margin = FENCE_REACH * (F.col("q3") - F.col("q1")) + EDGE_TOLERANCE
     is_inside = F.col("value").between(F.col("q1") - margin, F.col("q3") + margin)
     fenced = lookup_join(values, quartiles, [*by, "column_name"], null_safe=True)
     return fenced.withColumn("is_outlier", ~is_inside).drop("column_name")
 
 
 def box_statistics(
-    rows: DataFrame, name: str, by: Sequence[str] = (), reach: float = 1.5
+    rows: DataFrame, name: str, by: Sequence[str] = (), frequency: str | None = None
 ) -> DataFrame:
     """Count, exact quartiles, whiskers and outliers per group; without groups, always one row."""
+
+    def count_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, occurrences(frequency))), F.lit(0))
+
     inside = F.when(~F.col("is_outlier"), F.col("value"))
     return (
-        with_fences(rows, name, by, reach=reach)
+        with_fences(rows, name, by, frequency)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n_values"),
+            count_where(F.lit(True)).alias("n_values"),
             *(F.min(quartile).alias(quartile) for quartile in QUARTILES),
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.count_if("is_outlier").alias("n_outliers"),
+            count_where(F.col("is_outlier")).alias("n_outliers"),
         )
     )
 

@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import count_present
-from scorelake.operators.columns import column, column_statistics
+from scorelake.operators.columns import column, column_statistics, occurrences, stack_columns
 from scorelake.operators.quantiles import exact_quantiles
 
 FillValues = Mapping[str, float | None]
 
 
-def column_means(rows: DataFrame, columns: Sequence[str]) -> FillValues:
-    """Each column's mean; None for a column without values."""
-    return column_statistics(rows, columns, F.avg)
+def column_means(
+    rows: DataFrame, columns: Sequence[str], frequency: str | None = None
+) -> FillValues:
+    """Each column's mean; None for a column without values.
+
+    A mean is kept within the extremes, so that rounding cannot make a constant column vary.
+    """
+    value, times = F.col("value"), F.col("_times")
+    values = stack_columns(rows.withColumn("_times", occurrences(frequency)), columns, ["_times"])
+    mean = F.least(F.greatest(F.sum(value * times) / F.sum(times), F.min(value)), F.max(value))
+    means = values.where(value.isNotNull()).groupBy("column_name").agg(mean).collect()
+    return dict.fromkeys(columns) | dict(means)
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> FillValues:

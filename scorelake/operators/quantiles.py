@@ -15,30 +15,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.operators.columns import stack_columns, table_statistics
+from scorelake.operators.columns import occurrences, stack_columns, table_statistics
 from scorelake.operators.joins import lookup_join, size_in_bytes
 from scorelake.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 CELLS_PER_SPAN = 4_096
-# A span of at most this many values is settled by sorting them.
-SORTABLE_VALUES = 50_000
-# Once the open spans hold less than this share of the values, later passes read only a copy.
+# A span of at most this many rows is settled by sorting them.
+SORTABLE_ROWS = 50_000
+# Once the open spans hold less than this share of the rows, later passes read only a copy.
 SURVIVOR_SHARE = 0.1
 
 
 def values_at_ranks(
-    rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    ranks: Mapping[str, Column],
+    by: Sequence[str] = (),
+    frequency: str | None = None,
 ) -> DataFrame:
     """The values at given positions, counted from 0, among each column's sorted non-null values.
 
     A rank is an expression over the ``by`` columns and ``n_values``. The result has one row per
     group and ``column_name`` with values, holding ``n_values`` and a column for each rank, which
-    is null if that position does not exist.
+    is null if that position does not exist. A row counts as often as its ``frequency`` says.
     """
     keys = [*by, "column_name"]
-    values = stack_columns(rows, columns, by).where(F.col("value").isNotNull())
+    counted = rows.withColumn("_times", occurrences(frequency))
+    values = stack_columns(counted, columns, [*by, "_times"]).where(F.col("value").isNotNull())
     is_wanted = reduce(operator.or_, map(_holds, ranks.values()))
     spans = (
         values.groupBy(*keys)
@@ -50,7 +55,11 @@ def values_at_ranks(
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    frequency: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles, named by the keys of ``quantiles``.
 
@@ -66,12 +75,17 @@ def exact_quantiles(
         lower, upper = F.col(f"{name}_floor"), F.col(f"{name}_ceil")
         return (lower + (upper - lower) * (positions[name] - F.floor(positions[name]))).alias(name)
 
-    neighbours = values_at_ranks(rows, columns, ranks, by)
+    neighbours = values_at_ranks(rows, columns, ranks, by, frequency)
     return neighbours.select(*by, "column_name", "n_values", *map(interpolated, quantiles))
 
 
 def _extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+    return [
+        F.count("*").alias("n_rows"),
+        F.sum("_times").alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    ]
 
 
 def _holds(rank: Column) -> Column:
@@ -81,16 +95,16 @@ def _holds(rank: Column) -> Column:
 def _settle(values: DataFrame, spans: DataFrame, keys: list[str], is_wanted: Column) -> DataFrame:
     """Narrow the spans until each holds a single distinct value."""
     is_open = F.col("low") < F.col("high")
-    open_size = F.when(is_open, F.col("size")).otherwise(0)
+    open_rows = F.when(is_open, F.col("n_rows")).otherwise(0)
     n_scanned = None
     while True:
         spans = materialize(spans)
         state = table_statistics(
             spans,
             {
-                "n_values": F.sum("size"),
-                "n_open": F.sum(open_size),
-                "widest": F.max(open_size),
+                "n_rows": F.sum("n_rows"),
+                "n_open": F.sum(open_rows),
+                "widest": F.max(open_rows),
                 "bytes": size_in_bytes(spans),
             },
         )
@@ -99,19 +113,19 @@ def _settle(values: DataFrame, spans: DataFrame, keys: list[str], is_wanted: Col
         inside = lookup_join(
             values, spans.where(is_open), keys, null_safe=True, lookup_bytes=state["bytes"]
         ).where(F.col("value").between(F.col("low"), F.col("high")))
-        if state["widest"] <= SORTABLE_VALUES:
+        if state["widest"] <= SORTABLE_ROWS:
             return _sorted_out(inside, spans.where(~is_open), keys)
-        n_scanned = n_scanned or state["n_values"]
+        n_scanned = n_scanned or state["n_rows"]
         if state["n_open"] < SURVIVOR_SHARE * n_scanned:
             inside = materialize(inside)
-            values, n_scanned = inside.select(*keys, "value"), state["n_open"]
+            values, n_scanned = inside.select(values.columns), state["n_open"]
         spans = _cells(inside, keys).where(is_wanted).unionByName(spans.where(~is_open))
 
 
 def _sorted_out(inside: DataFrame, settled: DataFrame, keys: list[str]) -> DataFrame:
-    """Make every value of a few short spans a span of its own, beside the settled ones."""
-    singles = inside.withColumns({"size": F.lit(1), "low": F.col("value")}).select(settled.columns)
-    return _lined_up(singles.union(settled).repartition(*keys), keys)
+    """Make every row of a few short spans a span of its own, beside the settled ones."""
+    singles = inside.withColumns({"size": F.col("_times"), "low": F.col("value")})
+    return _lined_up(singles.select(settled.columns).union(settled).repartition(*keys), keys)
 
 
 def _cells(inside: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,7 +133,7 @@ def _cells(inside: DataFrame, keys: list[str]) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     # The two ends get cells of their own, so that even a span with infinite ends shrinks.
     cell = (
-        F.when(F.col("size") <= SORTABLE_VALUES, value)
+        F.when(F.col("n_rows") <= SORTABLE_ROWS, value)
         .when(value == low, -1)
         .when(value == high, -2)
         .otherwise(F.width_bucket(value / 2, low / 2, high / 2, F.lit(CELLS_PER_SPAN)))

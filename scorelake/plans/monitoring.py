@@ -14,7 +14,7 @@ from scorelake.functions.text import trim_ascii
 from scorelake.operators.distributions import box_statistics, with_fences
 from scorelake.operators.profiling import value_counts
 from scorelake.operators.scoring import rescale_fractions
-from scorelake.runtime import scratch_folder
+from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import append_csv, count_csv_records, read_csv
 from scorelake.sources.runs import append_runs
@@ -125,9 +125,9 @@ def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the logged confidence, and the number of entries left unread."""
-    entries = read_prediction_log(spark, data_dir)
-    box = box_statistics(with_chart_confidence(entries), "confidence_pct")
-    n_unread = entries.agg(F.count("*")).scalar() - F.col("n_values")
+    texts = materialize(read_prediction_log(spark, data_dir).groupBy("confidence").count())
+    box = box_statistics(with_chart_confidence(texts), "confidence_pct", frequency="count")
+    n_unread = F.coalesce(texts.agg(F.sum("count")).scalar(), F.lit(0)) - F.col("n_values")
     return box.select("n_values", n_unread.alias("n_unread"), *box.columns[1:])
 
 
@@ -135,7 +135,7 @@ def confidence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions whose confidence lies beyond the box plot's fences, and on which side."""
     entries = with_chart_confidence(read_prediction_log(spark, data_dir))
     shown = [ENTRY, "field_id", "target_label"]
-    outliers = with_fences(entries, "confidence_pct", keep=shown).where("is_outlier")
+    outliers = with_fences(entries, "confidence_pct").where("is_outlier")
     side = F.when(F.col("value") < F.col("median"), "low").otherwise("high")
     return outliers.select(*shown, F.col("value").alias("confidence_pct"), side.alias("side"))
 

@@ -10,22 +10,12 @@ from scorelake.operators import distributions, profiling
 from scorelake.operators.imputation import column_means, fill_gaps
 from scorelake.operators.scoring import with_weighted_score
 from scorelake.plans.features import ENGINEERED, with_engineered_features
+from scorelake.runtime import materialize
 from scorelake.sources.tables import read_samples
 
 PH_BAND_EDGES = (0, 5, 6, 7, 8, 14)
 
 
-def _scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled samples with their credit score, null where an input is missing."""
-    return with_weighted_score(read_samples(spark, data_dir), SCORE_WEIGHTS, SCORE)
-
-
-def _fully_scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled samples with their credit score, the mean one where an input is missing."""
-    samples = _scored_samples(spark, data_dir)
-    return fill_gaps(samples, column_means(samples, [SCORE]))
-
-
 def credit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of the scores that can be computed."""
     return profiling.describe(_scored_samples(spark, data_dir), [SCORE]).drop("column_name")
@@ -33,19 +23,19 @@ def credit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit scores counted in 30 bins of equal width."""
-    return distributions.histogram(_fully_scored_samples(spark, data_dir), SCORE)
+    return distributions.histogram(_score_counts(spark, data_dir), SCORE, frequency="count")
 
 
 def credit_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of the credit scores at 200 points."""
-    density = distributions.kernel_density(_fully_scored_samples(spark, data_dir), SCORE)
+    density = distributions.kernel_density(_score_counts(spark, data_dir), SCORE, frequency="count")
     return density.withColumnRenamed("at", "score_at")
 
 
 def score_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the credit score for each stored loan status."""
-    labelled = _fully_scored_samples(spark, data_dir).where(F.col(LABEL).isNotNull())
-    boxes = distributions.box_statistics(labelled, SCORE, [LABEL])
+    labelled = _score_counts(spark, data_dir, LABEL).where(F.col(LABEL).isNotNull())
+    boxes = distributions.box_statistics(labelled, SCORE, [LABEL], frequency="count")
     return boxes.withColumnRenamed("n_values", "n_samples")
 
 
@@ -66,3 +56,20 @@ def feature_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise scatter of yield, rain, pH and score by loan status, as grid counts."""
     samples = _scored_samples(spark, data_dir)
     return distributions.pair_grid(samples, [YIELD, RAIN, PH, SCORE], [LABEL])
+
+
+def _scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled samples with their credit score, null where an input is missing."""
+    return with_weighted_score(read_samples(spark, data_dir), SCORE_WEIGHTS, SCORE)
+
+
+def _fully_scored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled samples with their credit score, the mean one where an input is missing."""
+    samples = _scored_samples(spark, data_dir)
+    return fill_gaps(samples, column_means(samples, [SCORE]))
+
+
+def _score_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """`_fully_scored_samples` as a ``count`` per score; rounding leaves few different ones."""
+    counts = materialize(_scored_samples(spark, data_dir).groupBy(*by, SCORE).count())
+    return fill_gaps(counts, column_means(counts, [SCORE], frequency="count"))

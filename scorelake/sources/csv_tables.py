@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 from scorelake.operators.columns import nans_to_nulls
 from scorelake.sources import storage
 
-# Spark's defaults would trim values, escape quotes with backslashes and drop microseconds.
+# Spark's defaults would trim values, escape quotes with backslashes, and drop microseconds and
+# any NUL character beside a quote.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorelake.runtime import materialize, shuffle_width
+from scorelake.runtime import materialize, task_count
 from scorelake.sources import storage
 
 Opener = Callable[[], BinaryIO]
 Columns = Mapping[str, Sequence[Any] | pa.Array]
 FileReader = Callable[[Mapping[str, Any], Opener], Iterable[Columns]]
 
+# A task reads about this much, where opening a file counts like reading so many bytes.
+TASK_BYTES = 256 * 2**20
+OPENING_COST = 128 * 2**10
 BATCH_BYTES = 16 * 2**20
 NAMES_PER_WARNING = 20
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, is_folder boolean"
@@ -51,13 +54,14 @@ class Files:
     def in_folder(cls, spark: SparkSession, folder: str) -> Files:
         """All files below a folder. Its subfolders are listed side by side."""
         storage.require(spark, folder, "folder")
-        root, width = storage.qualified(spark, folder), shuffle_width(spark)
+        root, width = storage.qualified(spark, folder), spark.sparkContext.defaultParallelism
         start = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
         top = start.mapInArrow(partial(_list_folders, root, False), _ENTRY_SCHEMA)
         below = top.repartition(width).mapInArrow(partial(_list_folders, root, True), _ENTRY_SCHEMA)
-        files = below.where(~F.col("is_folder")).drop("is_folder")
-        index = materialize(files.repartition(width, "file_path"))
-        return cls(index, root, index.agg(F.max("n_bytes")).first()[0] or 0)
+        index = materialize(below.where(~F.col("is_folder")).drop("is_folder"))
+        largest, work = index.agg(F.max("n_bytes"), F.sum(F.col("n_bytes") + OPENING_COST)).first()
+        n_tasks = task_count(spark, work or 0, least=TASK_BYTES // 8, most=TASK_BYTES)
+        return cls(index.repartition(n_tasks, "file_path"), root, largest or 0)
 
     @classmethod
     def in_table(cls, rows: DataFrame) -> Files:

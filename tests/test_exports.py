@@ -14,7 +14,7 @@ from scorelake.sources.history_files import read_history_lines
 from scorelake.sources.tables import read_table, replace_parquet
 from tests.support import assert_same_rows, records, session_settings, tuples
 
-TEXTS = st.none() | st.text(' \t\r\n,"\\#\'é\u2028\ufeff😀aN', min_size=1)
+TEXTS = st.none() | st.text('\0 \t\r\n,"\\#\'é\u2028\ufeff😀aN', min_size=1)
 NUMBERS = st.none() | st.floats(allow_nan=False)
 
 

@@ -32,7 +32,7 @@ def hard_distributions():
 @pytest.mark.parametrize("regime", ["sorted at once", "narrowed", "narrowed without broadcast"])
 def test_quantiles_are_exact(spark, monkeypatch, regime):
     if regime != "sorted at once":
-        monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 3)
+        monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 3)
         monkeypatch.setattr(quantiles, "CELLS_PER_SPAN", 32)
     if regime == "narrowed without broadcast":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -46,6 +46,17 @@ def test_quantiles_are_exact(spark, monkeypatch, regime):
     assert_same_rows(tuples(exact_quantiles(frame, ["x"], PROBABILITIES, ["g"])), expected)
 
 
+@pytest.mark.parametrize("sortable", [5, 1_000])
+def test_counted_values_weigh_like_repeated_rows(spark, monkeypatch, sortable):
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", sortable)
+    counted = [(float(no % 40), 1 + no**2 % 13) for no in range(60)]
+    values = [value for value, count in counted for _ in range(count)]
+    frame = spark.createDataFrame(counted, "x double, n bigint")
+    expected = ("x", len(values), *np.quantile(values, list(PROBABILITIES.values())).tolist())
+    found = exact_quantiles(frame, ["x"], PROBABILITIES, frequency="n")
+    assert_same_rows(tuples(found), [expected])
+
+
 @pytest.mark.parametrize(
     "values, data_type",
     [
@@ -54,7 +65,7 @@ def test_quantiles_are_exact(spark, monkeypatch, regime):
     ],
 )
 def test_narrowing_ends_on_extreme_values(spark, monkeypatch, values, data_type):
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 8)
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 8)
     frame = spark.createDataFrame([(value,) for value in values], f"x {data_type}")
     found = values_at_ranks(frame, ["x"], {"seventh": F.lit(6), "beyond": F.lit(len(values))})
     assert tuples(found) == [("x", len(values), sorted(values)[6], None)]

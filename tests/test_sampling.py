@@ -76,7 +76,7 @@ def test_stratified_split_fills_each_quota(spark, data_dir):
 
 
 def test_split_of_a_large_class_is_exact_and_unrelated_to_the_ids(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 100)
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 100)
     held_out = splitting.split_random(spark.range(20_001), "id").test
     ids = np.array([key for (key,) in tuples(held_out)])
     assert len(ids) == 4_001
