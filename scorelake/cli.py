@@ -278,10 +278,14 @@ def _offer_warehouse(options: argparse.ArgumentParser) -> argparse.ArgumentParse
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    if not args.jdbc:
+    if args.jdbc:
+        options = storage.read_json(spark, args.jdbc, "JDBC settings")
+        return JdbcWarehouse(options.pop("url"), options)
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
         return CatalogWarehouse(args.database)
-    options = storage.read_json(spark, args.jdbc, "JDBC settings")
-    return JdbcWarehouse(options.pop("url"), options)
+    # This catalog forgets its tables between runs, and would then refuse to reuse their folders.
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/{args.database or 'default'}.db"
+    return CatalogWarehouse(args.database, folder)
 
 
 def _samples(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -11,6 +11,7 @@ from scorelake.operators import profiling
 from scorelake.operators.columns import columns_except, measurement_columns, stack_tables
 from scorelake.operators.imputation import column_means
 from scorelake.operators.ranking import random_row, rows_at_positions
+from scorelake.runtime import concurrently
 from scorelake.sources.tables import read_prediction_log, read_samples, read_table
 
 PREVIEW_ROWS = 5
@@ -25,10 +26,13 @@ def loan_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measurement column."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("labelled_fields", "field_info")}
-    return stack_tables(
-        {name: profiling.describe(rows, measurement_columns(rows)) for name, rows in tables.items()}
-    )
+
+    def describe(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        return profiling.describe(rows, measurement_columns(rows))
+
+    names = ("labelled_fields", "field_info")
+    return stack_tables(dict(zip(names, concurrently(spark, describe, names))))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

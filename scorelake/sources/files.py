@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorelake.operators.joins import lookup_join
 from scorelake.runtime import materialize, task_count
 from scorelake.sources import storage
 
@@ -34,6 +35,7 @@ FileReader = Callable[[Mapping[str, Any], Opener], Iterable[Columns]]
 TASK_BYTES = 256 * 2**20
 OPENING_COST = 128 * 2**10
 BATCH_BYTES = 16 * 2**20
+NAMES_PER_BATCH = 50_000
 NAMES_PER_WARNING = 20
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, is_folder boolean"
 
@@ -72,8 +74,9 @@ class Files:
         return replace(self, index=self.index.where(condition))
 
     def without(self, paths: DataFrame) -> Files:
-        """The files whose ``file_path`` is not among ``paths``."""
-        return replace(self, index=self.index.join(paths, "file_path", "anti"))
+        """The few files whose ``file_path`` is not among ``paths``; no content is shuffled."""
+        left_over = self.index.select("file_path").join(paths, "file_path", "anti")
+        return replace(self, index=lookup_join(self.index, left_over, ["file_path"]))
 
     def read(self, reader: FileReader, schema: str) -> DataFrame:
         """Rows of ``file_path`` and the columns of ``schema``, made by ``reader`` from each file.
@@ -119,14 +122,12 @@ def _list_folders(
                 continue
             folder = posixpath.join(base, entry["file_path"])
             found = store.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            if found:
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "file_path": [info.path.removeprefix(base).lstrip("/") for info in found],
-                        "n_bytes": [info.size or 0 for info in found],
-                        "is_folder": [not info.is_file for info in found],
-                    }
-                )
+            entries = {
+                "file_path": [info.path.removeprefix(base).lstrip("/") for info in found],
+                "n_bytes": [info.size or 0 for info in found],
+                "is_folder": [not info.is_file for info in found],
+            }
+            yield from pa.table(entries).to_batches(NAMES_PER_BATCH) if found else ()
 
 
 def _read_files(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.errors import MissingInputError
 from scorelake.operators.columns import nans_to_nulls
+from scorelake.sources import storage
 
 
 class Warehouse(Protocol):
@@ -35,6 +36,7 @@ class CatalogWarehouse:
         self._create_database(rows.sparkSession)
         writer = rows.write.mode("overwrite").format("parquet")
         if self.folder:
+            storage.require_replaceable(rows.sparkSession, f"{self.folder}/{table}")
             writer = writer.option("path", f"{self.folder}/{table}")
         writer.saveAsTable(self._full_name(table))
 

@@ -22,6 +22,9 @@ def test_layers_can_be_built_one_by_one(spark, small_dir, run):
     weather = f"{small_dir}/climate_responses.parquet"
     assert run(f"score --silver @silver --gold @gold --weather {weather}") == 0
     assert run("publish --gold @gold --database from_cli --table scores") == 0
+    # A new session starts with an empty catalog and finds the table's files still in place.
+    spark.sql("DROP TABLE from_cli.scores")
+    assert run("publish --gold @gold --database from_cli --table scores") == 0
     assert spark.table("from_cli.scores").where("credit_score > 0").count() > 0
 
 
