@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -131,6 +132,19 @@ class Tree:
         return MllibModel(self.name, [estimator.fit(rows)], cells.binning)
 
 
+class _Grove(RandomForestClassificationModel):
+    """Wraps its trees for Python only on request; PySpark does so at once, which takes seconds."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest, each tree of which is grown on a bootstrap sample of the cells.
@@ -154,7 +168,7 @@ class Forest:
         n_groves = max(count for count in possible if self.trees % count == 0)
 
         def grow(grove: int) -> Model:
-            return RandomForestClassifier(
+            return _GroveClassifier(
                 numTrees=self.trees // n_groves,
                 featureSubsetStrategy="sqrt",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -56,7 +57,7 @@ def load_files(files: Files, bronze_dir: str, partition: str | None = None) -> D
     for name, columns in _table_columns(files.where(landing.is_table())).items():
         own_files = files.where(landing.table_name() == name)
         loads.append(partial(_store_table, own_files, columns, location(table_folder(name))))
-    stored = reduce(lambda a, b: a.union(b), concurrently(spark, lambda load: load(), loads))
+    stored = reduce(lambda a, b: a.union(b), concurrently(spark, operator.call, loads))
     files.where(landing.is_text()).copy_to(f"{bronze_dir}/{METADATA}")
     return replace_parquet(_manifest(files, stored), location(MANIFEST))
 

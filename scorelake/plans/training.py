@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from scorelake.operators.ranking import with_row_keys
 from scorelake.operators.splitting import Split, split_random, split_stratified
 from scorelake.plans.gold import rebuild_gold
 from scorelake.plans.preparation import clean_samples, fill_samples
-from scorelake.runtime import materialize, on_all_cores, scratch_folder
+from scorelake.runtime import concurrently, materialize, on_all_cores, scratch_folder
 from scorelake.sources.csv_tables import read_csv, replace_csv
 from scorelake.sources.fallback import Sources, first_available
 from scorelake.sources.runs import append_training_run
@@ -61,10 +63,17 @@ def hold_out(samples: DataFrame) -> Split:
     return split_stratified(with_sample_keys(samples), SAMPLE_KEY, LABEL)
 
 
-def train_and_test(split: Split, recipe: Recipe) -> Trained:
-    """Fit a recipe on the training side alone, predict every row and judge the test side."""
-    fitted = recipe.fit(split.train)
-    predictions = materialize(fitted.classifier.predict(on_all_cores(split.rows)))
+def train_and_test(split: Split, recipe: Recipe, model_dirs: Sequence[str] = ()) -> Trained:
+    """Fit a recipe on the training side alone, predict every row and judge the test side.
+
+    The classifier replaces the one in each of ``model_dirs``.
+    """
+    spark, fitted = split.rows.sparkSession, recipe.fit(split.train)
+    steps = [
+        lambda: materialize(fitted.classifier.predict(on_all_cores(split.rows))),
+        *(partial(fitted.classifier.save, spark, model_dir) for model_dir in set(model_dirs)),
+    ]
+    predictions, *_ = concurrently(spark, operator.call, steps)
     evaluation = Evaluation.of(predictions.where("is_test"), LABEL)
     log.info("%s on held-out rows: %s\n%s", recipe.name, evaluation.headline(4), evaluation.report)
     return Trained(fitted, predictions, evaluation)
@@ -75,8 +84,7 @@ def train_production(
 ) -> Trained:
     """Clean, split, scale, balance and train; save the model with its metrics; record the run."""
     spark = samples.sparkSession
-    trained = train_and_test(hold_out(clean_samples(samples)), recipe)
-    trained.fitted.classifier.save(spark, model_dir)
+    trained = train_and_test(hold_out(clean_samples(samples)), recipe, [model_dir])
     trained.evaluation.publish(spark, model_dir, trained.evaluation.headline(digits=4))
     _record_run(spark, runs_dir, recipe, trained)
     return trained
@@ -90,8 +98,7 @@ def train_from_first_source(
     Returns each status with the ``source_used``, its samples and its held-out scores.
     """
     source, samples = first_available(sources)
-    trained = train_and_test(hold_out(clean_samples(samples)), recipe)
-    trained.fitted.classifier.save(samples.sparkSession, model_dir)
+    trained = train_and_test(hold_out(clean_samples(samples)), recipe, [model_dir])
     trained.evaluation.publish(samples.sparkSession, model_dir, trained.evaluation.headline())
 
     sizes = trained.predictions.groupBy(LABEL).agg(F.count("*").alias("n_samples"))
@@ -112,11 +119,10 @@ def retrain(
 ) -> Trained:
     """Retrain the champion, replace it in every model folder and export its training set."""
     spark = samples.sparkSession
-    trained = train_and_test(hold_out(fill_samples(samples)), recipe)
+    trained = train_and_test(hold_out(fill_samples(samples)), recipe, model_dirs)
     log.info("held-out samples by actual and predicted status: %s", trained.evaluation.confusion())
     _record_run(spark, runs_dir, recipe, trained)
     for model_dir in model_dirs:
-        trained.fitted.classifier.save(spark, model_dir)
         trained.evaluation.publish(spark, model_dir, trained.evaluation.headline(digits=4))
     export_training_set(trained.fitted.rows, export_dir)
     return trained
