@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from scorelake.runtime import materialize, task_count
 
 N_BINS = 64
-RANK_ERROR = 0.001
 ROW_COUNT = "n_rows"
 
 
@@ -30,9 +29,13 @@ class Binning:
     edges: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str]) -> Binning:
+    def fit(cls, sample: DataFrame, inputs: Sequence[str]) -> Binning:
+        """Put the edges at the quantiles of a small sample.
+
+        A sketch of all rows would do as well, but its answer depends on the order of the tasks.
+        """
         shares = [no / N_BINS for no in range(1, N_BINS)]
-        quantiles = rows.approxQuantile(list(inputs), shares, RANK_ERROR)
+        quantiles = sample.approxQuantile(list(inputs), shares, relativeError=0)
         return cls([sorted(set(values)) for values in quantiles])
 
     @property
@@ -57,13 +60,13 @@ class Cells:
     n_cells: int
 
     @classmethod
-    def count(cls, rows: DataFrame, inputs: Sequence[str], class_columns: Sequence[str]) -> Cells:
-        binning = Binning.fit(rows, inputs)
-        grouped = binning.transform(rows, inputs).groupBy(*binning.columns, *class_columns)
+    def count(cls, binned: DataFrame, binning: Binning, class_columns: Sequence[str]) -> Cells:
+        grouped = binned.groupBy(*binning.columns, *class_columns)
         cells = materialize(grouped.agg(F.count("*").alias(ROW_COUNT)))
         return cls(binning, cells, cells.count())
 
     def task_count(self, least: int) -> int:
+        """How many tasks to use if one is worth starting for ``least`` cells."""
         return task_count(self.rows.sparkSession, self.n_cells, least, most=250_000)
 
     def spread(self, n_tasks: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored, model-ready rows on which all members of a vote are trained."""
+"""The model-ready rows on which all members of a vote are trained."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.domain import SEED
 from scorelake.errors import EmptyResultError
-from scorelake.ml.binning import Cells
+from scorelake.functions.draws import draw_fraction
+from scorelake.ml.binning import Binning, Cells
 from scorelake.ml.labels import LabelCodes
 from scorelake.operators.classes import ClassSizes, balanced_weights, class_sizes, per_class
 from scorelake.operators.columns import column
-from scorelake.runtime import materialize, task_count
+from scorelake.runtime import task_count
 
 CLASS_CODE = "label"
 BALANCING_WEIGHT = "weight"
+# About this many rows place the bin edges. The cells then count all rows.
+EDGE_SAMPLE_ROWS = 20_000
 
 
 def input_names(n_features: int) -> list[str]:
@@ -39,26 +43,19 @@ class TrainingSet:
     def build(
         cls, rows: DataFrame, identity: Sequence[str], label: str, features: Sequence[str]
     ) -> TrainingSet:
-        """Encode standardised rows and store them, placed and ordered by their ``identity``.
-
-        Quantile sketches follow the order of their input; in this layout the same rows always
-        give the same bins.
-        """
+        """Encode standardised rows, which the ``identity`` columns tell apart."""
         sizes = class_sizes(rows, label)
         if not sizes:
             raise EmptyResultError("there are no labelled rows to train on")
         inputs = input_names(len(features))
-        n_tasks = task_count(rows.sparkSession, sum(sizes.values()), least=30_000, most=1_000_000)
-        encoded = (
-            rows.repartition(n_tasks, *identity)
-            .sortWithinPartitions(*identity)
-            .select(
-                *(column(feature).alias(name) for feature, name in zip(features, inputs)),
-                LabelCodes.of(sizes).encode(F.col(label)).cast("double").alias(CLASS_CODE),
-                per_class(label, balanced_weights(sizes), "double").alias(BALANCING_WEIGHT),
-            )
+        encoded = rows.select(
+            *(column(feature).alias(name) for feature, name in zip(features, inputs)),
+            LabelCodes.of(sizes).encode(F.col(label)).cast("double").alias(CLASS_CODE),
+            per_class(label, balanced_weights(sizes), "double").alias(BALANCING_WEIGHT),
+            draw_fraction("bin edges", SEED, *identity).alias("_draw"),
         )
-        return cls(materialize(encoded), inputs, sizes)
+        n_tasks = task_count(rows.sparkSession, sum(sizes.values()), least=30_000, most=1_000_000)
+        return cls(encoded.coalesce(n_tasks), inputs, sizes)
 
     @property
     def n_rows(self) -> int:
@@ -72,5 +69,8 @@ class TrainingSet:
         """The rows counted by bins and class, once for all the tree models that ask."""
         with self._lock:
             if self._cells is None:
-                self._cells = Cells.count(self.rows, self.inputs, [CLASS_CODE, BALANCING_WEIGHT])
+                sample = self.rows.where(F.col("_draw") < EDGE_SAMPLE_ROWS / self.n_rows)
+                binning = Binning.fit(sample, self.inputs)
+                binned = binning.transform(self.rows, self.inputs)
+                self._cells = Cells.count(binned, binning, [CLASS_CODE, BALANCING_WEIGHT])
             return self._cells

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake.errors import EmptyResultError, MissingInputError
-from scorelake.ml import boosting
+from scorelake.ml import boosting, training_set
 from scorelake.ml.boosting import Boosted
 from scorelake.ml.classifier import Classifier
 from scorelake.ml.labels import LabelCodes
@@ -177,6 +177,16 @@ def test_training_is_repeatable_in_another_layout(vote, rings):
     assert probabilities(again, rings) == pytest.approx(probabilities(vote, rings), abs=1e-6)
 
 
+def test_cells_count_every_row_though_few_place_the_edges(rings, monkeypatch):
+    monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", 500)
+    layouts = [
+        training_set.TrainingSet.build(rows, ["sample_id"], "loan_status", ["x", "y"]).cells()
+        for rows in (rings, rings.repartition(5))
+    ]
+    assert layouts[0].binning == layouts[1].binning
+    assert sum(cell["n_rows"] for cell in records(layouts[0].rows)) == rings.count()
+
+
 def test_loaded_classifier_predicts_as_before(spark, vote, saved_vote, rings):
     loaded = Classifier.load(spark, str(saved_vote))
     assert_same_rows(tuples(loaded.predict(rings)), tuples(vote.predict(rings)))
