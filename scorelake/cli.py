@@ -14,11 +14,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import plans
+from scorelake.domain import SCORE
 from scorelake.errors import ScorelakeError
 from scorelake.plans import (
     audit,
     bronze,
     deliveries,
+    experiments,
     features,
     gold,
     lakehouse,
@@ -30,7 +32,7 @@ from scorelake.plans import (
 from scorelake.session import build_session
 from scorelake.sources import schemas, storage
 from scorelake.sources.history_files import read_history_lines
-from scorelake.sources.tables import read_parquet, replace_parquet
+from scorelake.sources.tables import SAMPLES_TABLE, read_parquet, replace_parquet, table_path
 from scorelake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from scorelake.streaming import dashboards, intake, lake
 from scorelake.streaming.feeds import read_feed
@@ -103,6 +105,12 @@ def load_harvests(spark: SparkSession, args: Namespace) -> None:
     deliveries.load_harvests(spark, args.landing, args.output, args.quarantine)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store gold as the labelled samples of a folder of tables, on which the reports run."""
+    samples = training.with_sample_keys(read_parquet(spark, args.gold, "gold table").drop(SCORE))
+    replace_parquet(samples, table_path(args.tables, SAMPLES_TABLE))
+
+
 def export_schema(spark: SparkSession, args: Namespace) -> None:
     """Export the samples as CSV and write the feature schema document."""
     features.export_feature_schema(_samples(spark, args), args.data, args.model)
@@ -138,6 +146,11 @@ def try_weighted_vote(spark: SparkSession, args: Namespace) -> None:
     training.try_weighted_vote(_samples(spark, args))
 
 
+def compare_models(spark: SparkSession, args: Namespace) -> None:
+    """Let regression, forest and boosted trees compete, and save the best."""
+    experiments.crown_champion(_samples(spark, args), args.model).show(truncate=False)
+
+
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Predict the loan status of a whole table with a saved model."""
     predictions = serving.predict_table(_samples(spark, args), args.model, args.risk_threshold)
@@ -216,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     layers.add_argument("--stop-after", choices=lakehouse.LAYERS, default=lakehouse.LAYERS[-1])
     layers.add_argument("--from-scratch", action="store_true", help="ignore an unfinished run")
     command(load_harvests, "landing", "output", "quarantine")
+    command(snapshot, "gold", "tables")
     command(export_schema, "samples", "data", "model")
 
     command(train, "samples", "model", "runs")
@@ -225,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(train_from_export, "data", "model")
     command(try_weighted_vote, "samples")
+    command(compare_models, "samples", "model")
     command(predict, "samples", "model", "output").add_argument(
         "--risk-threshold", type=float, help="decide for high risk from this probability on"
     )

@@ -47,8 +47,8 @@ def parse_object(body: Column) -> Column:
 
 def member(members: Column, name: str) -> Column:
     """The value of the last member called ``name``; null if it is absent or JSON null."""
-    matches = F.map_filter(members, lambda key, _: key == _STRING_MARK + name)
-    return F.try_element_at(F.map_values(matches), F.lit(-1))
+    from_end = F.array_position(F.reverse(F.map_keys(members)), _STRING_MARK + name)
+    return F.get(F.map_values(members), (F.size(members) - from_end).cast("int"))
 
 
 def member_values(members: Column) -> Column:

@@ -62,7 +62,7 @@ class BalancedJoin:
     """A join of several tables on the same keys that spreads hot keys over a grid of tasks.
 
     Adaptive execution splits a skewed partition only in a two-way join of freshly shuffled
-    sides, and judges it by input bytes. Here repeated keys multiply over any number of tables,
+    sides, and measures it by input bytes. Here repeated keys multiply over any number of tables,
     so the keys are counted first. Each table cuts a hot key's rows into slices and repeats a
     slice for every slice of the other tables: each combination of rows meets exactly once.
     """

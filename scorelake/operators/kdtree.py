@@ -67,7 +67,7 @@ class KdTree(NamedTuple):
 def _halving_plane(points: np.ndarray) -> tuple[int, float]:
     """An axis and a cut near its median that leaves points on both sides.
 
-    Width is judged between the quartiles first, so that a few outliers do not choose the axis.
+    Width is measured between the quartiles first, so that a few outliers do not choose the axis.
     """
     ordered = np.sort(points, axis=0)
     quarter = len(points) // 4

@@ -1,4 +1,4 @@
-"""The bronze layer: everything that suppliers deliver, stored as tables and left unjudged."""
+"""The bronze layer: everything that suppliers deliver, stored as tables just as it came."""
 
 from __future__ import annotations
 

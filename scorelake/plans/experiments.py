@@ -34,7 +34,7 @@ def crown_champion(
     """Let a recipe's models compete on one split and save the best by weighted F1."""
     spark, split = samples.sparkSession, hold_out(clean_samples(samples))
     fitted = recipe.fit(split.train)
-    results = _judge_members(fitted, recipe, split.test)
+    results = _evaluate_members(fitted, recipe, split.test)
     champion = max(results, key=lambda name: results[name].scores["weighted_f1"])
     fitted.classifier.only(champion).save(spark, model_dir)
     results[champion].publish(spark, model_dir, results[champion].headline(digits=4))
@@ -69,7 +69,7 @@ def compare_feature_sets(
         fitted.classifier.codes.save(spark, f"{output_dir}/{set_name}")
         return [
             (set_name, name, fitted.n_rows, split.n_test, result.scores["accuracy"])
-            for name, result in _judge_members(fitted, recipe, split.test).items()
+            for name, result in _evaluate_members(fitted, recipe, split.test).items()
         ]
 
     return spark.createDataFrame(
@@ -165,13 +165,13 @@ def _fit_alone(samples: DataFrame, learner: Learner) -> DataFrame:
     return sample_verdicts(classifier.predict(on_all_cores(split.rows)))
 
 
-def _judge_members(fitted: Fitted, recipe: Recipe, test: DataFrame) -> dict[str, Evaluation]:
+def _evaluate_members(fitted: Fitted, recipe: Recipe, test: DataFrame) -> dict[str, Evaluation]:
     """Evaluate each of a recipe's models on its own."""
 
-    def judge(name: str) -> Evaluation:
+    def evaluate(name: str) -> Evaluation:
         evaluation = Evaluation.of(fitted.classifier.only(name).predict(test), LABEL)
         log.info("%s on held-out rows:\n%s", name, evaluation.report)
         return evaluation
 
     names = [learner.name for learner in recipe.learners]
-    return dict(zip(names, concurrently(test.sparkSession, judge, names)))
+    return dict(zip(names, concurrently(test.sparkSession, evaluate, names)))

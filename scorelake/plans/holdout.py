@@ -1,10 +1,10 @@
-"""Judging models by the class probabilities that they gave to held-out samples."""
+"""Evaluating models by the class probabilities that they gave to held-out samples."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.domain import HIGH_RISK, LABEL, SAMPLE_KEY, STATUSES
@@ -55,7 +55,7 @@ def combine_votes(scores: DataFrame, weights: Mapping[str, float] = VOTE_WEIGHTS
     )
 
 
-def judged_predictions(scores: DataFrame, samples: DataFrame) -> DataFrame:
+def predictions_with_truth(scores: DataFrame, samples: DataFrame) -> DataFrame:
     """The complete score rows with their ``predicted_label`` and the sample's known status."""
     predicted = class_name(most_probable_class(F.array(*PROBABILITIES)), STATUSES)
     complete = scores.dropna(subset=PROBABILITIES)
@@ -89,30 +89,32 @@ def publish_class_report(scores: DataFrame, samples: DataFrame, report_dir: str)
     return report.drop("n_hits")
 
 
-def compare_vote(
-    scores: DataFrame, samples: DataFrame, members: Sequence[str] = VOTE_MEMBERS
-) -> DataFrame:
-    """Some models and their equal ``vote``, judged on the samples that all of them scored."""
-    by_member = (
+def members_and_vote(scores: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The ``probabilities`` of some models and of their equal ``vote``, where all have scored."""
+
+    def given_by(model: str) -> Column:
+        return F.array(*(F.max(F.when(F.col(MODEL) == model, F.col(p))) for p in PROBABILITIES))
+
+    own = [given_by(model) for model in members]
+    vote = weighted_vote(own, [1] * len(members), len(STATUSES))
+    return (
         scores.dropna(subset=PROBABILITIES)
         .where(F.col(MODEL).isin(*members))
         .groupBy(SAMPLE_KEY)
-        .agg(
-            *(
-                F.array(*(F.max(F.when(F.col(MODEL) == name, F.col(p))) for p in PROBABILITIES))
-                .alias(f"member_{no}")
-                for no, name in enumerate(members)
-            )
-        )
+        .agg(F.count("*").alias("n_members"), F.array(*own, vote).alias("arrays"))
+        .where(F.col("n_members") == len(members))
+        .withColumn("by_model", F.map_from_arrays(F.lit([*members, "vote"]), "arrays"))
+        .select(SAMPLE_KEY, F.explode("by_model").alias(MODEL, "probabilities"))
     )
-    contestants = {name: F.col(f"member_{no}") for no, name in enumerate(members)}
-    vote = weighted_vote(list(contestants.values()), [1] * len(members), len(STATUSES))
-    entries = F.map_from_arrays(F.lit([*members, "vote"]), F.array(*contestants.values(), vote))
+
+
+def compare_vote(
+    scores: DataFrame, samples: DataFrame, members: Sequence[str] = VOTE_MEMBERS
+) -> DataFrame:
+    """Weighted F1, and recall and average precision for high risk, of `members_and_vote`."""
     rounded = F.transform("probabilities", lambda p: round_half_even(p, COMPARED_DIGITS))
-    judged = materialize(
-        _with_status(by_member.where(vote[0].isNotNull()), samples)
-        .select(LABEL, F.explode(entries).alias(MODEL, "probabilities"))
-        .select(
+    checked = materialize(
+        _with_status(members_and_vote(scores, members), samples).select(
             MODEL,
             LABEL,
             class_name(most_probable_class(rounded), STATUSES).alias("predicted_label"),
@@ -120,16 +122,15 @@ def compare_vote(
             (F.col(LABEL) == HIGH_RISK).alias("is_positive"),
         )
     )
+    counts = metrics.confusion_counts(checked, LABEL, "predicted_label", [MODEL])
     risk_recall = F.max(F.col("recall_score") * (F.col("class_label") == HIGH_RISK).cast("int"))
-    counts = metrics.confusion_counts(judged, LABEL, "predicted_label", [MODEL])
-    return (
-        metrics.average_scores(
-            metrics.class_scores(counts, [MODEL]), [MODEL], [risk_recall.alias("risk_recall")]
-        )
-        .select(MODEL, "n_samples", "weighted_f1", "risk_recall")
-        .join(curves.average_precision(judged, [MODEL]).select(MODEL, "average_precision"), MODEL)
-        .withColumnRenamed("average_precision", "risk_average_precision")
+    averages = metrics.average_scores(
+        metrics.class_scores(counts, [MODEL]), [MODEL], also=[risk_recall.alias("risk_recall")]
+    )
+    ranking = curves.average_precision(checked, [MODEL]).select(
+        MODEL, F.col("average_precision").alias("risk_average_precision")
     )
+    return averages.select(MODEL, "n_samples", "weighted_f1", "risk_recall").join(ranking, MODEL)
 
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def prediction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored prediction beside the truth in readable names, marked correct or wrong."""
     actual = class_code(F.col(LABEL), STATUSES)
     predicted = class_code(F.col("predicted_label"), STATUSES)
-    return judged_predictions(*_tables(spark, data_dir)).select(
+    return predictions_with_truth(*_tables(spark, data_dir)).select(
         SAMPLE_KEY,
         MODEL,
         actual.alias("actual_class"),
@@ -204,5 +205,5 @@ def _with_status(rows: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _confusion(scores: DataFrame, samples: DataFrame) -> DataFrame:
-    judged = judged_predictions(scores, samples)
-    return metrics.confusion_counts(judged, LABEL, "predicted_label", [MODEL])
+    checked = predictions_with_truth(scores, samples)
+    return metrics.confusion_counts(checked, LABEL, "predicted_label", [MODEL])

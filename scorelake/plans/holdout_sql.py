@@ -17,7 +17,7 @@ FROM {_SCORES} JOIN labelled_fields USING (sample_id)
 WHERE p_high_risk IS NOT NULL AND loan_status IS NOT NULL)"""
 
 
-def _judged(scores: str) -> str:
+def _checked(scores: str) -> str:
     return f"""(
     SELECT sample_id, model_name, loan_status AS actual,
            {_CLASSES}[list_position(p, list_max(p))] AS predicted,
@@ -26,7 +26,7 @@ def _judged(scores: str) -> str:
     WHERE list_contains({_CLASSES}, loan_status))"""
 
 
-def _class_report(judged: str) -> str:
+def _class_report(checked: str) -> str:
     return f"""
     SELECT model_name, class_label, support, n_predicted,
            coalesce(hits / nullif(n_predicted, 0), 0) AS precision_score,
@@ -35,7 +35,7 @@ def _class_report(judged: str) -> str:
     FROM (SELECT model_name, class_label, count(*) FILTER (actual = class_label) AS support,
                  count(*) FILTER (predicted = class_label) AS n_predicted,
                  count(*) FILTER (actual = class_label AND predicted = class_label) AS hits
-          FROM (SELECT *, unnest({_CLASSES}) AS class_label FROM {judged}) GROUP BY 1, 2)
+          FROM (SELECT *, unnest({_CLASSES}) AS class_label FROM {checked}) GROUP BY 1, 2)
     WHERE support + n_predicted > 0"""
 
 
@@ -61,7 +61,7 @@ SELECT * EXCLUDE (best),
 FROM (SELECT *, greatest(p_high_risk, p_premium, p_standard) AS best FROM means)
 """
 
-CLASS_REPORT = _class_report(_judged(_COMPLETE))
+CLASS_REPORT = _class_report(_checked(_COMPLETE))
 
 MODEL_METRICS = f"""
 WITH averages AS (
@@ -81,7 +81,7 @@ CONFUSION_MATRIX = f"""
 SELECT model_name, actual_label, predicted_label,
        count(*) FILTER (actual = actual_label AND predicted = predicted_label) AS n_samples
 FROM (SELECT *, unnest({_CLASSES}) AS predicted_label
-      FROM (SELECT *, unnest({_CLASSES}) AS actual_label FROM {_judged(_COMPLETE)}))
+      FROM (SELECT *, unnest({_CLASSES}) AS actual_label FROM {_checked(_COMPLETE)}))
 GROUP BY 1, 2, 3
 """
 
@@ -90,7 +90,7 @@ SELECT sample_id, model_name, list_position({_CLASSES}, actual) - 1 AS actual_cl
        {_NAMES}[actual_class + 1] AS actual_name,
        list_position({_CLASSES}, predicted) - 1 AS predicted_class,
        {_NAMES}[predicted_class + 1] AS predicted_name, actual = predicted AS is_correct
-FROM {_judged(_COMPLETE)}
+FROM {_checked(_COMPLETE)}
 """
 
 PRECISION_RECALL_CURVE = f"""
@@ -121,10 +121,10 @@ WITH members AS (
     SELECT sample_id, coalesce(model_name, 'vote') AS model_name,
            [{for_each(_PROBABILITIES, "round(avg(@), 10)")}] AS p
     FROM members GROUP BY sample_id, ROLLUP (model_name)
-), judged AS {_judged("rounded")}
+), checked AS {_checked("rounded")}
 SELECT model_name, n_samples, wavg(f1_score, support) AS weighted_f1,
        coalesce(max(recall_score) FILTER (class_label = 'HIGH_RISK'), 0) AS risk_recall,
        average_precision AS risk_average_precision
-FROM ({_class_report("judged")}) JOIN ({_average_precision("judged")}) USING (model_name)
+FROM ({_class_report("checked")}) JOIN ({_average_precision("checked")}) USING (model_name)
 GROUP BY model_name, n_samples, average_precision
 """

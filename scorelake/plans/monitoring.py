@@ -11,6 +11,7 @@ from scorelake.domain import FEATURES
 from scorelake.functions import verdicts
 from scorelake.functions.numbers import parse_decimal
 from scorelake.functions.text import trim_ascii
+from scorelake.operators.columns import computed_once
 from scorelake.operators.distributions import box_statistics, with_fences
 from scorelake.operators.profiling import value_counts
 from scorelake.operators.scoring import rescale_fractions
@@ -18,7 +19,7 @@ from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import append_csv, count_csv_records, read_csv
 from scorelake.sources.runs import append_runs
-from scorelake.sources.tables import read_prediction_log
+from scorelake.sources.tables import read_parquet, read_prediction_log
 
 log = logging.getLogger(__name__)
 
@@ -57,25 +58,26 @@ def needing_review(entries: DataFrame, below: float = verdicts.REVIEW_BELOW) ->
     )
 
 
-def record_inferences(entries: DataFrame, runs_dir: str) -> DataFrame:
-    """Append a run per entry with a readable confidence to the run table; return those records."""
+def record_inferences(entries: DataFrame, runs_dir: str) -> None:
+    """Append a run per entry with a readable confidence to the run table; warn of the others."""
     logged_at, score = F.col("logged_at"), verdicts.confidence_figure(F.col("confidence"))
     # date_format would pass through the session's time zone and shift times in a daylight gap.
     clock = F.hour(logged_at) * 10_000 + F.minute(logged_at) * 100 + F.second(logged_at)
     run_name = F.concat(F.lit("Inference_"), F.lpad(clock.cast("string"), 6, "0"))
-    records = entries.where(score.isNotNull()).select(
+    records = computed_once(entries, confidence_score=score).select(
         ENTRY,
         run_name.alias("run_name"),
         *FEATURES,
-        score.alias("confidence_score"),
+        "confidence_score",
         F.col("target_label").alias("verdict"),
         F.lit(ENVIRONMENT).alias("env"),
         logged_at,
     )
-    append_runs(records, runs_dir)
-    if n_skipped := entries.where(score.isNull()).count():
+    append_runs(records.where(F.col("confidence_score").isNotNull()), runs_dir)
+
+    texts = entries.groupBy("confidence").count()
+    if n_skipped := texts.agg(F.sum(F.when(score.isNull(), F.col("count")))).first()[0]:
         log.warning("skipped %d entries without a readable confidence", n_skipped)
-    return records.drop("logged_at")
 
 
 def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +144,6 @@ def confidence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction as the tracking record that is appended to the run table."""
-    return record_inferences(read_prediction_log(spark, data_dir), scratch_folder(spark, "runs"))
+    runs_dir = scratch_folder(spark, "runs")
+    record_inferences(read_prediction_log(spark, data_dir), runs_dir)
+    return read_parquet(spark, runs_dir).drop("logged_at")

@@ -64,7 +64,7 @@ def hold_out(samples: DataFrame) -> Split:
 
 
 def train_and_test(split: Split, recipe: Recipe, model_dirs: Sequence[str] = ()) -> Trained:
-    """Fit a recipe on the training side alone, predict every row and judge the test side.
+    """Fit a recipe on the training side alone, predict every row and evaluate the test side.
 
     The classifier replaces the one in each of ``model_dirs``.
     """

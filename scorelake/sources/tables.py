@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.operators.columns import nans_to_nulls
 from scorelake.sources import storage
 
+SAMPLES_TABLE = "labelled_fields"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the one called ``name``."""
@@ -31,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that were assessed in earlier seasons, with their features and loan status."""
-    return read_table(spark, data_dir, "labelled_fields")
+    return read_table(spark, data_dir, SAMPLES_TABLE)
 
 
 def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:

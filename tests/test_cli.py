@@ -1,6 +1,7 @@
 """The command line, from delivered files to predictions."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 
@@ -16,7 +17,7 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_layers_can_be_built_one_by_one(spark, small_dir, run):
+def test_layers_can_be_built_one_by_one(spark, small_dir, tmp_path, run):
     assert run(f"ingest --landing {restore_landing_folder(spark, small_dir)} --bronze @bronze") == 0
     assert run("refine --bronze @bronze --silver @silver --skip-damaged") == 0
     weather = f"{small_dir}/climate_responses.parquet"
@@ -27,6 +28,11 @@ def test_layers_can_be_built_one_by_one(spark, small_dir, run):
     assert run("publish --gold @gold --database from_cli --table scores") == 0
     assert spark.table("from_cli.scores").where("credit_score > 0").count() > 0
 
+    assert run("snapshot --gold @gold --tables @tables") == 0
+    assert run("report rescore_samples --tables @tables --output @rescored") == 0
+    changes = spark.read.parquet(f"{tmp_path}/rescored").select("changed").collect()
+    assert changes == [(False,)] * spark.table("from_cli.scores").count()
+
 
 @pytest.mark.slow
 def test_a_trained_model_serves_tables_and_requests(spark, small_dir, tmp_path, run):
@@ -44,6 +50,35 @@ def test_a_trained_model_serves_tables_and_requests(spark, small_dir, tmp_path,
     assert count("answered/answers") == count("assessed") > 0
 
 
+@pytest.mark.parametrize(
+    "line, job",
+    [
+        ("run-layers --landing a --lake b --stop-after gold", "lakehouse.run_lakehouse"),
+        ("load-harvests --landing a --output b --quarantine c", "deliveries.load_harvests"),
+        ("export-schema --samples {} --data a --model b", "features.export_feature_schema"),
+        ("train-with-fallback --gold a --samples {} --model b", "training.train_from_first_source"),
+        ("retrain --samples {} --model a --data b --runs c --also d", "training.retrain"),
+        ("train-from-export --data a --model b", "training.train_from_export"),
+        ("compare-models --samples {} --model b", "experiments.crown_champion"),
+    ],
+)
+def test_commands_reach_their_jobs(small_dir, run, line, job):
+    with patch(f"scorelake.plans.{job}", autospec=True) as started:
+        assert run(line.format(f"{small_dir}/labelled_fields.parquet")) == 0
+    assert "b" in started.call_args.args
+
+
+def test_jdbc_settings_come_from_a_file(small_dir, tmp_path, run):
+    # The address and the user are made up for the test; no database is contacted.
+    (tmp_path / "jdbc.json").write_text('{"url": "jdbc:example://db.invalid/x", "user": "nobody"}')
+    gold = f"{small_dir}/labelled_fields.parquet"
+    with patch("pyspark.sql.DataFrameWriter.jdbc") as write:
+        assert run(f"publish --gold {gold} --jdbc @jdbc.json --table scores") == 0
+    write.assert_called_once_with(
+        "jdbc:example://db.invalid/x", "scores", mode="overwrite", properties={"user": "nobody"}
+    )
+
+
 def test_a_missing_input_is_a_message_and_a_failing_status(run, caplog):
     assert run("try-weighted-vote --samples @nowhere") == 1
     assert "samples not found" in caplog.text

@@ -7,12 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorelake.errors import OccupiedOutputError
-from scorelake.plans import audit, features, holdout, monitoring
+from scorelake.plans import audit, features, holdout, monitoring, monitoring_sql
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import append_csv, count_csv_records, read_csv, replace_csv
 from scorelake.sources.history_files import read_history_lines
 from scorelake.sources.tables import read_table, replace_parquet
-from tests.support import assert_same_rows, records, session_settings, tuples
+from tests.support import assert_same_rows, records, run_sql, session_settings, tuples
 
 TEXTS = st.none() | st.text('\0 \t\r\n,"\\#\'é\u2028\ufeff😀aN', min_size=1)
 NUMBERS = st.none() | st.floats(allow_nan=False)
@@ -78,7 +78,8 @@ def test_schema_document_describes_the_replaced_export(spark, awkward_dir, tmp_p
 def test_inference_records_are_added_to_earlier_runs(spark, awkward_dir, tmp_path, caplog):
     entries = read_table(spark, awkward_dir, "prediction_log")
     for _ in range(2):
-        n_records = monitoring.record_inferences(entries, str(tmp_path)).count()
+        monitoring.record_inferences(entries, str(tmp_path))
+    n_records = len(run_sql(awkward_dir, monitoring_sql.INFERENCE_RUN_RECORDS)[1])
     runs = spark.read.parquet(str(tmp_path)).collect()
     assert len(runs) == 2 * n_records
     assert {run["env"] for run in runs} == {"production"}

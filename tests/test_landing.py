@@ -161,7 +161,7 @@ def test_schema_inference_weighs_all_files_of_a_table(spark, data_dir):
     assert_same_rows(tuples(deliveries.csv_schema_inference(spark, data_dir)), expected)
 
 
-def test_harvest_records_are_typed_and_judged(spark, data_dir):
+def test_harvest_records_are_typed_and_checked(spark, data_dir):
     expected = []
     for path, content in delivered(data_dir, r"[^/]+/Train\.csv").items():
         header, lines = parse_csv(content)

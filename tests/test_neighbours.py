@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorelake.domain import FEATURES
-from scorelake.operators import neighbours
+from scorelake.operators import joins, neighbours
 from scorelake.operators.kdtree import KdTree
 from scorelake.plans import preparation
 from tests.support import assert_same_rows, complete_samples, records, tuples
@@ -61,6 +61,14 @@ def test_search_is_exact_however_space_is_cut(spark, monkeypatch, task_points):
     assert all(row["neighbour_features"] == features_of.get(row["neighbour_id"]) for row in found)
 
 
+def test_copies_find_their_first_sample_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    samples = [sample for sample in hard_samples() if "copies" in sample[1]]
+    found = search(spark, samples).select("key", "kind", "neighbour_id", "distance")
+    assert_same_rows(tuples(found), list(all_pairs(samples)))
+
+
 def test_slack_bounds_every_distance(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MOST_TASK_POINTS", 300)
     samples = hard_samples()

@@ -66,8 +66,8 @@ def test_saved_model_predicts_every_scorable_sample_well(spark, medium_dir):
         has_gap = any(is_missing(samples[row["sample_id"]][name]) for name in FEATURES)
         assert row["scorable"] != has_gap
         assert row["predicted_label"] == (None if has_gap else STATUSES[row["predicted_class"]])
-    judged = [row for row in rows if row["scorable"] and row[LABEL]]
-    assert weighted_f1(judged) >= 0.78 and recall(judged, HIGH_RISK) >= 0.55
+    checked = [row for row in rows if row["scorable"] and row[LABEL]]
+    assert weighted_f1(checked) >= 0.78 and recall(checked, HIGH_RISK) >= 0.55
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.7])
