@@ -61,6 +61,7 @@ class Cells:
 
     @classmethod
     def count(cls, binned: DataFrame, binning: Binning, class_columns: Sequence[str]) -> Cells:
+        """Count the rows that ``binning`` has transformed."""
         grouped = binned.groupBy(*binning.columns, *class_columns)
         cells = materialize(grouped.agg(F.count("*").alias(ROW_COUNT)))
         return cls(binning, cells, cells.count())
@@ -69,11 +70,16 @@ class Cells:
         """How many tasks to use if one is worth starting for ``least`` cells."""
         return task_count(self.rows.sparkSession, self.n_cells, least, most=250_000)
 
-    def spread(self, n_tasks: int) -> DataFrame:
-        """The cells placed and ordered by their content.
+    def spread(self, n_tasks: int, most_rows: int | None = None) -> DataFrame:
+        """The cells placed and ordered by their content; those above ``most_rows`` in equal parts.
 
         Learners draw their random numbers by partition and position. In this layout the same
         cells and seed give the same model, and a retried task repeats its draws.
         """
-        placed = self.rows.repartition(n_tasks, *self.binning.columns)
-        return placed.sortWithinPartitions(*self.rows.columns)
+        cells, place = self.rows, self.binning.columns
+        if most_rows:
+            n_parts = F.ceil(F.col(ROW_COUNT) / most_rows)
+            parts = cells.withColumn("_part", F.explode(F.sequence(F.lit(1), n_parts)))
+            cells = parts.withColumn(ROW_COUNT, F.col(ROW_COUNT) / n_parts)
+            place = [*place, "_part"]
+        return cells.repartition(n_tasks, *place).sortWithinPartitions(*cells.columns)

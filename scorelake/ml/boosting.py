@@ -70,6 +70,7 @@ class Boosted:
         return BoostedModel(cells.binning.edges, trees)
 
     def _grow(self, blocks: RDD, n_classes: int, n_features: int, seed: int) -> Trees:
+        """Alternate between summing histograms on the executors and choosing splits from them."""
         shape = (self.iterations, n_classes)
         trees = Trees(
             feature=np.zeros((*shape, 2**self.depth - 1), dtype=np.uint16),
@@ -136,6 +137,7 @@ class BoostedModel:
     name = "boosted"
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
+        """Add the array of class probabilities for the standardised ``inputs`` as ``output``."""
         edges, trees = self.edges, tuple(self.trees)
 
         @F.arrow_udf("array<double>")
@@ -201,6 +203,7 @@ def _histograms(
     number, bins, classes, counts, margins = block
     route, class_no = _router(bins), np.arange(len(margins))[:, None]
     p = _softmax(margins + _margins(finished, route))
+    # Twice the diagonal of the softmax hessian bounds the whole matrix, which keeps steps safe.
     derivatives = (p - (classes == class_no)) + 2j * p * (1 - p)
     amounts = (derivatives * counts).ravel()
 

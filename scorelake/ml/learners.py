@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -31,6 +32,8 @@ from scorelake.sources import storage
 FULL_DEPTH = 30
 # A model has to fit in memory, so on large tables a leaf holds at least this share of the cells.
 LEAST_LEAF_SHARE = 2**-15
+# A cell is heavy if it holds this many times the mean number of rows.
+HEAVY_CELL = 4
 MAX_GROVES = 4
 LEAST_CELLS_PER_TASK = 40_000
 
@@ -59,6 +62,7 @@ class MllibModel:
     binning: Binning | None = None
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
+        """Add the array of class probabilities for the standardised ``inputs`` as ``output``."""
         votes = [f"{output}_{no}" for no in range(len(self.parts))]
         if self.binning:
             bins = self.binning.columns
@@ -127,7 +131,8 @@ class Tree:
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
         cells = training.cells()
-        rows = _weighted_cells(cells, cells.task_count(LEAST_CELLS_PER_TASK), self.balanced)
+        spread = cells.spread(cells.task_count(LEAST_CELLS_PER_TASK))
+        rows = _weighted(spread, cells.binning, self.balanced)
         estimator = DecisionTreeClassifier(seed=seed, **_tree_settings(self.depth, cells))
         return MllibModel(self.name, [estimator.fit(rows)], cells.binning)
 
@@ -149,8 +154,9 @@ class _GroveClassifier(RandomForestClassifier):
 class Forest:
     """A random forest, each tree of which is grown on a bootstrap sample of the cells.
 
-    If the cells fill too few tasks to occupy the cluster, the forest is grown as several equal
-    groves side by side. Its trees are independent, so that makes no difference to the model.
+    Heavy cells are divided first, so that no tree misses a large share of the rows at once. If
+    the cells fill too few tasks to occupy the cluster, the trees are grown as several equal
+    groves side by side.
     """
 
     trees: int = 200
@@ -162,7 +168,8 @@ class Forest:
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
         spark, cells = training.rows.sparkSession, training.cells()
         n_tasks = cells.task_count(LEAST_CELLS_PER_TASK)
-        rows = _weighted_cells(cells, n_tasks, self.balanced)
+        heavy = math.ceil(HEAVY_CELL * training.n_rows / cells.n_cells)
+        rows = _weighted(cells.spread(n_tasks, heavy), cells.binning, self.balanced)
         room = spark.sparkContext.defaultParallelism // n_tasks
         possible = range(1, max(1, min(room, MAX_GROVES)) + 1)
         n_groves = max(count for count in possible if self.trees % count == 0)
@@ -198,10 +205,9 @@ def _row_weight(balanced: bool) -> Column:
     return F.col(BALANCING_WEIGHT) if balanced else F.lit(1.0)
 
 
-def _weighted_cells(cells: Cells, n_tasks: int, balanced: bool) -> DataFrame:
-    weighted = cells.spread(n_tasks).withColumn(_WEIGHT, F.col(ROW_COUNT) * _row_weight(balanced))
-    vectors = _with_vector(weighted, cells.binning.columns)
-    return materialize(vectors.select(_VECTOR, CLASS_CODE, _WEIGHT))
+def _weighted(cells: DataFrame, binning: Binning, balanced: bool) -> DataFrame:
+    weighted = cells.withColumn(_WEIGHT, F.col(ROW_COUNT) * _row_weight(balanced))
+    return materialize(_with_vector(weighted, binning.columns).select(_VECTOR, CLASS_CODE, _WEIGHT))
 
 
 def _tree_settings(depth: int, cells: Cells) -> dict[str, Any]:

@@ -15,6 +15,7 @@ CHAMPION_TOLERANCE = 1e-12
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+    """The ratio, with a division by zero giving 0 as is usual for these metrics."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

@@ -17,6 +17,7 @@ from scorelake.sources import landing
 from scorelake.sources.delivered_arrays import read_images
 from scorelake.sources.delivered_csv import read_headers, read_records
 from scorelake.sources.files import Files, describe_problems
+from scorelake.sources.storage import child_names
 from scorelake.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
@@ -35,9 +36,17 @@ MAX_COLUMNS = 100_000
 def ingest_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str) -> DataFrame:
     """Load a landing folder into bronze, replacing each target of an earlier run.
 
-    Returns the manifest described in `load_files`.
+    A table that is no longer delivered is reported, not deleted. Returns the manifest described
+    in `load_files`.
     """
-    return load_files(Files.in_folder(spark, landing_dir), bronze_dir)
+    earlier = {f"{TABULAR}/{name}" for name in child_names(spark, f"{bronze_dir}/{TABULAR}")}
+    manifest = load_files(Files.in_folder(spark, landing_dir), bronze_dir)
+    if earlier:
+        names = manifest.where(landing.is_table()).select(landing.table_name()).distinct()
+        delivered = {table_folder(row[0]) for row in collect_at_most(names, MAX_COLUMNS, "tables")}
+        for table in sorted(earlier - delivered):
+            log.warning("%s is left over from an earlier run; nothing was delivered for it", table)
+    return manifest
 
 
 def load_files(files: Files, bronze_dir: str, partition: str | None = None) -> DataFrame:

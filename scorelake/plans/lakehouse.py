@@ -19,7 +19,7 @@ from scorelake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "warehouse")
-PROGRESS_FILE = "last_finished_layer.txt"
+PROGRESS_FILE = "progress.txt"
 
 
 def run_lakehouse(
@@ -33,8 +33,8 @@ def run_lakehouse(
 ) -> list[str]:
     """Build the layers in order and return the names of those that this call built.
 
-    After a run that stopped or failed, work resumes behind the last finished layer unless
-    ``from_scratch`` is set. After a complete run, the next one starts at bronze again.
+    After a run on the same landing folder that stopped or failed, work resumes behind the last
+    finished layer unless ``from_scratch`` is set. Any other run starts at bronze.
     """
     bronze, silver, gold = (f"{lake_dir}/{layer}" for layer in LAYERS[:-1])
     builders = {
@@ -43,18 +43,21 @@ def run_lakehouse(
         "gold": lambda: build_gold(spark, silver, gold, responses_path),
         "warehouse": lambda: publish_gold(spark, gold, warehouse),
     }
-    progress = f"{lake_dir}/{PROGRESS_FILE}"
-    if from_scratch or not storage.exists(spark, progress):
+    progress, source = f"{lake_dir}/{PROGRESS_FILE}", storage.qualified(spark, landing_dir)
+    notes = {layer: f"finished {layer} from {source}\n" for layer in LAYERS}
+    resumable = {notes[layer]: no for no, layer in enumerate(LAYERS[:-1], start=1)}
+    first = 0
+    if not from_scratch and storage.exists(spark, progress):
+        first = resumable.get(storage.read_text(spark, progress), 0)
+    if first:
+        log.info("resuming after the %s layer", LAYERS[first - 1])
+    else:
         storage.write_text(spark, progress, "")
-    finished, first = storage.read_text(spark, progress), 0
-    if finished in LAYERS[:-1]:
-        log.info("resuming after the %s layer", finished)
-        first = LAYERS.index(finished) + 1
 
     pending = list(LAYERS[first : LAYERS.index(stop_after) + 1])
     for layer in pending:
         builders[layer]()
-        storage.write_text(spark, progress, layer)
+        storage.write_text(spark, progress, notes[layer])
     return pending
 
 

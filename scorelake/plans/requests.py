@@ -46,10 +46,12 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether a parsed request may be scored."""
     return F.col("outcome") == "accepted"
 
 
 def n_absent_features() -> Column:
+    """How many of the four features a parsed request lacks."""
     return len(FEATURES) - count_present(FEATURES)
 
 

@@ -55,6 +55,7 @@ class BronzeTables:
         return cls(*(table_path(data_dir, name) for name in names))
 
     def read_images(self, spark: SparkSession, skip_damaged: bool = False) -> DataFrame:
+        """The images of every batch, or with ``skip_damaged`` of every readable one."""
         if skip_damaged:
             return read_intact_batches(spark, self.images, schemas.FIELD_IMAGES)
         return conform(read_parquet(spark, self.images, "bronze images"))

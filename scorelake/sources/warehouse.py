@@ -14,6 +14,8 @@ from scorelake.sources import storage
 
 
 class Warehouse(Protocol):
+    """Named tables that are replaced as a whole."""
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and schema."""
 

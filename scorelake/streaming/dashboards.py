@@ -22,14 +22,17 @@ from scorelake.streaming.sinks import KeyedTable
 
 
 def hourly_table(folder: str) -> KeyedTable:
+    """The table that `start_hourly_kpis` keeps."""
     return KeyedTable(folder, ["hour_start", "decision"])
 
 
 def field_table(folder: str) -> KeyedTable:
+    """A table that `start_latest_assessments` or `start_field_trends` keeps."""
     return KeyedTable(folder, ["field_id"])
 
 
 def verdict_table(folder: str) -> KeyedTable:
+    """The table that `start_verdict_counts` keeps."""
     return KeyedTable(folder, [audit.FILE, "verdict"])
 
 

@@ -40,6 +40,7 @@ def start_scoring(
 
 
 def daily_counts_table(folder: str) -> KeyedTable:
+    """The table that `start_daily_counts` keeps."""
     return KeyedTable(folder, ["request_day"])
 
 

@@ -22,6 +22,7 @@ BATCH = "_batch"
 
 
 def batch_partition(batch_id: int) -> str:
+    """The subfolder of a table that belongs to one batch."""
     return f"{BATCH}={batch_id}"
 
 

@@ -234,9 +234,11 @@ def test_missing_landing_folder_is_named(spark, tmp_path):
         bronze.ingest_bronze(spark, str(tmp_path / "nowhere"), str(tmp_path / "bronze"))
 
 
-def test_empty_landing_folder_gives_an_empty_manifest(spark, tmp_path):
+def test_empty_landing_folder_gives_an_empty_manifest_and_names_leftovers(spark, tmp_path, caplog):
     (tmp_path / "landing").mkdir()
+    (tmp_path / "out/tabular/visits").mkdir(parents=True)
     assert bronze.ingest_bronze(spark, str(tmp_path / "landing"), str(tmp_path / "out")).isEmpty()
+    assert "tabular/visits is left over" in caplog.text
 
 
 def test_a_file_cannot_be_copied_out_of_its_folder(spark, tmp_path):

@@ -165,6 +165,13 @@ def test_trees_learn_curved_borders(rings, learner):
     assert np.mean([row["predicted_label"] == row["loan_status"] for row in held_out]) > 0.9
 
 
+def test_forest_sees_the_class_shares_of_a_mass_of_copies(spark, rings):
+    copies = [(10_000 + no, "ab"[no % 10 < 3], 0.0, 0.0) for no in range(3_000)]
+    rows = rings.union(spark.createDataFrame(copies, SCHEMA))
+    at_the_copies = probabilities(fit(rows, Forest(12, 12)), rows)[-1]
+    assert at_the_copies == pytest.approx([0.7, 0.3, 0], abs=0.03)
+
+
 def test_vote_is_the_weighted_mean_of_its_members(vote, rings):
     alone = [probabilities(vote.only(learner.name), rings) for learner in QUICK_LEARNERS]
     together = probabilities(vote, rings)
