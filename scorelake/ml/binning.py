@@ -50,6 +50,11 @@ class Binning:
         ordered = (F.col(name).alias(name, metadata={"ordered": True}) for name in self.columns)
         return binner.transform(rows).select(rows["*"], *ordered)
 
+    def alike_together(self, binned: DataFrame) -> DataFrame:
+        """Order each partition so that neighbouring rows take much the same way through a tree."""
+        coarse_bins = (F.floor(F.col(name) / math.isqrt(N_BINS)) for name in self.columns)
+        return binned.sortWithinPartitions(*coarse_bins, *self.columns)
+
 
 @dataclass(frozen=True)
 class Cells:

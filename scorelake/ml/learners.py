@@ -65,8 +65,11 @@ class MllibModel:
         """Add the array of class probabilities for the standardised ``inputs`` as ``output``."""
         votes = [f"{output}_{no}" for no in range(len(self.parts))]
         if self.binning:
-            bins = self.binning.columns
-            scored = _with_vector(self.binning.transform(rows, inputs), bins).drop(*bins)
+            binned = self.binning.transform(rows, inputs)
+            # A forest is far larger than the processor's cache, so a local sort pays for itself.
+            if self.name == Forest.name and not rows.isStreaming:
+                binned = self.binning.alike_together(binned)
+            scored = _with_vector(binned, self.binning.columns).drop(*self.binning.columns)
         else:
             scored = _with_vector(rows, inputs)
         for part, vote in zip(self.parts, votes):

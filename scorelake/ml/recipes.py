@@ -78,6 +78,7 @@ class Recipe:
         return settings
 
 
+# The settings at which the lender runs its models, and the plain ones that it compares them with.
 TUNED_LOGISTIC = Logistic(max_iterations=2000, balanced=True)
 TUNED_FOREST = Forest(trees=200, depth=12, balanced=True)
 TUNED_BOOSTED = Boosted(iterations=200, rate=0.05, depth=6)
@@ -87,6 +88,7 @@ PLAIN_LOGISTIC = Logistic(max_iterations=1000)
 PLAIN_FOREST = Forest(trees=100)
 PLAIN_BOOSTED = Boosted(iterations=100, rate=0.3, depth=6)
 
+# The recipes of the training jobs.
 PRODUCTION = Recipe("production", (TUNED_FOREST, TUNED_BOOSTED, TUNED_LOGISTIC), balancing="smote")
 
 CHAMPION = Recipe(
@@ -106,6 +108,7 @@ WEIGHTED_VOTE = Recipe(
 
 SERVING = Recipe("serving", (PLAIN_FOREST, PLAIN_BOOSTED), balancing="random")
 
+# The recipes of the experiments.
 CONTEST = Recipe(
     "contest",
     (TUNED_LOGISTIC, TUNED_FOREST, SAMPLING_BOOSTED),

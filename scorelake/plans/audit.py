@@ -20,6 +20,7 @@ from scorelake.sources.tables import read_table
 
 FILE, LINE = "log_file", "line_id"
 
+# The mean confidence that a healthy file exceeds, beyond rounding, and the entries shown per file.
 HEALTHY_ABOVE = 75 + 1e-9
 TREND_LENGTH = 25
 PANEL_LENGTH = 10

@@ -16,6 +16,7 @@ from scorelake.sources import storage
 from scorelake.sources.csv_tables import read_csv, replace_csv
 from scorelake.sources.tables import read_samples
 
+# The soil pH that the lender takes for the best.
 IDEAL_PH = 5.5
 ENGINEERED = ("rain_efficiency", "soil_fertility_idx", "ph_deviation")
 

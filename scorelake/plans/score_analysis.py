@@ -13,6 +13,7 @@ from scorelake.plans.features import ENGINEERED, with_engineered_features
 from scorelake.runtime import materialize
 from scorelake.sources.tables import read_samples
 
+# From strongly acid to alkaline soil.
 PH_BAND_EDGES = (0, 5, 6, 7, 8, 14)
 
 

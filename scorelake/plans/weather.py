@@ -21,6 +21,7 @@ NO_READING = -999.0
 # A typical day's rain in mm, used when the service gave nothing usable.
 FALLBACK_RAIN = 3.5
 
+# What the names of monthly rain columns contain, and the weights of the blend.
 MONTHLY_RAIN_MARK = "_pr"
 HISTORY_WEIGHT = 0.7
 RECENT_WEIGHT = 0.3
