@@ -199,9 +199,8 @@ def available_reports(package: ModuleType = plans) -> dict[str, Callable[..., Da
     for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            hints = function.__annotations__
             is_public = function.__module__ == info.name and not name.startswith("_")
-            if is_public and "data_dir" in hints and hints["return"] == "DataFrame":
+            if is_public and _is_query(function):
                 found[name] = function
     return dict(sorted(found.items()))
 
@@ -274,6 +273,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
 def _require(options: argparse.ArgumentParser, *locations: str) -> argparse.ArgumentParser:
     for name in locations:
         options.add_argument(f"--{name}", required=True, help=LOCATIONS[name])
