@@ -119,7 +119,7 @@ WITH members AS (
     QUALIFY count(*) OVER (PARTITION BY sample_id) = 2
 ), rounded AS (
     SELECT sample_id, coalesce(model_name, 'vote') AS model_name,
-           [{for_each(_PROBABILITIES, "round(avg(@), 10)")}] AS p
+           [{for_each(_PROBABILITIES, "round_even(avg(@) * 1e10, 0) / 1e10")}] AS p
     FROM members GROUP BY sample_id, ROLLUP (model_name)
 ), checked AS {_checked("rounded")}
 SELECT model_name, n_samples, wavg(f1_score, support) AS weighted_f1,

@@ -23,7 +23,8 @@ def read_feed(
 ) -> DataFrame:
     """The stream of the Parquet files that appear in a folder, with NaN turned into null."""
     storage.require(spark, folder, "feed")
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file whose date is a week behind the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return nans_to_nulls(reader.parquet(folder))

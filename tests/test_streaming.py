@@ -1,6 +1,8 @@
 """Streaming jobs give the same result across stops, crashes and any order of arrival."""
 
+import os
 import random
+import time
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -29,7 +31,8 @@ FEED_SCHEMAS = {
 def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
     """Feed a job a shuffled table in three parts, with a stop after each and one crash.
 
-    The crash comes after the second batch is written and before Spark has recorded that.
+    Each part is dated a month before the last. The crash comes after the second batch is
+    written and before Spark has recorded that.
     """
     crashes = [1]
 
@@ -56,6 +59,7 @@ def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
 
         for part in range(3):
             pq.write_table(table.take(order[part::3]), feed / f"{part}.parquet")
+            os.utime(feed / f"{part}.parquet", (0, time.time() - part * 30 * 86_400))
             if part in crashes:
                 with pytest.raises(StreamingQueryException, match="power cut"):
                     catch_up()
