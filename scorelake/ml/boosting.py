@@ -32,7 +32,7 @@ LEAST_CHILD_HESSIAN = 1.0
 LEAST_GAIN = 1e-6
 LEAST_CELLS_PER_TASK = 10_000
 # Finished trees are folded into the stored margins, and the lineage cut, this often.
-CHECKPOINT_INTERVAL = 12
+CHECKPOINT_INTERVAL = 20
 # Beyond this many partitions, histograms are added up on executors before they are fetched.
 DIRECT_REDUCE_PARTITIONS = 64
 
@@ -79,7 +79,8 @@ class Boosted:
         )
         feature_order = np.random.default_rng(seed).random((*shape, n_features)).argsort()
         usable = feature_order < max(1, int(self.feature_share * n_features))
-        reduce_depth = 1 if blocks.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS else 2
+        is_narrow = blocks.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
+        reduce = RDD.reduce if is_narrow else RDD.treeReduce
 
         blocks, n_folded = _keep(blocks), 0
         for step in range(self.iterations + self.depth - 1):
@@ -96,7 +97,7 @@ class Boosted:
                 self.row_share,
                 seed,
             )
-            histograms = blocks.map(count).treeReduce(operator.add, reduce_depth)
+            histograms = reduce(blocks.map(count), operator.add)
             if previous is not blocks:
                 previous.unpersist()
             for iteration in growing:

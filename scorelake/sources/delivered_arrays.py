@@ -54,6 +54,8 @@ def _load(stream: BinaryIO, n_bytes: int) -> np.ndarray:
         raise ValueError(f"expected three dimensions of numbers, found {shape} of {dtype}")
     if stream.tell() + math.prod(shape) * dtype.itemsize > n_bytes:
         raise ValueError("the file ends before its array does")
+    if math.prod(max(length, 1) for length in shape) >= 2**31:
+        raise ValueError(f"the shape {shape} is too large for one row")
     stream.seek(0)
     return npy.read_array(stream, allow_pickle=False)
 

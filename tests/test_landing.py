@@ -15,10 +15,12 @@ from hypothesis import strategies as st
 from scorelake.errors import MissingInputError
 from scorelake.plans import bronze, deliveries, gold_sql, lakehouse
 from scorelake.plans.common_sql import DECIMAL, MEASUREMENTS
+from scorelake.sources.delivered_arrays import read_images
 from scorelake.sources.delivered_csv import read_records
 from scorelake.sources.files import Files
 from scorelake.sources.landing import restore_landing_folder
 from scorelake.streaming.lake import bronze_ingest_stream
+from tests.awkward_tables import npy
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -141,6 +143,12 @@ def test_arrays_decode_whatever_their_storage_type(spark, data_dir, caplog):
     assert "could not decode" in caplog.text
 
 
+def test_an_array_of_countless_empty_rows_is_set_aside(spark):
+    file = ("d/image_arrays_train/A.npy", npy(np.zeros((10**6, 10**6, 0))))
+    rows = spark.createDataFrame([file], "file_path string, file_bytes binary")
+    assert "too large" in read_images(Files.in_table(rows)).first()["problem"]
+
+
 def test_schema_inference_weighs_all_files_of_a_table(spark, data_dir):
     n_files, cells = Counter(), defaultdict(list)
     for path, content in delivered(data_dir, r"[^/]+/[^/]*\.csv").items():
