@@ -94,6 +94,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
             pending_no = block_nos[start]
     if pending:
         yield pa.Table.from_batches(pending)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, which a worker would otherwise keep while it is idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -35,9 +35,11 @@ from scorelake.llm.piece_model import MARKER, PieceModel
 from scorelake.operators.columns import column
 from scorelake.runtime import task_count
 
-BLOCK_BYTES = 12 * MEGABYTE
+BLOCK_BYTES = 8 * MEGABYTE
 _PARCELS = "block long, bucket int, lengths binary, content binary"
 _LAYOUTS = "block long, rows binary, n_chunks binary, chunk_nos binary, buckets binary"
+# Blocks are dealt to tasks by hash, so with more tasks than blocks few of them get several.
+_TASKS_PER_BLOCK = 2
 _CHUNKS_PER_CALL = 20_000
 _POSITIONS_PER_BATCH = 200_000
 
@@ -95,7 +97,7 @@ def encode_texts(
     asks = texts.mapInArrow(list_chunks, _PARCELS).repartitionById(n_buckets, "bucket")
     answers = asks.groupBy("bucket").applyInArrow(segment, _PARCELS)
     layouts, answers = (
-        parcels.repartition(n_buckets, "block").groupBy("block")
+        parcels.repartition(_TASKS_PER_BLOCK * n_buckets, "block").groupBy("block")
         for parcels in (texts.mapInArrow(lay_out, _LAYOUTS), answers)
     )
     return layouts.cogroup(answers).applyInArrow(assemble, schema).toDF(*names, "ids")
@@ -115,6 +117,7 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
         for batch in batches:
             yield pa.array(map(decoded, batch), pa.string(), size=len(batch))
+            arrays.release_memory()
 
     return decode(ids)
 
@@ -129,26 +132,31 @@ def _require_chunkable(model: PieceModel) -> None:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], limit: int, n_buckets: int) -> Iterator[_Block]:
-    for block_no, rows in enumerate(arrays.text_blocks(batches, limit)):
-        data, offsets = arrays.unpack(rows["text"])
-        is_marker = data == ord(" ")
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = is_marker[1:] > is_marker[:-1]
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        coded = arrays.pack(data, bounds).dictionary_encode()
-        content, starts = arrays.unpack(coded.dictionary)
-        hashes = arrays.hash_spans(content, starts[:-1], np.diff(starts))
+    first_no = TaskContext.get().partitionId() << 32
+    for block_no, rows in enumerate(arrays.text_blocks(batches, limit), first_no):
+        yield _number_chunks(rows, block_no, n_buckets)
+
+
+def _number_chunks(rows: pa.Table, block_no: int, n_buckets: int) -> _Block:
+    data, offsets = arrays.unpack(rows["text"])
+    is_marker = data == ord(" ")
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = is_marker[1:] > is_marker[:-1]
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    coded = arrays.pack(data, bounds).dictionary_encode()
+    arrays.release_memory()
+    content, starts = arrays.unpack(coded.dictionary)
+    hashes = arrays.hash_spans(content, starts[:-1], np.diff(starts))
+    return _Block(
         # The name covers the chunks, so answers can only ever meet the layout they are for.
-        name = xxhash.xxh64_intdigest(hashes, TaskContext.get().partitionId() << 32 | block_no)
-        yield _Block(
-            name >> 1,
-            rows.drop_columns("text"),
-            np.diff(np.searchsorted(bounds, offsets)),
-            coded.indices.to_numpy(),
-            coded.dictionary,
-            (hashes % np.uint64(n_buckets)).astype(np.int32),
-        )
+        xxhash.xxh64_intdigest(hashes, block_no) >> 1,
+        rows.drop_columns("text"),
+        np.diff(np.searchsorted(bounds, offsets.astype(np.int32))),
+        coded.indices.to_numpy(),
+        coded.dictionary,
+        (hashes % np.uint64(n_buckets)).astype(np.int32),
+    )
 
 
 def _ask(block: _Block) -> list[pa.RecordBatch]:
@@ -187,6 +195,7 @@ def _segment(asks: pa.Table, model: PieceModel) -> pa.Table:
         encoded = processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
         table.append(pa.array([ids or lone_marker for ids in encoded], pa.list_(pa.int32())))
     ids = pa.concat_arrays(table).take(coded.indices)
+    arrays.release_memory()
     return _parcels(
         asks["block"], asks["bucket"], bounds, ids.values.to_numpy(), ids.offsets.to_numpy()
     )
