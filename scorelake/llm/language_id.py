@@ -21,7 +21,7 @@ from scorelake.llm import arrays
 from scorelake.llm.frames import MEGABYTE, unused_name
 from scorelake.llm.lattice import Lattice, Vocabulary
 from scorelake.llm.piece_model import PieceModel
-from scorelake.operators.columns import column
+from scorelake.operators.columns import column, computed_once
 from scorelake.operators.ranking import top_per_group
 from scorelake.runtime import collect_at_most, materialize, task_count
 
@@ -30,7 +30,7 @@ MAX_LANGUAGES = 500
 TEXTS_PER_LANGUAGE = 2_000
 # The shares of a language's probabilities that come from all languages and from all pieces alike.
 POOLED_SHARE, UNIFORM_SHARE = 0.02, 0.001
-_SLICE_BYTES = 12 * MEGABYTE
+_SLICE_BYTES = 6 * MEGABYTE
 _LATTICE_CELLS = 600_000
 
 
@@ -86,9 +86,9 @@ def train_language_model(
     if languages:
         n_texts = sum(min(size, texts_per_language) for size in sizes.values())
         n_tasks = task_count(spark, n_texts, 200, 2_000)
-        sample = _sample(examples, [sizes[name] for name in languages], languages, texts_per_language)
         words = (
-            sample.repartition(n_tasks)
+            _sample(examples, [sizes[name] for name in languages], languages, texts_per_language)
+            .repartition(n_tasks)
             .mapInArrow(_count_words, "language int, word string, n long")
             .groupBy("language", "word")
             .agg(F.sum("n").alias("n"))
@@ -120,6 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for part in arrays.slices(sizes, slice_bytes):
             posteriors = known.posteriors(texts[part])
             best[part], score[part] = posteriors.argmax(axis=1), posteriors.max(axis=1)
+            arrays.release_memory()
         best[sizes == 0], score[sizes == 0] = len(known.languages), 0
         names = pa.array([*known.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
@@ -127,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     lettered = F.when(has_letter(column(text)), F.make_valid_utf8(column(text))).otherwise("")
     name = unused_name(docs, "verdict")
     outputs = {field: F.col(name)[field] for field in ("lang_pred", "score")}
-    return docs.withColumn(name, identify(lettered)).withColumns(outputs).drop(name)
+    return computed_once(docs, **{name: identify(lettered)}).withColumns(outputs).drop(name)
 
 
 def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -152,8 +153,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in _by_language(batch):
             words, word_nos, _ = _marked_words(rows["text"])
-            languages = np.full(len(words), language, np.int32)
-            yield pa.record_batch({"language": languages, "word": words, "n": np.bincount(word_nos)})
+            columns = [np.full(len(words), language, np.int32), words, np.bincount(word_nos)]
+            yield pa.record_batch(columns, names=["language", "word", "n"])
+    arrays.release_memory()
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
