@@ -5,8 +5,8 @@
    its prefix: single rare shingles, and pairs or triples of frequent ones.
 3. Every holder of a signature is verified against one central holder, which joins nearly all of a
    group at linear cost.
-4. Where a signature still spans several groups, all pairs across them are verified. So no link is
-   missed that would change a group.
+4. Where a signature still spans several groups, the holders outside its largest group are verified
+   against all the others. So no link is missed that would change a group.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from scorelake.llm import arrays
 from scorelake.llm.components import connected_components
 from scorelake.llm.frames import MEGABYTE, annotate, stored, text_or_empty, unused_name
+from scorelake.llm.overlap_tiles import SLICE_TOKENS, links_in_cells
 from scorelake.llm.prefix_signatures import (
     CLASS_LIMITS,
     arities,
@@ -50,7 +51,7 @@ class JaccardJoin:
     threshold: float = 0.8
     class_limits: tuple[int, int] = CLASS_LIMITS
     block_bytes: int = BLOCK_BYTES
-    holders_per_slice: int = 256
+    slice_tokens: int = SLICE_TOKENS
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.fraction <= 1:
@@ -87,8 +88,11 @@ def near_duplicate_groups(
     distinct = stored(distinct, "distinct-sets")
     postings = stored(_with_pivots(stored(_postings(distinct, join), "postings")), "pivots")
 
-    stars = connected_components(_verified(_pivot_pairs(postings, join), distinct, join))
-    bridges = _verified(_pairs_across_groups(postings, stars, join), distinct, join)
+    def links_among(members: DataFrame) -> DataFrame:
+        return links_in_cells(members, distinct, join.fraction, join.slice_tokens)
+
+    stars = connected_components(links_among(_around_pivots(postings, join)))
+    bridges = links_among(_across_groups(postings, stars, join))
     originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
     copies = contenders.join(originals, "fingerprint").select("doc_id", "original")
     components = connected_components(stars.union(bridges).union(copies))
@@ -173,66 +177,45 @@ def _with_pivots(postings: DataFrame) -> DataFrame:
         F.min_by(holder, F.struct(F.col("size") - F.col("reach"), "doc_id")).alias("pivot"),
         F.count("*").alias("n_holders"),
     )
-    shared = stored(pivots.where("n_holders > 1"), "signatures")
+    shared = stored(pivots.where("n_holders > 1").drop("n_holders"), "signatures")
     return postings.select("signature", holder.alias("holder")).join(shared, "signature")
 
 
-def _candidates(rows: DataFrame, first: str, second: str, join: JaccardJoin) -> DataFrame:
-    """Distinct ids ``a`` and ``b`` of the pairs of holders whose reaches allow a link."""
-    left, right = F.col(first), F.col(second)
-    overlap = F.least(left["reach"], right["reach"])
-    possible = rows.where(join.is_reached(overlap, left["size"] + right["size"]))
-    pairs = possible.select(left["doc_id"].alias("a"), right["doc_id"].alias("b"))
-    return pairs.where("a != b").distinct()
-
+def _around_pivots(postings: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A cell per pivot, in which it probes the holders whose reach allows a link to it."""
+    overlap = F.least("holder.reach", "pivot.reach")
+    may_link = join.is_reached(overlap, F.col("holder.size") + F.col("pivot.size"))
+    roles = F.array(_member("pivot", is_probe=True), _member("holder", is_probe=False))
+    return postings.where(may_link).where("holder.doc_id != pivot.doc_id").select(F.inline(roles))
 
-def _pivot_pairs(postings: DataFrame, join: JaccardJoin) -> DataFrame:
-    return _candidates(postings, "holder", "pivot", join)
 
-
-def _pairs_across_groups(postings: DataFrame, groups: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Candidates from different groups. A signature's largest group is never joined to itself."""
+def _across_groups(postings: DataFrame, groups: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A cell per pivot of signatures that span groups. Holders outside the largest probe all."""
     grouped = annotate(
-        postings.drop("pivot"),
+        postings,
         groups,
         {"node": F.col("holder.doc_id")},
         lambda found: {"group": F.coalesce(found["component"], "holder.doc_id")},
     )
     grouped = stored(grouped, "grouped-postings")
+    extremes = F.max("reach").alias("reach"), F.min("size").alias("size")
+    largest = F.max(F.struct("n", "group"))["group"].alias("largest")
     unsettled = (
-        grouped.groupBy("signature", "group")
-        .count()
+        grouped.select("signature", "group", "holder.*")
+        .groupBy("signature", "group")
+        .agg(F.count("*").alias("n"), *extremes)
         .groupBy("signature")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    holders = stored(grouped.join(stored(unsettled, "unsettled"), "signature"), "holders")
-    n_slices = F.ceil(F.col("n_holders") / join.holders_per_slice)
-    sliced = holders.withColumn("slice", F.pmod(F.xxhash64("holder.doc_id"), n_slices))
-    strays = holders.where("group != largest").select(
-        "signature",
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
-        F.col("holder").alias("stray"),
-        F.col("group").alias("stray_group"),
+        .agg(F.count("*").alias("n_groups"), largest, *extremes)
+        .where("n_groups > 1")
     )
-    pairs = strays.join(sliced, ["signature", "slice"])
-    return _candidates(pairs.where("group = largest OR group < stray_group"), "stray", "holder", join)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets do link."""
-
-    @F.arrow_udf("long")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        def n_common(*sides: pa.BinaryScalar) -> int:
-            both = np.concatenate([np.frombuffer(side.as_buffer(), np.uint64) for side in sides])
-            both.sort()
-            return np.count_nonzero(both[1:] == both[:-1])
+    overlap = F.least("holder.reach", "reach")
+    may_link = join.is_reached(overlap, F.col("holder.size") + F.col("size"))
+    holders = grouped.join(stored(unsettled, "unsettled"), "signature").where(may_link)
+    roles = F.array(_member("holder", is_probe=True), _member("holder", is_probe=False))
+    members = holders.select("group", "largest", F.inline(roles))
+    return members.where("group != largest OR NOT is_probe").drop("group", "largest")
 
-        return pa.array(map(n_common, left, right), pa.int64())
 
-    for end in ("a", "b"):
-        side = sets.select("doc_id", "size", "tokens").toDF(end, f"size_{end}", f"tokens_{end}")
-        pairs = pairs.join(side, end)
-    is_link = join.is_reached(overlap("tokens_a", "tokens_b"), F.col("size_a") + F.col("size_b"))
-    return pairs.where(is_link).select("a", "b")
+def _member(holder: str, is_probe: bool) -> Column:
+    role = F.lit(is_probe).alias("is_probe")
+    return F.struct(F.col("pivot.doc_id").alias("cell"), f"{holder}.doc_id", f"{holder}.size", role)

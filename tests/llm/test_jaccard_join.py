@@ -63,7 +63,7 @@ def test_similar_sets_share_a_signature_that_reaches_their_overlap(threshold):
     "join",
     [
         JaccardJoin(4, 0.85),
-        JaccardJoin(5, 0.8, class_limits=(2, 12), block_bytes=20_000, holders_per_slice=8),
+        JaccardJoin(5, 0.8, class_limits=(2, 12), block_bytes=20_000, slice_tokens=700),
     ],
 )
 def test_groups_equal_those_of_all_pairs(spark, join):
