@@ -1,9 +1,8 @@
-"""Quantile bins, and the table of cells on which all tree models are grown.
+"""Quantile bins for all tree models, and the table of cells on which boosting runs.
 
 Distributed trees only ever cut between bins, so they cannot tell apart rows with equal bins.
-Counting those rows into one *cell* per class gives the trees the same information, in a table
-that stops growing with the data. The dozens of passes of a forest, and the hundreds of boosting,
-then read the cells instead of the rows.
+Counting those rows into one *cell* per class gives boosting the same information, in a table
+that stops growing with the data. Its many passes then read the cells instead of the rows.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.runtime import materialize, task_count
+from scorelake.runtime import materialize
 
 N_BINS = 64
 ROW_COUNT = "n_rows"
@@ -70,21 +69,3 @@ class Cells:
         grouped = binned.groupBy(*binning.columns, *class_columns)
         cells = materialize(grouped.agg(F.count("*").alias(ROW_COUNT)))
         return cls(binning, cells, cells.count())
-
-    def task_count(self, least: int) -> int:
-        """How many tasks to use if one is worth starting for ``least`` cells."""
-        return task_count(self.rows.sparkSession, self.n_cells, least, most=250_000)
-
-    def spread(self, n_tasks: int, most_rows: int | None = None) -> DataFrame:
-        """The cells placed and ordered by their content; those above ``most_rows`` in equal parts.
-
-        Learners draw their random numbers by partition and position. In this layout the same
-        cells and seed give the same model, and a retried task repeats its draws.
-        """
-        cells, place = self.rows, self.binning.columns
-        if most_rows:
-            n_parts = F.ceil(F.col(ROW_COUNT) / most_rows)
-            parts = cells.withColumn("_part", F.explode(F.sequence(F.lit(1), n_parts)))
-            cells = parts.withColumn(ROW_COUNT, F.col(ROW_COUNT) / n_parts)
-            place = [*place, "_part"]
-        return cells.repartition(n_tasks, *place).sortWithinPartitions(*cells.columns)

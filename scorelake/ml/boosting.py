@@ -1,17 +1,14 @@
-"""Multiclass gradient-boosted trees, trained with one Spark job per iteration.
+"""Multiclass gradient-boosted trees, trained with one Spark job per iteration and tree level.
 
-MLlib boosts two classes only, and takes a job per class, iteration and tree level. This module
-fits softmax Newton boosting (Friedman, 2001; Chen and Guestrin, 2016) from gradient histograms
-that executors sum over their partitions of the binned cells.
-
-To save passes, iterations overlap: each pass starts new trees and deepens all unfinished ones
-by a level. Upper splits are thus chosen on slightly older gradients, but a tree's last split and
-its leaf values are fitted only when all earlier trees are finished.
+MLlib boosts two classes only. This module fits softmax Newton boosting (Friedman, 2001; Chen and
+Guestrin, 2016) from gradient histograms that executors sum over their partitions of the binned
+cells. Every split is chosen on the gradients that all earlier trees leave.
 """
 
 from __future__ import annotations
 
 import operator
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,19 +17,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.functions.draws import draw
 from scorelake.ml.binning import N_BINS, ROW_COUNT
 from scorelake.ml.training_set import CLASS_CODE, TrainingSet
+from scorelake.runtime import task_count
 from scorelake.sources import storage
 
 LEAF_PENALTY = 1.0
 LEAST_CHILD_HESSIAN = 1.0
 LEAST_GAIN = 1e-6
 LEAST_CELLS_PER_TASK = 10_000
+MOST_CELLS_PER_TASK = 250_000
+# The rows of a cell are drawn one by one up to this many, and by the normal curve beyond.
+MOST_SINGLE_DRAWS = 32
 # Finished trees are folded into the stored margins, and the lineage cut, this often.
-CHECKPOINT_INTERVAL = 20
+CHECKPOINT_INTERVAL = 5
 # Beyond this many partitions, histograms are added up on executors before they are fetched.
 DIRECT_REDUCE_PARTITIONS = 64
 
@@ -50,22 +52,30 @@ class Trees(NamedTuple):
 
 @dataclass(frozen=True)
 class Boosted:
-    """Boosted trees. Each iteration sees ``row_share`` of the rows, each tree ``feature_share``."""
+    """Boosted trees. Each iteration sees ``row_share`` of the rows, each tree ``feature_share``.
+
+    ``overlap`` trades exactness for a ``depth`` times smaller number of passes: each pass starts
+    new trees and deepens all unfinished ones, so upper splits are chosen on older gradients.
+    """
 
     iterations: int = 200
     rate: float = 0.05
     depth: int = 6
     row_share: float = 1.0
     feature_share: float = 1.0
+    overlap: bool = False
 
     name = "boosted"
 
     def fit(self, training: TrainingSet, seed: int) -> BoostedModel:
         cells = training.cells()
-        spread = cells.spread(cells.task_count(LEAST_CELLS_PER_TASK))
-        table = spread.select(*cells.binning.columns, CLASS_CODE, ROW_COUNT)
+        spark, content = cells.rows.sparkSession, [*cells.binning.columns, CLASS_CODE]
+        n_tasks = task_count(spark, cells.n_cells, LEAST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
+        keyed = cells.rows.select(draw("cell", seed, *content).alias("key"), *content, ROW_COUNT)
+        placed = keyed.repartition(n_tasks, "key").sortWithinPartitions("key")
+        packed = placed.mapInArrow(partial(_pack, training.n_classes), "block binary")
         # Blocks of arrays stay cached between passes, which a DataFrame could not hold.
-        blocks = table.rdd.mapPartitionsWithIndex(partial(_pack, training.n_classes))
+        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
         trees = self._grow(blocks, training.n_classes, len(training.inputs), seed)
         return BoostedModel(cells.binning.edges, trees)
 
@@ -83,8 +93,8 @@ class Boosted:
         reduce = RDD.reduce if is_narrow else RDD.treeReduce
 
         blocks, n_folded = _keep(blocks), 0
-        for step in range(self.iterations + self.depth - 1):
-            growing = range(max(0, step - self.depth + 1), min(step + 1, self.iterations))
+        for levels in self._passes():
+            growing = range(min(levels), max(levels) + 1)
             previous = blocks
             if growing.start - n_folded == CHECKPOINT_INTERVAL:
                 blocks = _keep(blocks.map(partial(_fold, _between(trees, n_folded, growing.start))))
@@ -93,18 +103,24 @@ class Boosted:
                 _histograms,
                 _between(trees, n_folded, growing.start),
                 _between(trees, growing.start, growing.stop),
-                {iteration: step - iteration for iteration in growing},
+                levels,
                 self.row_share,
-                seed,
             )
             histograms = reduce(blocks.map(count), operator.add)
             if previous is not blocks:
                 previous.unpersist()
-            for iteration in growing:
-                self._split(trees, iteration, step - iteration, histograms, usable[iteration])
+            for iteration, level in levels.items():
+                self._split(trees, iteration, level, histograms, usable[iteration])
         blocks.unpersist()
         return trees
 
+    def _passes(self) -> Iterator[dict[int, int]]:
+        """For each pass over the cells, the level that it splits in each unfinished iteration."""
+        stride = 1 if self.overlap else self.depth
+        for step in range(stride * (self.iterations - 1) + self.depth):
+            first, last = max(0, (step - self.depth) // stride + 1), step // stride
+            yield {no: step - stride * no for no in range(first, min(last + 1, self.iterations))}
+
     def _split(
         self, trees: Trees, iteration: int, level: int, histograms: np.ndarray, usable: np.ndarray
     ) -> None:
@@ -161,7 +177,7 @@ class BoostedModel:
 
 
 # Tasks get plain tuples of arrays, which ship without class definitions. A block is one
-# partition's number, bins (feature, cell), classes, row counts and margins (class, cell).
+# partition's cell keys, bins (feature, cell), classes, row counts and margins (class, cell).
 _Arrays = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 _Router = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -177,16 +193,37 @@ def _keep(blocks: RDD) -> RDD:
     return blocks
 
 
-def _pack(n_classes: int, number: int, cells: Iterator[Row]) -> Iterator[_Block]:
-    table = np.array(list(cells), dtype=np.int64).T.copy()
-    if table.size:
-        bins = table[:-2].astype(np.uint8)
-        yield number, bins, table[-2], table[-1], np.zeros((n_classes, table.shape[1]))
+def _pack(n_classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        keys, *bins, classes, counts = map(np.asarray, pa.Table.from_batches(batches).columns)
+        margins = np.zeros((n_classes, len(keys)))
+        block = keys, np.array(bins, dtype=np.uint8), classes.astype(np.int64), counts, margins
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _fold(finished: _Arrays, block: _Block) -> _Block:
-    number, bins, classes, counts, margins = block
-    return number, bins, classes, counts, margins + _margins(finished, _router(bins))
+    keys, bins, classes, counts, margins = block
+    return keys, bins, classes, counts, margins + _margins(finished, _router(bins))
+
+
+def drawn_counts(keys: np.ndarray, counts: np.ndarray, share: float, iteration: int) -> np.ndarray:
+    """How many of each cell's rows an iteration draws; a function of the cell's key alone."""
+
+    def uniform(cells: np.ndarray, draw_no: np.ndarray | int) -> np.ndarray:
+        # The output function of the SplitMix64 generator.
+        state = (keys[cells] + (iteration * MOST_SINGLE_DRAWS + draw_no)).view(np.uint64)
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+        return (state >> np.uint64(11)) / 2**53
+
+    n_single = np.where(counts <= MOST_SINGLE_DRAWS, counts, 0)
+    cells, heavy = np.repeat(np.arange(len(keys)), n_single), np.flatnonzero(n_single == 0)
+    row_nos = np.arange(len(cells)) - (n_single.cumsum() - n_single)[cells]
+    drawn = np.bincount(cells[uniform(cells, row_nos) < share], minlength=len(keys))
+    normal = np.sqrt(-2 * np.log1p(-uniform(heavy, 0))) * np.cos(2 * np.pi * uniform(heavy, 1))
+    mean = counts[heavy] * share
+    drawn[heavy] = np.rint(mean + normal * np.sqrt(mean * (1 - share))).clip(0, counts[heavy])
+    return drawn
 
 
 def _histograms(
@@ -194,14 +231,13 @@ def _histograms(
     growing: _Arrays,
     levels: dict[int, int],
     row_share: float,
-    seed: int,
     block: _Block,
 ) -> np.ndarray:
     """Sums by class, node, feature and bin: of gradients as real, of hessians as imaginary part.
 
     The growing iterations are each at a different level, so their nodes share one array.
     """
-    number, bins, classes, counts, margins = block
+    keys, bins, classes, counts, margins = block
     route, class_no = _router(bins), np.arange(len(margins))[:, None]
     p = _softmax(margins + _margins(finished, route))
     # Twice the diagonal of the softmax hessian bounds the whole matrix, which keeps steps safe.
@@ -212,8 +248,7 @@ def _histograms(
     sums = np.zeros((len(bins), len(margins) * n_nodes * N_BINS), dtype=complex)
     for (iteration, level), feature, cut, _ in zip(levels.items(), *growing):
         if row_share < 1:
-            generator = np.random.default_rng([seed, iteration, number])
-            amounts = (derivatives * generator.binomial(counts, row_share)).ravel()
+            amounts = (derivatives * drawn_counts(keys, counts, row_share, iteration)).ravel()
         node = class_no * n_nodes + _level_nodes(level).start + route(feature, cut, level)
         first_slot = node * N_BINS
         for feature_sums, feature_bins in zip(sums, bins):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -22,20 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.probabilities import weighted_vote
-from scorelake.ml.binning import ROW_COUNT, Binning, Cells
+from scorelake.ml.binning import N_BINS, Binning
 from scorelake.ml.boosting import Boosted, BoostedModel
 from scorelake.ml.training_set import BALANCING_WEIGHT, CLASS_CODE, TrainingSet
-from scorelake.runtime import concurrently, materialize
+from scorelake.runtime import concurrently
 from scorelake.sources import storage
 
 # The deepest tree that MLlib grows.
 FULL_DEPTH = 30
-# A model has to fit in memory, so on large tables a leaf holds at least this share of the cells.
-LEAST_LEAF_SHARE = 2**-15
-# A cell is heavy if it holds this many times the mean number of rows.
-HEAVY_CELL = 4
-MAX_GROVES = 4
-LEAST_CELLS_PER_TASK = 40_000
+# A forest is grown as groves of at most this many trees, side by side.
+TREES_PER_GROVE = 50
 
 _VECTOR, _PROBABILITY, _WEIGHT = "_vector", "_probability", "_weight"
 _COLUMNS = {
@@ -75,14 +70,18 @@ class MllibModel:
         for part, vote in zip(self.parts, votes):
             scored = part.transform(scored).withColumn(vote, vector_to_array(F.col(_PROBABILITY)))
             scored = scored.drop(_PROBABILITY, part.getRawPredictionCol(), part.getPredictionCol())
-        mean = weighted_vote(list(map(F.col, votes)), [1] * len(votes), self.parts[0].numClasses)
+        mean = weighted_vote(list(map(F.col, votes)), self._sizes(), self.parts[0].numClasses)
         return scored.withColumn(output, mean).drop(_VECTOR, *votes)
 
     def importances(self) -> list[float]:
         """For trees and forests, each input's share of the decrease in impurity."""
-        summed = sum(part.featureImportances.toArray() for part in self.parts)
+        parts = zip(self.parts, self._sizes())
+        summed = sum(size * part.featureImportances.toArray() for part, size in parts)
         return (summed / (summed.sum() or 1)).tolist()
 
+    def _sizes(self) -> list[int]:
+        return [part.getNumTrees if self.name == Forest.name else 1 for part in self.parts]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         def save_part(no: int) -> None:
             self.parts[no].write().overwrite().save(f"{folder}/part-{no}")
@@ -129,15 +128,14 @@ class Tree:
 
     depth: int = FULL_DEPTH
     balanced: bool = False
+    min_leaf: int = 1
 
     name = "tree"
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        cells = training.cells()
-        spread = cells.spread(cells.task_count(LEAST_CELLS_PER_TASK))
-        rows = _weighted(spread, cells.binning, self.balanced)
-        estimator = DecisionTreeClassifier(seed=seed, **_tree_settings(self.depth, cells))
-        return MllibModel(self.name, [estimator.fit(rows)], cells.binning)
+        estimator = DecisionTreeClassifier(seed=seed, **_tree_settings(self.depth, self.min_leaf))
+        model = estimator.fit(_tree_rows(training, self.balanced))
+        return MllibModel(self.name, [model], training.binning())
 
 
 class _Grove(RandomForestClassificationModel):
@@ -155,38 +153,29 @@ class _GroveClassifier(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest, each tree of which is grown on a bootstrap sample of the cells.
-
-    Heavy cells are divided first, so that no tree misses a large share of the rows at once. If
-    the cells fill too few tasks to occupy the cluster, the trees are grown as several equal
-    groves side by side.
-    """
+    """A random forest, each tree of which is grown on a bootstrap sample of the rows."""
 
     trees: int = 200
     depth: int = FULL_DEPTH
     balanced: bool = False
+    min_leaf: int = 1
 
     name = "forest"
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        spark, cells = training.rows.sparkSession, training.cells()
-        n_tasks = cells.task_count(LEAST_CELLS_PER_TASK)
-        heavy = math.ceil(HEAVY_CELL * training.n_rows / cells.n_cells)
-        rows = _weighted(cells.spread(n_tasks, heavy), cells.binning, self.balanced)
-        room = spark.sparkContext.defaultParallelism // n_tasks
-        possible = range(1, max(1, min(room, MAX_GROVES)) + 1)
-        n_groves = max(count for count in possible if self.trees % count == 0)
-
-        def grow(grove: int) -> Model:
+        rows = _tree_rows(training, self.balanced)
+
+        def grow(first_tree: int) -> Model:
             return _GroveClassifier(
-                numTrees=self.trees // n_groves,
+                numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
                 featureSubsetStrategy="sqrt",
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-                seed=seed + 1_000_003 * grove,
-                **_tree_settings(self.depth, cells),
+                seed=seed + 1_000_003 * first_tree,
+                **_tree_settings(self.depth, self.min_leaf),
             ).fit(rows)
 
-        return MllibModel(self.name, concurrently(spark, grow, range(n_groves)), cells.binning)
+        groves = concurrently(rows.sparkSession, grow, range(0, self.trees, TREES_PER_GROVE))
+        return MllibModel(self.name, groves, training.binning())
 
 
 Learner = Logistic | Tree | Forest | Boosted
@@ -208,16 +197,17 @@ def _row_weight(balanced: bool) -> Column:
     return F.col(BALANCING_WEIGHT) if balanced else F.lit(1.0)
 
 
-def _weighted(cells: DataFrame, binning: Binning, balanced: bool) -> DataFrame:
-    weighted = cells.withColumn(_WEIGHT, F.col(ROW_COUNT) * _row_weight(balanced))
-    return materialize(_with_vector(weighted, binning.columns).select(_VECTOR, CLASS_CODE, _WEIGHT))
+def _tree_rows(training: TrainingSet, balanced: bool) -> DataFrame:
+    weighted = training.tree_rows().withColumn(_WEIGHT, _row_weight(balanced))
+    return _with_vector(weighted, training.binning().columns)
 
 
-def _tree_settings(depth: int, cells: Cells) -> dict[str, Any]:
+def _tree_settings(depth: int, min_leaf: int) -> dict[str, Any]:
     return {
         "maxDepth": depth,
-        "minInstancesPerNode": max(1, int(LEAST_LEAF_SHARE * cells.n_cells)),
-        # Cells remember their node, so that the growing trees are not shipped with every level.
+        "maxBins": N_BINS,
+        "minInstancesPerNode": min_leaf,
+        # Rows remember their node, so that the growing trees are not shipped with every level.
         "cacheNodeIds": True,
         **_COLUMNS,
     }

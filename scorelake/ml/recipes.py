@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from scorelake.ml.boosting import Boosted
 from scorelake.ml.classifier import Classifier
 from scorelake.ml.learners import Forest, Learner, Logistic, Tree
 from scorelake.ml.scaler import Scaler
-from scorelake.ml.training_set import TrainingSet
+from scorelake.ml.training_set import EDGE_SAMPLE_ROWS, MAX_TREE_ROWS, TrainingSet
 from scorelake.operators.balancing import oversample_randomly, smote
 from scorelake.runtime import materialize
 
-_BALANCERS = {"smote": smote, "random": oversample_randomly}
+_RECORDED = ("balancing", "neighbours", "scale_first", "seed", "edge_sample_rows", "max_tree_rows")
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,9 @@ class Recipe:
     """One way from complete, labelled training rows to a classifier.
 
     With ``scale_first`` the scaler is fitted on the real rows and balancing works on z-scores.
-    Otherwise balancing works on raw values and the scaler is fitted on the balanced rows.
+    Otherwise balancing works on raw values and the scaler is fitted on the balanced rows. SMOTE
+    chooses among each row's nearest ``neighbours``. The two sample sizes are explained at
+    `TrainingSet`; whatever they are, every row can be predicted.
     """
 
     name: str
@@ -44,12 +46,17 @@ class Recipe:
     scale_first: bool = True
     features: Sequence[str] = FEATURES
     seed: int = SEED
+    neighbours: int = 1
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS
+    max_tree_rows: int = MAX_TREE_ROWS
 
     def balance(self, rows: DataFrame, key: str = SAMPLE_KEY, label: str = LABEL) -> DataFrame:
         """The rows together with those that this recipe adds to the smaller classes."""
-        if not self.balancing:
-            return rows
-        return materialize(_BALANCERS[self.balancing](rows, key, label, self.features, self.seed))
+        if self.balancing == "smote":
+            return materialize(smote(rows, key, label, self.features, self.seed, self.neighbours))
+        if self.balancing == "random":
+            return materialize(oversample_randomly(rows, key, label, self.features, self.seed))
+        return rows
 
     def fit(self, rows: DataFrame, key: str = SAMPLE_KEY, label: str = LABEL) -> Fitted:
         """Train on all of ``rows``; whatever is to be held out must not be among them."""
@@ -61,7 +68,11 @@ class Recipe:
             scaler = Scaler.fit(balanced, self.features)
             standardized = scaler.transform(balanced)
         identity = [key, "draw_no"] if self.balancing else [key]
-        training = TrainingSet.build(standardized, identity, label, self.features)
+        training = replace(
+            TrainingSet.build(standardized, identity, label, self.features),
+            edge_sample_rows=self.edge_sample_rows,
+            max_tree_rows=self.max_tree_rows,
+        )
         classifier = Classifier.fit(training, scaler, self.learners, self.weights, self.seed)
         return Fitted(classifier, balanced, training.n_rows)
 
@@ -71,7 +82,7 @@ class Recipe:
 
     def parameters(self) -> dict[str, Any]:
         """Every setting under a flat name, for the run record."""
-        settings = {"balancing": self.balancing, "scale_first": self.scale_first, "seed": self.seed}
+        settings = {name: getattr(self, name) for name in _RECORDED}
         for learner, weight in zip(self.learners, self.weights or [1] * len(self.learners)):
             own = {**asdict(learner), "weight": weight}
             settings |= {f"{learner.name}.{name}": value for name, value in own.items()}

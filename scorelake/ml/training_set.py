@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from threading import Lock
+from threading import RLock
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,14 @@ from scorelake.ml.binning import Binning, Cells
 from scorelake.ml.labels import LabelCodes
 from scorelake.operators.classes import ClassSizes, balanced_weights, class_sizes, per_class
 from scorelake.operators.columns import column
-from scorelake.runtime import task_count
+from scorelake.runtime import materialize, task_count
 
 CLASS_CODE = "label"
 BALANCING_WEIGHT = "weight"
-# About this many rows place the bin edges. The cells then count all rows.
 EDGE_SAMPLE_ROWS = 20_000
+MAX_TREE_ROWS = 500_000
+# MLlib draws its bootstraps by partition, so this is part of the model and follows no cluster.
+TREE_ROWS_PER_TASK = 40_000
 
 
 def input_names(n_features: int) -> list[str]:
@@ -31,13 +35,19 @@ def input_names(n_features: int) -> list[str]:
 
 @dataclass
 class TrainingSet:
-    """``rows`` holds the ``inputs``, the class code and the weight that balances the classes."""
+    """``rows`` holds the ``inputs``, the class code and the weight that balances the classes.
+
+    Repeatable samples of about ``edge_sample_rows`` and ``max_tree_rows`` place the bin edges and
+    grow forests and single trees. Regression and boosting learn from all rows.
+    """
 
     rows: DataFrame
     inputs: list[str]
     sizes: ClassSizes
-    _cells: Cells | None = None
-    _lock: Lock = field(default_factory=Lock)
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS
+    max_tree_rows: int = MAX_TREE_ROWS
+    _derived: dict[str, Any] = field(default_factory=dict, init=False)
+    _lock: RLock = field(default_factory=RLock, init=False)
 
     @classmethod
     def build(
@@ -65,12 +75,30 @@ class TrainingSet:
     def n_classes(self) -> int:
         return len(self.sizes)
 
+    def binning(self) -> Binning:
+        """The bins that all tree models share."""
+        sample = self._sample(self.edge_sample_rows)
+        return self._once("binning", lambda: Binning.fit(sample, self.inputs))
+
     def cells(self) -> Cells:
-        """The rows counted by bins and class, once for all the tree models that ask."""
+        """All rows, counted by bins and class."""
+        binned = self.binning().transform(self.rows, self.inputs)
+        return self._once("cells", lambda: Cells.count(binned, self.binning(), [CLASS_CODE]))
+
+    def tree_rows(self) -> DataFrame:
+        """The binned rows for forests and trees, placed and ordered by their content alone."""
+        binned = self.binning().transform(self._sample(self.max_tree_rows), self.inputs)
+        kept = [*self.binning().columns, CLASS_CODE, BALANCING_WEIGHT]
+        n_tasks = math.ceil(min(self.n_rows, self.max_tree_rows) / TREE_ROWS_PER_TASK)
+        placed = binned.repartition(n_tasks, "_draw").sortWithinPartitions(*kept).select(*kept)
+        return self._once("tree rows", lambda: materialize(placed))
+
+    def _sample(self, size: int) -> DataFrame:
+        return self.rows.where(F.col("_draw") < size / self.n_rows)
+
+    def _once(self, name: str, derive: Callable[[], Any]) -> Any:
+        """Derive something once for all the learners that ask for it side by side."""
         with self._lock:
-            if self._cells is None:
-                sample = self.rows.where(F.col("_draw") < EDGE_SAMPLE_ROWS / self.n_rows)
-                binning = Binning.fit(sample, self.inputs)
-                binned = binning.transform(self.rows, self.inputs)
-                self._cells = Cells.count(binned, binning, [CLASS_CODE, BALANCING_WEIGHT])
-            return self._cells
+            if name not in self._derived:
+                self._derived[name] = derive()
+            return self._derived[name]

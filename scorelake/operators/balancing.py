@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from scorelake.domain import SEED
 from scorelake.functions.draws import draw, draw_fraction
 from scorelake.operators.classes import ClassSizes, class_sizes, per_class
 from scorelake.operators.columns import column
-from scorelake.operators.neighbours import find_nearest
+from scorelake.operators.neighbours import find_k_nearest, find_nearest
 from scorelake.operators.ranking import shuffled_positions
 from scorelake.runtime import task_count
 
@@ -40,26 +40,34 @@ def oversample_randomly(
 
 
 def smote(
-    rows: DataFrame, key: str, label: str, features: Sequence[str], seed: int = SEED
+    rows: DataFrame, key: str, label: str, features: Sequence[str], seed: int = SEED, k: int = 1
 ) -> DataFrame:
-    """Add synthetic rows between a drawn row and its nearest neighbour (Chawla et al., 2002).
+    """Add synthetic rows between a drawn row and one of its ``k`` nearest (Chawla et al., 2002).
 
-    A synthetic row has its drawn row's key, the ``neighbour_id``, and the ``gap``: how far along
-    the way to the neighbour it lies. A row that is alone in its class is its own neighbour.
+    A synthetic row has its drawn row's key, the ``neighbour_id``, the ``distance`` between the
+    two, and the ``gap``: how far along the way to the neighbour it lies. A row that is alone in
+    its class is its own neighbour.
     """
     originals = rows.select(key, label, *map(column, features))
     minorities, target = _minorities(originals, label)
-    paired = find_nearest(originals.where(F.col(label).isin(*minorities)), key, label, features)
-    drawn = _draw_rows(paired, key, label, minorities, target, seed)
+    sources = originals.where(F.col(label).isin(*minorities))
+    search = find_nearest if k == 1 else partial(find_k_nearest, k=k)
+    drawn = _draw_rows(search(sources, key, label, features), key, label, minorities, target, seed)
+    if k > 1:
+        choices = F.greatest(F.size("neighbours"), F.lit(1))
+        choice = F.pmod(draw("neighbour", seed, label, "draw_no"), choices).cast("int")
+        chosen = F.get("neighbours", choice)
+        parts = {"neighbour_id": "id", "neighbour_features": "features", "distance": "distance"}
+        drawn = drawn.withColumns({name: chosen[part] for name, part in parts.items()})
 
     gap = draw_fraction("gap", seed, label, "draw_no")
     moved = {
         name: column(name) + gap * F.nvl(F.col("neighbour_features")[no] - column(name), F.lit(0))
         for no, name in enumerate(features)
     }
-    synthetic = drawn.withColumns(
-        {**moved, "gap": gap, "neighbour_id": F.coalesce("neighbour_id", key)}
-    ).drop("neighbour_features", "distance")
+    origin = {"neighbour_id": F.coalesce("neighbour_id", key), "distance": F.zeroifnull("distance")}
+    synthetic = drawn.withColumns({**moved, **origin, "gap": gap})
+    synthetic = synthetic.drop("neighbour_features", "neighbours")
     return originals.unionByName(synthetic, allowMissingColumns=True)
 
 

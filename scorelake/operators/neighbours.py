@@ -78,8 +78,39 @@ def find_nearest(
     )
 
 
-def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> DataFrame:
-    """Add the least ``distance`` and the lowest other point at it, if there is one."""
+def find_k_nearest(
+    rows: DataFrame, key: str, label: str, features: Sequence[str], k: int
+) -> DataFrame:
+    """Key, label and features of every row, with its ``k`` nearest ``neighbours`` of that label.
+
+    Each is a struct of ``distance``, ``id`` and ``features``, the nearest first and of equally
+    near ones the lowest key. A class of ``k`` rows or fewer gives each row all the others.
+    """
+    if not 1 <= k < SAMPLE_PER_CELL:
+        raise ValueError(f"k must lie between 1 and {SAMPLE_PER_CELL - 1}")
+    axes = [f"x{no}" for no in range(len(features))]
+    place = ["label", *axes]
+    samples = rows.select(key, label, *map(column, features)).toDF("id", *place)
+    # Only a point's first k + 1 samples are searched; later copies share the last one's answer.
+    firsts = top_per_group(samples, place, [F.col("id")], k + 1, "copy_no")
+    points = materialize(firsts.withColumn("twin", F.lit(None).cast("bigint")))
+    order = [F.asc_nulls_last("distance"), F.col("other_id")]
+    located = F.array(*(f"other_{axis}" for axis in axes)).alias("features")
+    neighbour = F.struct("distance", F.col("other_id").alias("id"), located)
+    found = F.collect_list(F.when(F.col("other_id").isNotNull(), neighbour))
+    nearest = materialize(
+        top_per_group(_candidates(points, axes, 1.0, k), ["id"], order, k)
+        .groupBy("id", *place, "copy_no")
+        .agg(F.sort_array(found).alias("neighbours"))
+    )
+    lasts = nearest.where(F.col("copy_no") > k).withColumnRenamed("id", "last_id")
+    copies = samples.join(lasts, place).where("id > last_id").drop("last_id")
+    answered = nearest.unionByName(copies).drop("copy_no")
+    return answered.toDF(key, label, *features, "neighbours")
+
+
+def _candidates(points: DataFrame, axes: list[str], slack: float, k: int) -> DataFrame:
+    """Each point with the other points that could be among its ``k`` nearest."""
     spark = points.sparkSession
     n_points = points.count()
     n_tasks = min(task_count(spark, n_points, LEAST_TASK_POINTS, MOST_TASK_POINTS), MAX_CELLS)
@@ -91,14 +122,14 @@ def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> Da
         return pa.array(_home_cells(trees.value, labels, np.column_stack(coordinates)))
 
     def dispatch(cell: pa.Table) -> pa.Table:
-        return _dispatch(cell, _tree_of(trees.value, cell["label"][0]), axes, slack)
+        return _dispatch(cell, _tree_of(trees.value, cell["label"][0]), axes, slack, k)
 
     def search(cell: pa.Table) -> pa.Table:
-        return _search(cell, axes, slack)
+        return _search(cell, axes, slack, k)
 
     point_schema = ", ".join(f"{name} {data_type}" for name, data_type in points.dtypes)
     other_schema = ", ".join(["other_id bigint", *(f"other_{axis} double" for axis in axes)])
-    candidates = (
+    return (
         points.withColumn("cell", home_cell("label", *axes))
         .repartition(n_tasks, "label", "cell")
         .groupBy("label", "cell")
@@ -107,6 +138,11 @@ def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> Da
         .groupBy("label", "cell")
         .applyInArrow(search, f"{point_schema}, distance double, {other_schema}")
     )
+
+
+def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> DataFrame:
+    """Add the least ``distance`` and the lowest other point at it, if there is one."""
+    candidates = _candidates(points, axes, slack, 1)
     least = F.min("distance").over(Window.partitionBy(*points.columns))
     other = F.struct("other_id", *(f"other_{axis}" for axis in axes))
     return (
@@ -145,14 +181,16 @@ def _home_cells(trees: _Trees, labels: pa.Array, points: np.ndarray) -> np.ndarr
     return cells
 
 
-def _dispatch(cell: pa.Table, tree: KdTree | None, axes: list[str], slack: float) -> pa.Table:
-    """Bound each resident's nearest distance and address it to the cells within that bound."""
+def _dispatch(
+    cell: pa.Table, tree: KdTree | None, axes: list[str], slack: float, k: int
+) -> pa.Table:
+    """Bound each resident's k-th distance and address it to the cells within that bound."""
     home, points = cell["cell"][0].as_py(), _coordinates(cell, axes)
     bound = np.empty(len(points))
     for _, rows in _groups(KdTree.grow(points, _BLOCK_POINTS).cell_of(points)):
         distances = _distances(points[rows], points[rows])
         np.fill_diagonal(distances, np.inf)
-        bound[rows] = distances.min(axis=1)
+        bound[rows] = np.partition(distances, k - 1)[:, k - 1] if len(rows) > k else np.inf
     bound[cell["twin"].is_valid().to_numpy()] = 0
 
     visits = [(home, np.arange(len(points)))]
@@ -164,14 +202,14 @@ def _dispatch(cell: pa.Table, tree: KdTree | None, axes: list[str], slack: float
     return _extended(addressed, bound=bound[visitors], cell=hosts, is_home=hosts == home)
 
 
-def _search(cell: pa.Table, axes: list[str], slack: float) -> pa.Table:
+def _search(cell: pa.Table, axes: list[str], slack: float, k: int) -> pa.Table:
     """Pair the points sent to a cell with those residents that could be their neighbour.
 
     Every resident also gets a row without a partner, at distance 0 if it has a twin, so that it
     reaches the result even if no cell finds one.
     """
     residents = cell.filter(cell["is_home"]).sort_by("id")
-    pairs = zip(*_contenders(cell, residents, axes, slack), strict=True)
+    pairs = zip(*_contenders(cell, residents, axes, slack, k), strict=True)
     query_rows, resident_rows, distances = map(np.concatenate, pairs)
     others = residents.take(resident_rows)
     routing = ["bound", "cell", "is_home"]
@@ -186,7 +224,7 @@ def _search(cell: pa.Table, axes: list[str], slack: float) -> pa.Table:
 
 
 def _contenders(
-    cell: pa.Table, residents: pa.Table, axes: list[str], slack: float
+    cell: pa.Table, residents: pa.Table, axes: list[str], slack: float, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of queries, rows of residents and their distances, block by block."""
     queries, points = _coordinates(cell, axes), _coordinates(residents, axes)
@@ -199,15 +237,22 @@ def _contenders(
         for rows in np.array_split(visitors, math.ceil(len(visitors) / _QUERIES_PER_STEP)):
             distances = _distances(queries[rows], points[members])
             distances[query_ids[rows, None] == ids[members]] = np.inf
-            # Members are in key order, and one can only win if it is nearer than all before it.
-            nearest_so_far = np.minimum.accumulate(distances, axis=1)
-            limit = np.minimum(nearest_so_far[:, -1], bound[rows]) + TIE_TOLERANCE
-            contends = np.isfinite(distances) & (distances <= limit[:, None])
-            contends[:, 1:] &= distances[:, 1:] < nearest_so_far[:, :-1]
-            query, member = np.nonzero(contends)
+            in_reach = np.isfinite(distances) & (distances <= bound[rows, None] + TIE_TOLERANCE)
+            query, member = np.nonzero(in_reach & _could_win(distances, k))
             yield rows[query], members[member], distances[query, member]
 
 
+def _could_win(distances: np.ndarray, k: int) -> np.ndarray:
+    """Which members of a block, given in key order, could be among a query's ``k`` nearest."""
+    if k > 1:
+        return distances.argsort(kind="stable").argsort() < k
+    # Near ties count for a single neighbour, which must be nearer than all members before it.
+    nearest_so_far = np.minimum.accumulate(distances, axis=1)
+    contends = distances <= nearest_so_far[:, -1:] + TIE_TOLERANCE
+    contends[:, 1:] &= distances[:, 1:] < nearest_so_far[:, :-1]
+    return contends
+
+
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.subtract.outer(q, p) ** 2 for q, p in zip(queries.T, points.T)))
 

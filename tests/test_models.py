@@ -1,13 +1,16 @@
 """The learners and the saved classifier."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from scorelake.errors import EmptyResultError, MissingInputError
-from scorelake.ml import boosting, training_set
+from scorelake.ml import boosting, learners, training_set
+from scorelake.ml.binning import N_BINS
 from scorelake.ml.boosting import Boosted
 from scorelake.ml.classifier import Classifier
 from scorelake.ml.labels import LabelCodes
@@ -85,34 +88,36 @@ def test_regression_reaches_the_optimum_that_newtons_method_finds(spark, request
     assert all(row[2] == max(row[4]) and row[3] == labels[np.argmax(row[4])] for row in found)
 
 
-def test_first_boosted_trees_are_those_of_an_exhaustive_search(spark):
+def test_all_boosted_trees_are_those_of_an_exhaustive_search(spark):
     generator = np.random.default_rng(2)
     points = generator.integers(0, 8, size=(3_000, 2)).astype(float)
     codes = (points.sum(axis=1) + generator.normal(size=3_000) * 2).astype(int) // 5 % 3
-    rows = labelled(codes, points)
-    hessian = 2 * (1 / 3) * (2 / 3)
 
-    def grow(members, gradients, depth):
+    def grow(members, gradients, hessians, depth):
         def quality(side):
-            return gradients[side].sum() ** 2 / (hessian * side.sum() + 1)
+            return gradients[side].sum() ** 2 / (hessians[side].sum() + 1)
 
         cuts = (points[:, axis] <= cut for axis in range(2) for cut in range(7))
         sides = [(members & left, members & ~left) for left in cuts]
-        sides = [pair for pair in sides if hessian * min(map(np.sum, pair)) >= 1]
-        best = max(sides, key=lambda pair: sum(map(quality, pair)))
+        sides = [pair for pair in sides if min(hessians[side].sum() for side in pair) >= 1]
+        best = max(sides, key=lambda pair: sum(map(quality, pair)), default=())
         if depth and sum(map(quality, best)) > quality(members):
-            return sum(grow(side, gradients, depth - 1) for side in best)
-        return members * -gradients[members].sum() / (hessian * members.sum() + 1)
+            return sum(grow(side, gradients, hessians, depth - 1) for side in best)
+        return members * -gradients[members].sum() / (hessians[members].sum() + 1)
 
-    everyone = np.ones(len(points), dtype=bool)
-    margins = np.column_stack([0.3 * grow(everyone, 1 / 3 - (codes == c), 3) for c in range(3)])
-    frame = spark.createDataFrame(rows, SCHEMA)
-    assert probabilities(fit(frame, Boosted(1, 0.3, 3)), frame) == pytest.approx(softmax(margins))
+    everyone, margins = np.ones(len(points), dtype=bool), np.zeros((len(points), 3))
+    for _ in range(8):
+        for code, p in enumerate(softmax(margins).T):
+            margins[:, code] += 0.3 * grow(everyone, p - (codes == code), 2 * p * (1 - p), 3)
+    frame = spark.createDataFrame(labelled(codes, points), SCHEMA)
+    assert probabilities(fit(frame, Boosted(8, 0.3, 3)), frame) == pytest.approx(softmax(margins))
 
 
-def test_every_leaf_is_a_newton_step_on_all_earlier_trees(rings):
+@pytest.mark.parametrize("overlap", [False, True])
+def test_every_leaf_is_a_newton_step_on_all_earlier_trees(rings, overlap):
     rate, depth = 0.3, 3
-    classifier = fit(rings, Boosted(2 * boosting.CHECKPOINT_INTERVAL + 5, rate, depth))
+    learner = Boosted(2 * boosting.CHECKPOINT_INTERVAL + 5, rate, depth, overlap=overlap)
+    classifier = fit(rings, learner)
     model, rows = classifier.members[0], sorted(tuples(classifier.scaler.transform(rings)))
     values = np.array([row[2:] for row in rows]).T
     bins = np.column_stack([np.digitize(x, edges) for x, edges in zip(values, model.edges)])
@@ -147,11 +152,37 @@ def test_boosting_survives_the_loss_of_its_cached_blocks(spark, rings, monkeypat
     assert probabilities(fit(rings, learner), rings) == pytest.approx(undisturbed)
 
 
-def test_boosting_gives_the_same_model_on_more_tasks(rings, monkeypatch):
-    on_one_task = probabilities(fit(rings, Boosted(3, 0.3, 2)), rings)
+def test_models_are_the_same_on_any_number_of_cores(rings, monkeypatch):
     monkeypatch.setattr(boosting, "LEAST_CELLS_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "DIRECT_REDUCE_PARTITIONS", 1)
-    assert probabilities(fit(rings, Boosted(3, 0.3, 2)), rings) == pytest.approx(on_one_task)
+    monkeypatch.setattr(boosting, "DIRECT_REDUCE_PARTITIONS", 2)
+    monkeypatch.setattr(training_set, "TREE_ROWS_PER_TASK", 2_000)
+    monkeypatch.setattr(learners, "TREES_PER_GROVE", 3)
+    results = []
+    for n_cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        vote = fit(rings.repartition(n_cores), Forest(8, 6), Tree(6), Boosted(3, 0.3, 2, 0.5))
+        results.append(probabilities(vote, rings))
+    assert results[0] == pytest.approx(results[1], abs=1e-9)
+
+
+def test_tree_settings_do_not_change_with_the_table(spark):
+    rows = spark.range(90_000).selectExpr(
+        "id AS sample_id",
+        "string(id % 2) AS loan_status",
+        *(f"double(hash(id, '{name}')) AS {name}" for name in "wxyz"),
+    )
+    recipe = Recipe("large", [Tree(1), Forest(2, 1)], features=tuple("wxyz"))
+    for member in recipe.fit(rows).classifier.members:
+        (model,) = member.parts
+        assert (model.getMinInstancesPerNode(), model.getMaxBins()) == (1, N_BINS)
+
+
+def test_drawn_rows_follow_the_binomial_law():
+    keys = np.random.default_rng(4).integers(-(2**63), 2**63 - 1, size=40_000)
+    for size in (1, 10, 1_000):
+        first, second = (boosting.drawn_counts(keys, np.full(40_000, size), 0.8, n) for n in (0, 1))
+        assert (first.mean(), first.var()) == pytest.approx((0.8 * size, 0.16 * size), rel=0.03)
+        assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
 @pytest.mark.parametrize(
@@ -184,14 +215,16 @@ def test_training_is_repeatable_in_another_layout(vote, rings):
     assert probabilities(again, rings) == pytest.approx(probabilities(vote, rings), abs=1e-6)
 
 
-def test_cells_count_every_row_though_few_place_the_edges(rings, monkeypatch):
-    monkeypatch.setattr(training_set, "EDGE_SAMPLE_ROWS", 500)
-    layouts = [
-        training_set.TrainingSet.build(rows, ["sample_id"], "loan_status", ["x", "y"]).cells()
+def test_samples_are_bounded_by_their_settings_and_cells_count_every_row(rings):
+    sets = [
+        training_set.TrainingSet.build(rows, ["sample_id"], "loan_status", ["x", "y"])
         for rows in (rings, rings.repartition(5))
     ]
-    assert layouts[0].binning == layouts[1].binning
-    assert sum(cell["n_rows"] for cell in records(layouts[0].rows)) == rings.count()
+    bounded = [replace(whole, edge_sample_rows=500, max_tree_rows=1_000) for whole in sets]
+    assert bounded[0].binning() == bounded[1].binning() != sets[0].binning()
+    assert bounded[0].tree_rows().count() == pytest.approx(1_000, rel=0.1)
+    n_counted = sum(cell["n_rows"] for cell in records(bounded[0].cells().rows))
+    assert n_counted == sets[0].tree_rows().count() == rings.count()
 
 
 def test_loaded_classifier_predicts_as_before(spark, vote, saved_vote, rings):

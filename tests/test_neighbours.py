@@ -121,3 +121,22 @@ def test_tree_offers_every_cell_that_holds_a_point_in_reach(distinct, reach):
     offered = {(row, cell) for cell, rows in visits for row in rows}
     in_reach = np.linalg.norm(points[:, None] - points, axis=2) <= reach
     assert {(row, homes[other]) for row, other in np.argwhere(in_reach)} <= offered
+
+
+@pytest.mark.parametrize("task_points", [100, 10**6])
+def test_three_nearest_equal_those_of_all_pairs(spark, monkeypatch, task_points):
+    monkeypatch.setattr(neighbours, "LEAST_TASK_POINTS", task_points)
+    points = np.random.default_rng(5).integers(0, 40, size=(900, 2)).astype(float)
+    points[100:400] = points[7]
+    labels = ["alone", "pair", "pair", *["many"] * 897]
+    rows = [(no, label, *points[no].tolist()) for no, label in enumerate(labels)]
+    frame = spark.createDataFrame(rows, "id bigint, label string, x double, y double")
+    found = records(neighbours.find_k_nearest(frame, "id", "label", ["x", "y"], 3))
+    assert sorted(row["id"] for row in found) == list(range(900))
+    for row in found:
+        distances = np.linalg.norm(points - points[row["id"]], axis=1)
+        others = [no for no in range(900) if labels[no] == row["label"] and no != row["id"]]
+        assert [tuple(near.values()) for near in row["neighbours"]] == [
+            (distances[no], no, points[no].tolist())
+            for no in sorted(others, key=distances.__getitem__)[:3]
+        ]

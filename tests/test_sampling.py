@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorelake.errors import TooManyValuesError
 from scorelake.operators import balancing, classes, quantiles, splitting
 from scorelake.plans import exploration, preparation
-from tests.support import assert_same_rows, complete_samples, stored_records, tuples
+from tests.support import assert_same_rows, complete_samples, stored_records, records, tuples
 
 RANDOM_QUERIES = [
     preparation.random_split,
@@ -161,3 +161,15 @@ def test_equal_classes_get_no_new_rows(spark, balance, caplog):
     balanced = balance(frame, "key", "label", ["x"]).select(*frame.columns)
     assert_same_rows(tuples(balanced), tuples(frame))
     assert "before balancing {'a': 1, 'b': 1}" in caplog.text
+
+
+def test_smote_draws_evenly_from_the_k_nearest(spark):
+    rare = [(1, "rare", 0.0), (2, "rare", 1.0), (3, "rare", 3.0), (4, "rare", 9.0), (5, "one", 7.0)]
+    rows = [*rare, *((no, "common", 5.0) for no in range(10, 2_014))]
+    frame = spark.createDataFrame(rows, "id bigint, label string, x double")
+    added = records(balancing.smote(frame, "id", "label", ["x"], k=2).where("draw_no IS NOT NULL"))
+    pairs = Counter((row["id"], row["neighbour_id"], row["distance"]) for row in added)
+    assert pairs.pop((5, 5, 0)) == 2_003
+    of_first_two = {(1, 2, 1), (1, 3, 3), (2, 1, 1), (2, 3, 2)}
+    assert set(pairs) == of_first_two | {(3, 2, 2), (3, 1, 3), (4, 3, 6), (4, 2, 8)}
+    assert all(190 < count < 310 for count in pairs.values())
