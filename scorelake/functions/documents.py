@@ -21,7 +21,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, so that a cut string is not scanned anew from each quote in it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "~"
 _MEMBERS = "map<string,string>"
 
@@ -42,7 +43,7 @@ def numbers_at(body: Column, *path: str) -> Column:
 
 def parse_object(body: Column) -> Column:
     """The members of ``body`` if it is exactly one valid JSON object, else null."""
-    return _parse_whole(F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1"'), _MEMBERS)
+    return _parse_whole(F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1'), _MEMBERS)
 
 
 def member(members: Column, name: str) -> Column:
@@ -53,17 +54,17 @@ def member(members: Column, name: str) -> Column:
 
 def member_values(members: Column) -> Column:
     """The values of all members; of those with the same name, only the last."""
+    return _last_of_each_name(members)["value"]
 
-    def last_of_each_name(parsed: Column) -> Column:
-        names, values = F.map_keys(parsed), F.map_values(parsed)
 
-        def is_last(_: Column, no: Column) -> Column:
-            return ~F.array_contains(F.slice(names, no + 2, F.size(names)), names[no])
+def number_members(members: Column) -> Column:
+    """``name`` and ``number`` of the last member of each name; null if that is no JSON number."""
 
-        all_differ = F.size(F.array_distinct(names)) == F.size(names)
-        return F.when(all_differ, values).otherwise(F.filter(values, is_last))
+    def unmarked(entry: Column) -> Column:
+        number = entry["value"].try_cast("double").alias("number")
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), number)
 
-    return _using(members, last_of_each_name)
+    return F.transform(_last_of_each_name(members), unmarked)
 
 
 def as_object(value: Column) -> Column:
@@ -77,6 +78,27 @@ def as_number(value: Column) -> Column:
     return F.when(value.startswith(_STRING_MARK), in_string).otherwise(value.try_cast("double"))
 
 
+def _last_of_each_name(members: Column) -> Column:
+    """The entries of a parsed object without those that a later one of the same name replaces."""
+
+    def without_replaced(by_name: Column) -> Column:
+        def is_last(item: Column, no: Column) -> Column:
+            return ~item["name"].eqNullSafe(F.get(by_name, no + 1)["name"])
+
+        return F.filter(by_name, is_last)["entry"]
+
+    def numbered(entry: Column, no: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), no.alias("no"), entry.alias("entry"))
+
+    def entries_of(parsed: Column) -> Column:
+        entries = F.map_entries(parsed)
+        all_differ = F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed)
+        by_name = F.sort_array(F.transform(entries, numbered))
+        return F.when(all_differ, entries).otherwise(_using(by_name, without_replaced))
+
+    return _using(members, entries_of)
+
+
 def _parse_whole(body: Column, object_type: str) -> Column:
     """The body as ``object_type``, which must admit a ``seal``; null if anything is amiss.
 

@@ -7,16 +7,25 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.documents import numbers_at
+from scorelake.functions.documents import (
+    as_object,
+    member,
+    number_members,
+    numbers_at,
+    parse_object,
+)
 from scorelake.functions.numbers import array_mean, count_present, row_mean
 from scorelake.operators.columns import columns_containing, computed_once
 from scorelake.operators.joins import lookup_join
-from scorelake.sources.tables import read_table
+from scorelake.runtime import scratch_folder
+from scorelake.sources.tables import read_table, replace_parquet
 
 log = logging.getLogger(__name__)
 
-# Where the service puts daily rain, and its mark for a day without a reading.
-RAIN_SERIES = ("properties", "parameter", "PRECTOTCORR")
+# Where the service puts daily rain and soil wetness, and its mark for a day without a reading.
+SERIES_PATH = ("properties", "parameter")
+RAIN_NAME, WETNESS_NAME = "PRECTOTCORR", "GWETROOT"
+RAIN_SERIES = (*SERIES_PATH, RAIN_NAME)
 NO_READING = -999.0
 # A typical day's rain in mm, used when the service gave nothing usable.
 FALLBACK_RAIN = 3.5
@@ -85,6 +94,44 @@ def blend_by_site(fields: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def daily_readings(responses: DataFrame) -> DataFrame:
+    """Per site and day, the rain and the soil wetness of the newest response that has each.
+
+    A reading is a JSON number under a real date. Any other member is passed over on its own, so a
+    newer gap never hides an older reading.
+    """
+    series = parse_object(F.col("body"))
+    for name in SERIES_PATH:
+        series = as_object(member(series, name))
+    days = number_members(as_object(F.col("days")))
+    both = F.array(member(F.col("series"), RAIN_NAME), member(F.col("series"), WETNESS_NAME))
+    dashed = F.regexp_replace("name", "(....)(..)(..)", "$1-$2-$3")
+    day = F.when(F.col("name").rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+    readings = (
+        computed_once(responses, series=series)
+        .select("response_id", "site_id", F.posexplode(both).alias("series_no", "days"))
+        .select("response_id", "site_id", "series_no", F.inline(days))
+        .withColumn("reading_day", day)
+        .where(F.col("reading_day").isNotNull() & (F.col("number") != NO_READING))
+    )
+
+    def newest(series_no: int, value_name: str, id_name: str) -> list[Column]:
+        source = F.when(F.col("series_no") == series_no, F.col("response_id"))
+        return [F.max_by("number", source).alias(value_name), F.max(source).alias(id_name)]
+
+    return readings.groupBy("site_id", "reading_day").agg(
+        *newest(0, "rain_mm", "rain_response_id"),
+        *newest(1, "soil_wetness", "wetness_response_id"),
+        F.count_distinct("response_id").alias("n_responses"),
+    )
+
+
+def climate_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily rain and soil wetness of every site as one table, and return it."""
+    daily = daily_readings(read_table(spark, data_dir, "climate_responses"))
+    return replace_parquet(daily, f"{scratch_folder(spark, 'weather')}/daily")
+
+
 def climate_rain_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily rain of every stored weather response."""
     return rain_means(read_table(spark, data_dir, "climate_responses"))

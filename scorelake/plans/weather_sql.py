@@ -31,3 +31,26 @@ LEFT JOIN (
     FROM ({CLIMATE_RAIN_MEANS}) WHERE mean_rain_measured IS NOT NULL GROUP BY 1
 ) USING (site_id)
 """
+
+CLIMATE_DAILY_TABLE = """
+WITH series AS (
+    SELECT response_id, site_id, name,
+           json_extract(try_cast(body AS JSON), '$.properties.parameter.' || name) AS days
+    FROM climate_responses, (VALUES ('PRECTOTCORR'), ('GWETROOT')) AS names(name)
+), members AS (
+    SELECT *, unnest(json_keys(days)) AS day, unnest(json_extract(days, '$.*')) AS value
+    FROM series WHERE json_type(days) = 'OBJECT'
+), readings AS (
+    SELECT response_id, site_id, name = 'PRECTOTCORR' AS is_rain,
+           try_strptime(day, '%Y%m%d')::DATE AS reading_day, try_cast(value AS DOUBLE) AS number
+    FROM members
+    WHERE regexp_full_match(day, '[0-9]{8}') AND json_type(value) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+)
+SELECT site_id, reading_day,
+       arg_max(number, response_id) FILTER (is_rain) AS rain_mm,
+       max(response_id) FILTER (is_rain) AS rain_response_id,
+       arg_max(number, response_id) FILTER (NOT is_rain) AS soil_wetness,
+       max(response_id) FILTER (NOT is_rain) AS wetness_response_id,
+       count(DISTINCT response_id) AS n_responses
+FROM readings WHERE reading_day IS NOT NULL AND number <> -999 GROUP BY 1, 2
+"""
