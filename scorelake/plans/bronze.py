@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.runtime import collect_at_most, concurrently, scratch_folder
-from scorelake.sources import landing
+from scorelake.sources import landing, storage
 from scorelake.sources.delivered_arrays import read_images
 from scorelake.sources.delivered_csv import read_headers, read_records
 from scorelake.sources.files import Files, describe_problems
-from scorelake.sources.storage import child_names
-from scorelake.sources.tables import replace_parquet
+from scorelake.sources.tables import read_parquet, replace_parquet
 
 log = logging.getLogger(__name__)
 
@@ -34,19 +33,23 @@ MAX_COLUMNS = 100_000
 
 
 def ingest_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str) -> DataFrame:
-    """Load a landing folder into bronze, replacing each target of an earlier run.
+    """Load a landing folder into bronze, replacing what an earlier run loaded.
 
-    A table that is no longer delivered is reported, not deleted. Returns the manifest described
-    in `load_files`.
+    A table that is no longer delivered is left without rows. A text that is no longer delivered
+    leaves the manifest, and with it `read_texts`; its old copy is named in a warning, since the
+    library deletes no file of another run. Returns the manifest described in `load_files`.
     """
-    earlier = {f"{TABULAR}/{name}" for name in child_names(spark, f"{bronze_dir}/{TABULAR}")}
-    manifest = load_files(Files.in_folder(spark, landing_dir), bronze_dir)
-    if earlier:
-        names = manifest.where(landing.is_table()).select(landing.table_name()).distinct()
-        delivered = {table_folder(row[0]) for row in collect_at_most(names, MAX_COLUMNS, "tables")}
-        for table in sorted(earlier - delivered):
-            log.warning("%s is left over from an earlier run; nothing was delivered for it", table)
-    return manifest
+    files = Files.in_folder(spark, landing_dir)
+    if storage.exists(spark, f"{bronze_dir}/{MANIFEST}/_SUCCESS"):
+        _withdraw_undelivered(read_parquet(spark, f"{bronze_dir}/{MANIFEST}"), files, bronze_dir)
+    return load_files(files, bronze_dir)
+
+
+def read_texts(spark: SparkSession, bronze_dir: str) -> Files:
+    """The text files that bronze holds, which are those that its manifest lists."""
+    listed = read_parquet(spark, f"{bronze_dir}/{MANIFEST}", "manifest").where(landing.is_text())
+    root = storage.qualified(spark, f"{bronze_dir}/{METADATA}")
+    return Files(listed.select("file_path", "n_bytes"), root)
 
 
 def load_files(files: Files, bronze_dir: str, partition: str | None = None) -> DataFrame:
@@ -84,6 +87,21 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select("file_path", "kind", "target", "n_records")
 
 
+def _withdraw_undelivered(earlier: DataFrame, files: Files, bronze_dir: str) -> None:
+    """Empty the tables, and name the texts, of an earlier manifest that no file replaces."""
+    spark = earlier.sparkSession
+    known = earlier.where(landing.is_table()).select(landing.table_name())
+    delivered = read_headers(files.where(landing.is_table())).select(landing.table_name())
+    for (name,) in collect_at_most(known.subtract(delivered), MAX_COLUMNS, "tables"):
+        path = f"{bronze_dir}/{table_folder(name)}"
+        if storage.exists(spark, f"{path}/_SUCCESS"):
+            log.warning("nothing was delivered for the table %s, which is now empty", name)
+            replace_parquet(spark.createDataFrame([], spark.read.parquet(path).schema), path)
+    texts = earlier.where(landing.is_text()).join(files.index, "file_path", "anti")
+    for names in describe_problems(texts.withColumn("problem", F.lit("no longer delivered"))):
+        log.warning("old copies in %s are no part of bronze any more, %s", METADATA, names)
+
+
 def _table_columns(files: Files) -> Mapping[str, list[str]]:
     """For each table, the columns that any of its files has."""
     names = (
@@ -114,7 +132,7 @@ def _store_images(files: Files, path: str, rejected_path: str) -> DataFrame:
     # Opening the few missing files again is cheaper than keeping every image for a second pass.
     missing = files.without(stored.toDF("file_path"))
     rejected = replace_parquet(read_images(missing).select("file_path", "problem"), rejected_path)
-    if problems := describe_problems(rejected):
+    for problems in describe_problems(rejected):
         log.warning("set unreadable arrays aside, %s", problems)
     return stored
 

@@ -103,7 +103,7 @@ def decode_images(spark: SparkSession, landing_dir: str, output_dir: str) -> Dat
     """Decode all delivered arrays into a table, warn of unreadable ones and return the others."""
     files = Files.in_folder(spark, landing_dir).where(landing.is_array())
     decoded = replace_parquet(read_images(files), output_dir)
-    if problems := describe_problems(decoded.where(F.col("problem").isNotNull())):
+    for problems in describe_problems(decoded.where(F.col("problem").isNotNull())):
         log.warning("could not decode %s", problems)
     return decoded.where(F.col("problem").isNull()).drop("problem")
 

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from scorelake.operators.joins import lookup_join
 from scorelake.runtime import materialize
 from scorelake.sources.files import Columns, Files, Opener, describe_problems
 
 log = logging.getLogger(__name__)
 
-_SCHEME = r"^[^/]*/+"
+ROWS_PER_CHUNK = 250
 
 
 def read_intact_batches(
@@ -26,33 +27,38 @@ def read_intact_batches(
 ) -> DataFrame:
     """All rows of the readable files below ``folder`` that end in ``suffix``.
 
-    Spark's ``ignoreCorruptFiles`` alone would name no file and keep the rows before the damage.
-    So every batch is test-read first, and a damaged one is reported and left out as a whole.
+    Spark's own reader would hide names that start with ``_`` or ``.``, name no damaged file and
+    keep the rows before the damage. So every batch is test-read first, each damaged one is
+    reported and left out as a whole, and exactly the others are read.
     """
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
     files = Files.in_folder(spark, folder).where(F.col("file_path").endswith(suffix))
-    damaged = materialize(files.read(_find_damage, "problem string"))
-    wanted = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
-    reader = spark.read.schema(schema).options(**wanted)
-    problems = describe_problems(damaged)
-    if not problems:
-        return reader.parquet(folder)
-
-    log.warning("skipping damaged batches, %s", problems)
-    rows = reader.option("ignoreCorruptFiles", True).parquet(folder)
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root_length = len(re.sub(_SCHEME, "", files.root))
-    source = F.substr(F.regexp_replace(uri, _SCHEME, ""), F.lit(root_length + 2))
-    flagged = lookup_join(
-        rows.withColumn("_source", source), damaged.toDF("_source", "_problem"), ["_source"], "left"
-    )
-    return flagged.where(F.col("_problem").isNull()).drop("_source", "_problem")
-
-
-def _find_damage(_file: Mapping[str, Any], open_file: Opener) -> Iterator[Columns]:
-    # Fetching comes first, so that a storage error fails the task instead of passing for damage.
+    damaged = materialize(files.read(partial(_find_damage, wanted), "problem string"))
+    for problems in describe_problems(damaged):
+        log.warning("skipping damaged batches, %s", problems)
+    return files.without(damaged).read(partial(_read_batch, wanted), schema).drop("file_path")
+
+
+def _read_batch(schema: pa.Schema, _: Mapping[str, Any], open_file: Opener) -> Iterator[Columns]:
+    """Fetch a file at once, and decode it as its chunks are asked for."""
     with open_file() as stream:
-        content = pa.BufferReader(stream.read())
+        return _decode(stream.read(), schema)
+
+
+def _decode(content: bytes, schema: pa.Schema) -> Iterator[Columns]:
+    for chunk in pq.ParquetFile(pa.BufferReader(content)).iter_batches(ROWS_PER_CHUNK):
+        stored = {name.lower(): values for name, values in zip(chunk.schema.names, chunk.columns)}
+        absent = pa.nulls(len(chunk))
+        yield {f.name: stored.get(f.name.lower(), absent).cast(f.type) for f in schema}
+
+
+def _find_damage(
+    schema: pa.Schema, file: Mapping[str, Any], open_file: Opener
+) -> Iterator[Columns]:
+    # Fetching comes first, so that a storage error fails the task instead of passing for damage.
+    chunks = _read_batch(schema, file, open_file)
     try:
-        pq.ParquetFile(content).scan_contents()
+        for _ in chunks:
+            pass
     except (pa.ArrowException, OSError) as error:
         yield {"problem": [str(error)]}

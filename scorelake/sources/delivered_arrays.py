@@ -13,14 +13,20 @@ from numpy.lib import format as npy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.errors import TooManyValuesError
 from scorelake.sources.files import Columns, Files, Opener
 
+# The most that Spark holds in one row, and what a value and a nested list take of it.
+MAX_ROW_BYTES = 2**31 - 2**16
+VALUE_BYTES, LIST_BYTES = 8.125, 24
+
 
 def read_images(files: Files) -> DataFrame:
     """One row per file with ``image_id``, ``n_bands``, ``height``, ``width`` and ``pixels``.
 
     The id is the file's name up to its first dot, and NaN pixels become null. A file that is not
-    a complete three-dimensional numeric array has a ``problem`` instead of an image.
+    a complete three-dimensional numeric array has a ``problem`` instead of an image. A sound
+    image that no row can hold fails the job, which names the file.
     """
     decoded = files.read(
         _read_image, "shape array<int>, pixels array<array<array<double>>>, problem string"
@@ -38,14 +44,14 @@ def _read_image(file: Mapping[str, Any], open_file: Opener) -> Iterator[Columns]
     # Storage errors are left to fail the task, so that Spark retries instead of rejecting the file.
     try:
         with open_file() as stream:
-            image = _load(stream, file["n_bytes"])
+            image = _load(stream, file["file_path"], file["n_bytes"])
     except (ValueError, TypeError, SyntaxError, TokenError) as error:
         yield {"shape": [None], "pixels": [None], "problem": [str(error)]}
     else:
         yield {"shape": [image.shape], "pixels": _nested(image), "problem": [None]}
 
 
-def _load(stream: BinaryIO, n_bytes: int) -> np.ndarray:
+def _load(stream: BinaryIO, path: str, n_bytes: int) -> np.ndarray:
     """Check the header against the file's size before any memory is set aside for it."""
     is_first_version = npy.read_magic(stream) == (1, 0)
     read_header = npy.read_array_header_1_0 if is_first_version else npy.read_array_header_2_0
@@ -54,8 +60,8 @@ def _load(stream: BinaryIO, n_bytes: int) -> np.ndarray:
         raise ValueError(f"expected three dimensions of numbers, found {shape} of {dtype}")
     if stream.tell() + math.prod(shape) * dtype.itemsize > n_bytes:
         raise ValueError("the file ends before its array does")
-    if math.prod(max(length, 1) for length in shape) >= 2**31:
-        raise ValueError(f"the shape {shape} is too large for one row")
+    if math.prod(shape) * VALUE_BYTES + shape[0] * (1 + shape[1]) * LIST_BYTES > MAX_ROW_BYTES:
+        raise TooManyValuesError(f"{path} has the shape {shape}, which is too large for one row")
     stream.seek(0)
     return npy.read_array(stream, allow_pickle=False)
 

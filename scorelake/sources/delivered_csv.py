@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one column order to all files and cannot split a file whose cells may
 hold line breaks. Here every file is matched by its own header, and a large one is cut at record
-boundaries so that many tasks read it.
+boundaries so that many tasks read it. Arrow parses the records; only ragged ones go through Python.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import islice
 from typing import Any, BinaryIO
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from scorelake.runtime import shuffle_width
 from scorelake.sources.files import Columns, Files, Opener
 
 PIECE_BYTES = 32 * 2**20
-RECORDS_PER_CHUNK = 10_000
+CELLS_PER_CHUNK = 100_000
 
 _CELL = rb'(?:"(?:[^"]++|"")*+"|[^",\r\n])[^,\r\n]*+'
 _COMPLETE_CELLS = re.compile(rb"(?:" + _CELL + rb"|[,\r\n])*+")
@@ -108,24 +110,62 @@ def _read_piece(
 ) -> Iterator[Columns]:
     with open_file() as stream:
         stream.seek(piece["start"])
-        content = io.BytesIO(stream.read(piece["end"] - piece["start"]))
-        if piece["start"]:
-            stream.seek(0)
-            header, records = next(_records(stream), []), _records(content, "utf-8")
-        else:
-            records = _records(content)
-            header = next(records, [])
+        content = stream.read(piece["end"] - piece["start"])
+        stream.seek(0)
+        header = next(_records(stream), [])
+    if not header:
+        return
+    if not content.isascii():
+        content = content.decode("utf-8" if piece["start"] else "utf-8-sig", "replace").encode()
     wanted = range(len(header)) if columns is None else list(map(_positions(header).get, columns))
+    sound, ragged = _parse(content, len(header))
+    records_per_chunk = CELLS_PER_CHUNK // max(len(wanted), 1) + 1
+    for chunk in sound.slice(0 if piece["start"] else 1).to_batches(records_per_chunk):
+        yield {"cells": _cell_lists(chunk, wanted), "is_ragged": pa.repeat(False, len(chunk))}
 
     def aligned(record: list[str]) -> list[str | None]:
         n_cells = len(record)
         return [(record[no] or None) if no is not None and no < n_cells else None for no in wanted]
 
-    while chunk := list(islice(records, RECORDS_PER_CHUNK)):
-        yield {
-            "cells": list(map(aligned, chunk)),
-            "is_ragged": [len(record) != len(header) for record in chunk],
-        }
+    for start in range(0, len(ragged), records_per_chunk):
+        records = [next(csv.reader([text])) for text in ragged[start : start + records_per_chunk]]
+        yield {"cells": list(map(aligned, records)), "is_ragged": [True] * len(records)}
+
+
+def _parse(content: bytes, n_cells: int) -> tuple[pa.Table, list[str]]:
+    """The records that have ``n_cells`` cells, and the text of all others."""
+    names, ragged = list(map(str, range(n_cells))), []
+
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        ragged.append(record.text)
+        return "skip"
+
+    # Behind an empty line, Arrow accepts an empty piece and strips no byte order mark from a cell.
+    sound = arrow_csv.read_csv(
+        pa.BufferReader(b"\n" + content),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content) + 2),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            check_utf8=False,
+        ),
+    )
+    if ragged and not _COMPLETE_CELLS.fullmatch(last := ragged[-1].encode()):
+        # The file ends inside quotes, so its last line break belongs to the cell.
+        ragged[-1] = content[content.rindex(last) :].decode()
+    return sound, ragged
+
+
+def _cell_lists(records: pa.RecordBatch, wanted: Sequence[int | None]) -> pa.Array:
+    """One list per record with its cells at the wanted positions, and null where there is none."""
+    absent, n_records = pa.nulls(len(records), pa.string()), len(records)
+    firsts = n_records * np.array([0 if no is None else no + 1 for no in wanted], dtype=np.int64)
+    places = np.add.outer(np.arange(n_records), firsts).ravel()
+    offsets = np.arange(n_records + 1, dtype=np.int32) * len(wanted)
+    cells = pa.concat_arrays([absent, *records.columns]).take(places)
+    return pa.ListArray.from_arrays(offsets, cells)
 
 
 def _scan_range(length: int, file: Mapping[str, Any], open_file: Opener) -> Iterator[Columns]:

@@ -14,6 +14,7 @@ import shutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -74,7 +75,7 @@ class Files:
         return replace(self, index=self.index.where(condition))
 
     def without(self, paths: DataFrame) -> Files:
-        """The few files whose ``file_path`` is not among ``paths``; no content is shuffled."""
+        """The files whose ``file_path`` is not among ``paths``."""
         left_over = self.index.select("file_path").join(paths, "file_path", "anti")
         return replace(self, index=lookup_join(self.index, left_over, ["file_path"]))
 
@@ -94,13 +95,11 @@ class Files:
         return self.read(partial(_copy_file, target), "copied boolean").count()
 
 
-def describe_problems(problems: DataFrame) -> str | None:
-    """Count rows of ``file_path`` and ``problem`` and name the first; None if there are none."""
-    count = problems.count()
-    if not count:
-        return None
-    first = problems.select("file_path", "problem").orderBy("file_path").take(NAMES_PER_WARNING)
-    return f"{count} file(s): " + "; ".join(f"{path} ({problem})" for path, problem in first)
+def describe_problems(problems: DataFrame) -> Iterator[str]:
+    """Name all rows of ``file_path`` and ``problem``, in texts short enough for one warning."""
+    rows = problems.select("file_path", "problem").orderBy("file_path").toLocalIterator()
+    while some := list(islice(rows, NAMES_PER_WARNING)):
+        yield f"{len(some)} file(s): " + "; ".join(f"{path} ({problem})" for path, problem in some)
 
 
 def _open_store(uri: str) -> tuple[fs.FileSystem, str]:

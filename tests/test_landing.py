@@ -5,22 +5,25 @@ import io
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from scorelake.errors import MissingInputError
+from scorelake.errors import EmptyResultError, MissingInputError
 from scorelake.plans import bronze, deliveries, gold_sql, lakehouse
 from scorelake.plans.common_sql import DECIMAL, MEASUREMENTS
 from scorelake.sources.delivered_arrays import read_images
-from scorelake.sources.delivered_csv import read_records
+from scorelake.sources.delivered_csv import _read_piece, read_records
 from scorelake.sources.files import Files
 from scorelake.sources.landing import restore_landing_folder
 from scorelake.streaming.lake import bronze_ingest_stream
-from tests.awkward_tables import npy
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -143,10 +146,14 @@ def test_arrays_decode_whatever_their_storage_type(spark, data_dir, caplog):
     assert "could not decode" in caplog.text
 
 
-def test_an_array_of_countless_empty_rows_is_set_aside(spark):
-    file = ("d/image_arrays_train/A.npy", npy(np.zeros((10**6, 10**6, 0))))
-    rows = spark.createDataFrame([file], "file_path string, file_bytes binary")
-    assert "too large" in read_images(Files.in_table(rows)).first()["problem"]
+@pytest.mark.parametrize("shape", [(10**6, 10**6, 0), (4, 2**13, 2**13)])
+def test_a_sound_array_that_no_row_can_hold_fails_by_name(spark, tmp_path, shape):
+    with open(tmp_path / "huge.npy", "wb") as file:
+        header = {"descr": "|u1", "fortran_order": False, "shape": shape}
+        np.lib.format.write_array_header_1_0(file, header)
+        file.truncate(file.tell() + np.prod(shape))
+    with pytest.raises(PythonException, match="huge.npy .* too large"):
+        read_images(Files.in_folder(spark, str(tmp_path))).collect()
 
 
 def test_schema_inference_weighs_all_files_of_a_table(spark, data_dir):
@@ -242,11 +249,36 @@ def test_missing_landing_folder_is_named(spark, tmp_path):
         bronze.ingest_bronze(spark, str(tmp_path / "nowhere"), str(tmp_path / "bronze"))
 
 
-def test_empty_landing_folder_gives_an_empty_manifest_and_names_leftovers(spark, tmp_path, caplog):
+def test_empty_landing_folder_gives_an_empty_manifest(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "out/tabular/visits").mkdir(parents=True)
     assert bronze.ingest_bronze(spark, str(tmp_path / "landing"), str(tmp_path / "out")).isEmpty()
-    assert "tabular/visits is left over" in caplog.text
+
+
+def test_withdrawn_files_leave_bronze_and_stop_the_flow(spark, small_dir, tmp_path, caplog):
+    complete, lake = restore_landing_folder(spark, small_dir), str(tmp_path / "lake")
+    reduced, warehouse = str(tmp_path / "reduced"), Mock()
+    remaining = ~F.col("file_path").rlike(r"Train\.csv$|\.txt$")
+    Files.in_folder(spark, complete).where(remaining).copy_to(reduced)
+    bronze.ingest_bronze(spark, complete, f"{lake}/bronze")
+    assert bronze.read_texts(spark, f"{lake}/bronze").copy_to(str(tmp_path / "texts")) > 0
+
+    with pytest.raises(EmptyResultError):
+        lakehouse.run_lakehouse(spark, reduced, lake, warehouse)
+    assert not warehouse.mock_calls
+    assert spark.read.parquet(f"{lake}/bronze/tabular/Train").isEmpty()
+    assert bronze.read_texts(spark, f"{lake}/bronze").index.isEmpty()
+    assert "survey_notes.txt (no longer delivered)" in caplog.text
+
+
+@settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
+@given(st.sampled_from(["a", "a,b", ""]), st.text('aé,,""\n\r \0\ufeff', max_size=25))
+def test_arrow_and_python_find_the_same_records(header, body):
+    content = f"{header}\n{body}".encode()
+    names, lines = parse_csv(content)
+    padded = [[cell or None for cell in [*line, *[""] * len(names)][: len(names)]] for line in lines]
+    chunks = _read_piece(None, {"start": 0, "end": len(content)}, lambda: io.BytesIO(content))
+    found = [tuple(row.values()) for chunk in chunks for row in pa.table(chunk).to_pylist()]
+    assert_same_rows(found, [(cells, len(line) != len(names)) for cells, line in zip(padded, lines)])
 
 
 def test_a_file_cannot_be_copied_out_of_its_folder(spark, tmp_path):
