@@ -23,7 +23,6 @@ from scorelake.sources.tables import read_samples
 
 QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 INTERACTION_BINS = 10
-TOP_FINDINGS = 10
 
 # A figure beyond its limit raises an alert.
 ALERT_LIMITS = {
@@ -107,12 +106,9 @@ def _overview_and_duplicates(samples: DataFrame, columns: Sequence[str]) -> Data
         *_figures("overview", {name: F.col(name) for name in totals.columns}),
         _finding("alerts", "duplicates", F.nullif("n_duplicate_rows", F.lit(0))),
     )
-    most_repeated = (
-        distinct.where(copies > 1).orderBy(copies.desc(), *map(column, columns)).limit(TOP_FINDINGS)
-    )
     content = F.to_json(F.struct(*map(column, columns)))
     duplicate = _finding("duplicates", "n_rows", copies, detail=content)
-    return overview.union(_report(most_repeated, duplicate))
+    return overview.union(_report(distinct.where(copies > 1), duplicate))
 
 
 def _variables(samples: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """The exploratory report against pandas."""
 
+import json
 import math
 
 import pandas as pd
 import pytest
 
-from scorelake.plans.profile_report import full_profile_report
+from scorelake.plans.profile_report import full_profile_report, profile_report
 from tests.support import records
 
 
@@ -72,3 +73,21 @@ def test_alerts_name_the_columns_beyond_their_limits(case):
     assert alerted("missing") == set(samples.columns[samples.isna().mean() > 0.01])
     assert alerted("constant") == set(samples.columns[samples.nunique() == 1])
     assert alerted("high_cardinality") == ({"field_id"} if len(samples) > 50 else set())
+
+
+def test_every_group_of_duplicates_is_listed(spark):
+    rows = [(float(no), 0.5, "a") for no in range(13) for _ in range(no + 1)]
+    keyed = [(key, *row) for key, row in enumerate(rows)]
+    table = spark.createDataFrame(keyed, "id long, x double, y double, label string")
+    listed = findings(records(profile_report(table, "id", "label")), "duplicates", "n_rows")
+    found = {json.loads(row["detail"])["x"]: row["value"] for row in listed}
+    assert found == {no: no + 1 for no in range(1, 13)}
+
+
+def test_skewness_and_kurtosis_are_the_standardised_moments(case):
+    samples, report = case
+    varying = samples.select_dtypes("number").loc[:, lambda numbers: numbers.nunique() > 1]
+    z = (varying - varying.mean()) / varying.std(ddof=0)
+    for metric, expected in {"skewness": (z**3).mean(), "kurtosis": (z**4).mean() - 3}.items():
+        found = {row["column_a"]: row["value"] for row in report if row["metric"] == metric}
+        assert found == pytest.approx(expected.to_dict())
