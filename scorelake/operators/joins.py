@@ -175,3 +175,13 @@ def lookup_join(
     if lookup_bytes <= BROADCAST_BYTES:
         return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
     return BalancedJoin.measure([facts, lookup], on, how, null_safe).rows()
+
+
+def narrowed_to(keys: DataFrame, tables: Sequence[DataFrame]) -> Sequence[DataFrame]:
+    """The tables for an inner join with ``keys``, cut down and stored without a shuffle.
+
+    Keys too large to broadcast leave the tables as they are, for the join itself to sort out.
+    """
+    if keys.agg(size_in_bytes(keys)).first()[0] > BROADCAST_BYTES:
+        return tables
+    return [materialize(table.join(F.broadcast(keys), keys.columns, "semi")) for table in tables]

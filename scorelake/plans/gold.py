@@ -6,11 +6,12 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from scorelake import domain
 from scorelake.domain import FEATURES, LABEL, NITROGEN, ORGANIC_MATTER, PH, RAIN, SCORE, YIELD
 from scorelake.functions.numbers import double, label_by_threshold, row_mean
-from scorelake.operators.columns import column_statistics, columns_containing
+from scorelake.operators.columns import column_statistics, columns_containing, columns_of_type
 from scorelake.operators.imputation import fill_gaps
 from scorelake.operators.scoring import weighted_score, with_weighted_score
 from scorelake.plans.silver import FIELD_KEY, BronzeTables, build_silver
@@ -43,7 +44,8 @@ def score_fields(silver: DataFrame, recent_rain: float) -> DataFrame:
     undelivered = [name for name in needed if name not in silver.columns]
     if undelivered:
         log.warning("silver has no %s; taken as missing in every row", ", ".join(undelivered))
-    history = row_mean(columns_containing(silver, MONTHLY_RAIN_MARK))
+    numbers = silver.drop(*columns_of_type(silver, StringType))
+    history = row_mean(columns_containing(numbers, MONTHLY_RAIN_MARK))
     inputs = silver.withColumns(dict.fromkeys(undelivered, double(None))).select(
         FIELD_KEY,
         blend_rain(history, F.lit(recent_rain)).alias(RAIN),

@@ -10,7 +10,7 @@ from scorelake.plans.bronze import ingest_bronze
 from scorelake.plans.gold import build_gold
 from scorelake.plans.publishing import FINAL_TABLE, publish_gold, scratch_warehouse
 from scorelake.plans.silver import BronzeTables, build_silver
-from scorelake.runtime import scratch_folder
+from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources import storage
 from scorelake.sources.landing import restore_landing_folder
 from scorelake.sources.tables import table_path
@@ -63,12 +63,12 @@ def run_lakehouse(
 
 def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived deliveries through all layers and return the final warehouse table."""
-    warehouse = scratch_warehouse(spark)
-    run_lakehouse(
-        spark,
-        restore_landing_folder(spark, data_dir),
-        scratch_folder(spark, "lake"),
-        warehouse,
-        table_path(data_dir, "climate_responses"),
-    )
-    return warehouse.read(spark, FINAL_TABLE)
+    with scratch_warehouse(spark) as warehouse:
+        run_lakehouse(
+            spark,
+            restore_landing_folder(spark, data_dir),
+            scratch_folder(spark, "lake"),
+            warehouse,
+            table_path(data_dir, "climate_responses"),
+        )
+        return materialize(warehouse.read(spark, FINAL_TABLE))

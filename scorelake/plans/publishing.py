@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from scorelake.domain import LABEL, SCORE
 from scorelake.operators.columns import stack_tables
 from scorelake.plans.gold import rebuild_gold
-from scorelake.runtime import scratch_folder
+from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources.tables import read_parquet
 from scorelake.sources.warehouse import CatalogWarehouse, Warehouse
 
@@ -48,13 +49,18 @@ def warehouse_summary(
     )
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A catalog namespace of its own in scratch space, so that a trial touches no real table."""
-    return CatalogWarehouse(f"scorelake_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new catalog database in scratch space, for a trial; it is dropped when the trial ends."""
+    warehouse = CatalogWarehouse(f"scorelake_{uuid.uuid4().hex}", scratch_folder(spark, "tables"))
+    try:
+        yield warehouse
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold, publish it to both scoring tables and summarise what they hold."""
-    warehouse = scratch_warehouse(spark)
-    publish_gold(spark, rebuild_gold(spark, data_dir), warehouse)
-    return warehouse_summary(spark, warehouse)
+    with scratch_warehouse(spark) as warehouse:
+        publish_gold(spark, rebuild_gold(spark, data_dir), warehouse)
+        return materialize(warehouse_summary(spark, warehouse))

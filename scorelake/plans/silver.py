@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 from scorelake.errors import EmptyResultError
 from scorelake.functions.images import pixel_mean
 from scorelake.functions.numbers import parse_number
-from scorelake.operators.columns import column, columns_of_type
-from scorelake.operators.joins import BalancedJoin, key_counts, suffix_shared_columns
+from scorelake.operators.columns import column, columns_except, columns_of_type
+from scorelake.operators.joins import BalancedJoin, key_counts, narrowed_to, suffix_shared_columns
 from scorelake.plans import bronze
-from scorelake.runtime import scratch_folder
+from scorelake.runtime import materialize, scratch_folder
 from scorelake.sources import landing, schemas
 from scorelake.sources.batches import read_intact_batches
 from scorelake.sources.tables import read_parquet, replace_parquet, table_path
@@ -27,8 +27,10 @@ FIELD_KEY = "field_id"
 NUMERIC_COLUMNS = {
     "harvest_year|quality": "int",
     "site_id": "bigint",
-    "yield|soil_.*|climate_.*|.*_pr.*": "double",
+    r"yield|soil_.*_mean|climate_.*\d.*|.*_pr": "double",
 }
+# Where bronze notes a row's file and, if it was streamed, its batch.
+BOOKKEEPING_COLUMNS = (bronze.SOURCE_FILE, "_batch")
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,13 @@ class BronzeTables:
 def conform(table: DataFrame) -> DataFrame:
     """Give a bronze table silver's names and types.
 
-    Names become lower case with ``_`` for ``-``, and spellings of one name are merged. Numbers
-    delivered as text are parsed, anything else in their place becoming null. Bookkeeping
-    columns, whose names start with an underscore, are dropped.
+    Names become lower case with ``_`` for ``-``, and spellings of one name are merged. The known
+    numeric columns are parsed if they were delivered as text, anything but a number becoming null.
+    Bronze's own bookkeeping columns are dropped, and all others pass unchanged.
     """
     texts = set(columns_of_type(table, T.StringType))
     spellings = defaultdict(list)
-    for name in (name for name in table.columns if not name.startswith("_")):
+    for name in columns_except(table, BOOKKEEPING_COLUMNS):
         clean = name.lower().replace("-", "_")
         kinds = (kind for pattern, kind in NUMERIC_COLUMNS.items() if re.fullmatch(pattern, clean))
         kind = next(kinds, None) if name in texts else None
@@ -90,11 +92,16 @@ def refine(images: DataFrame, harvests: DataFrame, measurements: DataFrame) -> B
 
     Images shrink to their mean before anything is shuffled.
     """
-    means = images.select(
-        F.col("image_id").alias(FIELD_KEY), pixel_mean(F.col("pixels")).alias("pixel_mean")
-    )
     records = suffix_shared_columns(harvests, measurements, [FIELD_KEY])
-    return BalancedJoin.measure([means, *records], [FIELD_KEY])
+    return BalancedJoin.measure([_image_means(images), *records], [FIELD_KEY])
+
+
+def refine_batch(images: DataFrame, harvests: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The rows of `refine` for a few images. Only their records are counted and shuffled."""
+    means = materialize(_image_means(images))
+    records = suffix_shared_columns(harvests, measurements, [FIELD_KEY])
+    relevant = narrowed_to(means.select(FIELD_KEY), records)
+    return BalancedJoin.measure([means, *relevant], [FIELD_KEY]).rows()
 
 
 def build_silver(
@@ -135,3 +142,8 @@ def audit_keys(spark: SparkSession, tables: BronzeTables) -> DataFrame:
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field ids the silver join keeps, loses or multiplies."""
     return audit_keys(spark, BronzeTables.in_folder(data_dir))
+
+
+def _image_means(images: DataFrame) -> DataFrame:
+    mean = pixel_mean(F.col("pixels")).alias("pixel_mean")
+    return images.select(F.col("image_id").alias(FIELD_KEY), mean)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.functions import verdicts
 from scorelake.functions.numbers import array_mean
-from scorelake.operators.ranking import latest_per_group
 from scorelake.plans import audit
 from scorelake.plans.monitoring import ENTRY, TREND_LENGTH
 from scorelake.runtime import scratch_folder
@@ -84,19 +84,13 @@ def start_field_trends(
 ) -> StreamingQuery:
     """Keep each field's last 20 pairs of entry id and percent; `field_trends` presents them.
 
-    The table itself is the state. A batch is cut down to 20 entries per field before it is
-    shuffled, where a stateful operator would send all of a busy field's entries to one task.
+    The pairs live in the state store, so a batch reads only its own fields. They are kept by
+    Spark's bounded top-k aggregate, which cuts a busy field down before the shuffle.
     """
-    table = field_table(table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrivals = latest_per_group(batch, table.keys, ENTRY, "percent", TREND_LENGTH)
-        newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-        kept = F.reverse(F.slice(newest_first, 1, TREND_LENGTH)).alias("latest")
-        table.upsert(table.with_stored(arrivals, batch_id).groupBy(*table.keys).agg(kept), batch_id)
-
+    newest = InternalFunction.collect_top_k(F.struct(ENTRY, "percent"), TREND_LENGTH, False)
     usable = _with_percent(entries).select("field_id", ENTRY, "percent").dropna()
-    return start_job(usable, merge, table_dir, every)
+    trends = usable.groupBy("field_id").agg(F.sort_array(newest).alias("latest"))
+    return start_job(trends, field_table(table_dir).upsert, table_dir, every)
 
 
 def field_trends(spark: SparkSession, table_dir: str) -> DataFrame:

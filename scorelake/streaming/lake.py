@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.plans import bronze
-from scorelake.plans.silver import BronzeTables, refine
+from scorelake.plans.silver import BronzeTables, refine_batch
 from scorelake.runtime import scratch_folder
 from scorelake.sources import landing, schemas
 from scorelake.sources.files import Files
@@ -27,11 +27,11 @@ def start_bronze(arrivals: DataFrame, bronze_dir: str, every: str | None = None)
 def start_silver(
     images: DataFrame, tables: BronzeTables, silver_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to silver each arriving image, joined with the harvests and measurements by then."""
+    """Append to silver each arriving image, joined with the records stored at the start."""
+    records = tables.read_records(images.sparkSession)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        joined = refine(batch, *tables.read_records(batch.sparkSession))
-        append_batch(joined.rows(), silver_dir, batch_id)
+        append_batch(refine_batch(batch, *records), silver_dir, batch_id)
 
     return start_job(images, extend, silver_dir, every)
 

@@ -7,7 +7,7 @@ failure overwrites its own first attempt.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,14 @@ class KeyedTable:
 
     A batch writes only the rows that it changed, and readers take each key's newest. Every
     ``snapshot_interval`` batches the whole table is written, so that reads need no older batch.
+    A job then removes the batches that it has itself written before the previous snapshot, which
+    leaves a running reader one interval to finish. Batches of earlier runs are never removed.
     """
 
     folder: str
     keys: Sequence[str]
     snapshot_interval: int = 20
+    _own_batches: set[int] = field(default_factory=set, init=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's changed rows, one per key."""
@@ -54,6 +57,8 @@ class KeyedTable:
             stored = self._versions(changes.sparkSession, batch_id - 1)
             changes = self._newest(stored.unionByName(changes.withColumn(BATCH, F.lit(batch_id))))
         append_batch(changes, self.folder, batch_id)
+        self._own_batches.add(batch_id)
+        self._remove_superseded(changes.sparkSession, batch_id)
 
     def with_stored(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """A batch's rows together with what the table held for the same keys before it."""
@@ -72,6 +77,13 @@ class KeyedTable:
                 return self._newest(self._versions(spark, batch_id))
         raise MissingInputError(f"no batch has been written to {self.folder}")
 
+    def _remove_superseded(self, spark: SparkSession, batch_id: int) -> None:
+        previous_snapshot = (batch_id // self.snapshot_interval - 1) * self.snapshot_interval
+        for old_id in [no for no in self._own_batches if no < previous_snapshot]:
+            store, path = storage.hadoop_path(spark, f"{self.folder}/{batch_partition(old_id)}")
+            store.delete(path, True)
+            self._own_batches.remove(old_id)
+
     def _versions(self, spark: SparkSession, last_batch: int) -> DataFrame:
         since_snapshot = range(last_batch - last_batch % self.snapshot_interval, last_batch + 1)
         paths = [f"{self.folder}/{batch_partition(batch_id)}" for batch_id in since_snapshot]

@@ -8,6 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from scorelake.domain import FEATURES, LABEL, SAMPLE_KEY
 
@@ -25,6 +28,25 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_plans():
+    """Collect the physical plan of everything that is written or checkpointed meanwhile."""
+    plans = []
+
+    def recording(method):
+        def record_then_run(owner, *arguments, **options):
+            plans.append(physical_plan(owner if isinstance(owner, DataFrame) else owner._df))
+            return method(owner, *arguments, **options)
+
+        return record_then_run
+
+    sinks = [(DataFrameWriter, name) for name in ("parquet", "csv", "json", "saveAsTable")]
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, name in [*sinks, (DataFrame, "checkpoint")]:
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield plans
+
+
 def stored_records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -26,14 +26,23 @@ def warehouse(tmp_path):
 def test_conform_lowers_names_merges_spellings_and_parses_numbers(spark):
     table = spark.createDataFrame(
         [("007", "1.5", None, "3 t", "x"), ("b", None, "2", "4", "y")],
-        ["Field_ID", "SOIL_a-b", "soil_a_b", "Yield", "_source_file"],
+        ["Field_ID", "SOIL_a-b_mean", "soil_a_b_mean", "Yield", "_source_file"],
     )
     assert records(silver.conform(table)) == [
-        {"field_id": "007", "soil_a_b": 1.5, "yield": None},
-        {"field_id": "b", "soil_a_b": 2.0, "yield": 4.0},
+        {"field_id": "007", "soil_a_b_mean": 1.5, "yield": None},
+        {"field_id": "b", "soil_a_b_mean": 2.0, "yield": 4.0},
     ]
 
 
+def test_other_text_columns_pass_silver_and_do_not_disturb_gold(spark):
+    texts = {"soil_type": "loam", "home_province": "Kivu", "climate_zone": "Aw", "_note": "new"}
+    schema = ", ".join([SILVER_INPUTS, *(f"{name} string" for name in texts)])
+    row = ("a", 2.0, 50.0, 60.0, 1.0, 1.0, *texts.values())
+    conformed = silver.conform(spark.createDataFrame([row], schema))
+    assert tuples(conformed) == [row]
+    assert tuples(gold.score_fields(conformed, 0.0).select("final_precipitation")) == [(35.0,)]
+
+
 def test_empty_silver_fails_and_keeps_the_old_table(spark, awkward_dir, tmp_path):
     silver_dir, unmatched = str(tmp_path / "silver"), shutil.copytree(awkward_dir, tmp_path / "in")
     matching = silver.BronzeTables.in_folder(awkward_dir)
@@ -133,9 +142,19 @@ def test_damaged_batches_are_named_and_left_out_whole(spark, medium_dir, tmp_pat
     # Damage made up for the test: one file cut short, one with a hole behind its first rows.
     (folder / "cut.parquet").write_bytes(whole[: len(whole) // 2])
     (folder / "a hole.parquet").write_bytes(whole[:100_000] + bytes(40_000) + whole[140_000:])
-    (folder / "copy.bak").write_bytes(whole)
+    more_damaged = [f"empty {no}.parquet" for no in range(25)]
+    for name in more_damaged:
+        (folder / name).touch()
+    for name in ("copy.bak", "_second.parquet", ".third.parquet"):
+        (folder / name).write_bytes(whole)
 
     inventory = records(imagery.batch_inventory(spark, str(folder)))
     n_images = len(stored_records(medium_dir, "field_images"))
-    assert sum(batch["n_images"] for batch in inventory) == n_images
-    assert "cut.parquet" in caplog.text and "a hole.parquet" in caplog.text
+    assert sum(batch["n_images"] for batch in inventory) == 3 * n_images
+    assert all(name in caplog.text for name in ["cut.parquet", "a hole.parquet", *more_damaged])
+
+
+def test_a_trial_leaves_no_database_behind(spark, small_dir):
+    before = spark.catalog.listDatabases()
+    assert not publishing.warehouse_refresh(spark, small_dir).isEmpty()
+    assert spark.catalog.listDatabases() == before

@@ -10,13 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorelake.errors import MissingInputError
-from scorelake.plans import bronze, requests_sql, serving, silver_sql
-from scorelake.plans.silver import BronzeTables, build_silver
+from scorelake.ml import recipes
+from scorelake.ml.boosting import Boosted
+from scorelake.ml.learners import Forest, Logistic
+from scorelake.plans import bronze, preparation, requests_sql, serving, silver_sql
+from scorelake.plans.silver import BronzeTables, build_silver, refine_batch
 from scorelake.sources import schemas
 from scorelake.sources.landing import restore_landing_folder
+from scorelake.sources.tables import read_samples, read_table
 from scorelake.streaming import dashboards, dashboards_sql, feeds, intake, intake_sql, lake
 from scorelake.streaming.sinks import KeyedTable, read_appended
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, stored_plans, tuples
 
 FEED_SCHEMAS = {
     "landing_files": schemas.LANDING_FILES,
@@ -148,3 +152,50 @@ def test_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
     assert {path.split("/")[-2] for path in current.inputFiles()} == {"_batch=2", "_batch=3"}
     with pytest.raises(MissingInputError):
         replace(table, folder=f"{tmp_path}/nowhere").read(spark)
+
+
+def test_keyed_table_removes_only_its_own_superseded_batches(spark, tmp_path):
+    earlier_run, table = (KeyedTable(str(tmp_path), ["id"], snapshot_interval=2) for _ in range(2))
+    for batch_id in range(7):
+        changes = spark.range(batch_id, batch_id + 1).selectExpr("id", "1 AS value")
+        (table if batch_id else earlier_run).upsert(changes, batch_id)
+    assert sorted(os.listdir(tmp_path)) == [f"_batch={no}" for no in (0, 4, 5, 6)]
+    assert table.read(spark).count() == 7
+
+
+def test_a_silver_batch_shuffles_none_of_the_stored_records(spark, small_dir):
+    tables = BronzeTables.in_folder(small_dir)
+    with stored_plans() as plans:
+        joined = refine_batch(tables.read_images(spark), *tables.read_records(spark))
+    scans = [plan for plan in plans if "FileScan parquet [field_id" in plan]
+    assert len(scans) == 2 and not any("hashpartitioning" in plan for plan in scans)
+    assert not joined.inputFiles()
+
+
+def test_a_saved_vote_answers_the_stream_and_hostile_bodies_stall_nothing(
+    spark, small_dir, tmp_path
+):
+    model, feed, live, bulk = (str(tmp_path / name) for name in ("model", "feed", "live", "bulk"))
+    recipe = replace(recipes.PRODUCTION, learners=(Forest(4, 4), Boosted(3, 0.3, 2), Logistic(20)))
+    samples = preparation.clean_samples(read_samples(spark, small_dir))
+    recipe.fit(samples).classifier.save(spark, model)
+    # Bodies made up for the test: one cut inside a megabyte of quotes, one with a repeated name.
+    members = ",".join(f'"name {no}":1' for no in range(100_000))
+    hostile = [(-1, '{"remark":"' + '\\"a' * 350_000), (-2, f'{{"features":{{{members},"name 0":2}}}}')]
+    hostile = spark.createDataFrame(hostile, "request_id long, body string")
+    requests = read_table(spark, small_dir, "scoring_requests")
+    requests.unionByName(hostile, allowMissingColumns=True).write.parquet(feed)
+
+    started = time.monotonic()
+    stream = feeds.read_feed(spark, feed, schemas.SCORING_REQUESTS)
+    assert intake.start_scoring(stream, model, live).awaitTermination(120)
+    answers = serving.answer_requests(spark.read.parquet(feed), model, bulk)
+    assert time.monotonic() - started < 120
+    logged = read_appended(spark, f"{live}/{intake.PREDICTION_LOG}")
+    assert_same_rows(
+        tuples(logged.selectExpr("entry_id", "target_label", "double(confidence)")),
+        tuples(answers.select("request_id", "predicted_label", "confidence_score")),
+    )
+    for output in (live, bulk):
+        rejected = spark.read.parquet(f"{output}/{serving.REJECTED}").where("request_id < 0")
+        assert tuples(rejected.select("request_id", "outcome")) == [(-1, "bad_json")]
