@@ -25,9 +25,11 @@ from scorelake.plans import (
     gold,
     lakehouse,
     publishing,
+    release,
     serving,
     silver,
     training,
+    weather,
 )
 from scorelake.session import build_session
 from scorelake.sources import schemas, storage
@@ -59,6 +61,9 @@ LOCATIONS = {
     "gold": "the gold table",
     "samples": "Parquet table with the four features, such as gold",
     "model": "folder of the saved model",
+    "production": "folder of the production model",
+    "serving": "folder of the serving model",
+    "weather": "Parquet table of weather responses",
     "runs": "the run table",
     "data": "folder of the CSV exports",
     "requests": "Parquet table of scoring requests",
@@ -151,6 +156,23 @@ def compare_models(spark: SparkSession, args: Namespace) -> None:
     experiments.crown_champion(_samples(spark, args), args.model).show(truncate=False)
 
 
+def compare_balancing(spark: SparkSession, args: Namespace) -> None:
+    """Train a forest for each way of balancing the classes, and record the runs."""
+    experiments.compare_balancing(_samples(spark, args), args.runs, args.neighbours).show()
+
+
+def run_release(spark: SparkSession, args: Namespace) -> None:
+    """Retrain the champion, train the serving model from its export and answer requests."""
+    requests = read_parquet(spark, args.requests, "requests")
+    release.run_release(_samples(spark, args), requests, args.data, args.production, args.serving)
+
+
+def daily_weather(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of daily rain and soil wetness per site."""
+    responses = read_parquet(spark, args.weather, "weather responses")
+    replace_parquet(weather.daily_readings(responses), args.output)
+
+
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Predict the loan status of a whole table with a saved model."""
     predictions = serving.predict_table(_samples(spark, args), args.model, args.risk_threshold)
@@ -228,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     layers.add_argument("--stop-after", choices=lakehouse.LAYERS, default=lakehouse.LAYERS[-1])
     layers.add_argument("--from-scratch", action="store_true", help="ignore an unfinished run")
     command(load_harvests, "landing", "output", "quarantine")
+    command(daily_weather, "weather", "output")
     command(snapshot, "gold", "tables")
     command(export_schema, "samples", "data", "model")
 
@@ -239,6 +262,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(train_from_export, "data", "model")
     command(try_weighted_vote, "samples")
     command(compare_models, "samples", "model")
+    command(compare_balancing, "samples", "runs").add_argument(
+        "--neighbours", type=int, nargs="+", default=[1, 3], help="neighbour counts for SMOTE"
+    )
+    command(run_release, "samples", "requests", "data", "production", "serving")
     command(predict, "samples", "model", "output").add_argument(
         "--risk-threshold", type=float, help="decide for high risk from this probability on"
     )
@@ -286,7 +313,7 @@ def _require(options: argparse.ArgumentParser, *locations: str) -> argparse.Argu
 
 
 def _offer_weather(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    options.add_argument("--weather", help="Parquet table of weather responses")
+    options.add_argument("--weather", help=LOCATIONS["weather"])
     return options
 
 

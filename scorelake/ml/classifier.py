@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -86,6 +87,10 @@ class Classifier:
             .drop(*inputs, *votes)
         )
 
+    def by_label(self) -> Column:
+        """The predicted ``probabilities`` as a map from label to probability."""
+        return F.map_from_arrays(F.lit(list(self.codes.labels)), "probabilities")
+
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Replace the model in a folder. Until the last step, the folder is marked not ready."""
         storage.write_json(spark, f"{model_dir}/{MODEL_FILE}", {"ready": False})
@@ -112,7 +117,7 @@ class Classifier:
             raise MissingInputError(f"the model in {model_dir} has not been saved completely")
         scaler, codes = Scaler.load(spark, model_dir), LabelCodes.load(spark, model_dir)
         members = [
-            load_member(spark, f"{model_dir}/member-{no}", name)
+            load_member(spark, _member_folder(model_dir, description, no), name)
             for no, name in enumerate(description["members"])
         ]
         return cls(scaler, codes, members, description["weights"])
@@ -120,3 +125,17 @@ class Classifier:
     def _input(self, feature: str) -> Column:
         z_score = F.coalesce(self.scaler.standardized(feature), F.lit(0.0))
         return F.greatest(F.least(z_score, F.lit(Z_LIMIT)), F.lit(-Z_LIMIT))
+
+
+def copy_members(spark: SparkSession, source_dir: str, target_dir: str) -> None:
+    """Copy a saved vote without loading it, into folders that no earlier model's files share."""
+    description = storage.read_json(spark, f"{source_dir}/{MODEL_FILE}", "saved model")
+    copied = {**description, "folder_prefix": f"member-{uuid.uuid4().hex}"}
+    for no in range(len(description.get("members", []))):
+        source = _member_folder(source_dir, description, no)
+        storage.copy(spark, source, _member_folder(target_dir, copied, no))
+    storage.write_json(spark, f"{target_dir}/{MODEL_FILE}", copied)
+
+
+def _member_folder(model_dir: str, description: dict, no: int) -> str:
+    return f"{model_dir}/{description.get('folder_prefix', 'member')}-{no}"

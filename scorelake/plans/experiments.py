@@ -10,16 +10,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.domain import FEATURES, LABEL, SAMPLE_KEY
+from scorelake.domain import FEATURES, HIGH_RISK, LABEL, SAMPLE_KEY
 from scorelake.ml import recipes
 from scorelake.ml.evaluation import Evaluation
-from scorelake.ml.learners import Learner, Tree
+from scorelake.ml.learners import Forest, Learner, Tree
 from scorelake.ml.recipes import Fitted, Recipe
+from scorelake.operators.classes import class_sizes
 from scorelake.operators.splitting import assign_folds
 from scorelake.plans.features import ENGINEERED, with_engineered_features
 from scorelake.plans.preparation import clean_samples, is_complete
 from scorelake.plans.training import hold_out, sample_verdicts, with_sample_keys
 from scorelake.runtime import concurrently, materialize, on_all_cores, scratch_folder
+from scorelake.sources.runs import append_training_run
 from scorelake.sources.tables import read_samples
 
 log = logging.getLogger(__name__)
@@ -105,6 +107,50 @@ def cross_validate(
     )
 
 
+def compare_balancing(
+    samples: DataFrame,
+    runs_dir: str,
+    neighbour_counts: Sequence[int] = (1, 3),
+    forest: Forest = recipes.TUNED_FOREST,
+) -> DataFrame:
+    """One forest per way of balancing the classes, all on one split, and a run record of each.
+
+    ``parent_distance`` is the mean standardised distance between a synthetic row's two parents.
+    """
+    spark, split = samples.sparkSession, hold_out(clean_samples(samples))
+    plain = Recipe("balancing", [replace(forest, balanced=False)])
+    trials = {
+        ("none", 0): plain,
+        ("weights", 0): replace(plain, learners=[replace(forest, balanced=True)]),
+        ("random", 0): replace(plain, balancing="random"),
+        **{("smote", k): replace(plain, balancing="smote", neighbours=k) for k in neighbour_counts},
+    }
+    before = {label: size - split.quotas[label] for label, size in split.sizes.items()}
+
+    def run_trial(trial: tuple[str, int]) -> tuple[int, dict[str, float | None]]:
+        fitted = trials[trial].fit(split.train)
+        log.info("%s: class counts %s became %s", trial, before, class_sizes(fitted.rows, LABEL))
+        evaluation = Evaluation.of(fitted.classifier.predict(split.test), LABEL)
+        n_caught = evaluation.confusion().get((HIGH_RISK, HIGH_RISK), 0)
+        distance = fitted.rows.agg(F.avg("distance")).first()[0] if trial[1] else None
+        return fitted.n_rows, {
+            "parent_distance": distance,
+            "weighted_f1": evaluation.scores["weighted_f1"],
+            "risk_recall": n_caught / (split.quotas.get(HIGH_RISK) or 1),
+        }
+
+    rows = []
+    for (method, k), (n_train, metrics) in zip(trials, concurrently(spark, run_trial, trials)):
+        parameters = {**trials[method, k].parameters(), "method": method, "k_neighbours": k}
+        append_training_run(spark, runs_dir, plain.name, parameters, metrics)
+        rows.append((method, k, n_train, split.n_test, *metrics.values()))
+    return spark.createDataFrame(
+        rows,
+        "method string, k_neighbours int, n_train long, n_test long, parent_distance double, "
+        "weighted_f1 double, risk_recall double",
+    )
+
+
 def rank_features(samples: DataFrame, forest: Learner = recipes.TUNED_FOREST) -> DataFrame:
     """The features by their share of the impurity decrease in a forest grown on all samples."""
     fitted = Recipe("importance", [forest]).fit(with_sample_keys(clean_samples(samples)))
@@ -154,6 +200,12 @@ def cross_validate_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(read_samples(spark, data_dir))
 
 
+def balancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class weights, random copies and SMOTE with one or three neighbours, against no balancing."""
+    runs_dir = f"{scratch_folder(spark, 'balancing')}/runs"
+    return compare_balancing(read_samples(spark, data_dir), runs_dir)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features ranked by their importance in a random forest."""
     return rank_features(read_samples(spark, data_dir))

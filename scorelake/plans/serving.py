@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.domain import FEATURES, HIGH_RISK, LABEL, SAMPLE_KEY
+from scorelake.errors import ScorelakeError
 from scorelake.functions import advice
 from scorelake.functions.probabilities import class_by_threshold
 from scorelake.functions.verdicts import is_risk
@@ -19,6 +20,8 @@ from scorelake.sources.tables import read_samples, read_table, replace_parquet
 
 ANSWERS = "answers"
 REJECTED = "rejected"
+# The lender refuses a loan from this probability of high risk on.
+RISK_THRESHOLD = 0.3
 
 
 def predict_table(
@@ -26,16 +29,20 @@ def predict_table(
 ) -> DataFrame:
     """Add ``scorable`` and the saved model's predictions, null where a feature is missing.
 
-    With a ``risk_threshold`` there is also a ``decision``: high risk from that probability on,
-    whichever status is the most probable, and never below it.
+    With a ``risk_threshold`` there are also ``all_probabilities`` by label and a ``decision``:
+    high risk from that probability on, whichever status is the most probable, and never below it.
     """
     classifier = Classifier.load(rows.sparkSession, model_dir)
     predictions = classifier.predict(rows.withColumn("scorable", classifier.is_scorable()))
     if risk_threshold is None:
         return predictions
+    if HIGH_RISK not in classifier.codes.labels:
+        raise ScorelakeError(f"the model in {model_dir} has no {HIGH_RISK} label to decide on")
     risk_code = classifier.codes.labels.index(HIGH_RISK)
     decided = class_by_threshold(F.col("probabilities"), risk_code, risk_threshold)
-    return predictions.withColumn("decision", classifier.codes.decode(decided))
+    return predictions.withColumns(
+        {"all_probabilities": classifier.by_label(), "decision": classifier.codes.decode(decided)}
+    )
 
 
 def answer(requests: DataFrame, classifier: Classifier) -> DataFrame:
@@ -65,14 +72,13 @@ def answer_requests(deliveries: DataFrame, model_dir: str, output_dir: str) -> D
     classifier = Classifier.load(deliveries.sparkSession, model_dir)
     requests = materialize(validate_requests(deliveries))
     replace_parquet(rejections(requests), f"{output_dir}/{REJECTED}")
-    by_label = F.map_from_arrays(F.lit(list(classifier.codes.labels)), "probabilities")
     answers = answer(requests, classifier).select(
         REQUEST_KEY,
         *FEATURES,
         "predicted_class",
         "predicted_label",
         F.col("confidence").alias("confidence_score"),
-        by_label.alias("all_probabilities"),
+        classifier.by_label().alias("all_probabilities"),
     )
     return replace_parquet(answers, f"{output_dir}/{ANSWERS}")
 
@@ -102,7 +108,7 @@ def assess(deliveries: DataFrame, model_dir: str, log_dir: str) -> DataFrame:
 
 def deploy_starter_model(spark: SparkSession, data_dir: str) -> str:
     """Train the quick starter model on all clean samples, save it and return its folder."""
-    samples = clean_samples(read_samples(spark, data_dir))
+    samples = materialize(clean_samples(read_samples(spark, data_dir)))
     model_dir = scratch_folder(spark, "model")
     recipes.STARTER.fit(samples).classifier.save(spark, model_dir)
     return model_dir
@@ -115,6 +121,21 @@ def predict_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(SAMPLE_KEY, LABEL, "scorable", "predicted_class", "predicted_label")
 
 
+def risk_threshold_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's status at the lender's risk threshold, and whether that flips the verdict."""
+    samples, model_dir = read_samples(spark, data_dir), deploy_starter_model(spark, data_dir)
+    return predict_table(samples, model_dir, RISK_THRESHOLD).select(
+        SAMPLE_KEY,
+        LABEL,
+        "scorable",
+        "all_probabilities",
+        F.col("all_probabilities")[HIGH_RISK].alias("risk_probability"),
+        "predicted_label",
+        F.col("decision").alias("decided_label"),
+        (F.col("decision") != F.col("predicted_label")).alias("flipped"),
+    )
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, label, confidence and all probabilities for every valid scoring request."""
     deliveries = read_table(spark, data_dir, "scoring_requests")

@@ -52,10 +52,12 @@ def sample_verdicts(predictions: DataFrame) -> DataFrame:
 
 
 def with_sample_keys(samples: DataFrame) -> DataFrame:
-    """The samples with a key; gold and CSV exports have none of their own."""
-    if SAMPLE_KEY in samples.columns:
-        return samples
-    return materialize(with_row_keys(samples, SAMPLE_KEY))
+    """The samples with a key, stored so that the passes of a training spare their source.
+
+    Gold and CSV exports have no key of their own.
+    """
+    has_key = SAMPLE_KEY in samples.columns
+    return materialize(samples if has_key else with_row_keys(samples, SAMPLE_KEY))
 
 
 def hold_out(samples: DataFrame) -> Split:

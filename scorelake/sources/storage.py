@@ -55,6 +55,13 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise OccupiedOutputError(f"{path} holds {name}, so it is not a table to replace")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file over ``target``, or a small folder to a ``target`` that is new."""
+    delete_source, configuration = False, spark._jsc.hadoopConfiguration()
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, delete_source, configuration)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace one small UTF-8 file, creating its folder."""
     filesystem, location = hadoop_path(spark, path)

@@ -1,6 +1,6 @@
 """Every query that SQL can state gives the same rows as DuckDB, by a plan that scales."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -13,6 +13,8 @@ from scorelake.plans import (
     exploration_sql,
     features,
     features_sql,
+    feedback,
+    feedback_sql,
     gold,
     gold_sql,
     holdout,
@@ -35,7 +37,7 @@ from scorelake.plans import (
     weather_sql,
 )
 from scorelake.streaming import dashboards, dashboards_sql, intake, intake_sql, lake, lake_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, stored_plans
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", " percentile(")
 
@@ -94,6 +96,9 @@ SQL_OF = {
     monitoring.confidence_dispersion: monitoring_sql.CONFIDENCE_DISPERSION,
     monitoring.confidence_outliers: monitoring_sql.CONFIDENCE_OUTLIERS,
     monitoring.inference_run_records: monitoring_sql.INFERENCE_RUN_RECORDS,
+    weather.climate_daily_table: weather_sql.CLIMATE_DAILY_TABLE,
+    feedback.input_drift_report: feedback_sql.INPUT_DRIFT_REPORT,
+    feedback.logged_verdict_feedback: feedback_sql.LOGGED_VERDICT_FEEDBACK,
     lake.silver_refine_stream: lake_sql.SILVER_REFINE_STREAM,
     intake.request_advisories_stream: intake_sql.REQUEST_ADVISORIES_STREAM,
     dashboards.hourly_kpis_stream: dashboards_sql.HOURLY_KPIS_STREAM,
@@ -104,7 +109,13 @@ SQL_OF = {
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def working_plans():
+    with stored_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, working_plans):
     """The selected cases, started side by side because each alone leaves most cores idle."""
 
     def check(query, data_dir):
@@ -112,7 +123,8 @@ def checks(request, spark):
         assert_matches_sql(result, data_dir, SQL_OF[query])
         assert not [operator for operator in UNSCALABLE if operator in physical_plan(result)]
 
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = [item for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in items if hasattr(item, "callspec")]
     folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
     pool = ThreadPoolExecutor(6)
     yield {
@@ -126,3 +138,10 @@ def checks(request, spark):
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(checks, query, tables):
     checks[query, tables].result()
+
+
+def test_the_plans_behind_stored_results_scale_too(spark, small_dir, checks, working_plans):
+    wait(checks.values())
+    silver.silver_refine(spark, small_dir)
+    assert any("Join" in plan and "pixel_mean" in plan for plan in working_plans)
+    assert not [operator for operator in UNSCALABLE for plan in working_plans if operator in plan]

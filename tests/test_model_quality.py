@@ -26,6 +26,7 @@ TRAININGS = (
     experiments.fit_random_forest,
     experiments.fit_decision_tree,
     experiments.feature_importance,
+    experiments.balancing_comparison,
 )
 
 
@@ -110,3 +111,18 @@ def test_rain_is_the_most_important_feature(results_of, clean_ids):
     ranking = results_of[experiments.feature_importance]
     assert (ranking[0]["feature"], ranking[0]["n_samples"]) == (RAIN, len(clean_ids))
     assert [row["importance_rank"] for row in ranking] == [1, 2, 3, 4]
+
+
+def test_every_way_of_balancing_catches_risks(results_of, clean_ids):
+    runs = results_of[experiments.balancing_comparison]
+    assert [(run["method"], run["k_neighbours"]) for run in runs] == [
+        ("none", 0),
+        ("weights", 0),
+        ("random", 0),
+        ("smote", 1),
+        ("smote", 3),
+    ]
+    assert all(run["weighted_f1"] >= 0.8 and run["risk_recall"] >= 0.5 for run in runs)
+    sizes, distances = ([run[name] for run in runs] for name in ("n_train", "parent_distance"))
+    assert len(clean_ids) - runs[0]["n_test"] == sizes[0] == sizes[1] < sizes[2] == sizes[4]
+    assert distances[:3] == [None] * 3 and 0 < distances[3] < distances[4]

@@ -1,12 +1,14 @@
 """Answering and assessing scoring requests with a saved model."""
 
+import math
 from collections import defaultdict
 
 import pytest
 
 from scorelake.domain import FEATURES, HIGH_RISK, LABEL, STATUSES
-from scorelake.errors import MissingInputError
+from scorelake.errors import MissingInputError, ScorelakeError
 from scorelake.functions import advice
+from scorelake.ml import recipes
 from scorelake.plans import requests, requests_sql, serving
 from scorelake.sources import schemas
 from scorelake.sources.csv_tables import read_csv
@@ -80,6 +82,33 @@ def test_risk_threshold_overrules_the_most_probable_status(spark, small_dir, mod
     assert any(row["decision"] != row["predicted_label"] for row in rows)
 
 
+def test_the_threshold_itself_means_high_risk(spark, small_dir, model_dir):
+    sample = read_table(spark, small_dir, "labelled_fields").dropna().orderBy("sample_id").limit(1)
+    risk = serving.predict_table(sample, model_dir).first()["probabilities"][0]
+    for threshold, is_refused in ((risk, True), (math.nextafter(risk, 1), False)):
+        decision = serving.predict_table(sample, model_dir, threshold).first()["decision"]
+        assert (decision == HIGH_RISK) == is_refused
+
+
+def test_a_threshold_needs_a_model_that_knows_high_risk(spark, small_dir, tmp_path):
+    samples = read_table(spark, small_dir, "labelled_fields").dropna()
+    eligible = samples.where(samples[LABEL] != HIGH_RISK)
+    recipes.STARTER.fit(eligible).classifier.save(spark, str(tmp_path))
+    with pytest.raises(ScorelakeError, match="no HIGH_RISK"):
+        serving.predict_table(samples, str(tmp_path), 0.3)
+
+
+def test_the_lenders_threshold_catches_most_risks(spark, medium_dir):
+    rows = records(serving.risk_threshold_decision(spark, medium_dir))
+    assert {value for row in rows if not row["scorable"] for value in [*row.values()][3:]} == {None}
+    known = [row for row in rows if row["scorable"] and row[LABEL]]
+    refused = [row for row in known if row["decided_label"] == HIGH_RISK]
+    assert refused == [row for row in known if row["risk_probability"] >= 0.3]
+    n_caught, n_risks = (sum(row[LABEL] == HIGH_RISK for row in some) for some in (refused, known))
+    assert n_caught >= max(0.7 * n_risks, 0.35 * len(refused))
+    assert any(row["flipped"] for row in refused)
+
+
 def test_each_accepted_request_gets_one_consistent_answer(answers, medium_dir):
     validated = run_sql(medium_dir, requests_sql.REQUEST_VALIDATION)[1]
     accepted = [(row[0], *row[2:6]) for row in validated if row[1] == "accepted"]

@@ -17,7 +17,7 @@ from scorelake.ml import recipes
 from scorelake.ml.boosting import Boosted
 from scorelake.ml.classifier import Classifier
 from scorelake.ml.learners import Logistic, Tree
-from scorelake.plans import experiments, gold, preparation, serving, training
+from scorelake.plans import experiments, gold, preparation, release, requests, serving, training
 from scorelake.sources.csv_tables import read_csv
 from scorelake.sources.tables import read_parquet, read_table
 from scorelake.sources.warehouse import CatalogWarehouse
@@ -150,3 +150,29 @@ def test_a_constant_feature_has_no_importance(spark, awkward_dir):
     ranking = records(experiments.feature_importance(spark, awkward_dir))
     assert ranking[-1]["feature"] == "organic_matter" and ranking[-1]["importance"] == 0
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
+
+
+def test_a_split_does_not_go_back_to_its_source(samples):
+    assert not training.hold_out(preparation.clean_samples(samples)).rows.inputFiles()
+
+
+def test_a_release_answers_every_request_with_the_serving_model(
+    spark, small_dir, samples, tmp_path, caplog
+):
+    data, production, served = (str(tmp_path / name) for name in ("data", "production", "serving"))
+    deliveries = read_table(spark, small_dir, "scoring_requests")
+    quick_recipes = quick(recipes.CHAMPION), quick(recipes.SERVING, Logistic(20))
+    result = release.run_release(samples, deliveries, data, production, served, *quick_recipes)
+    validated = requests.request_validation(spark, small_dir).drop("n_defaulted")
+    assert_same_rows(tuples(result.select(validated.columns)), tuples(validated))
+    metrics = json.loads((tmp_path / "serving/metrics.json").read_text())
+    assert metrics["model_type"] == "SoftVote(logistic)"
+    assert (tmp_path / "serving/feature_schema.json").exists()
+    for row in records(result):
+        assert (row["predicted_label"] is not None) == (row["outcome"] == "accepted")
+        assert row["n_samples_train"] == metrics["n_samples_train"]
+
+    release.hand_over(spark, production, served)
+    assert_same_rows(*(tuples(serving.predict_table(samples, at)) for at in (production, served)))
+    release.hand_over(spark, data, served)
+    assert caplog.text.count("was not handed over") == 4
