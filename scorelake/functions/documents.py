@@ -85,7 +85,8 @@ def _last_of_each_name(members: Column) -> Column:
         def is_last(item: Column, no: Column) -> Column:
             return ~item["name"].eqNullSafe(F.get(by_name, no + 1)["name"])
 
-        return F.filter(by_name, is_last)["entry"]
+        survivors = F.transform(F.filter(by_name, is_last), lambda item: item.dropFields("name"))
+        return F.sort_array(survivors)["entry"]
 
     def numbered(entry: Column, no: Column) -> Column:
         return F.struct(entry["key"].alias("name"), no.alias("no"), entry.alias("entry"))

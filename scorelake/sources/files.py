@@ -63,8 +63,8 @@ class Files:
         below = top.repartition(width).mapInArrow(partial(_list_folders, root, True), _ENTRY_SCHEMA)
         index = materialize(below.where(~F.col("is_folder")).drop("is_folder"))
         largest, work = index.agg(F.max("n_bytes"), F.sum(F.col("n_bytes") + OPENING_COST)).first()
-        n_tasks = task_count(spark, work or 0, least=TASK_BYTES // 8, most=TASK_BYTES)
-        return cls(index.repartition(n_tasks, "file_path"), root, largest or 0)
+        n_tasks = task_count(spark, work or 0, least=TASK_BYTES // 32, most=TASK_BYTES)
+        return cls(index.repartition(n_tasks), root, largest or 0)
 
     @classmethod
     def in_table(cls, rows: DataFrame) -> Files:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorelake.errors import TooManyValuesError
 from scorelake.operators import balancing, classes, quantiles, splitting
 from scorelake.plans import exploration, preparation
-from tests.support import assert_same_rows, complete_samples, stored_records, records, tuples
+from tests.support import assert_same_rows, complete_samples, records, stored_records, tuples
 
 RANDOM_QUERIES = [
     preparation.random_split,
