@@ -13,10 +13,13 @@ from typing import NamedTuple
 
 # HTML elements, by the way they affect the text around and inside them.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label "
-    "mark nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd "
+    "label mark nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u "
+    "var wbr".split()
+)
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("iframe noscript script style textarea title".split())
 SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,11 +37,11 @@ IMPLIED_ENDS = {
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright crumbs dialog discussion disqus foot footer gdpr login masthead menu menubar "
-    "modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended "
-    "related replies reply respond responses search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr login masthead "
+    "menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup "
+    "promo recommended related replies reply respond responses search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset("head header".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -56,7 +59,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Kana and Han characters, which are written without spaces and count as half a word each.
-_UNSPACED = re.compile("[぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 
 
 class Block(NamedTuple):
@@ -110,7 +113,7 @@ def text_blocks(html: str | None) -> list[Block]:
     """The page's visible blocks in order, with references decoded and white space collapsed."""
     scan = _Scan(html or "")
     _mark_furniture(scan.elements, scan.texts)
-    body = _mark_body(scan.elements, scan.texts)
+    body = _mark_body(scan.elements, scan.texts, scan.title)
     inside = [text for text in scan.texts if text.element.in_body and not text.element.is_furniture]
     link_share = sum(text.link_density > 0.5 for text in inside) / max(len(inside), 1)
     return [
@@ -130,7 +133,7 @@ class _Scan:
     """One pass over the markup, which finds the block-level ``elements`` and their ``texts``."""
 
     def __init__(self, html: str):
-        self.elements, self.texts = [_Element("body")], []
+        self.elements, self.texts, self.title = [_Element("body")], [], ""
         self._open, self._blocks, self._n_open = self.elements[:], self.elements[:], Counter()
         self._parts, self._link_characters = [], 0
         position = 0
@@ -142,7 +145,10 @@ class _Scan:
                 self._end(tag)
             elif tag in RAW_TAGS:
                 if not attributes.endswith("/"):
-                    position = _RAW_ENDS[tag].search(html, position).end()
+                    end = _RAW_ENDS[tag].search(html, position)
+                    if tag == "title" and not self.title:
+                        self.title = _decoded(html[position : end.start()])
+                    position = end.end()
             elif tag:
                 self._start(tag, attributes)
         self._add_text(html[position:])
@@ -152,11 +158,9 @@ class _Scan:
         element = self._open[-1]
         if not text or element.is_silent:
             return
-        if "&" in text:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        self._parts.append(text)
+        self._parts.append(_decoded(text))
         if element.is_link:
-            self._link_characters += sum(map(len, text.split()))
+            self._link_characters += sum(map(len, self._parts[-1].split()))
 
     def _flush(self) -> None:
         if words := "".join(self._parts).split():
@@ -201,6 +205,10 @@ class _Scan:
                 return
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _describe(tag: str, markup: str, enclosing: _Element, block: _Element) -> _Element:
     """What the tag and attributes say about an element inside ``enclosing`` and ``block``."""
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(markup)}
@@ -214,12 +222,14 @@ def _describe(tag: str, markup: str, enclosing: _Element, block: _Element) -> _E
     is_page_header = (tag == "header" or bool(words & HEADER_WORDS)) and not is_named
     is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_page_header
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    # Inline furniture counts as a link, so it condemns a block only if it fills it.
+    is_link = (tag == "a" and "href" in attributes) or (is_furniture and tag in INLINE_TAGS)
     return _Element(
         tag,
         block,
         label,
         is_silent=enclosing.is_silent or is_hidden or tag in SILENT_TAGS,
-        is_link=enclosing.is_link or (tag == "a" and "href" in attributes),
+        is_link=enclosing.is_link or is_link,
         is_furniture=is_furniture,
         is_named=is_named,
         has_main=tag == "main",
@@ -241,10 +251,11 @@ def _mark_furniture(elements: list[_Element], texts: list[_Text]) -> None:
         share = element.plain_words / max(elements[0].plain_words, 1)
         is_page_form = element.tag == "form" and share > 0.9 and element.plain_words > 50
         wraps_page = element.has_main or (element.has_title and share > 0.6) or is_page_form
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not wraps_page
+        element.is_furniture &= not wraps_page
+        element.is_furniture |= element.parent.is_furniture
 
 
-def _mark_body(elements: list[_Element], texts: list[_Text]) -> _Element:
+def _mark_body(elements: list[_Element], texts: list[_Text], title: str) -> _Element:
     """Find the container that gathers most plain text closely, and mark all that it holds."""
     root = elements[0]
     containers, articles = {root: root}, {root: None}
@@ -253,24 +264,28 @@ def _mark_body(elements: list[_Element], texts: list[_Text]) -> _Element:
         is_container = element.tag == "article" or (element.tag in CONTAINER_TAGS and gathers)
         containers[element] = element if is_container else containers[element.parent]
         articles[element] = articles[element.parent] or (element.tag == "article" and element)
-    scores, titled = Counter({root: 0.0}), set()
+    own, inherited, titled, title_words = Counter(), Counter(), set(), set(title.split())
     for text in texts:
         if not text.element.is_furniture:
             container, plain_words = containers[text.element], text.words * (1 - text.link_density)
-            scores[container] += plain_words
+            own[container] += plain_words
             if container.parent:
-                scores[containers[container.parent]] += plain_words / 2
-            if text.element.tag == "h1":
+                inherited[containers[container.parent]] += plain_words / 2
+            tag = text.element.tag
+            if tag == "h1" or (tag in HEADING_TAGS and title_words.issuperset(text.text.split())):
                 titled.add(container)
 
     def merit(element: _Element) -> float:
-        signs = (element in titled, element.is_named, bool(articles[element]))
-        return scores[element] * (1, 1.5, 4, 16)[sum(signs)]
+        """Text counts more beside the page's title, in a named element and in an article tag."""
+        weights = (6, 1.5) if element in titled else (1, 1)
+        words = weights[0] * own[element] + weights[1] * inherited[element]
+        return words * (2 if element.is_named else 1) * (3 if articles[element] else 1)
 
-    body = max(scores, key=merit)
+    body = max([root, *own, *inherited], key=merit)
     body = articles[body] or body
     body.in_body = True
+    twin = body.label and (body.parent, body.tag, body.label)
     for element in elements[1:]:
-        is_twin = (element.parent, element.tag, element.label) == (body.parent, body.tag, body.label)
-        element.in_body |= element.parent.in_body or (is_twin and bool(body.label))
+        is_twin = (element.parent, element.tag, element.label) == twin
+        element.in_body |= element.parent.in_body or is_twin
     return body

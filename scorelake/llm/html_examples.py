@@ -45,17 +45,21 @@ class _Page:
         # Only a page that names its article can have a tiny one and still be understood.
         may_be_tiny = "<article>" in layout or layout == "{story}"
         parts = {
-            "title": f"<h1>{self._content(1, 14)}</h1>" if "{title}" in layout else "",
+            "title": self._title() if "{title}" in layout else "",
             "story": self._story(self._random.randint(1, 12), may_be_tiny),
             "brand": f"<div>{self._words(1, 6)}</div>",
             "menu": self._links(1, 2),
             "notice": f"<p>{self._words(3, 45)} {self._link(0, 3)}</p>",
-            "sidebar": f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}<p>{self._words(3, 40)}</p>",
+            "sidebar": f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}<p>{self._words(3, 40)}",
             "comments": "".join(map(self._comment, range(self._random.randint(0, 3)))),
             "footer": f"{self._links(1, 2)}<p>{self._words(2, 14)}</p>",
         }
         return f"<html><body>{layout.format(**parts)}</body></html>", "\n".join(self._main)
 
+    def _title(self) -> str:
+        markup = "<h1><a href=x>{}</a></h1>" if self._random.random() < 0.15 else "<h1>{}</h1>"
+        return markup.format(self._content(1, 14))
+
     def _story(self, n_parts: int, may_be_tiny: bool) -> str:
         kinds = {
             self._paragraph: 12,

@@ -27,6 +27,9 @@ UNSEEN_LAYOUTS = [
     '<div class="x6"><div><b>Reader</b><p>{other}</p></div></div><div class="x7">© Daily</div>',
     "<TABLE><TR><TD COLSPAN=2><UL>{menu}</UL><TR><TD><UL>{menu}</UL><TD><H2>{title}</H2>{story}"
     "<TR><TD>© Daily</TABLE>",
+    "<title>{title} | Daily</title><div><ul>{menu}</ul></div><div><h2><a href=/>{title}</a></h2>"
+    '{story}<span class="sponsored">{other}</span></div><div><h3>Readers say</h3>'
+    + "<p>{other}</p>" * 8,
 ]
 
 
