@@ -1,19 +1,37 @@
-"""Storing intermediate tables and joining findings back to the rows they are about."""
+"""Storing intermediate tables, sharing models with tasks, and joining findings back to rows."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping
+from typing import Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.operators.columns import column
 from scorelake.runtime import scratch_folder
 
+Value = TypeVar("Value")
+
 MEGABYTE = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Shared(Generic[Value]):
+    """A broadcast of bounded size that carries its classes, as executors may lack this package."""
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self) -> Value:
+        return pickle.loads(self._pickled.value)
+
+    def destroy(self) -> None:
+        self._pickled.destroy()
+
+
 def stored(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive executors, and read them back.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.draws import draw_fraction
 from scorelake.llm import arrays
-from scorelake.llm.frames import MEGABYTE, unused_name
+from scorelake.llm.frames import MEGABYTE, Shared, unused_name
 from scorelake.llm.lattice import Lattice, Vocabulary
 from scorelake.llm.piece_model import PieceModel
 from scorelake.operators.columns import column, computed_once
@@ -110,12 +110,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = Shared(docs.sparkSession, model)
     slice_bytes = _SLICE_BYTES // -(-len(model.languages) // 16)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        known, sizes = shared_model.value, arrays.byte_lengths(texts)
+        known, sizes = shared_model.load(), arrays.byte_lengths(texts)
         best, score = np.zeros(len(texts), int), np.zeros(len(texts))
         for part in arrays.slices(sizes, slice_bytes):
             posteriors = known.posteriors(texts[part])
@@ -160,10 +160,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """Per piece and language, its expected uses in the counted words."""
-    shared_model = words.sparkSession.sparkContext.broadcast(model)
+    shared_model = Shared(words.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = shared_model.value
+        current = shared_model.load()
         uses = np.zeros(current.log_probs.shape)
         for batch in batches:
             for language, rows in _by_language(batch):

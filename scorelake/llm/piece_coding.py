@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from scorelake.errors import ScorelakeError
 from scorelake.llm import arrays
-from scorelake.llm.frames import MEGABYTE, text_or_empty, total_bytes
+from scorelake.llm.frames import MEGABYTE, Shared, text_or_empty, total_bytes
 from scorelake.llm.piece_model import MARKER, PieceModel
 from scorelake.operators.columns import column
 from scorelake.runtime import task_count
@@ -70,7 +70,7 @@ def encode_texts(
     """
     _require_chunkable(model)
     spark = docs.sparkSession
-    shared_model = spark.sparkContext.broadcast(model)
+    shared_model = Shared(spark, model)
     ending = [model.processor().eos_id()] if add_end else []
     n_buckets = task_count(spark, total_bytes(docs, text), block_bytes // 8, block_bytes)
     names = docs.drop(text, "ids").columns
@@ -89,7 +89,7 @@ def encode_texts(
         return map(_layout, _blocks(batches, block_bytes, n_buckets))
 
     def segment(asks: pa.Table) -> pa.Table:
-        return _segment(asks, shared_model.value)
+        return _segment(asks, shared_model.load())
 
     def assemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
         return _assemble(layouts, answers, ending)
