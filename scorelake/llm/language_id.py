@@ -43,17 +43,26 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each language for each text."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the number of its most probable language and that one's share of the evidence.
+
+        The posterior itself is all but 1 even for a text that is half in another language. So each
+        word speaks for its own likeliest model, by its lead in log-likelihood over the next. A
+        model with all pieces alike stands for the unknown languages, and one more unit of evidence
+        is spread over the known ones.
+        """
         words, word_nos, offsets = _marked_words(texts)
-        by_word = np.empty((len(self.languages), len(words)))
+        unknown = np.full(len(self.vocabulary), -np.log(len(self.vocabulary)))
+        log_probs = np.column_stack([self.log_probs, unknown])
+        by_word = np.empty((log_probs.shape[1], len(words)))
         for part in arrays.slices(arrays.byte_lengths(words), _LATTICE_CELLS // len(by_word)):
-            lattice = Lattice(self.vocabulary, words[part])
-            by_word[:, part] = lattice.log_likelihoods(self.log_probs).T
-        by_text = [arrays.row_sums(scores[word_nos], offsets) for scores in by_word]
-        joint = np.column_stack(by_text) + self.log_priors
-        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+            by_word[:, part] = Lattice(self.vocabulary, words[part]).log_likelihoods(log_probs).T
+        by_text = [arrays.row_sums(scores[word_nos], offsets) for scores in by_word[:-1]]
+        best = (np.column_stack(by_text) + self.log_priors).argmax(axis=1)
+        leads = np.ptp(np.sort(by_word, axis=0)[-2:], axis=0)[word_nos]
+        agrees = by_word.argmax(axis=0)[word_nos] == np.repeat(best, np.diff(offsets))
+        in_favour = arrays.row_sums(leads * agrees, offsets) + 1 / len(self.languages)
+        return best, in_favour / (arrays.row_sums(leads, offsets) + 1)
 
 
 def has_letter(text: Column) -> Column:
@@ -101,12 +110,13 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole text, and its probability ``score``.
+    """Add ``lang_pred``, the likeliest language of the whole text, and a ``score`` from 0 to 1.
 
-    A null text or one without a letter is ``und`` with score 0, as is every text if the model
-    knows no language. A tie goes to the first language in the alphabet. Case and the kind of white
-    space are ignored. Every row stays, repeated ones too, and other columns play no part; those
-    called ``lang_pred`` or ``score`` are replaced.
+    The score is low for mixed texts and unknown scripts. A null text or one without a letter is
+    ``und`` with score 0, as is every text if the model knows no language. A tie goes to the first
+    language in the alphabet. Case and the kind of white space are ignored. Every row stays,
+    repeated ones too, and an empty table stays empty. Other columns play no part; those called
+    ``lang_pred`` or ``score`` are replaced.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -118,8 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         known, sizes = shared_model.load(), arrays.byte_lengths(texts)
         best, score = np.zeros(len(texts), int), np.zeros(len(texts))
         for part in arrays.slices(sizes, slice_bytes):
-            posteriors = known.posteriors(texts[part])
-            best[part], score[part] = posteriors.argmax(axis=1), posteriors.max(axis=1)
+            best[part], score[part] = known.predict(texts[part])
             arrays.release_memory()
         best[sizes == 0], score[sizes == 0] = len(known.languages), 0
         names = pa.array([*known.languages, UNDETERMINED]).take(best)

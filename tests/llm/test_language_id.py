@@ -29,12 +29,12 @@ def spellings(word):
 def labelled_rows(seed, count, n_words):
     random = Random(seed)
     languages = random.choices(list(SYLLABLES), [6, 2, 1], k=count)
-    return [(no, prose(random, n_words, language), language) for no, language in enumerate(languages)]
+    return [(no, prose(random, n_words, name), name) for no, name in enumerate(languages)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*labelled_rows(1, 300, 40), (None, "unlabelled", None), (1, None, "xx"), (2, "42", "xx")]
+    rows = [*labelled_rows(1, 300, 40), (None, "no label", None), (1, None, "xx"), (2, "42", "xx")]
     return train_language_model(documents(spark, rows), PieceModel.load(), texts_per_language=50)
 
 
@@ -68,7 +68,14 @@ def test_the_whole_text_decides(spark, model):
     random = Random(3)
     text = f"{prose(random, 10_000)} {prose(random, 40_000, 'de').upper()}"
     found = identify_languages(documents(spark, [(1, text, "en")]), model)
-    assert tuples(found.select("lang_pred", "score")) == [("de", 1.0)]
+    assert tuples(found.select("lang_pred")) == [("de",)]
+
+
+def test_the_score_tells_clean_texts_from_mixed_and_foreign_ones(model):
+    random = Random(4)
+    clean, french = prose(random, 200, "de"), prose(random, 200, "fr")
+    _, scores = model.predict(pa.array([clean, f"{clean} {french}", "совсем другой язык " * 3]))
+    assert scores[0] > 0.98 and 0.35 < scores[1] < 0.65 and scores[2] < 0.1
 
 
 def test_odd_rows(spark, model):
@@ -78,7 +85,7 @@ def test_odd_rows(spark, model):
     for row in found:
         assert row["_verdict"] == "_verdict"
         if any(map(str.isalpha, row["text"] or "")):
-            assert row["lang_pred"] in model.languages and 1 / 3 <= row["score"] <= 1
+            assert row["lang_pred"] in model.languages and 0 < row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"]) == ("und", 0)
     assert identify_languages(documents(spark, []), model).collect() == []
