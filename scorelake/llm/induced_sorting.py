@@ -252,7 +252,7 @@ class _Prefixes:
         common[rows] = np.minimum(lengths, self._length - np.maximum(own, before))
 
     def induced(self, common: np.ndarray, rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Two predecessors with one first symbol share it and the least prefix between their rows."""
+        """Predecessors with one first symbol share it and the least prefix between their rows."""
         between = np.minimum.reduceat(np.append(common, np.uint16(0)), rows + 1)
         lengths = np.empty(len(rows), np.uint16)
         lengths[1:] = np.minimum(between[:-1] + 1, self._cap)

@@ -52,7 +52,7 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses of the 50-byte strings that earlier ones hold, and what it keeps."""
+    """What each document loses of the 50-byte strings that earlier ones hold, and what is left."""
     cut = remove_repeats(_documents(spark, data_dir), SuffixDedup(min_bytes=50))
     n_bytes = F.octet_length(text_or_empty("text")).cast("long")
     return cut.select(

@@ -237,10 +237,10 @@ def _search_shard(
     for passages, rows, offsets, positions in _windows(facts, dedup.min_bytes):
         found = earliest[kinds[positions]]
         runs = arrays.run_offsets(rows, found)
-        starts = runs[:-1]
-        columns = {name: passages[name][rows[starts]] for name in _PASSAGE_KEY}
-        columns |= {"offset": offsets[starts], "n_windows": np.diff(runs), "earliest": found[starts]}
-        yield pa.record_batch(columns).filter(found[starts] < passages["last"][rows[starts]])
+        rows, offsets, found = (values[runs[:-1]] for values in (rows, offsets, found))
+        columns = {name: passages[name][rows] for name in _PASSAGE_KEY}
+        columns |= {"offset": offsets, "n_windows": np.diff(runs), "earliest": found}
+        yield pa.record_batch(columns).filter(found < passages["last"][rows])
 
 
 def _spool_shard(

@@ -24,7 +24,8 @@ def nested(values, offsets):
 def test_ragged_arrays_survive_packing_and_slicing(rows):
     packed = arrays.pack(*flat(rows))
     assert nested(*arrays.unpack(packed, np.int64)) == rows
-    assert nested(*arrays.unpack(pa.chunked_array([packed[1:], packed]), np.int64)) == rows[1:] + rows
+    chunked = pa.chunked_array([packed[1:], packed])
+    assert nested(*arrays.unpack(chunked, np.int64)) == rows[1:] + rows
 
 
 @given(RAGGED)

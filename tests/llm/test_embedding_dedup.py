@@ -47,7 +47,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1]]
+    unusable = [None, [], [0.0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf, 1]]
     rows = [*enumerate(unusable * 2, 10), (1, [3.0, 4.0]), (2, [3e200, 4e200]), (2, [3e200, 4e200])]
     rows += [(3, [3e-200, 4e-200]), (4, [-3.0, -4.0]), (5, [3.0, 4.0, 0.0]), (None, [3.0, 4.0])]
     table = with_clashing_columns(vectors_table(spark, rows), "vector", "kept", "point")

@@ -20,7 +20,7 @@ UNSEEN_LAYOUTS = [
     '</footer></article><section class="comments"><article><p>{other}</p><p>{other}</p></article>'
     "</section></main><footer><p>{other}</p></footer>",
     '<form id="page"><div class="topNav"><ul>{menu}</ul></div><div class="layout has-sidebar">'
-    '<div class="entry-content"><h1>{title}</h1>{story}<div class="share-bar">Share this</div></div>'
+    '<div class="entry-content"><h1>{title}</h1>{story}<div class="share-bar">Share it</div></div>'
     '<div id="sidebar"><p>{other}</p></div></div><div class="site-footer">{other}</div></form>',
     '<div class="x1"><ul>{menu}</ul></div><div class="x2">{other}</div><div class="x3">'
     '<div class="x4"><h1>{title}</h1>{story}</div><div class="x5"><ul>{menu}</ul></div></div>'
@@ -68,7 +68,7 @@ def test_words_and_link_density():
     assert [(block.words, block.link_density) for block in blocks] == [(4, 0.5), (1, 1), (1, 0)]
 
 
-@pytest.mark.parametrize("scrap", ["<div>a", "<b>", "</b>", '<a x="', "<!--", "<", "&", "<p class=a-"])
+@pytest.mark.parametrize("scrap", ["<div>a", "<b>", "</b>", '<a x="', "<!--", "<", "&", "<p id=a-"])
 def test_hostile_markup_takes_linear_time(scrap):
     started = time.process_time()
     text_blocks(scrap * 50_000)
@@ -81,7 +81,8 @@ def test_unseen_layouts_give_exactly_their_article(spark, tree):
         sizes = [random.choice([1, 4, 25, 90]) for _ in range(random.randint(1, 8))]
         title, *story = (prose(random, size) for size in (6, 60, *sizes))
         paragraphs = "".join(f"\n<p>{paragraph}</p>" for paragraph in story)
-        pages.append(layout.format(menu=MENU, other=prose(random, 35), title=title, story=paragraphs))
+        other = prose(random, 35)
+        pages.append(layout.format(menu=MENU, other=other, title=title, story=paragraphs))
         expected.append("\n".join([title, *story]))
     assert main_texts(spark, tree, pages) == expected
 
@@ -100,7 +101,8 @@ def test_odd_rows(spark, tree):
     long = "<article>" + "<p>Yes, again and again.</p>" * 20_000
     rows = [(None, None), (1, ""), (1, ""), (2, f"<nav>{MENU}</nav>"), (3, "<p>Hi</p>"), (4, long)]
     pages = documents(spark, rows).withColumnRenamed("text", "html")
-    found = records(extract_main_text(with_clashing_columns(pages, "text", "_blocks", "place"), tree))
+    pages = with_clashing_columns(pages, "text", "_blocks", "place")
+    found = records(extract_main_text(pages, tree))
     texts = ["", "", "", "", "Hi", "\n".join(["Yes, again and again."] * 20_000)]
     assert Counter((row["doc_id"], row["text"], row["_blocks"]) for row in found) == Counter(
         (row[0], text, "_blocks") for row, text in zip(rows, texts)

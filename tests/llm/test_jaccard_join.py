@@ -36,7 +36,7 @@ def expected_groups(rows, join):
     return Counter((doc_id, len(members), roots.get(doc_id)) for doc_id, members in sets)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (30, 80, 85, 100)])
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(threshold):
     random = Random(2)
     hashes = arrays.mix(np.arange(1, 200, dtype=np.uint64))

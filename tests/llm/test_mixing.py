@@ -38,7 +38,8 @@ def mixed(docs, mixture):
 def test_budgets_flow_to_siblings_before_ancestors(spark, mixture, expected):
     rows = [(list(path), supply) for path, supply in SUPPLIES.items()]
     leaves = spark.createDataFrame(rows, "path array<string>, supply long").coalesce(1).cache()
-    found = {tuple(row["path"]): row["budget"] for row in records(allocate_budgets(leaves, 2, mixture))}
+    budgets = records(allocate_budgets(leaves, 2, mixture))
+    found = {tuple(row["path"]): row["budget"] for row in budgets}
     assert [found[path] for path in SUPPLIES] == expected
 
 

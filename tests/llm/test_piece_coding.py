@@ -49,7 +49,8 @@ def test_decoding_of_missing_ids(spark, model):
 
 def test_unsuitable_models_are_refused(spark, model, tmp_path):
     # A made-up piece that reaches across a marker takes the place of a real one.
-    crossing = model.content.replace(f"{MARKER}information".encode(), f"inform{MARKER}ation".encode())
+    real, made_up = f"{MARKER}information", f"inform{MARKER}ation"
+    crossing = model.content.replace(real.encode(), made_up.encode())
     with pytest.raises(ScorelakeError, match="crosses"):
         encode_texts(documents(spark, []), PieceModel(crossing))
     with pytest.raises(MissingInputError):

@@ -24,7 +24,7 @@ def rows(medium_dir):
 
 
 def sha256(content):
-    return hashlib.sha256(content).hexdigest()
+    return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
 
 
 def test_page_texts(spark, medium_dir):
@@ -46,17 +46,17 @@ def test_token_digests(spark, medium_dir, rows):
     processor = PieceModel.load().processor()
     encoded = ((row[0], processor.encode(row[1], add_eos=True)) for row in rows)
     assert sorted(tuples(queries.token_digests(spark, medium_dir))) == [
-        (no, len(ids), sha256(" ".join(map(str, ids)).encode()), sha256(processor.decode(ids).encode()))
+        (no, len(ids), sha256(" ".join(map(str, ids))), sha256(processor.decode(ids)))
         for no, ids in encoded
     ]
 
 
 def test_training_mixture(spark, medium_dir, rows):
     budget = recipe.MIXTURE.budget_share * sum(len(row[1].split()) for row in rows)
-    used = records(queries.training_mixture(spark, medium_dir))
+    used = records(queries.training_mixture(spark, medium_dir).orderBy("n_tokens"))
     assert len({(row["doc_id"], row["epoch"]) for row in used}) == len(used)
     for domain, share in {"web": 0.4, "news": 0.2, "books": 0.2, "science": 0.2}.items():
-        own = sorted((row for row in used if row["domain"] == domain), key=lambda row: row["n_tokens"])
+        own = [row for row in used if row["domain"] == domain]
         longest = {(row["lang"], row["source"]): row["n_tokens"] for row in own}
         assert -1 <= sum(row["n_tokens"] for row in own) - share * budget < sum(longest.values())
 

@@ -12,7 +12,8 @@ from tests.support import records, tuples
 
 
 def permuted(spark, n, seed=0):
-    return [value for (value,) in tuples(spark.range(n).select(feistel_permutation(F.col("id"), n, seed)))]
+    places = spark.range(n).select(feistel_permutation(F.col("id"), n, seed))
+    return [place for (place,) in tuples(places)]
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 16, 17, 1_025])

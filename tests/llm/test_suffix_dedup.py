@@ -18,6 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import records
 
 REPETITIONS = st.tuples(st.text("ab\x00", min_size=1, max_size=9), st.integers(1, 30))
+TEXTS = st.lists(REPETITIONS, max_size=8)
 
 
 def expected_cuts(rows, window):
@@ -35,7 +36,7 @@ def expected_cuts(rows, window):
         yield doc_id, spans, bytes(byte for byte, mark in zip(content, marks) if not mark)
 
 
-@given(st.lists(REPETITIONS, max_size=8), st.sampled_from([1, 7, 50]), st.sampled_from([200, 10**6]))
+@given(TEXTS, st.sampled_from([1, 7, 50]), st.sampled_from([200, 10**6]))
 @settings(deadline=None, max_examples=150)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(parts, cap, memory_bytes):
     text = "".join(part * times for part, times in parts).encode()
@@ -72,7 +73,9 @@ def test_a_queue_keeps_its_order_across_spills():
     "dedup",
     [
         SuffixDedup(),
-        SuffixDedup(shard_bytes=200_000, memory_bytes=60_000, crowded_bytes=900, block_bytes=30_000),
+        SuffixDedup(
+            shard_bytes=200_000, memory_bytes=60_000, crowded_bytes=900, block_bytes=30_000
+        ),
         SuffixDedup(min_bytes=9, block_bytes=50_000),
     ],
 )
