@@ -275,10 +275,11 @@ def test_withdrawn_files_leave_bronze_and_stop_the_flow(spark, small_dir, tmp_pa
 def test_arrow_and_python_find_the_same_records(header, body):
     content = f"{header}\n{body}".encode()
     names, lines = parse_csv(content)
-    padded = [[cell or None for cell in [*line, *[""] * len(names)][: len(names)]] for line in lines]
+    width = len(names)
+    padded = [[cell or None for cell in [*line, *[""] * width][:width]] for line in lines]
     chunks = _read_piece(None, {"start": 0, "end": len(content)}, lambda: io.BytesIO(content))
     found = [tuple(row.values()) for chunk in chunks for row in pa.table(chunk).to_pylist()]
-    assert_same_rows(found, [(cells, len(line) != len(names)) for cells, line in zip(padded, lines)])
+    assert_same_rows(found, [(cells, len(line) != width) for cells, line in zip(padded, lines)])
 
 
 def test_a_file_cannot_be_copied_out_of_its_folder(spark, tmp_path):

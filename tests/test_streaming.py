@@ -181,8 +181,8 @@ def test_a_saved_vote_answers_the_stream_and_hostile_bodies_stall_nothing(
     recipe.fit(samples).classifier.save(spark, model)
     # Bodies made up for the test: one cut inside a megabyte of quotes, one with a repeated name.
     members = ",".join(f'"name {no}":1' for no in range(100_000))
-    hostile = [(-1, '{"remark":"' + '\\"a' * 350_000), (-2, f'{{"features":{{{members},"name 0":2}}}}')]
-    hostile = spark.createDataFrame(hostile, "request_id long, body string")
+    cut, crowded = '{"remark":"' + '\\"a' * 350_000, f'{{"features":{{{members},"name 0":2}}}}'
+    hostile = spark.createDataFrame([(-1, cut), (-2, crowded)], "request_id long, body string")
     requests = read_table(spark, small_dir, "scoring_requests")
     requests.unionByName(hostile, allowMissingColumns=True).write.parquet(feed)
 

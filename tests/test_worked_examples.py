@@ -44,13 +44,18 @@ def response(**series):
 
 def test_gold(run):
     soil = " ".join(f"soil_{name}_5_15cm_mean" for name in ("phh2o", "nitrogen", "ocd"))
-    measured = [("A", 80, 2, 30, 130, 150), ("B", 40, None, 10, 60, None), ("C", None, 4, 20, 0, 40)]
+    measured = [
+        ("A", 80, 2, 30, 130, 150),
+        ("B", 40, None, 10, 60, None),
+        ("C", None, 4, 20, 0, 40),
+    ]
+    newest = response(PRECTOTCORR={"20240101": 30, "20240102": 50})
     found = run(
         gold.gold_credit_scoring,
         field_images=[(name, 1, None) for name in "ABCD"],
         field_yields=named("field_id yield", [("A", 8), ("B", 6), ("C", 1), ("c", 99)]),
         field_info=named(f"field_id {soil} climate_2023_1_pr climate_2024_7_pr", measured),
-        climate_responses=[(1, 1, None, "{"), (2, 1, None, response(PRECTOTCORR={"a": 30, "b": 50}))],
+        climate_responses=[(1, 1, None, "{"), (2, 1, None, newest)],
     )
     # Rain is 0.7 of the months' mean plus 12. B earns 30 + 14.727 + 15, and C 5 + 7.091 + 22.5.
     expected = [
@@ -143,7 +148,10 @@ def test_daily_weather(run):
         None,
     ]
     responses = [(no, 7, None, body) for no, body in enumerate(bodies, 1)]
-    expected = [(7, date(2024, 2, 28), 1.0, 1, 0.5, 1, 1), (7, date(2024, 2, 29), 7.5, 2, 0.2, 3, 3)]
+    expected = [
+        (7, date(2024, 2, 28), 1.0, 1, 0.5, 1, 1),
+        (7, date(2024, 2, 29), 7.5, 2, 0.2, 3, 3),
+    ]
     assert_same_rows(run(weather.climate_daily_table, climate_responses=responses), expected)
 
 
@@ -151,10 +159,11 @@ def test_input_drift(run):
     sunday, monday = datetime(2025, 1, 12, 23, 59), datetime(2025, 1, 13)
     logged = [(sunday, 4, 1), (sunday, 8, None), (None, 99, 1)]
     logged += [(monday, ph, None) for ph in (5, 9, 9, 9, math.nan)]
+    entries = [(0, *entry) for entry in logged]
     found = run(
         feedback.input_drift_report,
         labelled_fields=named("sample_id ph_level", enumerate([4, 4, 8, 8, None])),
-        prediction_log=named("entry_id logged_at ph_level organic_matter", [(0, *e) for e in logged]),
+        prediction_log=named("entry_id logged_at ph_level organic_matter", entries),
     )
     expected = [
         (date(2025, 1, 6), "ph_level", 2, 0, 0.0, 0, 0.0),
