@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
+# What a row weighs beyond its text, so that a mass of empty texts is divided too.
+ROW_OVERHEAD = 64
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -80,10 +82,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
 
     The cuts depend on the rows and their order alone, not on how they were batched.
     """
-    row_overhead = 64
     pending, pending_no, seen = [], 0, 0
     for batch in batches:
-        offsets = seen + offsets_of(byte_lengths(batch["text"]) + row_overhead)
+        offsets = seen + offsets_of(byte_lengths(batch["text"]) + ROW_OVERHEAD)
         block_nos, seen = offsets[:-1] // limit, offsets[-1]
         bounds = run_offsets(block_nos)
         for start, stop in zip(bounds[:-1], bounds[1:]):

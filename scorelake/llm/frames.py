@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.llm.arrays import ROW_OVERHEAD
 from scorelake.operators.columns import column
 from scorelake.runtime import scratch_folder
 
@@ -56,8 +57,8 @@ def text_or_empty(name: str) -> Column:
 
 
 def total_bytes(rows: DataFrame, name: str = "text") -> int:
-    """The size of all values in a string or binary column."""
-    return rows.agg(F.sum(F.octet_length(column(name)))).first()[0] or 0
+    """The weight of all rows, given by their texts."""
+    return rows.agg(F.sum(F.octet_length(text_or_empty(name)) + ROW_OVERHEAD)).first()[0] or 0
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

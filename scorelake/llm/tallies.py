@@ -85,7 +85,9 @@ def map_with_tally(
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, Tally(answers, n_blocks))
 
-    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    # The input partition tells repeated rows apart, and is the same when a lost task runs again.
+    spread_by = F.xxhash64("doc_id", "text", F.spark_partition_id())
+    block_no = F.pmod(spread_by, F.lit(n_blocks)).cast("int")
     blocks = grouped(texts.withColumn("block", block_no), "block")
     answers = grouped(blocks.applyInArrow(ask, _PARCELS), "bucket").applyInArrow(_answer, _PARCELS)
     return blocks.cogroup(grouped(answers, "block")).applyInArrow(finish_block, schema)
