@@ -53,9 +53,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mixed.select(*DOCUMENT_COLUMNS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``ids``, which close with the end id, and ``n_tokens``."""
-    encoded = encode_texts(docs.select("doc_id", "text", "lang", "source"), PieceModel.load())
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each row with its ``ids``, closed by the end id, their decoded ``text`` and their number."""
+    docs = docs.select("doc_id", "text", "lang", "source")
+    encoded = encode_texts(docs, PieceModel.load(), decode_as="text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -64,7 +65,7 @@ STAGES = [
     ("line_dedup", strip_boilerplate),
     ("near_dedup", keep_one_of_each_group),
     ("mixing", mix_to_target_weights),
-    ("encoding", encode),
+    ("encoding", encode_and_decode),
 ]
 
 

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 
 from scorelake.errors import ScorelakeError
 from scorelake.llm import arrays
@@ -60,27 +61,32 @@ def encode_texts(
     model: PieceModel,
     text: str = "text",
     add_end: bool = True,
+    decode_as: str | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Every row with ``ids`` in place of its text, equal to the library's own encoding.
 
+    ``decode_as`` names a further column with what the ids decode to, made while they are at hand.
     A null text is empty, and an empty text has only the end id. All other columns pass through,
-    nulls and repeated rows too, except that one called ``ids`` is replaced. An empty table stays
-    empty. A model that rewrites text or has pieces across markers is refused.
+    nulls and repeated rows too, unless a new column takes their name. An empty table stays empty.
+    A model that rewrites text or has pieces across markers is refused.
     """
     _require_chunkable(model)
     spark = docs.sparkSession
     shared_model = Shared(spark, model)
     ending = [model.processor().eos_id()] if add_end else []
     n_buckets = task_count(spark, total_bytes(docs, text), block_bytes // 8, block_bytes)
-    names = docs.drop(text, "ids").columns
+    added = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
+    if decode_as:
+        added.add(decode_as, T.StringType())
+    names = docs.drop(text, *added.names).columns
     spaced = F.replace(text_or_empty(text), F.lit(MARKER), F.lit(" "))
     marked = F.when(column(text) != "", F.concat(F.lit(" "), spaced)).otherwise("")
     carried = [column(name).alias(f"column_{no}") for no, name in enumerate(names)]
     texts = docs.select(*carried, marked.cast("binary").alias("text"))
     # A fixed order makes both passes, and any repeated task, cut the same blocks.
     texts = texts.sortWithinPartitions(F.xxhash64("text"), "text")
-    schema = T.StructType([*texts.schema[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*texts.schema[:-1], *added])
 
     def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(map(_ask, _blocks(batches, block_bytes, n_buckets)))
@@ -92,7 +98,11 @@ def encode_texts(
         return _segment(asks, shared_model.load())
 
     def assemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(layouts, answers, ending)
+        encoded = _assemble(layouts, answers, ending)
+        if not decode_as:
+            return encoded
+        decoded = _decode(encoded["ids"], shared_model.load().processor())
+        return encoded.append_column(decode_as, decoded)
 
     asks = texts.mapInArrow(list_chunks, _PARCELS).repartitionById(n_buckets, "bucket")
     answers = asks.groupBy("bucket").applyInArrow(segment, _PARCELS)
@@ -100,7 +110,7 @@ def encode_texts(
         parcels.repartition(_TASKS_PER_BLOCK * n_buckets, "block").groupBy("block")
         for parcels in (texts.mapInArrow(lay_out, _LAYOUTS), answers)
     )
-    return layouts.cogroup(answers).applyInArrow(assemble, schema).toDF(*names, "ids")
+    return layouts.cogroup(answers).applyInArrow(assemble, schema).toDF(*names, *added.names)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -109,17 +119,20 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
+        return (_decode(batch, processor) for batch in batches)
 
-        def decoded(row: pa.ListScalar) -> str | None:
-            if not row.is_valid:
-                return None
-            return processor.decode(row.values.drop_null().to_numpy().tolist()) or ""
+    return decode(ids)
 
-        for batch in batches:
-            yield pa.array(map(decoded, batch), pa.string(), size=len(batch))
-            arrays.release_memory()
 
-    return decode(ids)
+def _decode(ids: pa.Array | pa.ChunkedArray, processor: SentencePieceProcessor) -> pa.Array:
+    def decoded(row: pa.ListScalar) -> str | None:
+        if not row.is_valid:
+            return None
+        return processor.decode(row.values.drop_null().to_numpy().tolist()) or ""
+
+    texts = pa.array(map(decoded, ids), pa.string(), size=len(ids))
+    arrays.release_memory()
+    return texts
 
 
 def _require_chunkable(model: PieceModel) -> None:

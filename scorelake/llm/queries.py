@@ -13,7 +13,7 @@ from scorelake.llm.html_extraction import default_block_tree, extract_main_text
 from scorelake.llm.jaccard_join import JaccardJoin, near_duplicate_groups
 from scorelake.llm.language_id import identify_languages
 from scorelake.llm.line_dedup import remove_boilerplate
-from scorelake.llm.piece_coding import decode_ids, encode_texts
+from scorelake.llm.piece_coding import encode_texts
 from scorelake.llm.piece_model import PieceModel
 from scorelake.llm.sharding import assign_shards
 from scorelake.llm.suffix_dedup import SuffixDedup, remove_repeats
@@ -34,12 +34,12 @@ def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of ids, with digests of the ids and of the text they decode to."""
-    model = PieceModel.load()
-    return encode_texts(_documents(spark, data_dir), model).select(
+    encoded = encode_texts(_documents(spark, data_dir), PieceModel.load(), decode_as="decoded")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

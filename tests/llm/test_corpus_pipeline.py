@@ -32,7 +32,7 @@ def test_each_stage_makes_its_decision_and_keeps_the_rest(spark):
     uses = Counter(row["doc_id"] for row in mixed)
     assert set(uses) < set(clean) and set(uses.values()) == {1, 2}
     decoded = PieceModel.load().processor().decode([row["ids"] for row in encoded])
-    assert decoded == [row["text"] for row in mixed]
+    assert decoded == [row["text"] for row in mixed] == [row["text"] for row in encoded]
 
 
 def test_every_stage_takes_odd_rows(spark):
@@ -48,4 +48,5 @@ def test_every_stage_takes_odd_rows(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and result.count() == 0
+    assert result.columns == ["doc_id", "lang", "source", "ids", "text", "n_tokens"]
+    assert result.count() == 0
