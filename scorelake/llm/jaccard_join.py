@@ -95,7 +95,8 @@ def near_duplicate_groups(
     bridges = links_among(_across_groups(postings, stars, join))
     originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
     copies = contenders.join(originals, "fingerprint").select("doc_id", "original")
-    components = connected_components(stars.union(bridges).union(copies))
+    # As a job of its own, this join is one that Spark can split where a text has many copies.
+    components = connected_components(stars.union(bridges).union(stored(copies, "copies")))
     return annotate(
         sets.select("doc_id", F.col("size").alias("n_shingles")),
         components,
