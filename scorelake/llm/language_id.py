@@ -32,6 +32,8 @@ TEXTS_PER_LANGUAGE = 2_000
 POOLED_SHARE, UNIFORM_SHARE = 0.02, 0.001
 _SLICE_BYTES = 6 * MEGABYTE
 _LATTICE_CELLS = 600_000
+# Beyond twice its size, this many texts are drawn for a sample, so that none falls short.
+_SPARE_TEXTS = 100
 
 
 @dataclass(frozen=True)
@@ -80,23 +82,26 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from a repeatable sample of at most ``texts_per_language`` distinct texts each.
 
-    Priors count all labelled texts. Rows with a null label or without a letter teach nothing, and
-    if none is left the model knows no language.
+    Copies have no bearing on the sample, while priors count all labelled rows. Rows with a null
+    label or without a letter teach nothing, and if none is left the model knows no language.
     """
     spark = labelled.sparkSession
     vocabulary = Vocabulary(pieces.text_pieces())
     examples = labelled.where(column(label).isNotNull() & has_letter(column(text))).select(
         column(label).cast("string").alias("label"), column(text).alias("text")
     )
-    sizes = dict(collect_at_most(examples.groupBy("label").count(), MAX_LANGUAGES, "languages"))
-    languages = sorted(sizes)
-    log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
+    examples = examples.withColumn("ticket", draw_fraction("language-sample", 0, "text"))
+    copies = examples.groupBy("label", "ticket").count()
+    totals = copies.groupBy("label").agg(F.sum("count"), F.count("*"))
+    sizes = sorted(collect_at_most(totals, MAX_LANGUAGES, "languages"))
+    languages, n_rows, n_distinct = ([size[no] for size in sizes] for no in range(3))
+    log_priors = np.log(np.array(n_rows) / sum(n_rows))
     log_probs = np.full((len(vocabulary), len(languages)), -np.log(len(vocabulary)))
     if languages:
-        n_texts = sum(min(size, texts_per_language) for size in sizes.values())
+        n_texts = sum(min(size, texts_per_language) for size in n_distinct)
         n_tasks = task_count(spark, n_texts, 200, 2_000)
         words = (
-            _sample(examples, [sizes[name] for name in languages], languages, texts_per_language)
+            _sample(examples, n_distinct, languages, texts_per_language)
             .repartition(n_tasks)
             .mapInArrow(_count_words, "language int, word string, n long")
             .groupBy("language", "word")
@@ -149,12 +154,11 @@ def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _sample(examples: DataFrame, sizes: list[int], languages: list[str], bound: int) -> DataFrame:
-    """Per numbered ``language``, distinct texts with low hashes, at most ``bound`` of them."""
+    """Per numbered ``language`` of ``sizes`` distinct texts, the ``bound`` of lowest ticket."""
     language = (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int")
-    ticket = draw_fraction("language-sample", 0, "text")
-    likely = examples.where(ticket * F.lit(sizes)[language] < bound)
-    distinct = likely.select(language.alias("language"), "text").distinct()
-    chosen = top_per_group(distinct, ["language"], [ticket], bound)
+    likely = examples.where(F.col("ticket") * F.lit(sizes)[language] < 2 * bound + _SPARE_TEXTS)
+    distinct = likely.select(language.alias("language"), "ticket", "text").distinct()
+    chosen = top_per_group(distinct, ["language"], [F.col("ticket")], bound)
     return chosen.select("language", F.make_valid_utf8("text").alias("text"))
 
 

@@ -98,6 +98,16 @@ def test_a_tie_goes_to_the_first_language(spark):
         assert row["lang_pred"] == "a" and math.isclose(row["score"], 0.5)
 
 
+def test_copies_change_the_priors_but_not_what_is_learned(spark):
+    rows = [*labelled_rows(5, 30, 40), (30, "solo un texto pequeño", "es")]
+    once, copied = (
+        train_language_model(documents(spark, given), PieceModel.load(), texts_per_language=2)
+        for given in (rows, rows + rows[-1:] * 2_969)
+    )
+    assert np.isfinite(copied.log_probs).all() and np.allclose(copied.log_probs, once.log_probs)
+    assert math.exp(copied.log_priors[copied.languages.index("es")]) == pytest.approx(0.99)
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, [(1, "some words")])
     found = identify_languages(docs, train_language_model(docs, PieceModel.load()))
