@@ -36,8 +36,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that held nothing else."""
-    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    """Remove the lines that many sources share, and the documents that held nothing else.
+
+    An article that many sources reprint keeps its text, and the next stage keeps one copy of it.
+    """
+    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), article_bytes=recipe.ARTICLE_BYTES)
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 

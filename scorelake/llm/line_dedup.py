@@ -50,6 +50,7 @@ def remove_boilerplate(
     text: str = "text",
     doc_id: str = "doc_id",
     sketch_bits: int = SKETCH_BITS,
+    article_bytes: int | None = None,
 ) -> DataFrame:
     """Every row, without the lines that ``min_sites`` or more sites use, and ``n_lines_removed``.
 
@@ -57,10 +58,20 @@ def remove_boilerplate(
     lines stay, and so does every other byte. A null text stays null, and a text of boilerplate
     alone becomes empty. A row without a site adds to no count but is cleaned. Ids may be null or
     repeated, and repeated rows stay. An input column ``n_lines_removed`` is replaced.
+
+    By that rule alone, every copy of an article that many sites reprint is erased. With
+    ``article_bytes``, a text counts as a reprint if its widespread lines fill that many bytes and
+    at least half of it. Reprints add to no count, so they lose only the lines that enough sites
+    also use in other texts, and near-duplicate removal can later keep one of them.
     """
     row_key = {"doc_id": column(doc_id), "text_hash": F.xxhash64(column(text))}
-    lines = _hashed_lines(docs, text, site=column(site), **row_key)
+    text_bytes = F.octet_length(column(text))
+    lines = _hashed_lines(docs, text, site=column(site), text_bytes=text_bytes, **row_key)
     boilerplate = find_boilerplate(lines, min_sites, sketch_bits)
+    if article_bytes is not None:
+        lines = stored(lines.join(boilerplate, "line_hash", "left_semi"), "widespread-lines")
+        counted = _outside_reprints(lines, article_bytes)
+        boilerplate = find_boilerplate(counted, min_sites, sketch_bits)
     removals = (
         lines.join(boilerplate, "line_hash", "left_semi")
         .groupBy(*row_key)
@@ -96,14 +107,27 @@ def find_boilerplate(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return stored(widespread.where(is_certain).union(confirmed).select("line_hash"), "boilerplate")
 
 
+def _outside_reprints(widespread: DataFrame, article_bytes: int) -> DataFrame:
+    """``line_hash`` and ``site`` of the widespread lines in texts that are no reprints."""
+    reprints = (
+        widespread.select("text_hash", "text_bytes", "place", "n_bytes")
+        .distinct()
+        .groupBy("text_hash", "text_bytes")
+        .agg(F.sum("n_bytes").alias("shared"))
+        .where(F.col("shared") >= F.greatest(F.lit(article_bytes), F.col("text_bytes") / 2))
+    )
+    uses = widespread.select("text_hash", "line_hash", "site").distinct()
+    return stored(uses.join(reprints, "text_hash", "left_anti").drop("text_hash"), "line-uses")
+
+
 def _hashed_lines(docs: DataFrame, text: str, **carried: Column) -> DataFrame:
-    """``place`` and ``line_hash`` of each line that is not blank, beside the carried columns."""
+    """``place``, ``line_hash`` and ``n_bytes`` of each non-blank line, beside carried columns."""
     named = [value.alias(name) for name, value in carried.items()]
     texts = docs.select(*named, column(text).alias("text"))
     lines = texts.select(*carried, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     trimmed = F.btrim("line", F.lit(ASCII_WHITE_SPACE))
-    hashed = F.xxhash64(trimmed).alias("line_hash")
-    return lines.where(trimmed != "").select(*carried, "place", hashed)
+    measures = F.xxhash64(trimmed).alias("line_hash"), F.octet_length("line").alias("n_bytes")
+    return lines.where(trimmed != "").select(*carried, "place", *measures)
 
 
 def _without_lines(text: Column, places: Column) -> Column:

@@ -11,6 +11,8 @@ from scorelake.llm.piece_model import PieceModel
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
+# From about fifty words on, a text that many sources share is an article rather than a notice.
+ARTICLE_BYTES = 300
 N_SHARDS = 40
 
 # The sources of each curated domain. Every other source counts as web.

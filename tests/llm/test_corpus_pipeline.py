@@ -35,6 +35,16 @@ def test_each_stage_makes_its_decision_and_keeps_the_rest(spark):
     assert decoded == [row["text"] for row in mixed] == [row["text"] for row in encoded]
 
 
+def test_one_copy_of_a_widely_reprinted_article_survives(spark):
+    random, notice = Random(12), "there in the hereon"
+    article, own = prose(random, 120), {no: prose(random, 120) for no in range(12)}
+    texts = own | {100 + no: article for no in own}
+    rows = [(no, f"{text}\n{notice}", "en", f"src{no % 100}") for no, text in texts.items()]
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), "")
+    distinct = corpus_pipeline.keep_one_of_each_group(spark, stored(stripped, "stripped"), "")
+    assert sorted(tuples(distinct.select("doc_id", "text"))) == [*own.items(), (100, article)]
+
+
 def test_every_stage_takes_odd_rows(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (4, "x")])
     kept = [stage(spark, docs, "").select("doc_id") for _, stage in corpus_pipeline.STAGES]

@@ -28,6 +28,22 @@ def test_lines_go_by_their_number_of_sites(spark):
     assert {(row["site"], row["_finding"]) for row in cleaned} == {("site", "_finding")}
 
 
+def test_a_reprinted_article_loses_only_the_lines_that_other_texts_share(spark):
+    article, quote = "a" * 30 + "\n" + "b" * 30, "q" * 50
+    cases = [(None, None, f"{article}\nmenu", article), *((9, "d", t, t) for t in ODD_TEXTS)]
+    for site in "abc":
+        cases += [
+            (1, site, f"menu\n{article}\nby {site}", f"{article}\nby {site}"),
+            (2, site, article, article),
+            (3, site, "a short notice", ""),
+            *[(4, site, f"menu\n{site * 70}\n{quote}", site * 70)] * 3,
+        ]
+    docs = documents(spark, [(doc_id, text, None, site) for doc_id, site, text, _ in cases])
+    docs = with_clashing_columns(docs, "text_bytes", "n_bytes", "shared")
+    cleaned = remove_boilerplate(docs, min_sites=3, article_bytes=40).select("doc_id", "text")
+    assert Counter(tuples(cleaned)) == Counter((doc_id, text) for doc_id, _, _, text in cases)
+
+
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     spreads = spark.range(290, 310).union(spark.range(50, 1_000, 100)).toDF("line_hash")
     sites = "explode(sequence(1000 * line_hash, 1001 * line_hash - 1)) AS site"
