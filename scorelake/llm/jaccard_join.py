@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scorelake.llm import arrays
 from scorelake.llm.components import connected_components
 from scorelake.llm.frames import MEGABYTE, annotate, stored, text_or_empty, unused_name
-from scorelake.llm.overlap_tiles import SLICE_TOKENS, links_in_cells
+from scorelake.llm.overlap_tiles import SLICE_TOKENS, links_in_cells, partners_in_cells
 from scorelake.llm.prefix_signatures import (
     CLASS_LIMITS,
     arities,
@@ -68,7 +68,11 @@ class JaccardJoin:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, join: JaccardJoin = JaccardJoin(), text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    join: JaccardJoin = JaccardJoin(),
+    text: str = "text",
+    doc_id: str = "doc_id",
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
 
@@ -77,12 +81,16 @@ def near_duplicate_groups(
     row without an id, whose component is null. Rows that share an id are versions of one
     document, which links with whatever any of them links with. An empty table stays empty, and
     other columns are ignored. Shingles are compared by 64-bit hashes.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with directly.
+    That compares all different sets of a group in tiles, which the groups themselves do not need.
     """
     texts = docs.select(column(doc_id).cast("long"), text_or_empty(text)).toDF("doc_id", "text")
     sets = stored(_shared_shingles(texts, join), "shingle-sets")
     contenders = sets.where("doc_id IS NOT NULL AND fingerprint IS NOT NULL")
     distinct = contenders.groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("n_copies"),
         *(F.first(name).alias(name) for name in ("size", "tokens", "arities")),
     )
     distinct = stored(distinct, "distinct-sets")
@@ -97,12 +105,11 @@ def near_duplicate_groups(
     copies = contenders.join(originals, "fingerprint").select("doc_id", "original")
     # As a job of its own, this join is one that Spark can split where a text has many copies.
     components = connected_components(stars.union(bridges).union(stored(copies, "copies")))
-    return annotate(
-        sets.select("doc_id", F.col("size").alias("n_shingles")),
-        components,
-        {"node": F.col("doc_id")},
-        lambda found: {"component_id": F.coalesce(found["component"], "doc_id")},
-    )
+    rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
+    rows = _with_components(rows, components)
+    if count_links:
+        rows = _with_link_counts(rows, distinct, components, join)
+    return rows.drop("fingerprint")
 
 
 def drop_near_duplicates(
@@ -121,6 +128,31 @@ def drop_near_duplicates(
     return firsts.union(docs.where(column(doc_id).isNull()))
 
 
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return annotate(
+        rows,
+        components,
+        {"node": F.col("doc_id")},
+        lambda found: {"component_id": F.coalesce(found["component"], "doc_id")},
+    )
+
+
+def _with_link_counts(
+    rows: DataFrame, distinct: DataFrame, components: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """Add ``n_links``. No link leaves a group, so each group is a cell that probes itself."""
+    members = _with_components(distinct.select("doc_id", "size"), components).selectExpr(
+        "component_id AS cell", "doc_id", "size", "explode(array(true, false)) AS is_probe"
+    )
+    partners = partners_in_cells(members, distinct, join.fraction, join.slice_tokens)
+    degrees = distinct.join(partners, "fingerprint", "left").selectExpr(
+        "fingerprint", "zeroifnull(n_partners) + n_copies - 1 AS n_links"
+    )
+    can_link = F.col("doc_id").isNotNull() & F.col("fingerprint").isNotNull()
+    counted = rows.where(can_link).join(stored(degrees, "degrees"), "fingerprint")
+    return rows.where(~can_link).withColumn("n_links", F.lit(0).cast("long")).unionByName(counted)
+
+
 def _shared_shingles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each text's set size and, if it can link, the shingles that other texts have too."""
 
@@ -168,7 +200,7 @@ def _postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
             for part in arrays.slices(arrays.byte_lengths(batch["tokens"]), MEGABYTE):
                 yield prefix_signatures(batch[part], join.fraction)
 
-    return sets.drop("fingerprint").mapInArrow(sign, _POSTINGS)
+    return sets.drop("fingerprint", "n_copies").mapInArrow(sign, _POSTINGS)
 
 
 def _with_pivots(postings: DataFrame) -> DataFrame:

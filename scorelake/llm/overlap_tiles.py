@@ -2,7 +2,8 @@
 
 Candidates come as *cells*: some probe sets that have to be compared with some target sets. Both
 sides are cut into slices of bounded size, and each pair of slices is one matrix product. A set
-travels once per tile instead of once per partner, and a tile reports only a spanning forest.
+travels once per tile instead of once per partner, and a tile reports only a spanning forest, or
+one count per probe.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorelake.llm import arrays
@@ -34,13 +35,44 @@ def links_in_cells(
     ``size`` and the packed ``tokens`` that other sets can have too.
     """
 
+    def link(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        roots = ids[smallest_reachable(len(ids), *_similar_pairs(tile, threshold))]
+        return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
+
+    tiles = _tiles(members, sets.select("doc_id", "size", "tokens"), slice_tokens)
+    return tiles.applyInArrow(link, "a long, b long")
+
+
+def partners_in_cells(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, slice_tokens: int = SLICE_TOKENS
+) -> DataFrame:
+    """Per ``fingerprint`` of a probe, ``n_partners``: the copies of other targets similar to it.
+
+    The tables are those of `links_in_cells`, and ``sets`` has ``fingerprint`` and ``n_copies`` too.
+    A probe without a partner gets no row.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        probes, targets = _similar_pairs(tile, threshold)
+        set_nos = tile["fingerprint"].combine_chunks().dictionary_encode().indices.to_numpy()
+        n_copies = tile["n_copies"].to_numpy()[targets] * (set_nos[probes] != set_nos[targets])
+        counts = np.zeros(len(tile), np.int64)
+        np.add.at(counts, probes, n_copies)
+        return pa.table({"fingerprint": tile["fingerprint"], "n": counts}).filter(counts > 0)
+
+    sets = sets.select("doc_id", "size", "tokens", "fingerprint", "n_copies")
+    counts = _tiles(members, sets, slice_tokens).applyInArrow(count, "fingerprint binary, n long")
+    return counts.groupBy("fingerprint").agg(F.sum("n").alias("n_partners"))
+
+
+def _tiles(members: DataFrame, sets: DataFrame, slice_tokens: int) -> GroupedData:
+    """The members with their sets, grouped so that each probe meets each target of a cell once."""
+
     def n_slices(on_side: Column) -> Column:
         weight = F.greatest("size", F.lit(_LEAST_TOKENS))
         return F.ceil(F.sum(F.when(on_side, weight)) / slice_tokens)
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link(tile, threshold)
-
     members, is_probe = stored(members.distinct(), "cell-members"), F.col("is_probe")
     grids = members.groupBy("cell").agg(
         n_slices(is_probe).alias("n_rows"), n_slices(~is_probe).alias("n_columns")
@@ -53,14 +85,15 @@ def links_in_cells(
         .join(sets, ["doc_id", "size"])
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), n_own))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))
-        .select("cell", place.alias("tile"), "doc_id", "size", "is_probe", "tokens")
+        .select("cell", place.alias("tile"), "is_probe", *sets.columns)
         .repartition(shuffle_width(members.sparkSession), "cell", "tile")
     )
-    return tiles.groupBy("cell", "tile").applyInArrow(link, "a long, b long")
+    return tiles.groupBy("cell", "tile")
 
 
-def _link(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, sizes, is_probe = (tile[name].to_numpy() for name in ("doc_id", "size", "is_probe"))
+def _similar_pairs(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the probes and of the targets that are similar to them."""
+    sizes, is_probe = tile["size"].to_numpy(), tile["is_probe"].to_numpy()
     probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
     tokens, offsets = arrays.unpack(tile["tokens"], np.uint64)
     order = np.argsort(tokens)
@@ -68,10 +101,9 @@ def _link(tile: pa.Table, threshold: Fraction) -> pa.Table:
     overlaps = np.zeros((len(probes), len(targets)), np.int64)
     for first in range(0, len(runs) - 1, _TOKENS_PER_PRODUCT):
         bounds = runs[first : first + _TOKENS_PER_PRODUCT + 1]
-        holds = np.zeros((len(ids), len(bounds) - 1), np.float32)
+        holds = np.zeros((len(tile), len(bounds) - 1), np.float32)
         holds[holders[bounds[0] : bounds[-1]], arrays.row_numbers(np.diff(bounds))] = 1
         overlaps += (holds[probes] @ holds[targets].T).astype(np.int64)
     unions = np.add.outer(sizes[probes], sizes[targets]) - overlaps
     left, right = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
-    roots = ids[smallest_reachable(len(ids), probes[left], targets[right])]
-    return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
+    return probes[left], targets[right]

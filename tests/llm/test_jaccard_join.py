@@ -80,6 +80,24 @@ def test_groups_equal_those_of_all_pairs(spark, join):
     assert Counter(tuples(near_duplicate_groups(docs, join))) == expected_groups(rows, join)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    random, join = Random(6), JaccardJoin(slice_tokens=700)
+    texts = [*ODD_TEXTS, *ODD_TEXTS]
+    for size in (10, 60, 200):
+        family = [prose(random, size)]
+        for _ in range(40):
+            family.append(edited(random, random.choice(family), random.randint(0, 2)))
+        texts += family
+    rows = [*enumerate(texts), (70, texts[70]), (None, texts[80]), (90, texts[120])]
+    sets = [shingles(None if doc_id is None else text, 5) for doc_id, text in rows]
+    degrees = [sum(are_similar(x, y, join.fraction) for y in sets) - bool(x) for x in sets]
+    found = tuples(near_duplicate_groups(documents(spark, rows), join, count_links=True))
+    assert Counter(row[:3] for row in found) == expected_groups(rows, join)
+    assert Counter((row[0], row[3]) for row in found) == Counter(
+        (row[0], degree) for row, degree in zip(rows, degrees)
+    )
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{no}" for no in range(count))
