@@ -6,7 +6,7 @@ The scan takes linear time and accepts any input: tags may be unclosed, stray or
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -35,16 +35,21 @@ IMPLIED_ENDS = {
 }
 # The tags, and the words in a class, id or role, with which pages label their parts.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
+COMMENT_WORDS = frozenset(
+    "comment comments discussion disqus replies reply respond responses".split()
+)
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
-    "cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr login masthead "
-    "menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup "
-    "promo recommended related replies reply respond responses search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright crumbs "
+    "dialog foot footer gdpr login masthead menu modal nav navigation newsletter notice overlay "
+    "pager pagination popup promo recommended related search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset("head header".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# A header with this many blocks of links holds a menu, and this many words make a text.
+MENU_LINKS = 3
+PROSE_WORDS = 30
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -53,8 +58,21 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class like "has-sidebar" or "tag-cookies" describes an element without saying what it is.
-_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+# The words for places and shapes in names like "topnav" or "commentbox".
+_AFFIX = re.compile(
+    r"^(?:bottom|global|main|page|site|top)"
+    r"|(?:area|banner|bar|block|box|container|form|links|list|posts|slot|unit|wrap|wrapper)$"
+)
+# A class like "has-sidebar" or "comments-open" describes an element without saying what it is.
+_DESCRIPTION = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_]\S*|\b[a-z]++[-_](?:closed|disabled|enabled|open)\b"
+)
+# The headings over reader comments in English, German, French and Spanish, with any count.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:readers?'? |leave a )?(?:comments?|repl(?:y|ies))|(?:leser)?kommentare?"
+    r"|commentaires?|comentarios?)[\d\W]*+",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -94,13 +112,23 @@ class _Element:
     is_silent: bool = False
     is_link: bool = False
     is_furniture: bool = False
+    is_comments: bool = False
+    is_header: bool = False
     is_named: bool = False
     in_body: bool = False
     has_main: bool = False
-    has_title: bool = False
+    # The outermost article tag around the element, which may be the element itself.
+    article: _Element | None = None
     n_blocks: int = 0
+    n_link_blocks: int = 0
+    n_titles: int = 0
+    n_openings: int = 0
     plain_words: float = 0.0
 
+    @property
+    def has_title(self) -> bool:
+        return self.n_titles > 0
+
 
 class _Text(NamedTuple):
     text: str
@@ -112,8 +140,11 @@ class _Text(NamedTuple):
 def text_blocks(html: str | None) -> list[Block]:
     """The page's visible blocks in order, with references decoded and white space collapsed."""
     scan = _Scan(html or "")
-    _mark_furniture(scan.elements, scan.texts)
+    _add_up(scan.elements, scan.texts)
+    _mark_comments(scan.elements, scan.texts)
+    _mark_furniture(scan.elements)
     body = _mark_body(scan.elements, scan.texts, scan.title)
+    _mark_lead(body, scan.texts)
     inside = [text for text in scan.texts if text.element.in_body and not text.element.is_furniture]
     link_share = sum(text.link_density > 0.5 for text in inside) / max(len(inside), 1)
     return [
@@ -134,7 +165,8 @@ class _Scan:
 
     def __init__(self, html: str):
         self.elements, self.texts, self.title = [_Element("body")], [], ""
-        self._open, self._blocks, self._n_open = self.elements[:], self.elements[:], Counter()
+        self._open, self._blocks = self.elements[:], self.elements[:]
+        self._by_tag = defaultdict(list)
         self._parts, self._link_characters = [], 0
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -172,17 +204,17 @@ class _Scan:
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag not in INLINE_TAGS
-        if is_block and not self._n_open["svg"] and not self._n_open["select"]:
+        if is_block and not self._by_tag["svg"] and not self._by_tag["select"]:
             self._flush()
             while self._blocks[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())) and tag != "br":
                 self._close(self._blocks[-1].tag)
         elif tag == "a":
             self._end(tag)
-        if tag in VOID_TAGS or attributes.endswith("/") and (tag == "svg" or self._n_open["svg"]):
+        if tag in VOID_TAGS or attributes.endswith("/") and (tag == "svg" or self._by_tag["svg"]):
             return
         element = _describe(tag, attributes, self._open[-1], self._blocks[-1])
         self._open.append(element)
-        self._n_open[tag] += 1
+        self._by_tag[tag].append(element)
         if is_block:
             self._blocks.append(element)
             self.elements.append(element)
@@ -190,13 +222,17 @@ class _Scan:
     def _end(self, tag: str) -> None:
         if tag not in INLINE_TAGS and not self._blocks[-1].is_silent:
             self._flush()
-        if self._n_open[tag]:
-            self._close(tag)
+        if self._by_tag[tag]:
+            element = self._by_tag[tag][-1]
+            is_style = tag in INLINE_TAGS and not (element.is_link or element.is_silent)
+            # The late end of a mere style does not end the blocks that began inside it.
+            if not is_style or element.parent is self._blocks[-1]:
+                self._close(tag)
 
     def _close(self, tag: str) -> None:
         while True:
             element = self._open.pop()
-            self._n_open[element.tag] -= 1
+            self._by_tag[element.tag].pop()
             if element is self._blocks[-1]:
                 if not element.is_silent:
                     self._flush()
@@ -214,13 +250,12 @@ def _describe(tag: str, markup: str, enclosing: _Element, block: _Element) -> _E
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(markup)}
     label, words = "", set()
     if attributes and tag not in ("html", "body"):
-        # The id of a heading is an anchor made from its text, and no label.
-        names = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id", "itemprop")
-        label = " ".join(attributes[name] for name in names if name in attributes)
+        label = _label(tag, attributes)
         words = {word.lower() for word in _LABEL_WORD.findall(_DESCRIPTION.sub("", label))}
+        words |= {_AFFIX.sub("", word) for word in words}
     is_named = block.is_named or tag in ("article", "main") or bool(words & ARTICLE_WORDS)
-    is_page_header = (tag == "header" or bool(words & HEADER_WORDS)) and not is_named
-    is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_page_header
+    is_header = tag == "header" or bool(words & HEADER_WORDS)
+    is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # Inline furniture counts as a link, so it condemns a block only if it fills it.
     is_link = (tag == "a" and "href" in attributes) or (is_furniture and tag in INLINE_TAGS)
@@ -231,39 +266,107 @@ def _describe(tag: str, markup: str, enclosing: _Element, block: _Element) -> _E
         is_silent=enclosing.is_silent or is_hidden or tag in SILENT_TAGS,
         is_link=enclosing.is_link or is_link,
         is_furniture=is_furniture,
+        is_comments=bool(words & COMMENT_WORDS),
+        is_header=is_header,
         is_named=is_named,
         has_main=tag == "main",
-        has_title=tag == "h1",
+        n_titles=int(tag == "h1"),
+        n_openings=int(tag in ("article", "h1", "h2")),
     )
 
 
-def _mark_furniture(elements: list[_Element], texts: list[_Text]) -> None:
-    """Pass furniture labels down the tree, except those of elements that wrap the whole page."""
+def _label(tag: str, attributes: dict[str, str]) -> str:
+    """What the attributes call an element. Anchors and captions made from its text are no names."""
+    names = ["class", "role"]
+    if tag not in HEADING_TAGS:
+        names.append("itemprop")
+        if tag != "section" or attributes.get("id", "").count("-") < 3:
+            names.append("id")
+        if tag not in INLINE_TAGS and attributes.get("aria-label", "").count(" ") < 2:
+            names.append("aria-label")
+    label = " ".join(attributes[name] for name in names if name in attributes)
+    is_advert = any(f"{name}-".startswith("data-ad-") for name in attributes)
+    return f"{label} ad" if is_advert else label
+
+
+def _add_up(elements: list[_Element], texts: list[_Text]) -> None:
+    """Give each element the totals of all that it holds, and the article that holds it."""
     for text in texts:
         text.element.n_blocks += 1
+        text.element.n_link_blocks += text.link_density > 0.5
         text.element.plain_words += text.words * (1 - text.link_density)
     for element in elements[:0:-1]:
         element.parent.n_blocks += element.n_blocks
+        element.parent.n_link_blocks += element.n_link_blocks
+        element.parent.n_openings += element.n_openings
         element.parent.plain_words += element.plain_words
         element.parent.has_main |= element.has_main
-        element.parent.has_title |= element.has_title
+        element.parent.n_titles += element.n_titles
+    for element in elements[1:]:
+        element.article = element.parent.article or (element if element.tag == "article" else None)
+
+
+def _mark_comments(elements: list[_Element], texts: list[_Text]) -> None:
+    """Label comments that have no label: entries under such a heading, and inner articles.
+
+    An inner article is a comment only if the outer one has a text of its own. A heading that plain
+    paragraphs follow opens a part of the article, whatever it says.
+    """
+    headings = {
+        text.element
+        for text in texts
+        if text.element.tag in HEADING_TAGS and _COMMENTS_HEADING.fullmatch(text.text)
+    }
+    own_words, inner, last_heading = Counter(), set(), {}
+    for element in elements[1:]:
+        if element.parent in inner or (element.tag == "article" and element.parent.article):
+            inner.add(element)
+        heading = last_heading.get(element.parent)
+        if element.tag in HEADING_TAGS:
+            last_heading[element.parent] = None if element.has_title else element
+        elif heading in headings and element.n_blocks > 1 and element.tag != "p":
+            heading.is_comments = element.is_comments = True
+        elif heading in headings and element.n_blocks and not heading.is_comments:
+            del last_heading[element.parent]
+    for text in texts:
+        if text.element not in inner:
+            own_words[text.element.article] += text.words
+        elif own_words[text.element.article] >= PROSE_WORDS:
+            text.element.is_comments = True
+
+
+def _mark_furniture(elements: list[_Element]) -> None:
+    """Pass furniture labels down the tree, except those of elements that wrap the whole page."""
+    root = elements[0]
     for element in elements[1:]:
-        share = element.plain_words / max(elements[0].plain_words, 1)
+        share = element.plain_words / max(root.plain_words, 1)
         is_page_form = element.tag == "form" and share > 0.9 and element.plain_words > 50
-        wraps_page = element.has_main or (element.has_title and share > 0.6) or is_page_form
+        is_frame = element.tag in ("div", "form") and not element.is_comments
+        opens_text = element.has_title or (is_frame and element.n_openings == root.n_openings > 0)
+        wraps_page = element.has_main or (opens_text and share > 0.6) or is_page_form
+        element.is_furniture |= element.is_comments or _heads_the_site(element, root)
         element.is_furniture &= not wraps_page
         element.is_furniture |= element.parent.is_furniture
 
 
+def _heads_the_site(element: _Element, root: _Element) -> bool:
+    """Whether the element is the header of the whole site rather than of one text."""
+    if not element.is_header or element.article:
+        return False
+    if element.is_named:
+        return element.n_link_blocks >= MENU_LINKS and not element.has_title
+    is_headline = element.n_titles == root.n_titles == element.n_blocks == 1
+    return not is_headline or element.n_link_blocks > 0 or element.parent.tag in ("body", "html")
+
+
 def _mark_body(elements: list[_Element], texts: list[_Text], title: str) -> _Element:
     """Find the container that gathers most plain text closely, and mark all that it holds."""
     root = elements[0]
-    containers, articles = {root: root}, {root: None}
+    containers = {root: root}
     for element in elements[1:]:
         gathers = element.n_blocks > 1 or (element.is_named and not element.parent.is_named)
         is_container = element.tag == "article" or (element.tag in CONTAINER_TAGS and gathers)
         containers[element] = element if is_container else containers[element.parent]
-        articles[element] = articles[element.parent] or (element.tag == "article" and element)
     own, inherited, titled, title_words = Counter(), Counter(), set(), set(title.split())
     for text in texts:
         if not text.element.is_furniture:
@@ -279,13 +382,31 @@ def _mark_body(elements: list[_Element], texts: list[_Text], title: str) -> _Ele
         """Text counts more beside the page's title, in a named element and in an article tag."""
         weights = (6, 1.5) if element in titled else (1, 1)
         words = weights[0] * own[element] + weights[1] * inherited[element]
-        return words * (2 if element.is_named else 1) * (3 if articles[element] else 1)
+        return words * (2 if element.is_named else 1) * (3 if element.article else 1)
 
     body = max([root, *own, *inherited], key=merit)
-    body = articles[body] or body
+    body = body.article or body
     body.in_body = True
-    twin = body.label and (body.parent, body.tag, body.label)
+    is_chapter = body.tag == "section" and body not in titled and containers[body.parent] in titled
     for element in elements[1:]:
-        is_twin = (element.parent, element.tag, element.label) == twin
-        element.in_body |= element.parent.in_body or is_twin
+        is_alike = element.parent is body.parent and element.tag == body.tag
+        is_twin = element.label == body.label != "" or (is_chapter and element.n_openings > 0)
+        element.in_body |= element.parent.in_body or (is_alike and is_twin)
     return body
+
+
+def _mark_lead(body: _Element, texts: list[_Text]) -> None:
+    """Add to a body without a title the title beside it and the plain text between the two."""
+    frame = body.parent
+    if body.has_title or not frame or frame.tag in ("body", "html") or not frame.has_title:
+        return
+    start = next((no for no, text in enumerate(texts) if text.element.in_body), 0)
+    if start and texts[start].element.tag in HEADING_TAGS and body.tag != "section":
+        return
+    for no in reversed(range(start)):
+        element = texts[no].element
+        if element.tag == "h1" and not element.is_furniture:
+            for text in texts[no:start]:
+                text.element.in_body = True
+        if element.tag == "h1" or texts[no].link_density > 0.5:
+            return

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from random import Random
 
-N_PAGES = 480
+N_PAGES = 900
 LAYOUTS = (
     "<header>{brand}<nav>{menu}</nav></header><div class=cookie>{notice}</div><main><article>"
     "{title}{story}</article><section id=comments>{comments}</section></main>"
@@ -25,7 +25,14 @@ LAYOUTS = (
     "<div>{sidebar}</div></div><div>{comments}</div><div>{footer}</div>",
     "<div>{brand}{menu}</div>{title}<div>{story}</div><div>{sidebar}</div><div>{footer}</div>",
     "<table><tr><td>{brand}<tr><td>{menu}<td>{title}{story}<td>{sidebar}<tr><td>{footer}</table>",
+    "<nav>{menu}</nav><div class=content>{title}{story}</div><div>{teasers}</div>{notice}",
+    "<div>{logo}{menu}</div><div>{title}{story}</div><div>{comments}</div>{notice}",
+    "<header>{menu}<h1>site</h1></header><article>{title}{story}</article>",
+    "<nav>{menu}</nav><article>{story}</article>",
+    "<article>{story}</article><footer>{footer}</footer>",
     "<nav>{menu}</nav>{title}{story}<footer>{footer}</footer>",
+    "<div class=cookie>{notice}</div>{title}{story}<footer>{notice}</footer>",
+    "<nav>{menu}</nav><div class=notice>{notice}</div><main></main><footer>{notice}</footer>",
     "{brand}{menu}{title}{story}{footer}",
     "{story}",
 )
@@ -44,13 +51,16 @@ class _Page:
     def fill(self, layout: str) -> tuple[str, str]:
         # Only a page that names its article can have a tiny one and still be understood.
         may_be_tiny = "<article>" in layout or layout == "{story}"
+        n_parts = self._random.randint(1, self._random.choice([2, 12, 12]))
         parts = {
             "title": self._title() if "{title}" in layout else "",
-            "story": self._story(self._random.randint(1, 12), may_be_tiny),
+            "story": self._story(n_parts, may_be_tiny) if "{story}" in layout else "",
             "brand": f"<div>{self._words(1, 6)}</div>",
+            "logo": f"<h1>{self._words(1, 5)}</h1><p>{self._words(1, 8)}</p>",
             "menu": self._links(1, 2),
-            "notice": f"<p>{self._words(3, 45)} {self._link(0, 3)}</p>",
-            "sidebar": f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}<p>{self._words(3, 40)}",
+            "notice": f"<p>{self._aside()} {self._link(0, self._random.choice([0, 3]))}</p>",
+            "sidebar": f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}<p>{self._aside()}",
+            "teasers": "".join(self._teaser() for _ in range(self._random.randint(1, 4))),
             "comments": "".join(map(self._comment, range(self._random.randint(0, 3)))),
             "footer": f"{self._links(1, 2)}<p>{self._words(2, 14)}</p>",
         }
@@ -82,7 +92,7 @@ class _Page:
         return f"<p>{self._content(1, 7)}</p>"
 
     def _linked_paragraph(self) -> str:
-        before, linked, after = self._words(2, 14), self._words(1, 8), self._words(1, 14)
+        before, linked, after = (self._words(*n, "story") for n in ((2, 14), (1, 8), (1, 14)))
         self._main.append(f"{before} {linked} {after}")
         return f"<p>{before} <a href=x>{linked}</a> {after}</p>"
 
@@ -99,7 +109,14 @@ class _Page:
         return self._random.choice([advert, buttons, self._links(3, 10)])
 
     def _comment(self, number: int) -> str:
-        return f"<div><div>{self._link(1, 2)} #{number}</div><p>{self._words(2, 40)}</p></div>"
+        return f"<div><div>{self._link(1, 2)} #{number}</div><p>{self._aside()}</p></div>"
+
+    def _teaser(self) -> str:
+        return f"<div><h3>{self._link(2, 9)}</h3><p>{self._aside()}</p></div>"
+
+    def _aside(self) -> str:
+        """Other text can be as long as a paragraph, so that length alone proves nothing."""
+        return self._words(2, self._random.choice([20, 50, 110]))
 
     def _links(self, fewest: int, most: int) -> str:
         items = (f"<li>{self._link(fewest, most)}" for _ in range(self._random.randint(2, 6)))

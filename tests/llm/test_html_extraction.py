@@ -1,5 +1,6 @@
 """Blocks of hand-written markup, and main texts of layouts that the tree has not seen."""
 
+import re
 import time
 from collections import Counter
 from random import Random
@@ -31,6 +32,33 @@ UNSEEN_LAYOUTS = [
     '{story}<span class="sponsored">{other}</span></div><div><h3>Readers say</h3>'
     + "<p>{other}</p>" * 8,
 ]
+# Pages with misleading or missing labels. Slots in capitals are main text: a title, a paragraph
+# and a short line. The others are a paragraph and a short line of furniture.
+SLOT_WORDS = {"T": (3, 9), "P": (30, 90), "S": (1, 6), "p": (15, 50), "s": (1, 5)}
+STORY, ENTRIES = "<p>{P}</p>" * 3, "<div><b>{s}</b><p>{p}</p></div>" * 3
+TRICKY_PAGES = {
+    "state in a class": f'<article class="post comments-open"><h1>{{T}}</h1>{STORY}</article>'
+    f"<div id=comments>{ENTRIES * 3}</div>",
+    "layout in a class": f'<div class="sidebar-left"><article><h2>{{T}}</h2>{STORY}</article>'
+    "<aside>{p}</aside></div>",
+    "form around the text": f"<form><div><h2>{{T}}</h2>{STORY * 2}</div></form><div>{{p}}</div>",
+    "late end of a style": f"<b><article><h1>{{T}}</h1></b>{STORY}<p>{{S}}</article><div>{{p}}",
+    "lead beside the body": f"<div><h1>{{T}}</h1><p>{{P}}<div class=story>{STORY * 3}</div></div>",
+    "uneven chapters": "<main><h1>{T}</h1><section id=a><h2>{S}</h2><p>{P}</section>"
+    f"<section id=b><h2>{{S}}</h2>{STORY * 3}</section><section><h2>{{S}}</h2><p>{{P}}</main>",
+    "anchor as an id": f"<main><h1>{{T}}</h1>{STORY}<section id=how-to-search-lists><p>{{P}}",
+    "comments by heading": f"<div><h1>{{T}}</h1>{STORY}<h3>3 Kommentare</h3>{ENTRIES}</div>",
+    "comments as articles": f"<article><h1>{{T}}</h1>{STORY}<article><p>{{p}}</article></article>",
+    "joined names": f"<div id=maincontent><h1>{{T}}</h1>{STORY}<div class=adbox>{{p}}</div>"
+    "<p>{P}<div class=relatedposts>{p}</div></div>",
+    "other attributes": f"<article><h1>{{T}}</h1>{STORY}<div aria-label=Advertisement>{{p}}</div>"
+    "<p>{P}<div data-ad-slot=1>{p}</div></article>",
+    "site header inside": f"<div id=main><header><p>{{s}}<ul>{MENU}</ul></header><h1>{{T}}</h1>"
+    f"{STORY}</div>",
+    "title in a header": f"<div><header><h1>{{T}}</h1></header><div>{STORY}</div></div>",
+    "site name in a header": f"<header><h1>{{s}}</h1></header><article><h1>{{T}}</h1>{STORY}",
+    "no article": "<div class=cookie>{p}</div><article></article>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +115,34 @@ def test_unseen_layouts_give_exactly_their_article(spark, tree):
     assert main_texts(spark, tree, pages) == expected
 
 
+@pytest.mark.parametrize("name", TRICKY_PAGES)
+def test_misleading_and_missing_labels(spark, tree, name):
+    random, pages, expected = Random(10), [], []
+
+    def fill(slot):
+        text = prose(random, random.randint(*SLOT_WORDS[slot[1]]))
+        if slot[1].isupper():
+            expected[-1].append(text)
+        return text
+
+    for _ in range(10):
+        expected.append([])
+        layout = f"<nav><ul>{MENU}</ul></nav>{TRICKY_PAGES[name]}<footer>{{p}}</footer>"
+        pages.append(re.sub(r"\{(\w)\}", fill, layout))
+    assert main_texts(spark, tree, pages) == ["\n".join(blocks) for blocks in expected]
+
+
+def test_a_chapter_called_comments_is_no_furniture():
+    blocks = text_blocks("<h1>Syntax</h1><h2>Comments</h2><p>They start with #.<ul><li>a<li>b</ul>")
+    assert not any(block.in_furniture for block in blocks)
+
+
+def test_no_furniture_of_a_labelled_page_equals_a_line_of_its_main_text():
+    for html, text in labelled_pages(200):
+        lines = text.splitlines()
+        assert [block.text for block in text_blocks(html) if block.text in lines] == lines
+
+
 def test_held_out_pages_are_classified_well(spark, tree):
     pages, expected = zip(*labelled_pages(220, seed=1))
     n_wrong = n_wanted = 0
