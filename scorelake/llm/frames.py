@@ -17,6 +17,8 @@ from scorelake.runtime import scratch_folder
 Value = TypeVar("Value")
 
 MEGABYTE = 2**20
+# Spark tracks every pair of tasks in a shuffle, so beyond this a task takes several blocks in turn.
+MAX_TASKS = 2**15
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

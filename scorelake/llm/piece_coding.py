@@ -31,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 from scorelake.errors import ScorelakeError
 from scorelake.llm import arrays
-from scorelake.llm.frames import MEGABYTE, Shared, text_or_empty, total_bytes
+from scorelake.llm.frames import MAX_TASKS, MEGABYTE, Shared, text_or_empty, total_bytes
 from scorelake.llm.piece_model import MARKER, PieceModel
 from scorelake.operators.columns import column
 from scorelake.runtime import task_count
@@ -104,10 +104,11 @@ def encode_texts(
         decoded = _decode(encoded["ids"], shared_model.load().processor())
         return encoded.append_column(decode_as, decoded)
 
-    asks = texts.mapInArrow(list_chunks, _PARCELS).repartitionById(n_buckets, "bucket")
+    asks = texts.mapInArrow(list_chunks, _PARCELS)
+    asks = asks.repartitionById(min(n_buckets, MAX_TASKS), "bucket")
     answers = asks.groupBy("bucket").applyInArrow(segment, _PARCELS)
     layouts, answers = (
-        parcels.repartition(_TASKS_PER_BLOCK * n_buckets, "block").groupBy("block")
+        parcels.repartition(min(_TASKS_PER_BLOCK * n_buckets, MAX_TASKS), "block").groupBy("block")
         for parcels in (texts.mapInArrow(lay_out, _LAYOUTS), answers)
     )
     return layouts.cogroup(answers).applyInArrow(assemble, schema).toDF(*names, *added.names)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import pack, row_numbers, run_offsets, unpack
-from scorelake.llm.frames import MEGABYTE, total_bytes
+from scorelake.llm.frames import MAX_TASKS, MEGABYTE, total_bytes
 from scorelake.runtime import shuffle_width
 
 BLOCK_BYTES = 6 * MEGABYTE
@@ -77,7 +77,7 @@ def map_with_tally(
     n_blocks = max(n_bytes // block_bytes + 1, spread)
 
     def grouped(rows: DataFrame, number: str):
-        return rows.repartitionById(n_blocks, number).groupBy(number)
+        return rows.repartitionById(min(n_blocks, MAX_TASKS), number).groupBy(number)
 
     def ask(block: pa.Table) -> pa.Table:
         return _ask(block["block"][0].as_py(), find_keys(block), n_blocks)

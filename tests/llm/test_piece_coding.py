@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake.errors import MissingInputError, ScorelakeError
+from scorelake.llm import piece_coding
 from scorelake.llm.piece_coding import decode_ids, encode_texts
 from scorelake.llm.piece_model import MARKER, PieceModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -18,7 +19,9 @@ def model():
     return PieceModel.load()
 
 
-def test_ids_equal_the_librarys_over_many_blocks_and_buckets(spark, model):
+@pytest.mark.parametrize("n_tasks", [piece_coding.MAX_TASKS, 2])
+def test_ids_equal_the_librarys_over_many_blocks_and_buckets(spark, model, monkeypatch, n_tasks):
+    monkeypatch.setattr(piece_coding, "MAX_TASKS", n_tasks)
     random = Random(1)
     scraps = [" ", " ", " " * 17, MARKER, "\n", "\r", "the", "ing", "é", ";", "{", "7", "語", "😀"]
     texts = [*ODD_TEXTS, prose(random, 30_000), *[prose(random, 40, "fr")] * 200]
