@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +90,7 @@ class Boosted:
         feature_order = np.random.default_rng(seed).random((*shape, n_features)).argsort()
         usable = feature_order < max(1, int(self.feature_share * n_features))
         is_narrow = blocks.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
-        reduce = RDD.reduce if is_narrow else RDD.treeReduce
+        count_blocks = _PickledOnce(_count_blocks)
 
         blocks, n_folded = _keep(blocks), 0
         for levels in self._passes():
@@ -100,17 +100,19 @@ class Boosted:
                 blocks = _keep(blocks.map(partial(_fold, _between(trees, n_folded, growing.start))))
                 n_folded = growing.start
             count = partial(
-                _histograms,
+                count_blocks,
                 _between(trees, n_folded, growing.start),
                 _between(trees, growing.start, growing.stop),
                 levels,
                 self.row_share,
             )
-            histograms = reduce(blocks.map(count), operator.add)
+            sums = blocks.mapPartitionsWithIndex(count)
+            histograms = sum(sums.collect()) if is_narrow else sums.treeReduce(operator.add)
             if previous is not blocks:
                 previous.unpersist()
             for iteration, level in levels.items():
-                self._split(trees, iteration, level, histograms, usable[iteration])
+                own = histograms[:, _level_slots(level, levels)]
+                self._split(trees, iteration, level, own, usable[iteration])
         blocks.unpersist()
         return trees
 
@@ -126,7 +128,7 @@ class Boosted:
     ) -> None:
         """Give every node of one level its best split, and the last level its leaf values."""
         nodes = _level_nodes(level)
-        left = histograms[:, nodes].cumsum(axis=-1)
+        left = histograms.cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
         gain = _quality(left) + _quality(right) - _quality(whole)
@@ -183,6 +185,19 @@ _Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 _Router = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
+class _PickledOnce:
+    """A function that many jobs ship, without its code being traced anew for each."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 def _between(trees: Trees, start: int, stop: int) -> _Arrays:
     return tuple(array[start:stop] for array in trees)
 
@@ -226,6 +241,17 @@ def drawn_counts(keys: np.ndarray, counts: np.ndarray, share: float, iteration:
     return drawn
 
 
+def _count_blocks(
+    finished: _Arrays,
+    growing: _Arrays,
+    levels: dict[int, int],
+    row_share: float,
+    _partition: int,
+    blocks: Iterator[_Block],
+) -> list[np.ndarray]:
+    return [_histograms(finished, growing, levels, row_share, block) for block in blocks]
+
+
 def _histograms(
     finished: _Arrays,
     growing: _Arrays,
@@ -235,7 +261,8 @@ def _histograms(
 ) -> np.ndarray:
     """Sums by class, node, feature and bin: of gradients as real, of hessians as imaginary part.
 
-    The growing iterations are each at a different level, so their nodes share one array.
+    The growing iterations are each at a different level, so their nodes share one array. It holds
+    no other level.
     """
     keys, bins, classes, counts, margins = block
     route, class_no = _router(bins), np.arange(len(margins))[:, None]
@@ -244,12 +271,12 @@ def _histograms(
     derivatives = (p - (classes == class_no)) + 2j * p * (1 - p)
     amounts = (derivatives * counts).ravel()
 
-    n_nodes = growing[0].shape[-1]
+    n_nodes = _level_slots(max(levels.values()), levels).stop
     sums = np.zeros((len(bins), len(margins) * n_nodes * N_BINS), dtype=complex)
     for (iteration, level), feature, cut, _ in zip(levels.items(), *growing):
         if row_share < 1:
             amounts = (derivatives * drawn_counts(keys, counts, row_share, iteration)).ravel()
-        node = class_no * n_nodes + _level_nodes(level).start + route(feature, cut, level)
+        node = class_no * n_nodes + _level_slots(level, levels).start + route(feature, cut, level)
         first_slot = node * N_BINS
         for feature_sums, feature_bins in zip(sums, bins):
             np.add.at(feature_sums, (first_slot + feature_bins).ravel(), amounts)
@@ -294,6 +321,12 @@ def _level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def _level_slots(level: int, levels: dict[int, int]) -> slice:
+    """Where the nodes of one level lie in the histograms of a pass over these levels."""
+    first = 2**level - 2 ** min(levels.values())
+    return slice(first, first + 2**level)
+
+
 def _quality(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + LEAF_PENALTY)
 
