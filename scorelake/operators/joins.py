@@ -19,8 +19,9 @@ from scorelake.runtime import materialize, shuffle_width
 BROADCAST_BYTES = 32 * 2**20
 # A key that yields more joined rows than this is spread over several tasks.
 HOT_KEY_ROWS = 20_000
-# Every key beyond the heaviest thousand has under a thousandth of the work and is joined plainly.
-MAX_HOT_KEYS = 1_000
+# So many of the heaviest keys are examined per shuffle task. Any other key has less than a quarter
+# of an average task's work, on a cluster of any size, and is joined plainly.
+HOT_KEYS_PER_TASK = 4
 
 
 def suffix_shared_columns(
@@ -89,7 +90,8 @@ class BalancedJoin:
         if how == "left":
             factors[1:] = [F.greatest(factor, F.lit(1.0)) for factor in factors[1:]]
         weighed = counts.withColumn("n_joined", reduce(operator.mul, factors))
-        heaviest = weighed.where("n_joined > 0").orderBy(F.desc("n_joined")).limit(MAX_HOT_KEYS)
+        n_keys = HOT_KEYS_PER_TASK * shuffle_width(counts.sparkSession)
+        heaviest = weighed.where("n_joined > 0").orderBy(F.desc("n_joined")).limit(n_keys)
         return cls(tables, on, how, null_safe, heaviest.collect())
 
     @property

@@ -37,6 +37,12 @@ def test_no_task_gets_most_of_a_hot_key(spark):
     assert max(per_task) < 100_000
 
 
+def test_a_wide_cluster_finds_every_key_that_would_overload_a_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_width", lambda _: 5_000)
+    rows = spark.range(15_000).selectExpr("id % 1500 AS key")
+    assert len(BalancedJoin.measure([rows, rows], ["key"]).heaviest) == 1_500
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(2**20, True), (10, False)])
 def test_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
