@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from scorelake.errors import EmptyResultError
+from scorelake.functions.draws import draw
 from scorelake.llm import arrays
 from scorelake.llm.frames import MEGABYTE, unused_name
 from scorelake.llm.html_blocks import BLOCK_SCHEMA, Block, text_blocks
@@ -32,6 +33,7 @@ FEATURES = (
     *((field, 0) for field in Block._fields[1:]),
     *((field, side) for side in (-1, 1) for field in ("words", "link_density", "in_body")),
 )
+MAX_TRAINING_PAGES = 2_000
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
@@ -45,9 +47,18 @@ class Split:
     above: Split | bool
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
-    """Learn from a small table of ``html`` and ``text``, whose lines are the blocks to keep."""
-    pages = labelled.select(_blocks_of(F.col("html")).alias("blocks"), "text")
+def train_block_tree(
+    labelled: DataFrame, max_depth: int = 8, max_pages: int = MAX_TRAINING_PAGES
+) -> Split | bool:
+    """Learn from a table of ``html`` and ``text``, whose lines are the blocks to keep.
+
+    The tree sees a repeatable sample of at most ``max_pages`` rows. A row with null in either
+    column teaches nothing, while an empty text says that the page has no main block. Other
+    columns are ignored, and a table without any block is refused.
+    """
+    usable = labelled.select("html", "text").dropna()
+    sample = usable.orderBy(draw("labelled page", 0, "html", "text")).limit(max_pages)
+    pages = sample.select(_blocks_of(F.col("html")).alias("blocks"), "text")
     blocks = pages.select("*", F.posexplode("blocks").alias("place", "block"))
     features = F.array(*(F.expr(_feature_sql(feature, "blocks")) for feature in FEATURES))
     is_main = F.array_contains(F.split("text", "\n"), F.col("block.text"))

@@ -7,9 +7,15 @@ from random import Random
 
 import pytest
 
+from scorelake.errors import EmptyResultError
 from scorelake.llm.html_blocks import text_blocks
 from scorelake.llm.html_examples import labelled_pages
-from scorelake.llm.html_extraction import default_block_tree, extract_main_text
+from scorelake.llm.html_extraction import (
+    Split,
+    default_block_tree,
+    extract_main_text,
+    train_block_tree,
+)
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -164,3 +170,20 @@ def test_odd_rows(spark, tree):
         (row[0], text, "_blocks") for row, text in zip(rows, texts)
     )
     assert extract_main_text(pages.where("false"), tree).collect() == []
+
+
+def test_training_sees_a_bounded_sample_whatever_the_partitioning(spark):
+    pages = spark.createDataFrame(labelled_pages(120), "html string, text string")
+    sampled = train_block_tree(pages, max_pages=30)
+    assert isinstance(sampled, Split)
+    assert sampled == train_block_tree(pages.repartition(3), max_pages=30)
+    assert sampled != train_block_tree(pages)
+
+
+def test_pages_without_a_label_teach_nothing(spark):
+    page, schema = "<p>Some words</p>", "html string, text string"
+    unusable = [(page, None)] * 20 + [(None, "Some words")]
+    labelled = spark.createDataFrame([(page, "Some words"), *unusable], schema)
+    assert train_block_tree(labelled) is True
+    with pytest.raises(EmptyResultError):
+        train_block_tree(spark.createDataFrame(unusable, schema))
