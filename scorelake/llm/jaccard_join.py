@@ -117,14 +117,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each group: that with the smallest id, and of several, the smallest text.
 
-    Rows that link with nothing stay, among them those without words or without an id.
+    A null text comes last, and the other columns settle any further tie, so the choice is the same
+    under any partitioning. Rows that link with nothing stay, among them those without words or
+    without an id.
     """
     groups = near_duplicate_groups(docs, join, text, doc_id)
     name = unused_name(docs, "work")
     later = stored(groups.where("doc_id != component_id").select("doc_id").toDF(name), "duplicates")
     named = docs.where(column(doc_id).isNotNull())
     kept = named.join(later, column(doc_id) == F.col(name), "left_anti")
-    firsts = top_per_group(kept, [column(doc_id)], [column(text)], 1, name).drop(name)
+    # As text, columns of any type can be ordered, maps too.
+    others = (column(other).cast("string") for other in docs.drop(doc_id, text).columns)
+    order = [value.asc_nulls_last() for value in (column(text), *others)]
+    firsts = top_per_group(kept, [column(doc_id)], order, 1, name).drop(name)
     return firsts.union(docs.where(column(doc_id).isNull()))
 
 

@@ -111,5 +111,14 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert Counter((row["doc_id"], row["text"]) for row in records(result)) == Counter(kept)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_version_that_stays_does_not_depend_on_the_order_of_rows(spark, step):
+    kept = (1, "some words", "a", {"k": 1})
+    tied = [(1, "some words", *rest) for rest in (("b", {}), (None, {}), ("a", {"k": 2}))]
+    rows = [(1, None, "a", {}), tied[0], kept, *tied[1:]][::step]
+    schema = "doc_id long, text string, `web.site` string, tags map<string, int>"
+    assert drop_near_duplicates(spark.createDataFrame(rows, schema).coalesce(1)).collect() == [kept]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
