@@ -61,3 +61,10 @@ def test_a_deep_forest_takes_a_few_bytes_per_tree_and_row(deep):
     (forest,) = deep.members
     assert len(set(forest.trees)) == 10 and max(map(len, forest.trees)) < 3 * 3_000
     assert sum(forest.importances()) == pytest.approx(1)
+
+
+def test_a_deep_forest_is_saved_as_one_row_per_tree(spark, deep, noisy, tmp_path):
+    deep.save(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "member-0" / "trees")).count() == 10
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert np.array_equal(probabilities(loaded, noisy), probabilities(deep, noisy))
