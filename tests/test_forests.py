@@ -68,3 +68,12 @@ def test_a_deep_forest_is_saved_as_one_row_per_tree(spark, deep, noisy, tmp_path
     assert spark.read.parquet(str(tmp_path / "member-0" / "trees")).count() == 10
     loaded = Classifier.load(spark, str(tmp_path))
     assert np.array_equal(probabilities(loaded, noisy), probabilities(deep, noisy))
+
+
+def test_deep_trees_are_the_same_in_any_layout(deep, noisy, monkeypatch):
+    expected = probabilities(deep, noisy)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(forest_model, "_ROWS_PER_STEP", 100)
+    again = fit(noisy.repartition(5), Forest(10))
+    assert again.members[0].trees == deep.members[0].trees
+    assert np.array_equal(probabilities(again, noisy.repartition(2)), expected)
