@@ -77,3 +77,14 @@ def test_deep_trees_are_the_same_in_any_layout(deep, noisy, monkeypatch):
     again = fit(noisy.repartition(5), Forest(10))
     assert again.members[0].trees == deep.members[0].trees
     assert np.array_equal(probabilities(again, noisy.repartition(2)), expected)
+
+
+def test_a_deep_forest_can_be_handed_over_and_replaced(spark, deep, noisy, tmp_path):
+    production, serving = str(tmp_path / "production"), str(tmp_path / "serving")
+    smaller = fit(noisy, Forest(3))
+    deep.save(spark, production)
+    smaller.save(spark, serving)
+    copy_members(spark, production, serving)
+    smaller.save(spark, production)
+    assert Classifier.load(spark, serving).members[0].trees == deep.members[0].trees
+    assert Classifier.load(spark, production).members[0].trees == smaller.members[0].trees
