@@ -88,3 +88,11 @@ def test_a_deep_forest_can_be_handed_over_and_replaced(spark, deep, noisy, tmp_p
     smaller.save(spark, production)
     assert Classifier.load(spark, serving).members[0].trees == deep.members[0].trees
     assert Classifier.load(spark, production).members[0].trees == smaller.members[0].trees
+
+
+@pytest.mark.parametrize("balanced, expected", [(False, [0.8, 0.2]), (True, [0.5, 0.5])])
+def test_a_deep_forest_draws_and_weighs_rows_without_mllib(spark, monkeypatch, balanced, expected):
+    monkeypatch.delattr(learners, "_GroveClassifier")
+    rows = spark.createDataFrame([(no, "ab"[no % 5 == 0], 1.0, 2.0) for no in range(5_000)], SCHEMA)
+    shares = probabilities(fit(rows, Forest(6, balanced=balanced)), rows)[0]
+    assert shares == pytest.approx(expected, abs=0.02)
