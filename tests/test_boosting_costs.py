@@ -44,3 +44,11 @@ def assert_same_trees(found, expected):
 def test_deep_levels_bring_splits_to_the_driver_and_no_histograms(training):
     _, fetched = fit_in_tasks(Boosted(1, 0.3, 6), training, 12)
     assert len(fetched) == 6 and max(fetched[2:]) < 10_000 and sum(fetched) < 300_000
+
+
+def test_more_tasks_bring_no_more_to_the_driver(training, monkeypatch):
+    monkeypatch.setattr(boosting, "DIRECT_REDUCE_PARTITIONS", 4)
+    expected, by_one = fit_in_tasks(Boosted(1, 0.3, 3), training, 1)
+    trees, by_many = fit_in_tasks(Boosted(1, 0.3, 3), training, 20)
+    assert_same_trees(trees, expected)
+    assert sum(by_many) <= 1.1 * sum(by_one)
