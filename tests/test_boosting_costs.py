@@ -52,3 +52,11 @@ def test_more_tasks_bring_no_more_to_the_driver(training, monkeypatch):
     trees, by_many = fit_in_tasks(Boosted(1, 0.3, 3), training, 20)
     assert_same_trees(trees, expected)
     assert sum(by_many) <= 1.1 * sum(by_one)
+
+
+@pytest.mark.parametrize("overlap", [False, True])
+def test_executors_choose_from_the_drawn_rows_and_features(training, overlap):
+    learner = Boosted(2, 0.3, 4, row_share=0.8, feature_share=0.8, overlap=overlap)
+    trees, fetched = fit_in_tasks(learner, training, 8)
+    assert_same_trees(trees, fit_in_tasks(learner, training, 1)[0])
+    assert max(fetched) < 170_000
