@@ -60,3 +60,7 @@ def test_executors_choose_from_the_drawn_rows_and_features(training, overlap):
     trees, fetched = fit_in_tasks(learner, training, 8)
     assert_same_trees(trees, fit_in_tasks(learner, training, 1)[0])
     assert max(fetched) < 170_000
+
+
+def test_a_single_task_also_sends_only_its_splits(training):
+    assert sum(fit_in_tasks(Boosted(1, 0.05, 6), training, 1)[1]) < 20_000
