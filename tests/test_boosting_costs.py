@@ -64,3 +64,17 @@ def test_executors_choose_from_the_drawn_rows_and_features(training, overlap):
 
 def test_a_single_task_also_sends_only_its_splits(training):
     assert sum(fit_in_tasks(Boosted(1, 0.05, 6), training, 1)[1]) < 20_000
+
+
+def test_rows_are_drawn_once_per_iteration_and_blocks_change_nothing(spark, training, monkeypatch):
+    learner, draw = Boosted(3, 0.3, 3, row_share=0.8), boosting.drawn_counts
+    expected, n_drawn = learner.fit(training, 42).trees, spark.sparkContext.accumulator(0)
+
+    def counted(keys, *arguments):
+        n_drawn.add(len(keys))
+        return draw(keys, *arguments)
+
+    monkeypatch.setattr(boosting, "drawn_counts", counted)
+    monkeypatch.setattr(boosting, "CELLS_PER_BLOCK", 501)
+    assert_same_trees(learner.fit(training, 42).trees, expected)
+    assert n_drawn.value == 3 * training.cells().n_cells
