@@ -96,3 +96,14 @@ def test_a_deep_forest_draws_and_weighs_rows_without_mllib(spark, monkeypatch, b
     rows = spark.createDataFrame([(no, "ab"[no % 5 == 0], 1.0, 2.0) for no in range(5_000)], SCHEMA)
     shares = probabilities(fit(rows, Forest(6, balanced=balanced)), rows)[0]
     assert shares == pytest.approx(expected, abs=0.02)
+
+
+def test_packed_groves_predict_as_mllib_does(spark, noisy, monkeypatch, tmp_path):
+    monkeypatch.setattr(learners, "TREES_PER_GROVE", 3)
+    packed = fit(noisy, Forest(5, 7, balanced=True))
+    (forest,) = packed.members
+    groves = MllibModel(forest.name, forest.parts, Binning(forest.edges))
+    replace(packed, members=[groves]).save(spark, str(tmp_path))
+    expected = probabilities(Classifier.load(spark, str(tmp_path)), noisy)
+    assert len(forest.trees) == 5 and forest.importances() == groves.importances()
+    assert probabilities(packed, noisy) == pytest.approx(expected, abs=1e-12)
