@@ -107,3 +107,10 @@ def test_packed_groves_predict_as_mllib_does(spark, noisy, monkeypatch, tmp_path
     expected = probabilities(Classifier.load(spark, str(tmp_path)), noisy)
     assert len(forest.trees) == 5 and forest.importances() == groves.importances()
     assert probabilities(packed, noisy) == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_cross_validated_forest_is_grown_whole_by_tasks(noisy, monkeypatch):
+    monkeypatch.delattr(learners, "_GroveClassifier")
+    forest = recipes.TREE_VOTE.learners[0]
+    assert (forest.trees, forest.depth) == (200, 12)
+    assert len(set(fit(noisy, forest).members[0].trees)) == 200
