@@ -114,3 +114,17 @@ def test_the_cross_validated_forest_is_grown_whole_by_tasks(noisy, monkeypatch):
     forest = recipes.TREE_VOTE.learners[0]
     assert (forest.trees, forest.depth) == (200, 12)
     assert len(set(fit(noisy, forest).members[0].trees)) == 200
+
+
+@pytest.mark.parametrize("n_cores, n_trees, n_tasks", [(2, 60, 4), (3, 80, 6), (6, 4, 4)])
+def test_every_core_gets_equally_many_tasks_of_trees(noisy, monkeypatch, n_cores, n_trees, n_tasks):
+    widths, deal = [], type(noisy).repartitionById
+
+    def recorded(rows, width, task):
+        widths.append(width)
+        return deal(rows, width, task)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+    monkeypatch.setattr(type(noisy), "repartitionById", recorded)
+    assert len(set(fit(noisy, Forest(n_trees)).members[0].trees)) == n_trees
+    assert widths == [n_tasks]
