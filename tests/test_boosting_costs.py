@@ -78,3 +78,23 @@ def test_rows_are_drawn_once_per_iteration_and_blocks_change_nothing(spark, trai
     monkeypatch.setattr(boosting, "CELLS_PER_BLOCK", 501)
     assert_same_trees(learner.fit(training, 42).trees, expected)
     assert n_drawn.value == 3 * training.cells().n_cells
+
+
+def test_a_lone_task_takes_one_job_per_checkpoint_for_the_trees_of_many(training):
+    learner = Boosted(boosting.CHECKPOINT_INTERVAL + 2, 0.3, 3, row_share=0.8, feature_share=0.8)
+    trees, fetched = fit_in_tasks(learner, training, 1)
+    assert len(fetched) == 2
+    assert_same_trees(trees, fit_in_tasks(learner, training, 2)[0])
+
+
+def test_several_tasks_survive_the_loss_of_their_cached_blocks(spark, training, monkeypatch):
+    learner, split = Boosted(boosting.CHECKPOINT_INTERVAL + 2, 0.3, 2, 0.8), Boosted._split
+    expected, _ = fit_in_tasks(learner, training, 1)
+
+    def lose_caches_then_split(*arguments):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        split(*arguments)
+
+    monkeypatch.setattr(Boosted, "_split", lose_caches_then_split)
+    assert_same_trees(fit_in_tasks(learner, training, 2)[0], expected)
