@@ -11,6 +11,7 @@ from scorelake.ml.binning import Binning
 from scorelake.ml.classifier import Classifier, copy_members
 from scorelake.ml.forest_growth import grow_tree
 from scorelake.ml.learners import Forest, MllibModel
+from scorelake.runtime import concurrently
 from tests.test_models import SCHEMA, fit, labelled, probabilities
 
 
@@ -128,3 +129,21 @@ def test_every_core_gets_equally_many_tasks_of_trees(noisy, monkeypatch, n_cores
     monkeypatch.setattr(type(noisy), "repartitionById", recorded)
     assert len(set(fit(noisy, Forest(n_trees)).members[0].trees)) == n_trees
     assert widths == [n_tasks]
+
+
+def test_a_forest_leaves_the_driver_once_to_be_saved_and_applied(spark, deep, noisy, tmp_path):
+    forest, sent, broadcast = replace(deep.members[0]), [], SparkContext.broadcast
+    folders = [str(tmp_path / name) for name in ("production", "serving")]
+
+    def recorded(context, value):
+        sent.append(value)
+        return broadcast(context, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", recorded)
+        patch.delattr(type(spark), "createDataFrame")
+        concurrently(spark, lambda folder: forest.save(spark, folder), folders)
+        probabilities(replace(deep, members=[forest]), noisy)
+    assert sent == [forest.trees]
+    for folder in folders:
+        assert forest_model.ForestModel.load(spark, folder).trees == forest.trees
