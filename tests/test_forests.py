@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from scorelake.ml import forest_model, learners, recipes
+from scorelake.ml import forest_model, learners, recipes, training_set
 from scorelake.ml.binning import Binning
 from scorelake.ml.classifier import Classifier, copy_members
 from scorelake.ml.forest_growth import grow_tree
-from scorelake.ml.learners import Forest, MllibModel
+from scorelake.ml.learners import Forest, MllibModel, Tree
 from scorelake.runtime import concurrently
 from tests.test_models import SCHEMA, fit, labelled, probabilities
 
@@ -147,3 +147,19 @@ def test_a_forest_leaves_the_driver_once_to_be_saved_and_applied(spark, deep, no
     assert sent == [forest.trees]
     for folder in folders:
         assert forest_model.ForestModel.load(spark, folder).trees == forest.trees
+
+
+def test_a_deep_tree_takes_all_rows_in_few_tasks_and_is_the_same(noisy, monkeypatch):
+    layouts, grow = [], learners.DecisionTreeClassifier.fit
+
+    def recorded(estimator, rows):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        return grow(estimator, rows)
+
+    monkeypatch.setattr(learners.DecisionTreeClassifier, "fit", recorded)
+    monkeypatch.setattr(training_set, "TREE_ROWS_PER_TASK", 300)
+    by_few = probabilities(fit(noisy, Tree()), noisy)
+    assert layouts == [(4, 3_000)]
+    monkeypatch.setattr(learners, "MOST_DEEP_TREE_TASKS", 10)
+    assert np.array_equal(probabilities(fit(noisy, Tree()), noisy), by_few)
+    assert layouts[1] == (10, 3_000)
