@@ -98,3 +98,9 @@ def test_several_tasks_survive_the_loss_of_their_cached_blocks(spark, training,
 
     monkeypatch.setattr(Boosted, "_split", lose_caches_then_split)
     assert_same_trees(fit_in_tasks(learner, training, 2)[0], expected)
+
+
+@pytest.mark.parametrize("n_tasks", [2, 6])
+def test_upper_levels_bring_no_histograms_to_the_driver_either(training, n_tasks):
+    _, fetched = fit_in_tasks(Boosted(1, 0.3, 3), training, n_tasks)
+    assert len(fetched) == 3 and max(fetched) < 500
