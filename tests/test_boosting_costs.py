@@ -1,12 +1,13 @@
 """What boosting fetches and repeats, and that its trees do not depend on how it divides work."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
-from scorelake.ml import boosting
+from scorelake.ml import boosting, recipes
 from scorelake.ml.boosting import Boosted
 from scorelake.ml.training_set import TrainingSet
 from tests.test_models import SCHEMA, labelled
@@ -104,3 +105,14 @@ def test_several_tasks_survive_the_loss_of_their_cached_blocks(spark, training,
 def test_upper_levels_bring_no_histograms_to_the_driver_either(training, n_tasks):
     _, fetched = fit_in_tasks(Boosted(1, 0.3, 3), training, n_tasks)
     assert len(fetched) == 3 and max(fetched) < 500
+
+
+def test_an_iteration_of_the_contest_brings_under_7_kb_to_the_driver(training):
+    learner = replace(recipes.CONTEST.learners[-1], iterations=1)
+    assert sum(fit_in_tasks(learner, training, 3)[1]) < 7_000
+
+
+def test_a_table_that_outgrows_one_task_brings_no_more_to_the_driver(training):
+    learner = replace(recipes.TUNED_BOOSTED, iterations=1)
+    by_one, by_two, by_five = (sum(fit_in_tasks(learner, training, n)[1]) for n in (1, 2, 5))
+    assert by_five == by_two <= 1.02 * by_one
