nearest_in_class: stop reshuffling points that are already in place

Symptom: On 300,000 samples (8 MB of Parquet) the query wrote 75 MB of shuffle and read 75 MB.
Evidence: Every point crossed six shuffles: two to collapse copies (7 and 7 MB), two to reach its own cell (7 and 11 MB) and two to choose among candidates (24 and 18 MB), though most points never leave their cell.
Fix: Windows share one shuffle where a grouping by doubles added another, the search reuses the shuffle that put points in their cells, and only points near a border or with a tie move again; nothing new is broadcast.
Effect: at 1 GB of input CPU 371 -> 340 s, shuffle 0.73 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 1230 -> 1025 s, shuffle 5.26 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 419 -> 291 s, shuffle 0.73 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 84 MB.

@@ -3,7 +3,8 @@
 1. Samples with equal features collapse into one point, so a mass of copies costs nothing.
 2. A k-d tree, grown on a sample, cuts every class into cells of about equal size.
 3. In its own cell each point finds some close point, whose distance bounds the nearest one's.
-4. The point is sent to every cell within that bound, usually its own alone, and searched there.
+4. The point is searched there and sent to every other cell within that bound, usually none.
+5. Only points that were sent away, or that have a tie, are shuffled again to choose a neighbour.
 
 The sample only places the cell borders; no result depends on it.
 """
@@ -58,12 +59,15 @@ def find_nearest(
     axes = [f"x{no}" for no in range(len(features))]
     place = ["label", *axes]
     samples = rows.select(key, label, *map(column, features)).toDF("id", *place)
+    # Unlike a grouping by doubles, a second window shares the first one's shuffle.
     points = materialize(
         top_per_group(samples, place, [F.col("id")], 2)
-        .groupBy(*place)
-        .agg(F.min("id").alias("id"), F.min(F.when(F.col("rank") == 2, F.col("id"))).alias("twin"))
+        .withColumn("twin", F.lead("id").over(Window.partitionBy(*place).orderBy("id")))
+        .where(F.col("rank") == 1)
+        .withColumns({axis: F.col(axis) + 0.0 for axis in axes})  # -0.0 becomes 0.0
+        .select(*place, F.coalesce("id", "twin").alias("id"), "twin")
     )
-    nearest = materialize(_nearest_other_point(points, axes, slack))
+    nearest = _nearest_other_point(points, axes, slack)
 
     # A point's first sample is closest to its twin, and all further copies to the first.
     repeated = nearest.where(F.col("twin").isNotNull()).drop("twin").withColumnRenamed("id", "twin")
@@ -110,7 +114,10 @@ def find_k_nearest(
 
 
 def _candidates(points: DataFrame, axes: list[str], slack: float, k: int) -> DataFrame:
-    """Each point with the other points that could be among its ``k`` nearest."""
+    """Each point with the other points that could be among its ``k`` nearest.
+
+    ``is_settled`` marks a row that is known to be its point's only one.
+    """
     spark = points.sparkSession
     n_points = points.count()
     n_tasks = min(task_count(spark, n_points, LEAST_TASK_POINTS, MOST_TASK_POINTS), MAX_CELLS)
@@ -125,33 +132,44 @@ def _candidates(points: DataFrame, axes: list[str], slack: float, k: int) -> Dat
         return _dispatch(cell, _tree_of(trees.value, cell["label"][0]), axes, slack, k)
 
     def search(cell: pa.Table) -> pa.Table:
-        return _search(cell, axes, slack, k)
+        return _search(cell, _tree_of(trees.value, cell["label"][0]), axes, slack, k)
 
     point_schema = ", ".join(f"{name} {data_type}" for name, data_type in points.dtypes)
     other_schema = ", ".join(["other_id bigint", *(f"other_{axis} double" for axis in axes)])
-    return (
-        points.withColumn("cell", home_cell("label", *axes))
-        .repartition(n_tasks, "label", "cell")
-        .groupBy("label", "cell")
-        .applyInArrow(dispatch, f"{point_schema}, bound double, cell bigint, is_home boolean")
+    pair_schema = f"{point_schema}, distance double, {other_schema}, is_settled boolean"
+    located = points.withColumn("cell", home_cell("label", *axes))
+    residents = located.repartition(n_tasks, "label", "cell")
+    visitors = (
+        residents.groupBy("label", "cell")
+        .applyInArrow(dispatch, f"{point_schema}, cell bigint, bound double")
         .repartition(n_tasks, "label", "cell")
+    )
+    # Both sides are partitioned alike, so the union reuses the residents' shuffle and adds none.
+    return (
+        residents.unionByName(visitors, allowMissingColumns=True)
         .groupBy("label", "cell")
-        .applyInArrow(search, f"{point_schema}, distance double, {other_schema}")
+        .applyInArrow(search, pair_schema)
     )
 
 
 def _nearest_other_point(points: DataFrame, axes: list[str], slack: float) -> DataFrame:
-    """Add the least ``distance`` and the lowest other point at it, if there is one."""
-    candidates = _candidates(points, axes, slack, 1)
-    least = F.min("distance").over(Window.partitionBy(*points.columns))
-    other = F.struct("other_id", *(f"other_{axis}" for axis in axes))
-    return (
-        candidates.withColumn("least", least)
+    """Add the least ``distance`` and the lowest other point at it, if there is one.
+
+    The result is stored, so reading it again repeats no search.
+    """
+    candidates = materialize(_candidates(points, axes, slack, 1))
+    order = [F.asc_nulls_last("other_id")]
+    # Ordered like the ranking below, so that one sort serves both.
+    by_point = Window.partitionBy(*points.columns).orderBy(*order)
+    all_rows = by_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    closest = (
+        candidates.where(~F.col("is_settled"))
+        .withColumn("least", F.min("distance").over(all_rows))
         .where(F.col("least").isNull() | (F.col("distance") <= F.col("least") + TIE_TOLERANCE))
-        .groupBy(*points.columns)
-        .agg(F.min("least").alias("distance"), F.min_by(other, "other_id").alias("other"))
-        .select(*points.columns, "distance", "other.*")
+        .withColumn("distance", F.col("least"))
     )
+    chosen = materialize(top_per_group(closest, points.columns, order, 1).drop("least", "rank"))
+    return candidates.where("is_settled").unionByName(chosen).drop("is_settled")
 
 
 def _grow_trees(points: DataFrame, axes: list[str], n_points: int, n_cells: int) -> _Trees:
@@ -184,53 +202,83 @@ def _home_cells(trees: _Trees, labels: pa.Array, points: np.ndarray) -> np.ndarr
 def _dispatch(
     cell: pa.Table, tree: KdTree | None, axes: list[str], slack: float, k: int
 ) -> pa.Table:
-    """Bound each resident's k-th distance and address it to the cells within that bound."""
-    home, points = cell["cell"][0].as_py(), _coordinates(cell, axes)
+    """Address residents, with their ``bound``, to the other cells that lie within it."""
+    residents = _with_bound(cell, KdTree.grow(_coordinates(cell, axes), _BLOCK_POINTS), axes, k)
+    leaving, hosts = _visits(residents, tree, axes, slack)
+    return _extended(residents.take(leaving), cell=hosts)
+
+
+def _with_bound(residents: pa.Table, block_tree: KdTree, axes: list[str], k: int) -> pa.Table:
+    """Add a ``bound`` on each resident's k-th distance, taken from the others in its block."""
+    points = _coordinates(residents, axes)
     bound = np.empty(len(points))
-    for _, rows in _groups(KdTree.grow(points, _BLOCK_POINTS).cell_of(points)):
+    for _, rows in _groups(block_tree.cell_of(points)):
         distances = _distances(points[rows], points[rows])
         np.fill_diagonal(distances, np.inf)
         bound[rows] = np.partition(distances, k - 1)[:, k - 1] if len(rows) > k else np.inf
-    bound[cell["twin"].is_valid().to_numpy()] = 0
+    bound[residents["twin"].is_valid().to_numpy()] = 0
+    return _extended(residents, bound=bound)
+
 
-    visits = [(home, np.arange(len(points)))]
-    if tree:
-        visits = list(tree.cells_within(points, bound / slack + TIE_TOLERANCE))
+def _visits(
+    residents: pa.Table, tree: KdTree | None, axes: list[str], slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of residents, each paired with another cell that lies within its bound."""
+    home, points = residents["cell"][0].as_py(), _coordinates(residents, axes)
+    reach = residents["bound"].to_numpy() / slack + TIE_TOLERANCE
+    visits = list(tree.cells_within(points, reach)) if tree else [(home, np.arange(len(points)))]
     visitors = np.concatenate([rows for _, rows in visits])
     hosts = np.concatenate([np.full(len(rows), host) for host, rows in visits])
-    addressed = cell.drop_columns("cell").take(visitors)
-    return _extended(addressed, bound=bound[visitors], cell=hosts, is_home=hosts == home)
+    return visitors[hosts != home], hosts[hosts != home]
 
 
-def _search(cell: pa.Table, axes: list[str], slack: float, k: int) -> pa.Table:
-    """Pair the points sent to a cell with those residents that could be their neighbour.
+def _search(cell: pa.Table, tree: KdTree | None, axes: list[str], slack: float, k: int) -> pa.Table:
+    """Pair a cell's residents and visitors with those residents that could be their neighbour.
 
-    Every resident also gets a row without a partner, at distance 0 if it has a twin, so that it
-    reaches the result even if no cell finds one.
+    Only visitors arrive with a ``bound``. A resident gets a row without a partner if it has a
+    twin, at distance 0, or if it finds nobody here, so that it always reaches the result.
     """
-    residents = cell.filter(cell["is_home"]).sort_by("id")
-    pairs = zip(*_contenders(cell, residents, axes, slack, k), strict=True)
+    residents = cell.filter(cell["bound"].is_null()).sort_by("id")
+    block_tree = KdTree.grow(_coordinates(residents, axes), _BLOCK_POINTS)
+    residents = _with_bound(residents, block_tree, axes, k)
+    visitors = cell.filter(cell["bound"].is_valid())
+    queries = pa.concat_tables([residents, visitors], promote_options="default")
+    pairs = zip(*_contenders(queries, residents, block_tree, axes, slack, k), strict=True)
     query_rows, resident_rows, distances = map(np.concatenate, pairs)
+    if k == 1:
+        least = np.full(len(queries), np.inf)
+        np.minimum.at(least, query_rows, distances)
+        best = distances <= least[query_rows] + TIE_TOLERANCE
+        query_rows, resident_rows = query_rows[best], resident_rows[best]
+        distances = distances[best]
+
+    n_rows = np.bincount(query_rows, minlength=len(queries))
+    is_home = np.arange(len(queries)) < len(residents)
+    has_twin = queries["twin"].is_valid().to_numpy()
+    is_unpaired = is_home & (has_twin | (n_rows == 0))
+    is_settled = is_home & (n_rows + is_unpaired == 1)
+    leaving, _ = _visits(residents, tree, axes, slack)
+    is_settled[leaving] = False
+
+    marked = _extended(queries.drop_columns(["cell", "bound"]), is_settled=is_settled)
     others = residents.take(resident_rows)
-    routing = ["bound", "cell", "is_home"]
     found = _extended(
-        cell.drop_columns(routing).take(query_rows),
+        marked.take(query_rows),
         distance=distances,
         **{f"other_{name}": others[name] for name in ("id", *axes)},
     )
-    to_twin = pa.array(np.zeros(len(residents)), mask=residents["twin"].is_null().to_numpy())
-    unpaired = _extended(residents.drop_columns(routing), distance=to_twin)
+    to_twin = pa.array(np.zeros(is_unpaired.sum()), mask=~has_twin[is_unpaired])
+    unpaired = _extended(marked.filter(is_unpaired), distance=to_twin)
     return pa.concat_tables([found, unpaired], promote_options="default")
 
 
 def _contenders(
-    cell: pa.Table, residents: pa.Table, axes: list[str], slack: float, k: int
+    cell: pa.Table, residents: pa.Table, tree: KdTree, axes: list[str], slack: float, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of queries, rows of residents and their distances, block by block."""
     queries, points = _coordinates(cell, axes), _coordinates(residents, axes)
     query_ids, ids = cell["id"].to_numpy(), residents["id"].to_numpy()
     bound = cell["bound"].to_numpy()
-    tree = KdTree.grow(points, _BLOCK_POINTS)
     blocks = dict(_groups(tree.cell_of(points)))
     for block, visitors in tree.cells_within(queries, bound / slack + TIE_TOLERANCE):
         members = blocks[block]

@@ -1,5 +1,7 @@
 """The neighbour search against a comparison of all pairs."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,8 @@ from scorelake.domain import FEATURES
 from scorelake.operators import joins, neighbours
 from scorelake.operators.kdtree import KdTree
 from scorelake.plans import preparation
-from tests.support import assert_same_rows, complete_samples, records, tuples
+from scorelake.runtime import materialize
+from tests.support import assert_same_rows, complete_samples, physical_plan, records, tuples
 
 
 def all_pairs(samples):
@@ -69,6 +72,64 @@ def test_copies_find_their_first_sample_without_a_broadcast(spark, monkeypatch):
     assert_same_rows(tuples(found), list(all_pairs(samples)))
 
 
+def test_odd_keys_and_features(spark):
+    expected = [
+        ((1, "row twice", 0.0), (1, 0.0)),
+        ((2, "row twice", 3.0), (1, 3.0)),
+        ((3, "key twice", 0.0), (4, 1.0)),
+        ((3, "key twice", 5.0), (4, 4.0)),
+        ((4, "key twice", 1.0), (3, 1.0)),
+        ((5, "copy without key", 0.0), (5, 0.0)),
+        ((6, "infinite", np.inf), (None, None)),
+        ((7, "infinite", 0.0), (None, None)),
+        ((8, "", -0.0), (None, None)),
+    ]
+    absorbed = [(1, "row twice", 0.0), (None, "copy without key", 0.0)]
+    samples = [sample for sample, _ in expected] + absorbed
+    found = search(spark, [(*sample, 0.0, 0.0) for sample in samples])
+    rows = sorted(tuples(found.select("key", "kind", "x", "neighbour_id", "distance")))
+    assert rows == [(*sample, *neighbour) for sample, neighbour in expected]
+    assert not np.signbit([row[2] for row in rows]).any()
+
+
+def test_no_samples_have_no_neighbours(spark):
+    assert tuples(search(spark, [])) == []
+
+
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The executed plan and the rows of each step that a search over several cells stores."""
+    steps = []
+
+    def recording(rows):
+        stored = materialize(rows)
+        steps.append((physical_plan(rows).split("== Initial Plan ==")[0], records(stored)))
+        return stored
+
+    monkeypatch.setattr(neighbours, "materialize", recording)
+    monkeypatch.setattr(neighbours, "MOST_TASK_POINTS", neighbours.LEAST_TASK_POINTS)
+    points = np.random.default_rng(7).random((4_000, 3))
+    search(spark, [(key, "cloud", *point.tolist()) for key, point in enumerate(points)])
+    return steps
+
+
+def test_no_step_shuffles_the_same_points_twice(stored_steps):
+    plans = [plan for plan, _ in stored_steps]
+    assert [plan.count("- Exchange hashpartitioning") for plan in plans] == [1, 2, 1]
+    collapsing, searching, _ = plans
+    assert "WindowGroupLimit" in collapsing.split("- Exchange")[1]
+    assert "ReusedExchange" in searching
+
+
+def test_most_points_are_settled_in_their_own_cell(stored_steps):
+    points, candidates, chosen = (rows for _, rows in stored_steps)
+    n_candidates = Counter(row["id"] for row in candidates)
+    settled = [row["id"] for row in candidates if row["is_settled"]]
+    assert all(n_candidates[key] == 1 for key in settled)
+    assert sorted(settled + [row["id"] for row in chosen]) == list(range(len(points)))
+    assert 0 < len(chosen) < len(points) / 2
+
+
 def test_slack_bounds_every_distance(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MOST_TASK_POINTS", 300)
     samples = hard_samples()
